@@ -1,0 +1,29 @@
+"""Searching sorted arrays, and shipping small ones to the tasks inside the plan."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+# Spark's default JSON format would cut timestamps to milliseconds.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def count_at_most(sorted_items: Column, value: Column, max_items: int) -> Column:
+    """Binary search: how many items of an ascending array are not above ``value``."""
+
+    def advance(found: Column, stride: Column) -> Column:
+        fits = F.get(sorted_items, found + stride - 1) <= value
+        return F.when(fits, found + stride).otherwise(found)
+
+    strides = [1 << bit for bit in reversed(range(max(max_items, 1).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def exact_json(value: Column) -> Column:
+    """A struct or array as JSON that ``array_literal`` reads back unchanged."""
+    return F.to_json(value, _EXACT_JSON)
+
+
+def array_literal(json: str, item_type: DataType) -> Column:
+    """A JSON array as one constant, which is far cheaper to plan than an expression per item."""
+    return F.from_json(F.lit(json), ArrayType(item_type), _EXACT_JSON)
