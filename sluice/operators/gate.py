@@ -20,6 +20,7 @@ from sluice.operators.joins import asof_join
 from sluice.operators.records import open_envelopes
 from sluice.plans.joins import broadcast_if_small
 from sluice.plans.ordered import Ordered, Scan, following, ordered, position, previous, upcoming
+from sluice.plans.scratch import stash
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def assign_releases(
     source: DataFrame | None = None,
     closed_before: Column | None = None,
 ) -> DataFrame:
-    """Add ``is_trigger``, ``status``, and the ``release_seq`` and ``release_ts`` of the trigger.
+    """Add ``release_seq`` and ``release_ts``, the trigger's, and ``is_trigger`` and ``is_alone``.
 
     Copies of a record count once. When the records continue earlier ones, ``closed_before``
     says whether the last of those in the shard was closed.
@@ -86,34 +87,41 @@ def assign_releases(
     stream = arrivals(records, source, policy.scope)
     if policy.edges_only:
         stream = stream.scan(was_closed=previous(F.col("closed"), default=closed_before))
+    is_trigger = policy.is_trigger()
     stream = stream.scan(
-        release_seq=policy.from_trigger(F.col("seq")), release_ts=policy.from_trigger(F.col("ts"))
+        release_seq=policy.from_trigger(F.col("seq")),
+        release_ts=policy.from_trigger(F.col("ts")),
+        was_trigger=previous(is_trigger, default=F.lit(False)),
     )
-    outcome = {"is_trigger": policy.is_trigger(), "status": status()}
-    return stream.rows.withColumns(outcome).drop("was_closed")
+    is_alone = is_trigger & F.col("was_trigger") & F.lit(not policy.trigger_waits)
+    outcome = stream.rows.withColumns({"is_trigger": is_trigger, "is_alone": is_alone})
+    return outcome.drop("was_closed", "was_trigger")
 
 
-def order_releases(
-    assigned: DataFrame, policy: Policy = LEVEL, source: DataFrame | None = None
-) -> DataFrame:
-    """Add ``emit_pos``, the place within a release: by account in byte order, then by arrival."""
+def order_releases(assigned: DataFrame, policy: Policy = LEVEL) -> DataFrame:
+    """Add ``emit_pos``, the place within a release: by account in byte order, then by arrival.
+
+    Most records pass alone and skip the shuffle. ``assigned`` is read several times, so it should
+    come from a table.
+    """
+    is_released = F.col("release_seq").isNotNull()
+    has_company = is_released & ~F.col("is_alone")
     goes_last = F.lit(policy.trigger_last) & (F.col("seq") == F.col("release_seq"))
-    releases = ordered(
-        assigned.withColumn("_goes_last", goes_last),
-        ["shard", "release_seq"],
-        ["_goes_last", "account", "seq"],
-        source,
+    drains = ordered(
+        assigned.where(has_company).withColumn("_goes_last", goes_last),
+        by=["shard", "release_seq"],
+        on=["_goes_last", "account", "seq"],
     )
-    emit_pos = F.when(F.col("release_seq").isNotNull(), F.col("emit_pos"))
-    numbered = releases.scan(emit_pos=position()).rows
-    return numbered.withColumn("emit_pos", emit_pos).drop("_goes_last")
+    others = assigned.where(~has_company).withColumn("emit_pos", F.when(is_released, 1))
+    return drains.scan(emit_pos=position()).rows.drop("_goes_last").unionByName(others)
 
 
 def hold_and_release(
     records: DataFrame, policy: Policy = LEVEL, source: DataFrame | None = None
 ) -> DataFrame:
-    """Run the gate: every record once, with its status, its trigger and its place in the release."""
-    return order_releases(assign_releases(records, policy, source), policy, source)
+    """Run the gate: every record once, with its ``status``, its trigger and its ``emit_pos``."""
+    numbered = order_releases(stash(assign_releases(records, policy, source)), policy)
+    return numbered.withColumn("status", status()).drop("is_trigger", "is_alone")
 
 
 def still_pending(records: DataFrame) -> DataFrame:

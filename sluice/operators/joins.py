@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.search import array_literal, count_at_most, exact_json
 from sluice.functions.times import micros, micros_between, period_number, shifted
 from sluice.operators.records import with_payload
 from sluice.plans.ordered import latest, ordered
+from sluice.plans.search import array_literal, exact_json, with_rank
 
 PAIR_TOLERANCE = timedelta(seconds=30)
 
@@ -54,19 +54,19 @@ def _search_inline(
     records: DataFrame, updates: DataFrame, values: list[str], at: str
 ) -> DataFrame | None:
     """Binary search in a constant copy of the updates, or None if they are too large for that."""
-    update = F.struct(F.unix_micros("ts").alias("_at"), "seq", *values)
-    json, size = (
+    update = F.struct(F.unix_micros("ts").alias("at"), "seq", F.struct(*values).alias("values"))
+    times, json = (
         updates.limit(MAX_INLINE_UPDATES + 1)
-        .agg(exact_json(F.sort_array(F.collect_list(update))).alias("json"), F.count("*").alias("n"))
-        .select(F.when(F.octet_length("json") <= MAX_INLINE_BYTES, F.col("json")), "n")
+        .agg(F.sort_array(F.collect_list(update)).alias("history"))
+        .select("history.at", exact_json(F.col("history.values")).alias("json"))
+        .select("at", F.when(F.octet_length("json") <= MAX_INLINE_BYTES, F.col("json")))
         .collect()[0]
     )
-    if json is None or size > MAX_INLINE_UPDATES:
+    if json is None or len(times) > MAX_INLINE_UPDATES:
         return None
-    history = array_literal(json, updates.select(update).schema[0].dataType)
-    index = count_at_most(history["_at"], F.unix_micros(at), size) - 1
-    found = {name: F.get(history[name], "_index") for name in values}
-    return records.withColumn("_index", index).withColumns(found)
+    history = array_literal(json, updates.select(*values).schema)
+    ranked = with_rank(records, "_updates", F.unix_micros(at), [str(time) for time in times])
+    return ranked.withColumns({name: F.get(history[name], F.col("_updates") - 1) for name in values})
 
 
 def _merge_in_order(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.payloads import digest
-from sluice.functions.search import count_at_most
 from sluice.functions.times import floor_div, micros, micros_between
 from sluice.operators.joins import asof_join
 from sluice.operators.records import with_payload
@@ -21,8 +20,6 @@ from sluice.plans.scratch import stash
 
 _CHAIN = ["shard", "head_seq"]
 _FAN_IN = 32
-_MAX_ARRAY_SIZE = 2**31 - 1
-_MAX_LONG = 2**63 - 1
 
 
 def find_resends(transactions: DataFrame, window: timedelta = timedelta(minutes=1)) -> DataFrame:
@@ -113,8 +110,17 @@ def _until_at_exit(nodes: Column, until: Column) -> Column:
     """The ``until`` of a block's last accepted node; a block accepts ``_FAN_IN`` at most."""
 
     def hop(current: Column, _: Column) -> Column:
-        bound = F.struct(current.alias("at"), F.lit(_MAX_LONG).alias("until"))
-        next_node = F.get(nodes, count_at_most(nodes, bound, _MAX_ARRAY_SIZE))
-        return F.coalesce(next_node["until"], current)
+        return F.coalesce(_first_past(nodes, current)["until"], current)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_FAN_IN)), until, hop)
+
+
+def _first_past(nodes: Column, time: Column) -> Column:
+    """Binary search for the first node after a time; null if there is none."""
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(nodes, further - 1)["at"] <= time, further).otherwise(passed)
+
+    bits = F.sequence(F.length(F.bin(F.size(nodes))) - 1, F.lit(0))
+    return F.get(nodes, F.aggregate(bits, F.lit(0), advance))

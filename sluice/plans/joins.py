@@ -6,18 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.plans.sampling import (
-    SAMPLES_PER_PARTITION,
-    fits_one_task,
-    planning_sample,
-    shuffle_partitions,
-)
+from sluice.plans.sampling import planning_sample, task_count
 
 MAX_BROADCAST_ROWS = 100_000
 
-# A key that is sampled this often has about a quarter of a shuffle partition to itself.
-_HOT_SAMPLES = SAMPLES_PER_PARTITION // 4
-
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a table of narrow rows once and broadcast it, if it proves to have few of them.
@@ -42,16 +34,17 @@ def lookup(
 ) -> DataFrame:
     """Join log records to a table with one row per key, without sending a hot key to one task.
 
-    Keys that are frequent in ``source``, the stored log, are salted by ``seq`` and their table
-    row is repeated once per salt. Spark still broadcasts a table that it measures as small.
+    Keys with over a quarter of a task's rows in ``source``, the stored log, are salted by ``seq``
+    and their table row is repeated once per salt.
+    Spark still broadcasts a table that it measures as small.
     """
-    key_hash = F.xxhash64(*on)
-    samples = [] if fits_one_task(source) else planning_sample(source).select(key_hash).collect()
-    hot = [sample[0] for sample, seen in Counter(samples).items() if seen >= _HOT_SAMPLES]
+    key_hash, tasks = F.xxhash64(*on), task_count(source)
+    samples = planning_sample(source).select(key_hash).collect() if tasks > 1 else []
+    hot = [sample[0] for sample, seen in Counter(samples).items() if seen > len(samples) / tasks / 4]
     if not hot:
         return records.join(table, list(on), how)
 
-    ways = F.when(key_hash.isin(hot), 4 * shuffle_partitions(records.sparkSession)).otherwise(1)
+    ways = F.when(key_hash.isin(hot), 4 * tasks).otherwise(1)
     salted = records.withColumn("_salt", F.pmod(F.hash("seq"), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -4,26 +4,31 @@ A log has a handful of shards however large it is, and one account can hold a th
 ``Window.partitionBy("shard")`` or ``("account")`` does not scale. ``Ordered`` gives the same
 answers in three steps:
 
-1. Sampled cut points divide the order into pieces of similar size. A piece is either part of a
-   single group or a run of whole groups.
+1. Sampled cut points divide the order evenly among the tasks. A task gets up to three pieces,
+   each of which is either part of a single group or a run of whole groups.
 2. Each piece is scanned with an ordinary window, and is also reduced to one summary row.
-3. The same window over the summaries, of which there are only as many as cut points, gives each
-   piece what it is owed by the other pieces of its group.
+3. The same window over those few summaries gives each piece what it is owed by the other pieces
+   of its group.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate, groupby
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from sluice.functions.search import array_literal, count_at_most, exact_json
-from sluice.plans.sampling import fits_one_task, planning_sample
+from sluice.plans.sampling import planning_sample, task_count
 from sluice.plans.scratch import stash
+from sluice.plans.search import array_literal, exact_json, with_rank
 
 _PIECE = "_piece"
 _MAX_CUT_LENGTH = 1024
+_HEAVY_TIE_SAMPLES = 5
 
 
 @dataclass(frozen=True)
@@ -113,76 +118,90 @@ def following(value: Column) -> Scan:
     return Scan(value, _NEXT, includes_row=False)
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How groups and their order are spread over tasks."""
+
+    by: list[str]
+    on: list[str]
+    tasks: int = 1
+    heavy_ties: bool = False
+
+    @property
+    def partition(self) -> list[str]:
+        return [_PIECE, *self.by] if self.tasks > 1 else self.by
+
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.tasks, _PIECE) if self.tasks > 1 else rows
+
+    def window(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*self.on)
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows in a fixed order within groups. Steps on one ``Ordered`` share a shuffle and a sort."""
 
+    _layout: _Layout
     _rows: DataFrame
-    _by: list[str]
-    _on: list[str]
-    _heavy_ties: bool = False
+    _unshuffled: DataFrame | None = None
+    _lost_copies: bool = False
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_PIECE)
 
     def distinct(self) -> "Ordered":
-        """Keep one of the rows that share a place in the order, which must be copies."""
-        rows = self._rows
-        if self._heavy_ties:
-            rows = rows.dropDuplicates([_PIECE, *self._by, *self._on])
-        place = F.struct(*self._on)
-        is_copy = place.eqNullSafe(F.lag(place).over(self._window()))
-        marked = self._by_piece(rows).withColumn("_copy", is_copy)
-        return replace(self, _rows=marked.where(~F.col("_copy")).drop("_copy"))
+        """As the first step: keep one of the rows that share a place, which must be copies.
+
+        If the sample showed a record with very many copies, they are merged before the shuffle.
+        """
+        layout, rows = self._layout, self._rows
+        if layout.heavy_ties:
+            rows = layout.shuffle(self._unshuffled.dropDuplicates([*layout.partition, *layout.on]))
+        else:
+            same = [F.lag(name).over(layout.window()).eqNullSafe(F.col(name)) for name in layout.on]
+            rows = rows.withColumn("_copy", reduce(and_, same)).where("NOT _copy").drop("_copy")
+        return replace(self, _rows=rows, _lost_copies=True)
 
     def where(self, condition: Column) -> "Ordered":
         """Leave rows out of the following steps."""
-        return replace(self, _rows=self._rows.where(condition))
+        return Ordered(self._layout, self._rows.where(condition))
 
     def scan(self, **scans: Scan) -> "Ordered":
         """Add columns that depend on earlier or later rows of the group. Ties have no order."""
-        own = {name: f"_own_{name}" for name in scans}
-        rows = self._rows.withColumns({own[name]: scan.value for name, scan in scans.items()})
-        local = {name: scan.fold.others(own[name], self._window()) for name, scan in scans.items()}
+        values, local, window = {}, {}, self._layout.window()
         for name, scan in scans.items():
-            if scan.includes_row:
-                local[name] = scan.fold.combine(F.col(own[name]), local[name])
-        scanned = self._by_piece(rows).withColumns(local).drop(*own.values())
-        if self._is_cut():
-            scanned = self._with_other_pieces(scanned, scans)
+            own = f"_own_{name}"
+            others = scan.fold.others(own, window)
+            values[own] = scan.value
+            local[name] = scan.fold.combine(F.col(own), others) if scan.includes_row else others
+        rows = self._rows.withColumns(values).withColumns(local).drop(*values)
+        if self._layout.tasks > 1:
+            rows = self._with_other_pieces(rows, scans)
         for name, scan in scans.items():
             if scan.default is not None:
-                scanned = scanned.withColumn(name, F.coalesce(name, scan.default))
-        return replace(self, _rows=scanned)
+                rows = rows.withColumn(name, F.coalesce(name, scan.default))
+        return Ordered(self._layout, rows)
 
     def _with_other_pieces(self, scanned: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        owed = {name: f"_owed_{name}" for name in scans}
-        order = F.struct(*self._on) if len(self._on) > 1 else F.col(self._on[0])
+        by, on = self._layout.by, self._layout.on
+        order = F.struct(*on) if len(on) > 1 else F.col(on[0])
+        pieces = Window.partitionBy(*by).orderBy(_PIECE)
         # A run of whole groups goes by the key of any one of them, which no other piece has.
-        summaries = self._rows.groupBy(_PIECE).agg(
-            *[F.first(name).alias(name) for name in self._by],
-            *[scan.fold.summary(scan.value, order).alias(owed[name]) for name, scan in scans.items()],
-        )
-        group = Window.partitionBy(*self._by).orderBy(_PIECE)
-        carried = summaries.select(
-            _PIECE,
-            *[scan.fold.others(owed[name], group).alias(owed[name]) for name, scan in scans.items()],
-        )
-        totals = {
-            name: scan.fold.combine(F.col(name), F.col(owed[name])) for name, scan in scans.items()
-        }
-        return scanned.join(carried, _PIECE, "left").withColumns(totals).drop(*owed.values())
-
-    def _is_cut(self) -> bool:
-        return _PIECE in self._rows.columns
-
-    def _by_piece(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(_PIECE) if self._is_cut() else rows
-
-    def _window(self) -> WindowSpec:
-        piece = [_PIECE] if self._is_cut() else []
-        return Window.partitionBy(*piece, *self._by).orderBy(*self._on)
+        summaries, owed, totals = [F.first(name).alias(name) for name in by], {}, {}
+        for name, scan in scans.items():
+            carry = f"_owed_{name}"
+            summaries.append(scan.fold.summary(scan.value, order).alias(carry))
+            owed[carry] = scan.fold.others(carry, pieces)
+            totals[name] = scan.fold.combine(F.col(name), F.col(carry))
+
+        # Summaries need neither shuffle nor sort, unless they depend on an earlier step.
+        counts_copies = self._lost_copies and any(scan.fold is _SUM for scan in scans.values())
+        rows = self._rows if self._unshuffled is None or counts_copies else self._unshuffled
+        carried = rows.groupBy(_PIECE).agg(*summaries).withColumns(owed).drop(*by)
+        joined = scanned.join(self._layout.shuffle(carried), _PIECE, "left")
+        return joined.withColumns(totals).drop(*owed)
 
 
 def ordered(
@@ -190,27 +209,45 @@ def ordered(
 ) -> Ordered:
     """Group rows by the columns ``by`` and order each group ascending, nulls first, by ``on``.
 
-    ``source`` is the stored table that the rows derive from. It is counted and sampled in their
-    place, which is cheaper than computing them, so it should have no fewer rows. If it lacks one
-    of the columns and is large, the rows are stored once and sampled from there.
+    The last of ``on`` must not be null. ``source`` is the stored table that the rows derive from.
+    It is counted and sampled in their place, which is cheaper than computing them, so it should
+    have no fewer rows. If it is large and lacks one of the columns, the rows are stored once and
+    sampled from there.
     """
     by, on = list(by), list(on)
     source = rows if source is None else source
-    if fits_one_task(source):
-        return Ordered(rows, by, on)
+    tasks = task_count(source)
+    if tasks == 1:
+        return Ordered(_Layout(by, on), rows)
     if not {*by, *on} <= {*source.columns}:
         return ordered(stash(rows), by, on)
 
-    # Fences before and after each sampled group keep its pieces free of other groups.
     place = F.struct(*by, F.lit(0).alias("_fence"), *on)
-    fences = [F.struct(*by, F.lit(side).alias("_fence")) for side in (-1, 1)]
+    before, after = (F.struct(*by, F.lit(side).alias("_fence")) for side in (-1, 1))
     samples = (
         planning_sample(source)
         .where(F.length(exact_json(place)) <= _MAX_CUT_LENGTH)
-        .select(*map(exact_json, [place, *fences]))
+        .repartition(1)
+        .sortWithinPartitions(*by, *on)
+        .select(*map(exact_json, [before, place, after]))
         .collect()
     )
-    cuts = sorted({cut for sample in samples for cut in sample})
-    cut_array = array_literal(f"[{','.join(cuts)}]", rows.select(place).schema[0].dataType)
-    piece = F.coalesce(count_at_most(F.sort_array(cut_array), place, len(cuts)), F.lit(0))
-    return Ordered(rows.withColumn(_PIECE, piece), by, on, len(set(samples)) < len(samples))
+    bounds, piece_ids = _pieces(samples, tasks)
+    piece = F.get(array_literal(str(piece_ids), IntegerType()), _PIECE)
+    placed = with_rank(rows, _PIECE, place, bounds).withColumn(_PIECE, F.coalesce(piece, F.lit(0)))
+    layout = _Layout(by, on, tasks, max(Counter(samples).values(), default=0) >= _HEAVY_TIE_SAMPLES)
+    return Ordered(layout, layout.shuffle(placed), placed)
+
+
+def _pieces(samples: list[Row], tasks: int) -> tuple[list[str], list[int]]:
+    """The bounds between pieces, and the pieces' ids: ascending, with their task as remainder.
+
+    Tasks meet at evenly spaced samples, and each group in which they do is fenced off.
+    """
+    cuts = [samples[len(samples) * task // tasks] for task in range(1, tasks) if samples]
+    bounds, task_steps = [], [0]
+    for (before, after), group in groupby(cuts, key=lambda cut: (cut[0], cut[2])):
+        places = [cut[1] for cut in group]
+        bounds += [before, *places, after]
+        task_steps += [0, *[1] * len(places), 0]
+    return bounds, [rank * tasks + task for rank, task in enumerate(accumulate(task_steps))]

@@ -1,37 +1,35 @@
-"""Small samples that tell a plan where the rows are. They steer work and never change results."""
+"""Counts and samples that tell a plan where the rows are. They steer work and never change results."""
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # Input of at most this many rows is not worth spreading further than its keys do.
-TASK_ROWS = "spark.sluice.taskRows"
-DEFAULT_TASK_ROWS = 100_000
+SMALL_INPUT_ROWS = "spark.sluice.smallInputRows"
+DEFAULT_SMALL_INPUT_ROWS = 100_000
 
-SAMPLES_PER_PARTITION = 32
-MAX_SAMPLES = 65_536
+MAX_TASK_ROWS = 10_000_000
+MAX_TASKS = 20_000
+SAMPLES_PER_TASK = 100
+MAX_SAMPLES = 200_000
 
 _counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def fits_one_task(source: DataFrame) -> bool:
-    """Whether a single task could take all of these rows."""
-    return _row_count(source) <= _task_rows(source.sparkSession)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(source: DataFrame) -> int:
+    """Over how many tasks to spread these rows: the session's shuffle partitions, within reason."""
+    conf, rows = source.sparkSession.conf, _row_count(source)
+    small = int(conf.get(SMALL_INPUT_ROWS, str(DEFAULT_SMALL_INPUT_ROWS)))
+    if rows <= small:
+        return 1
+    worthwhile = min(int(conf.get("spark.sql.shuffle.partitions")), 4 * rows // small)
+    return min(max(worthwhile, rows // MAX_TASK_ROWS), MAX_TASKS)
 
 
 def planning_sample(source: DataFrame) -> DataFrame:
-    """Rows picked at random: enough to balance a shuffle, about ``MAX_SAMPLES`` at most."""
-    spark, rows = source.sparkSession, max(_row_count(source), 1)
-    wanted = max(SAMPLES_PER_PARTITION * shuffle_partitions(spark), rows // _task_rows(spark))
-    return source.sample(min(min(wanted, MAX_SAMPLES) / rows, 0.5), seed=0)
-
-
-def _task_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+    """Rows picked at random: enough to balance the tasks, and about ``MAX_SAMPLES`` at most."""
+    wanted = min(SAMPLES_PER_TASK * task_count(source), MAX_SAMPLES)
+    return source.sample(wanted / max(_row_count(source), wanted), seed=0)
 
 
 def _row_count(source: DataFrame) -> int:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from sluice.functions.payloads import amount, byte_size, total_amount
 from sluice.functions.times import HOUR, period_start
 from sluice.operators.control import Control
-from sluice.operators.gate import LEVEL, arrivals, assign_releases, still_pending, with_waiting
+from sluice.operators.gate import (
+    LEVEL,
+    arrivals,
+    assign_releases,
+    status,
+    still_pending,
+    with_waiting,
+)
 from sluice.operators.sequencing import with_load
 from sluice.plans.ordered import ordered, position, previous, running_max
 
@@ -61,7 +68,7 @@ def release_bursts(transactions: DataFrame, control: Control) -> DataFrame:
     records = control.admit(transactions).withColumn("bytes", byte_size(F.col("payload")))
     return (
         assign_releases(records, LEVEL, transactions)
-        .where(F.col("status") == "replayed")
+        .where(status() == "replayed")
         .groupBy("shard", "release_seq", "release_ts")
         .agg(
             F.count("*").alias("released"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import millis_between, utc_date
 from sluice.operators.control import Control
-from sluice.operators.gate import LEVEL, assign_releases
+from sluice.operators.gate import LEVEL, assign_releases, status
 from sluice.plans.ordered import following, ordered, running_sum, upcoming
 
 
@@ -15,7 +15,7 @@ def waits(transactions: DataFrame, control: Control) -> DataFrame:
     """Each replayed record with ``wait_ms``, which is 0 if its trigger's clock was behind."""
     wait_ms = F.greatest(millis_between(F.col("ts"), F.col("release_ts")), F.lit(0))
     assigned = assign_releases(control.admit(transactions), LEVEL, transactions)
-    return assigned.where(F.col("status") == "replayed").withColumn("wait_ms", wait_ms)
+    return assigned.where(status() == "replayed").withColumn("wait_ms", wait_ms)
 
 
 def daily_percentiles(

@@ -10,6 +10,10 @@ from sluice.operators.gate import Policy, assign_releases
 from sluice.plans.joins import broadcast_if_small, join_matching
 from sluice.sources.tables import Table
 
+_DECISION = (
+    "closed boolean, is_trigger boolean, is_alone boolean, release_seq bigint, release_ts timestamp"
+)
+
 
 class Backlog:
     """Held records, without cap or expiry, drained one ``scope`` at a time.
@@ -60,8 +64,7 @@ class IncrementalGate:
     def __init__(self, spark: SparkSession, path: str, schema: str, policy: Policy):
         self.policy = policy
         self.backlog = Backlog(spark, f"{path}/backlog", schema, policy.scope)
-        outcome = "closed boolean, is_trigger boolean, release_seq bigint, release_ts timestamp"
-        self._decisions = Table(spark, f"{path}/decisions", f"{schema}, {outcome}")
+        self._decisions = Table(spark, f"{path}/decisions", f"{schema}, {_DECISION}")
         self._tails = Table(
             spark, f"{path}/tails", "shard bigint, last_seq bigint, last_closed boolean"
         )
@@ -82,7 +85,8 @@ class IncrementalGate:
         )
         is_held = F.col("release_seq").isNull()
         drained = self.backlog.turn_over(decided.where(is_held), first_triggers, batch)
-        return self.decisions(batch).where(~is_held).unionByName(drained)
+        passed = self.decisions(batch).where(~is_held)
+        return passed.unionByName(drained.withColumn("is_alone", F.lit(False)))
 
     def _decide(self, records: DataFrame, batch: int, source: DataFrame | None) -> DataFrame:
         if not self.policy.edges_only:
