@@ -20,7 +20,7 @@ receipts AS (
 
 _TRACED = f"""{_RECEIPTS},
 traced AS (
-    SELECT t.*, sink_seq, epoch_ms(sink_ts) - epoch_ms(ts) AS latency
+    SELECT t.*, sink_seq, epoch_us(sink_ts) // 1000 - epoch_us(ts) // 1000 AS latency
     FROM (FROM taken QUALIFY count(*) OVER (PARTITION BY shard, account, payload) = 1) t
     LEFT JOIN receipts d ON {_SAME_CONTENT}
 )"""

@@ -8,7 +8,7 @@ STATUS = """CASE WHEN release_seq IS NULL THEN 'pending'
 
 # DuckDB upper-cases letter for letter, so the letters that become two are spelled out first.
 STAMPED = """upper(replace(replace(payload, 'ß', 'ss'), 'ﬁ', 'fi'))
-    || ' | processed at ' || epoch_ms(ts)"""
+    || ' | processed at ' || (epoch_us(ts) // 1000)"""
 
 CURRENT_FLAG = "(SELECT flag FROM flag_log WHERE flag_key = 'gate' ORDER BY seq DESC LIMIT 1)"
 
