@@ -8,8 +8,6 @@ ACCOUNT_PREFIX = "account-"
 AMOUNT_PATTERN = r'^\{"amount":"(-?[0-9]{1,12}\.[0-9]{2})"'
 PROCESSED_MARK = " | processed at "
 
-SHA256_HEX_LENGTH = 64
-
 
 def account_key(account_no: Column) -> Column:
     """The record key of a numbered account."""
@@ -47,15 +45,6 @@ def stamped(payload: Column, clock: Column) -> Column:
     return F.concat(F.upper(payload), F.lit(PROCESSED_MARK), F.unix_millis(clock).cast("string"))
 
 
-def digest(payload: Column) -> Column:
-    """A key of at most 64 bytes that is equal exactly for equal payloads.
-
-    Short payloads stand for themselves. They are shorter than any hash, so the two never meet.
-    """
-    is_short = F.octet_length(payload) < SHA256_HEX_LENGTH
-    return F.when(is_short, payload).otherwise(F.sha2(payload, 256))
-
-
 def verdict(account: Column, payload: Column) -> Column:
     """The first thing that is wrong with a record, or ``ok``."""
     return (

@@ -16,7 +16,7 @@ from sluice.operators.gate import (
 )
 from sluice.operators.stores import stored_items
 from sluice.sources import schemas
-from sluice.sources.logs import read_control, read_transactions
+from sluice.sources.logs import read_control, read_log, read_transactions
 from sluice.sources.tables import KeyedTable, Table, save
 from sluice.state.backlog import IncrementalGate
 from sluice.state.progress import Cursor
@@ -69,8 +69,11 @@ class GateLoads:
 
     def apply(self, load: int, transactions: DataFrame, control: Control) -> None:
         """Insert a load's records, and update the pending ones that it releases."""
-        if load < self.statuses.next_batch():
+        due = max(self.statuses.next_batch(), 1)
+        if load < due:
             return
+        if load > due:
+            raise ValueError(f"load {due} has to be applied before load {load}")
         records = control.admit(self._cursor.advance(transactions, load))
         released = self._gate.advance(
             records.withColumn("first_load", F.lit(load)), load, transactions
@@ -82,6 +85,23 @@ class GateLoads:
         self.statuses.merge(changes.withColumn("status", status()), load)
 
 
+def gate_load(
+    spark: SparkSession,
+    input: str,
+    control: str,
+    output: str,
+    state: str,
+    load: int,
+    policy: Policy = LEVEL,
+    flag_key: str = GATE_KEY,
+    rule: MatchRule = contains,
+) -> DataFrame:
+    """Gate one scheduled load of new records, and return the status table after it."""
+    loads, flag = GateLoads(spark, output, state, policy), read_control(spark, control)
+    loads.apply(load, read_transactions(spark, input), Control(flag, flag_key, rule))
+    return loads.statuses.read()
+
+
 class GateResults(KeyedTable):
     """Each transaction's ``release_seq``, in a table that can be corrected for late flags."""
 
@@ -109,6 +129,23 @@ class GateResults(KeyedTable):
         return corrections
 
 
+def restate_results(
+    spark: SparkSession,
+    input: str,
+    control: str,
+    output: str,
+    flag_key: str = GATE_KEY,
+    rule: MatchRule = contains,
+) -> DataFrame:
+    """Store the gate's results on the first run, and correct them for late flags on later ones."""
+    results, flag = GateResults(spark, output), Control(read_control(spark, control), flag_key, rule)
+    if results.batches():
+        results.restate(flag)
+    else:
+        results.compute(read_transactions(spark, input), flag)
+    return results.read()
+
+
 class Takeover:
     """Continue the gate of a stopped deployment from its store's change log and read positions."""
 
@@ -149,5 +186,26 @@ class Takeover:
         return _without_restored_seq(self._gate.backlog.read())
 
 
+def take_over(
+    spark: SparkSession,
+    input: str,
+    control: str,
+    output: str,
+    state: str,
+    changelog: str,
+    saved_positions: str,
+    reader: str,
+    flag_key: str = GATE_KEY,
+    rule: MatchRule = contains,
+) -> DataFrame:
+    """Adopt a stopped deployment's backlog and positions once, and gate what came after them."""
+    takeover = Takeover(spark, output, state)
+    saved = read_log(spark, saved_positions, schemas.SAVED_POSITIONS)
+    store = read_log(spark, changelog, schemas.STORE_CHANGES)
+    takeover.restore(store, sequencing.positions_of(saved, reader))
+    flag = Control(read_control(spark, control), flag_key, rule)
+    return takeover.resume(read_transactions(spark, input), flag)
+
+
 def _without_restored_seq(records: DataFrame) -> DataFrame:
     return records.withColumn("seq", F.when(F.col("ts").isNotNull(), F.col("seq")))

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from sluice.operators import delivery, records, sequencing, sharding
 from sluice.operators.control import GATE_KEY
+from sluice.operators.gate import arrivals
 from sluice.operators.resends import find_resends
+from sluice.plans.ordered import ordered
 from sluice.sources import schemas
-from sluice.sources.logs import read_log, read_transactions
+from sluice.sources.broker import Topics
+from sluice.sources.files import Folder
+from sluice.sources.logs import read_control, read_log, read_transactions
 from sluice.sources.tables import Table, save
 
 
@@ -43,10 +47,15 @@ def read_on(
     return consume(read_transactions(spark, input), copies, positions)
 
 
-def publish_payments(spark: SparkSession, input: str, output: str, shards: int = 6) -> DataFrame:
-    """Append the payments not yet published to ``log``; those without an amount go to ``set_aside``."""
+def publish_payments(
+    spark: SparkSession, input: str, output: str, shards: int = 6, topics: Topics = Topics()
+) -> DataFrame:
+    """Append the payments not yet published to ``log``, as wire records of the input topic.
+
+    Payments without an amount go to ``set_aside``.
+    """
     payments = read_log(spark, input, schemas.PAYMENTS)
-    log = Table(spark, f"{output}/log", f"{schemas.ENCODED}, payment_id bigint", ["shard"])
+    log = Table(spark, f"{output}/log", f"{schemas.WIRE_RECORDS}, payment_id bigint", ["shard"])
     set_aside = Table(spark, f"{output}/set_aside", schemas.PAYMENTS)
 
     def missing_from(table: Table, rows: DataFrame) -> DataFrame:
@@ -54,9 +63,9 @@ def publish_payments(spark: SparkSession, input: str, output: str, shards: int =
 
     set_aside.append(missing_from(set_aside, payments.where(F.col("amount").isNull())))
     keyed = records.payments_as_transactions(payments, shards)
-    ends = sequencing.end_positions(log.read())
-    numbered = sequencing.continue_numbering(missing_from(log, keyed), ["payment_id"], ends, keyed)
-    return log.append(records.encode(numbered))
+    queues = ordered(missing_from(log, keyed), ["shard"], ["payment_id"], keyed)
+    numbered = sequencing.continue_numbering(queues, sequencing.end_positions(log.read()))
+    return log.append(records.encode(numbered).withColumn("topic", F.lit(topics.input)))
 
 
 def publish_flag(
@@ -68,7 +77,8 @@ def publish_flag(
 ) -> DataFrame:
     """Append one update to a control log: ACTIVE closes, INACTIVE opens and no flag deletes."""
     log = Table(spark, control, schemas.CONTROL)
-    update = log.read().agg(F.coalesce(F.max("seq") + 1, F.lit(0)).alias("seq")).withColumns(
+    earlier = read_control(spark, control) if Folder(spark, control).exists() else log.read()
+    update = earlier.agg(F.coalesce(F.max("seq") + 1, F.lit(0)).alias("seq")).withColumns(
         {
             "ts": F.current_timestamp() if ts is None else F.lit(ts),
             "flag_key": F.lit(flag_key),
@@ -85,12 +95,8 @@ def append_to_log(spark: SparkSession, input: str, existing: str, output: str) -
     appended = tail.read()
     whole_log = read_transactions(spark, existing).unionByName(appended, allowMissingColumns=True)
     new = sequencing.unread(transactions, sequencing.end_positions(appended, "source_seq"))
-    numbered = sequencing.continue_numbering(
-        new.withColumn("source_seq", F.col("seq")),
-        ["seq"],
-        sequencing.end_positions(whole_log),
-        transactions,
-    )
+    queues = arrivals(new.withColumn("source_seq", F.col("seq")), transactions)
+    numbered = sequencing.continue_numbering(queues, sequencing.end_positions(whole_log))
     return tail.append(records.encode(numbered))
 
 
@@ -107,8 +113,8 @@ def suppress_resends(spark: SparkSession, input: str, output: str) -> DataFrame:
     resends = save(find_resends(transactions), f"{output}/resends")
     accepted = (
         records.with_payload(transactions)
-        .dropDuplicates(["shard", "seq"])
-        .join(resends, ["shard", "seq"], "left_anti")
+        .dropDuplicates(["seq", "shard"])
+        .join(resends, ["seq", "shard"], "left_anti")
     )
     save(accepted, f"{output}/cleaned")
     return resends

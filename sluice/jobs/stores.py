@@ -43,7 +43,11 @@ def append_to_backlog(spark: SparkSession, input: str, backlog: str) -> DataFram
 
 
 def drain_backlog(
-    spark: SparkSession, input: str, output: str, state: str, shards: Sequence[int] | None = None
+    spark: SparkSession,
+    input: str,
+    output: str,
+    state: str,
+    only_shards: Sequence[int] | None = None,
 ) -> DataFrame:
     """Emit dumped lists, of all shards or some, and then delete them from a working copy.
 
@@ -53,7 +57,7 @@ def drain_backlog(
     if not working_copy.batches():
         working_copy.replace(read_log(spark, input, schemas.BACKLOG_DUMPS))
     run, entries = working_copy.next_batch(), working_copy.read()
-    is_due = F.lit(True) if shards is None else F.col("shard").isin(*shards)
+    is_due = F.lit(True) if only_shards is None else F.col("shard").isin(*only_shards)
     emitted = Table(spark, output, DRAINED).append(stores.drain_dumps(entries.where(is_due)), run)
     # An entry with items goes only once the stored output shows them, whatever this run asked for.
     has_items = F.coalesce(F.exists("payloads", lambda item: item.isNotNull()), F.lit(False))

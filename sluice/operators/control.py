@@ -9,7 +9,8 @@ from sluice.functions import flags
 from sluice.operators.joins import asof_join, compact
 from sluice.operators.records import with_payload
 from sluice.plans.joins import lookup
-from sluice.plans.ordered import following, ordered, previous, running_max
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import following, previous, running_max
 
 GATE_KEY = "gate"
 

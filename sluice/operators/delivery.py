@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.payloads import digest
 from sluice.functions.times import HOUR, period_start
 from sluice.operators.records import with_payload
 from sluice.plans.joins import lookup
-from sluice.plans.ordered import Ordered, following, ordered, position, running_min, running_sum
+from sluice.plans.ordered import Ordered, ordered
+from sluice.plans.scans import following, position, running_min, running_sum
+from sluice.plans.scratch import stash
 
 CONTENT = ["shard", "account", "payload"]
 
@@ -99,7 +100,7 @@ def lost(transactions: DataFrame, *delivery_logs: DataFrame) -> DataFrame:
         .rows.where(F.col("shortfall") > 0)
         .select(*transactions.columns)
     )
-    return ordered(uncovered, ["shard"], ["seq"], transactions).scan(resend_pos=position()).rows
+    return ordered(stash(uncovered), ["shard"], ["seq"]).scan(resend_pos=position()).rows
 
 
 def with_next_delivery(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -135,5 +136,4 @@ def _stacked(*logs: DataFrame) -> DataFrame:
 
 
 def _by_content(stacked: DataFrame, on: list[str]) -> Ordered:
-    keyed = stacked.withColumn("digest", digest(F.col("payload")))
-    return ordered(with_payload(keyed), ["shard", "account", "digest"], on, keyed).distinct()
+    return ordered(with_payload(stacked), CONTENT, on, stacked).distinct()

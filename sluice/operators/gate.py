@@ -19,7 +19,8 @@ from sluice.operators.control import Control
 from sluice.operators.joins import asof_join
 from sluice.operators.records import open_envelopes
 from sluice.plans.joins import broadcast_if_small
-from sluice.plans.ordered import Ordered, Scan, following, ordered, position, previous, upcoming
+from sluice.plans.ordered import Ordered, ordered
+from sluice.plans.scans import Scan, following, position, previous, upcoming
 from sluice.plans.scratch import stash
 
 
@@ -111,6 +112,7 @@ def order_releases(assigned: DataFrame, policy: Policy = LEVEL) -> DataFrame:
         assigned.where(has_company).withColumn("_goes_last", goes_last),
         by=["shard", "release_seq"],
         on=["_goes_last", "account", "seq"],
+        source=assigned,
     )
     others = assigned.where(~has_company).withColumn("emit_pos", F.when(is_released, 1))
     return drains.scan(emit_pos=position()).rows.drop("_goes_last").unionByName(others)
@@ -135,16 +137,6 @@ def still_pending(records: DataFrame) -> DataFrame:
     )
 
 
-def with_waiting(stream: Ordered, **scans: Scan) -> DataFrame:
-    """Add ``waiting``, the backlog that each record finds under the level policy, and ``scans``."""
-    number = F.col("_number")
-    counted = stream.scan(_number=position(), **scans).scan(
-        _last_open=previous(F.when(~F.col("closed"), number), default=F.lit(0))
-    )
-    waiting = number - F.col("_last_open") - 1
-    return counted.rows.withColumn("waiting", waiting).drop("_number", "_last_open")
-
-
 def gate_envelopes(log: DataFrame, policy: Policy = LEVEL, rule: MatchRule = contains) -> DataFrame:
     """Run the gate by the flag in each record's ``flag::payload`` envelope, not by a control log."""
     records = open_envelopes(log).withColumn("closed", rule(F.col("flag")))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import micros, micros_between, period_number, shifted
 from sluice.operators.records import with_payload
-from sluice.plans.ordered import latest, ordered
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import latest
 from sluice.plans.search import array_literal, exact_json, with_rank
 
 PAIR_TOLERANCE = timedelta(seconds=30)

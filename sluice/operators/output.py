@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import micros
 from sluice.operators.gate import LEVEL, assign_releases
-from sluice.plans.ordered import ordered, position, running_max, upcoming
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import position, running_max, upcoming
+from sluice.plans.scratch import stash
 
 
 def drain_globally(records: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -26,7 +28,7 @@ def drain_globally(records: DataFrame, source: DataFrame | None = None) -> DataF
         .rows.where(F.col("release_seq").isNotNull())
         .select(*trigger, is_open.alias("is_trigger"), "account", *merged_order)
     )
-    return ordered(released, [], released.columns, source).scan(out_pos=position()).rows
+    return ordered(stash(released), [], released.columns).scan(out_pos=position()).rows
 
 
 def pace_output(
@@ -45,7 +47,7 @@ def pace_output(
     )
     slot = F.col("out_pos") * micros(min_gap)
     queue = (
-        ordered(released, ["shard"], emit_order, source)
+        ordered(stash(released), ["shard"], emit_order)
         .scan(out_pos=position())
         .scan(origin=running_max(F.unix_micros("ready_ts") - slot))
     )

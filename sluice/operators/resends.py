@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.payloads import digest
 from sluice.functions.times import floor_div, micros, micros_between
+from sluice.operators.delivery import CONTENT
 from sluice.operators.joins import asof_join
 from sluice.operators.records import with_payload
-from sluice.plans.ordered import following, latest, ordered, previous
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import following, latest, previous
 from sluice.plans.scratch import stash
 
 _CHAIN = ["shard", "head_seq"]
@@ -52,9 +53,8 @@ def _chained_records(transactions: DataFrame, reach: int) -> DataFrame:
     ts = F.col("ts")
     continues = F.coalesce(micros_between(F.col("ts_before"), ts) <= reach, F.lit(False))
     is_continued = micros_between(ts, F.col("ts_after")) <= reach
-    keyed = transactions.withColumn("digest", digest(F.col("payload")))
     return (
-        ordered(with_payload(keyed), ["shard", "account", "digest"], ["ts", "seq"], keyed)
+        ordered(with_payload(transactions), CONTENT, ["ts", "seq"], transactions)
         .distinct()
         .scan(ts_before=previous(ts), ts_after=following(ts))
         .where(continues | is_continued)

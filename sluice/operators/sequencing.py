@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.plans.joins import broadcast_if_small
-from sluice.plans.ordered import ordered, position, previous
+from sluice.plans.ordered import Ordered, ordered
+from sluice.plans.scans import position, previous
 
 
 def number_per_account(log: DataFrame) -> DataFrame:
@@ -21,11 +22,9 @@ def end_positions(log: DataFrame, seq: str = "seq") -> DataFrame:
     return log.groupBy("shard").agg((F.max(seq) + 1).alias("next_seq"))
 
 
-def continue_numbering(
-    records: DataFrame, on: Sequence[str], ends: DataFrame, source: DataFrame | None = None
-) -> DataFrame:
-    """Give each record, in the order ``on``, the ``seq`` that continues its shard from ``ends``."""
-    numbered = ordered(records, ["shard"], on, source).distinct().scan(_number=position()).rows
+def continue_numbering(shards: Ordered, ends: DataFrame) -> DataFrame:
+    """Give records, ordered within their shard, the ``seq`` that continues it from ``ends``."""
+    numbered = shards.scan(_number=position()).rows
     seq = F.coalesce("next_seq", F.lit(0)) + F.col("_number") - 1
     continued = numbered.join(broadcast_if_small(ends), "shard", "left").withColumn("seq", seq)
     return continued.drop("_number", "next_seq")

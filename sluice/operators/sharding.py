@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.wire import shard_of
 from sluice.plans.joins import broadcast_if_small
-from sluice.plans.ordered import ordered, position, running_sum
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import position, running_sum
 from sluice.plans.scratch import stash
 
 

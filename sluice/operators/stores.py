@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sluice.functions import packing
 from sluice.operators.joins import latest_per_key
 from sluice.operators.records import with_payload
-from sluice.plans.ordered import latest, ordered, position, previous, running_sum, upcoming
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import latest, position, previous, running_sum, upcoming
 
 LIST_KEY = ["shard", "account"]
 

@@ -1,32 +1,37 @@
 """Joins whose keys are few (shards) or uneven (accounts)."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.plans.sampling import planning_sample, task_count
+from sluice.plans.sampling import size_up
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a table of narrow rows once and broadcast it, if it proves to have few of them.
+    """Compute a table of narrow rows once and broadcast it, if it proves to be small.
 
     A larger one is returned as it is: with that many keys a shuffle join spreads well.
     """
     head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return summary
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
-def join_matching(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on named columns in which null matches null."""
-    theirs = {name: f"_their_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(theirs[name])) for name in on]
-    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+def join_matching(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, strictly_on: Sequence[str] = ()
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null matches null, except in ``strictly_on``."""
+    theirs = {name: f"_their_{name}" for name in [*strictly_on, *on]}
+    condition = " AND ".join(
+        f"{name} {'<=>' if name in on else '='} {their_name}" for name, their_name in theirs.items()
+    )
+    joined = left.join(right.withColumnsRenamed(theirs), F.expr(condition), how)
+    return joined.drop(*theirs.values())
 
 
 def lookup(
@@ -34,17 +39,16 @@ def lookup(
 ) -> DataFrame:
     """Join log records to a table with one row per key, without sending a hot key to one task.
 
-    Keys with over a quarter of a task's rows in ``source``, the stored log, are salted by ``seq``
-    and their table row is repeated once per salt.
-    Spark still broadcasts a table that it measures as small.
+    The keys that are hot in ``source``, the stored log, are salted by ``seq``, and their table row
+    is repeated once per salt. Spark still broadcasts a table that it measures as small.
     """
-    key_hash, tasks = F.xxhash64(*on), task_count(source)
-    samples = planning_sample(source).select(key_hash).collect() if tasks > 1 else []
-    hot = [sample[0] for sample, seen in Counter(samples).items() if seen > len(samples) / tasks / 4]
+    key_hash, sizing, hot = F.xxhash64(*on), size_up(source), set()
+    if sizing.tasks > 1:
+        hot = sizing.hot(row[0] for row in sizing.sample(source).select(key_hash).collect())
     if not hot:
         return records.join(table, list(on), how)
 
-    ways = F.when(key_hash.isin(hot), 4 * tasks).otherwise(1)
+    ways = F.when(key_hash.isin(*hot), 4 * sizing.tasks).otherwise(1)
     salted = records.withColumn("_salt", F.pmod(F.hash("seq"), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -2,137 +2,63 @@
 
 A log has a handful of shards however large it is, and one account can hold a third of it, so
 ``Window.partitionBy("shard")`` or ``("account")`` does not scale. ``Ordered`` gives the same
-answers in three steps:
+answers by salting such groups along their order:
 
-1. Sampled cut points divide the order evenly among the tasks. A task gets up to three pieces,
-   each of which is either part of a single group or a run of whole groups.
-2. Each piece is scanned with an ordinary window, and is also reduced to one summary row.
-3. The same window over those few summaries gives each piece what it is owed by the other pieces
-   of its group.
+1. A sample finds the hot groups. They are cut into blocks; all other groups stay whole.
+2. An ordinary window runs over each block, and each block is also aggregated to one summary row.
+3. The same window over the summaries tells each block what the rest of its group adds to it.
+
+Without hot groups only the ordinary window is left.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate, groupby
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import LongType
 
-from sluice.plans.sampling import planning_sample, task_count
+from sluice.plans.joins import join_matching
+from sluice.plans.sampling import Sizing, size_up
+from sluice.plans.scans import Scan
 from sluice.plans.scratch import stash
-from sluice.plans.search import array_literal, exact_json, with_rank
-
-_PIECE = "_piece"
-_MAX_CUT_LENGTH = 1024
-_HEAVY_TIE_SAMPLES = 5
-
-
-@dataclass(frozen=True)
-class _Fold:
-    """An associative way to fold a column along the order."""
-
-    others: Callable[[str, WindowSpec], Column]
-    summary: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _aggregating(aggregate: Callable, combine: Callable[[Column, Column], Column]) -> _Fold:
-    return _Fold(
-        others=lambda name, window: aggregate(name).over(_earlier(window)),
-        summary=lambda value, order: aggregate(value),
-        combine=combine,
-    )
-
-
-_SUM = _aggregating(F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-_MAX = _aggregating(F.max, F.greatest)
-_MIN = _aggregating(F.min, F.least)
-_LAST = _Fold(
-    others=lambda name, window: F.last(name, ignorenulls=True).over(_earlier(window)),
-    summary=lambda value, order: F.max_by(value, F.when(value.isNotNull(), order)),
-    combine=F.coalesce,
-)
-# A frame up to the end of the window would be rescanned for every row; `lead` is linear.
-_NEXT = _Fold(
-    others=lambda name, window: F.expr(f"lead({name}) IGNORE NULLS").over(window),
-    summary=lambda value, order: F.min_by(value, F.when(value.isNotNull(), order)),
-    combine=F.coalesce,
-)
-
-
-@dataclass(frozen=True)
-class Scan:
-    """One column for ``Ordered.scan``; build it with the functions below."""
-
-    value: Column
-    fold: _Fold
-    includes_row: bool = True
-    default: Column | None = None
-
-
-def position() -> Scan:
-    """The row's number in its group, from 1."""
-    return running_sum(F.lit(1))
-
-
-def running_sum(value: Column) -> Scan:
-    """The sum up to and including the row, with nulls counting 0."""
-    return Scan(value, _SUM)
+from sluice.plans.search import exact_json, with_rank
 
+# An order by one number, such as seq, is cut by value. So a block has 2^16 places at most.
+_BLOCK_BITS = 16
 
-def running_max(value: Column) -> Scan:
-    """The highest value up to and including the row."""
-    return Scan(value, _MAX)
-
-
-def running_min(value: Column) -> Scan:
-    """The lowest value up to and including the row."""
-    return Scan(value, _MIN)
-
-
-def latest(value: Column) -> Scan:
-    """The last non-null value at or before the row."""
-    return Scan(value, _LAST)
-
-
-def previous(value: Column, default: Column | None = None) -> Scan:
-    """The last non-null value strictly before the row."""
-    return Scan(value, _LAST, includes_row=False, default=default)
-
-
-def upcoming(value: Column) -> Scan:
-    """The first non-null value at or after the row."""
-    return Scan(value, _NEXT)
-
-
-def following(value: Column) -> Scan:
-    """The first non-null value strictly after the row."""
-    return Scan(value, _NEXT, includes_row=False)
+# Any other order is cut at sampled rows, which travel inside the plan and must be short.
+_MAX_CUT_LENGTH = 1024
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """How groups and their order are spread over tasks."""
+    """How groups and their order are spread over tasks; by their keys alone without ``sizing``."""
 
     by: list[str]
     on: list[str]
-    tasks: int = 1
-    heavy_ties: bool = False
+    sizing: Sizing | None = None
+    is_hot: Column | None = None
+    has_hot_copies: bool = False
+
+    @property
+    def block(self) -> str:
+        """The column that numbers a hot group's blocks along its order, and is null in others."""
+        return f"_block_of_{self.on[-1]}"
+
+    @property
+    def slot(self) -> str:
+        """The column that picks a block's task. As the first sort key it also speeds up sorting."""
+        return f"_slot_of_{self.on[-1]}"
 
     @property
     def partition(self) -> list[str]:
-        return [_PIECE, *self.by] if self.tasks > 1 else self.by
+        return [self.slot, self.block, *self.by] if self.sizing else self.by
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.tasks, _PIECE) if self.tasks > 1 else rows
+        return rows.repartitionById(self.sizing.tasks, self.slot)
 
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.partition).orderBy(*self.on)
@@ -149,19 +75,20 @@ class Ordered:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_PIECE)
+        return self._rows.drop(self._layout.slot, self._layout.block)
 
     def distinct(self) -> "Ordered":
         """As the first step: keep one of the rows that share a place, which must be copies.
 
         If the sample showed a record with very many copies, they are merged before the shuffle.
         """
-        layout, rows = self._layout, self._rows
-        if layout.heavy_ties:
+        layout, window = self._layout, self._layout.window()
+        if layout.has_hot_copies:
             rows = layout.shuffle(self._unshuffled.dropDuplicates([*layout.partition, *layout.on]))
         else:
-            same = [F.lag(name).over(layout.window()).eqNullSafe(F.col(name)) for name in layout.on]
-            rows = rows.withColumn("_copy", reduce(and_, same)).where("NOT _copy").drop("_copy")
+            same = [F.lag(name).over(window).eqNullSafe(F.col(name)) for name in layout.on]
+            marked = self._rows.withColumn("_copy", reduce(and_, same))
+            rows = marked.where("NOT _copy").drop("_copy")
         return replace(self, _rows=rows, _lost_copies=True)
 
     def where(self, condition: Column) -> "Ordered":
@@ -177,31 +104,37 @@ class Ordered:
             values[own] = scan.value
             local[name] = scan.fold.combine(F.col(own), others) if scan.includes_row else others
         rows = self._rows.withColumns(values).withColumns(local).drop(*values)
-        if self._layout.tasks > 1:
-            rows = self._with_other_pieces(rows, scans)
+        if self._layout.is_hot is not None:
+            rows = self._with_other_blocks(rows, scans)
         for name, scan in scans.items():
             if scan.default is not None:
                 rows = rows.withColumn(name, F.coalesce(name, scan.default))
         return Ordered(self._layout, rows)
 
-    def _with_other_pieces(self, scanned: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        by, on = self._layout.by, self._layout.on
-        order = F.struct(*on) if len(on) > 1 else F.col(on[0])
-        pieces = Window.partitionBy(*by).orderBy(_PIECE)
-        # A run of whole groups goes by the key of any one of them, which no other piece has.
-        summaries, owed, totals = [F.first(name).alias(name) for name in by], {}, {}
+    def _with_other_blocks(self, scanned: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        layout = self._layout
+        rest, totals = {}, {}
         for name, scan in scans.items():
-            carry = f"_owed_{name}"
-            summaries.append(scan.fold.summary(scan.value, order).alias(carry))
-            owed[carry] = scan.fold.others(carry, pieces)
-            totals[name] = scan.fold.combine(F.col(name), F.col(carry))
-
+            rest[f"_rest_{name}"] = Scan(F.col(name), scan.fold, includes_row=False)
+            totals[name] = scan.fold.combine(F.col(name), F.col(f"_rest_{name}"))
+        others = self._summaries(scans).scan(**rest).rows.select(*layout.partition, *rest)
+        # Both sides are spread alike, so this join neither shuffles nor sorts the rows again.
+        beside = layout.shuffle(others).hint("shuffle_hash")
+        joined = join_matching(scanned, beside, layout.by, "left", [layout.slot, layout.block])
+        return joined.withColumns(totals).drop(*rest)
+
+    def _summaries(self, scans: dict[str, Scan]) -> "Ordered":
+        """One row for each block of a hot group, in the order of the blocks."""
+        layout = self._layout
+        order = F.struct(*layout.on) if len(layout.on) > 1 else F.col(layout.on[0])
         # Summaries need neither shuffle nor sort, unless they depend on an earlier step.
-        counts_copies = self._lost_copies and any(scan.fold is _SUM for scan in scans.values())
-        rows = self._rows if self._unshuffled is None or counts_copies else self._unshuffled
-        carried = rows.groupBy(_PIECE).agg(*summaries).withColumns(owed).drop(*by)
-        joined = scanned.join(self._layout.shuffle(carried), _PIECE, "left")
-        return joined.withColumns(totals).drop(*owed)
+        miscounts = self._lost_copies and any(scan.fold.counts_copies for scan in scans.values())
+        rows = self._rows if self._unshuffled is None or miscounts else self._unshuffled
+        folded = [scan.fold.summary(scan.value, order).alias(name) for name, scan in scans.items()]
+        summaries = rows.where(layout.is_hot).groupBy(*layout.partition).agg(*folded)
+        if layout.sizing.fits_one_task:
+            return Ordered(_Layout(layout.by, [layout.block]), summaries)
+        return ordered(stash(summaries), layout.by, [layout.block])
 
 
 def ordered(
@@ -209,45 +142,51 @@ def ordered(
 ) -> Ordered:
     """Group rows by the columns ``by`` and order each group ascending, nulls first, by ``on``.
 
-    The last of ``on`` must not be null. ``source`` is the stored table that the rows derive from.
-    It is counted and sampled in their place, which is cheaper than computing them, so it should
-    have no fewer rows. If it is large and lacks one of the columns, the rows are stored once and
-    sampled from there.
+    The last of ``on`` must not be null. The rows of hot groups are read twice, so ``stash`` rows
+    that are costly to compute. ``source`` is the stored table that they derive from, and has no
+    fewer rows. It is counted in their place, and also sampled if it has the columns.
     """
-    by, on = list(by), list(on)
+    layout = _Layout(list(by), list(on))
     source = rows if source is None else source
-    tasks = task_count(source)
-    if tasks == 1:
-        return Ordered(_Layout(by, on), rows)
-    if not {*by, *on} <= {*source.columns}:
-        return ordered(stash(rows), by, on)
-
-    place = F.struct(*by, F.lit(0).alias("_fence"), *on)
-    before, after = (F.struct(*by, F.lit(side).alias("_fence")) for side in (-1, 1))
-    samples = (
-        planning_sample(source)
-        .where(F.length(exact_json(place)) <= _MAX_CUT_LENGTH)
-        .repartition(1)
-        .sortWithinPartitions(*by, *on)
-        .select(*map(exact_json, [before, place, after]))
-        .collect()
-    )
-    bounds, piece_ids = _pieces(samples, tasks)
-    piece = F.get(array_literal(str(piece_ids), IntegerType()), _PIECE)
-    placed = with_rank(rows, _PIECE, place, bounds).withColumn(_PIECE, F.coalesce(piece, F.lit(0)))
-    layout = _Layout(by, on, tasks, max(Counter(samples).values(), default=0) >= _HEAVY_TIE_SAMPLES)
+    sizing = size_up(source)
+    if sizing.tasks == 1:
+        return Ordered(layout, rows)
+
+    group = F.xxhash64(F.lit(0), *by)
+    place = F.struct(group.alias("_group"), *on)
+    samples = _sample_places(source if {*by, *on} <= {*source.columns} else rows, place, sizing)
+    hot = sizing.hot(sample.group for sample in samples)
+    is_hot = group.isin(*hot) if hot else None
+    layout = replace(layout, sizing=sizing, is_hot=is_hot, has_hot_copies=bool(sizing.hot(samples)))
+
+    block = F.col(layout.block)
+    slot = F.hash(*by, block)
+    if not hot:
+        rows = rows.withColumn(layout.block, F.lit(None).cast("int"))
+    elif [rows.schema[name].dataType for name in on] == [LongType()]:
+        rows = rows.withColumn(layout.block, F.when(is_hot, F.shiftright(on[0], _BLOCK_BITS)))
+    else:
+        places = [sample.place for sample in samples if sample.group in hot and sample.place]
+        cuts = places[sizing.hot_samples :: sizing.hot_samples]
+        ranked = with_rank(rows, layout.block, F.when(is_hot, place), cuts)
+        rows = ranked.withColumn(layout.block, F.when(is_hot, block))
+        # These blocks are few and large, so they are dealt out in turn rather than at random.
+        slot = F.shiftright(group, 34).cast("int") + F.coalesce(block, F.lit(0))
+    placed = rows.withColumn(layout.slot, slot)
     return Ordered(layout, layout.shuffle(placed), placed)
 
 
-def _pieces(samples: list[Row], tasks: int) -> tuple[list[str], list[int]]:
-    """The bounds between pieces, and the pieces' ids: ascending, with their task as remainder.
-
-    Tasks meet at evenly spaced samples, and each group in which they do is fenced off.
-    """
-    cuts = [samples[len(samples) * task // tasks] for task in range(1, tasks) if samples]
-    bounds, task_steps = [], [0]
-    for (before, after), group in groupby(cuts, key=lambda cut: (cut[0], cut[2])):
-        places = [cut[1] for cut in group]
-        bounds += [before, *places, after]
-        task_steps += [0, *[1] * len(places), 0]
-    return bounds, [rank * tasks + task for rank, task in enumerate(accumulate(task_steps))]
+def _sample_places(rows: DataFrame, place: Column, sizing: Sizing) -> list[Row]:
+    """Sampled rows in order: their ``group`` and, unless it is too long, their ``place`` as JSON."""
+    json = exact_json(F.col("place"))
+    return (
+        sizing.sample(rows)
+        .select(place.alias("place"))
+        .orderBy("place")
+        .limit(2 * sizing.samples)
+        .select(
+            F.col("place._group").alias("group"),
+            F.when(F.length(json) <= _MAX_CUT_LENGTH, json).alias("place"),
+        )
+        .collect()
+    )

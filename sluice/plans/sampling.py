@@ -1,5 +1,8 @@
-"""Counts and samples that tell a plan where the rows are. They steer work and never change results."""
+"""Counts and samples that tell a plan where the rows are. They steer work, never results."""
 
+from collections import Counter
+from collections.abc import Hashable, Iterable
+from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -8,31 +11,52 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_ROWS = "spark.sluice.smallInputRows"
 DEFAULT_SMALL_INPUT_ROWS = 100_000
 
-MAX_TASK_ROWS = 10_000_000
-MAX_TASKS = 20_000
+# About as many rows as one task should get at most.
+MAX_TASK_ROWS = "spark.sluice.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 20_000_000
+
+MAX_TASKS = 50_000
+MAX_SAMPLES = 400_000
 SAMPLES_PER_TASK = 100
-MAX_SAMPLES = 200_000
+MIN_HOT_SAMPLES = 8
 
 _counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def task_count(source: DataFrame) -> int:
-    """Over how many tasks to spread these rows: the session's shuffle partitions, within reason."""
-    conf, rows = source.sparkSession.conf, _row_count(source)
-    small = int(conf.get(SMALL_INPUT_ROWS, str(DEFAULT_SMALL_INPUT_ROWS)))
-    if rows <= small:
-        return 1
-    worthwhile = min(int(conf.get("spark.sql.shuffle.partitions")), 4 * rows // small)
-    return min(max(worthwhile, rows // MAX_TASK_ROWS), MAX_TASKS)
+@dataclass(frozen=True)
+class Sizing:
+    """How many rows a table has, and over how many tasks they should be spread."""
+
+    rows: int
+    tasks: int
+    fits_one_task: bool
 
+    @property
+    def samples(self) -> int:
+        return min(SAMPLES_PER_TASK * self.tasks, MAX_SAMPLES, self.rows)
 
-def planning_sample(source: DataFrame) -> DataFrame:
-    """Rows picked at random: enough to balance the tasks, and about ``MAX_SAMPLES`` at most."""
-    wanted = min(SAMPLES_PER_TASK * task_count(source), MAX_SAMPLES)
-    return source.sample(wanted / max(_row_count(source), wanted), seed=0)
+    @property
+    def hot_samples(self) -> int:
+        """How many samples stand for a quarter of a task's rows, or else are enough to trust."""
+        return max(self.samples // self.tasks // 4, MIN_HOT_SAMPLES)
 
+    def sample(self, rows: DataFrame) -> DataFrame:
+        """About ``samples`` of the table's rows, or their share of rows derived from it."""
+        return rows.sample(self.samples / self.rows, seed=0)
 
-def _row_count(source: DataFrame) -> int:
+    def hot[Key: Hashable](self, sampled: Iterable[Key]) -> set[Key]:
+        """The sampled keys that have too many rows to go to one task together."""
+        return {key for key, seen in Counter(sampled).items() if seen >= self.hot_samples}
+
+
+def size_up(source: DataFrame) -> Sizing:
+    """Count a stored table, once. It gets the session's shuffle partitions, within reason."""
     if source not in _counts:
         _counts[source] = source.count()
-    return _counts[source]
+    conf, rows = source.sparkSession.conf, _counts[source]
+    small = int(conf.get(SMALL_INPUT_ROWS, str(DEFAULT_SMALL_INPUT_ROWS)))
+    if rows <= small:
+        return Sizing(rows, tasks=1, fits_one_task=True)
+    large = int(conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
+    worthwhile = min(int(conf.get("spark.sql.shuffle.partitions")), 4 * rows // small)
+    return Sizing(rows, min(max(worthwhile, rows // large + 1), MAX_TASKS), rows <= large)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.jobs.buffer import replay_buffer, retry_buffer
-from sluice.jobs.gate import GateLoads, GateResults, Takeover, gate_history
+from sluice.jobs.gate import GateLoads, GateResults, gate_history, take_over
 from sluice.operators.gate import EDGE_HOLD, gate_by_account, gate_envelopes, hold_and_release
 from sluice.operators.output import drain_globally, pace_output
 from sluice.operators.records import with_payload
-from sluice.operators.sequencing import positions_of, with_load
+from sluice.operators.sequencing import with_load
 from sluice.plans.scratch import scratch_folder
 from sluice.queries import shared_sql as sql
 from sluice.queries.inputs import FIRST_CUT, READER, SECOND_CUT, Inputs
@@ -182,10 +182,8 @@ def restore_store_and_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the gate emits after taking over a stopped deployment's backlog and positions."""
     inputs = Inputs(spark, sf_dir)
     at = inputs.locations()
-    takeover = Takeover(spark, at.output, at.state)
-    positions = positions_of(inputs.read("saved_positions"), READER)
-    takeover.restore(inputs.read("store_changelog"), positions)
-    return takeover.resume(*inputs.traffic())
+    old = inputs.path("store_changelog"), inputs.path("saved_positions"), READER
+    return take_over(spark, at.input, at.control, at.output, at.state, *old)
 
 
 RESTORE_STORE_AND_RESUME_SQL = f"""

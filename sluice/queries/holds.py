@@ -43,6 +43,22 @@ def approx_held_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outages.affected_accounts(*Inputs(spark, sf_dir).traffic())
 
 
+def flag_update_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The traffic and money that each flag update governed, and whether its value is ambiguous."""
+    return outages.update_impact(*Inputs(spark, sf_dir).traffic())
+
+
+FLAG_UPDATE_IMPACT_SQL = f"""
+WITH {sql.TAKEN}, {sql.GATE},
+ruled AS (SELECT g.seq, payload FROM taken t ASOF JOIN gate g ON t.ts >= g.ts)
+SELECT seq AS flag_seq, ts, flag, coalesce(NOT contains(flag, 'INACTIVE'), false) AS closes,
+    coalesce(flag NOT IN ('ACTIVE', 'INACTIVE'), true) AS ambiguous, count(payload) AS governed,
+    coalesce(sum({sql.AMOUNT}), 0) AS governed_amount
+FROM (SELECT DISTINCT * FROM flag_log WHERE flag_key = 'gate') LEFT JOIN ruled USING (seq)
+GROUP BY ALL
+"""
+
+
 def drop_loss_by_account(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each account loses under a gate that drops while the flag is exactly ACTIVE."""
     transactions, control = Inputs(spark, sf_dir).traffic()

@@ -106,6 +106,21 @@ FROM gated WHERE release_seq IS NULL
 """
 
 
+def gate_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stopped gate's books: what each shard received, against what became of it."""
+    return GateJob(spark, Inputs(spark, sf_dir).locations()).catch_up().ledger()
+
+
+GATE_LEDGER_SQL = f"""
+WITH {sql.GATED}
+SELECT shard, count(*) AS received, count(*) - count(DISTINCT seq) AS copies,
+    count(DISTINCT seq) FILTER (t.payload IS NULL) AS skipped,
+    count(DISTINCT seq) FILTER (release_seq IS NOT NULL) AS emitted,
+    count(DISTINCT seq) FILTER (closed AND release_seq IS NULL) AS held, 0::BIGINT AS unaccounted
+FROM txn_log t LEFT JOIN gated USING (shard, seq) GROUP BY shard
+"""
+
+
 def stream_resume_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The output of a gate that was stopped in an outage and restarted, with each record's runs."""
     inputs = Inputs(spark, sf_dir)

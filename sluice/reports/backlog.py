@@ -2,63 +2,77 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.payloads import amount, byte_size, total_amount
 from sluice.functions.times import HOUR, period_start
 from sluice.operators.control import Control
-from sluice.operators.gate import (
-    LEVEL,
-    arrivals,
-    assign_releases,
-    status,
-    still_pending,
-    with_waiting,
-)
+from sluice.operators.gate import LEVEL, arrivals, assign_releases, status, still_pending
 from sluice.operators.sequencing import with_load
-from sluice.plans.ordered import ordered, position, previous, running_max
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import position, previous, running_max
+from sluice.plans.scratch import stash
 
 
 def falling_edges(transactions: DataFrame, control: Control) -> DataFrame:
     """The records at which a shard first saw the gate open, with the closed run before each."""
-    stream = arrivals(control.admit(transactions), transactions)
-    follows_closed = F.col("previous_seq").isNull() | (F.col("waiting") > 0)
+    closed = F.col("closed")
     return (
-        with_waiting(stream, previous_seq=previous(F.col("seq")))
-        .where(~F.col("closed") & follows_closed)
-        .select("shard", "seq", "ts", "account", "previous_seq", F.col("waiting").alias("closed_run"))
+        assign_releases(control.admit(transactions), LEVEL, transactions)
+        .where(F.col("release_seq").isNotNull() & ~F.col("is_alone"))
+        .groupBy(F.col("release_seq").alias("seq"), "shard", F.col("release_ts").alias("ts"))
+        .agg(
+            F.max(F.when(~closed, F.col("account"))).alias("account"),
+            F.max(F.when(closed, F.col("seq"))).alias("previous_seq"),
+            F.count_if(closed).alias("closed_run"),
+        )
+        .select("shard", "seq", "ts", "account", "previous_seq", "closed_run")
     )
 
 
 def depths(transactions: DataFrame, control: Control) -> DataFrame:
     """For each held record, the size of its account's and its shard's backlog with it."""
-    stream = arrivals(control.admit(transactions), transactions)
-    held = (
-        with_waiting(stream, release_seq=LEVEL.from_trigger(F.col("seq")))
-        .where("closed")
-        .select("shard", "seq", "account", "release_seq", (F.col("waiting") + 1).alias("shard_depth"))
-    )
-    queues = ordered(held, ["shard", "release_seq", "account"], ["seq"], transactions)
-    return queues.scan(account_depth=position()).rows.select(
-        "shard", "seq", "account", "account_depth", "shard_depth"
-    )
+    backlog = ["shard", "release_seq"]
+    assigned = assign_releases(control.admit(transactions), LEVEL, transactions)
+    held = stash(assigned.where("closed").select(*backlog, "seq", "account"))
+    in_shard = ordered(held, backlog, ["seq"]).scan(shard_depth=position()).rows
+    queues = ordered(in_shard, [*backlog, "account"], ["seq"], held).scan(account_depth=position())
+    return queues.rows.select("shard", "seq", "account", "account_depth", "shard_depth")
 
 
 def hourly_timeline(transactions: DataFrame, control: Control) -> DataFrame:
-    """Each shard's traffic and backlog per hour of its own clock, the highest ``ts`` so far."""
-    closed, waiting = F.col("closed"), F.col("waiting")
-    backlog_after = F.when(closed, waiting + 1).otherwise(0)
-    stream = arrivals(control.admit(transactions), transactions)
+    """Each shard's traffic and backlog per hour of its own clock, the highest ``ts`` so far.
+
+    Records are counted per hour and backlog first, so the running total has one row per hour.
+    """
+    closed, passed, held, size = map(F.col, ["closed", "passed", "held", "size"])
+    walked = arrivals(control.admit(transactions), transactions).scan(
+        clock=running_max(F.col("ts")),
+        release_seq=LEVEL.from_trigger(F.col("seq")),
+        was_closed=previous(closed, default=F.lit(False)),
+    )
+    meets_backlog = closed | F.col("was_closed")
+    stretches = walked.rows.groupBy(
+        "shard",
+        period_start(F.col("clock"), HOUR).alias("hour_start"),
+        meets_backlog.alias("meets_backlog"),
+        F.when(meets_backlog, F.col("release_seq")).alias("release_seq"),
+    ).agg(
+        F.count_if(~closed).alias("passed"),
+        F.count_if(closed).alias("held"),
+        F.max("seq").alias("last_seq"),
+    )
+    so_far = Window.partitionBy("shard", "meets_backlog", "release_seq").orderBy("hour_start")
     return (
-        with_waiting(stream, clock=running_max(F.col("ts")))
-        .groupBy("shard", period_start(F.col("clock"), HOUR).alias("hour_start"))
+        stretches.withColumn("size", F.sum(held).over(so_far))
+        .groupBy("shard", "hour_start")
         .agg(
-            F.count_if(~closed).alias("passed"),
-            F.count_if(closed).alias("held"),
-            F.sum(F.when(closed, 0).otherwise(waiting)).alias("released"),
-            F.max(backlog_after).alias("peak_backlog"),
-            F.max_by(backlog_after, "seq").alias("end_backlog"),
+            F.sum(passed).alias("passed"),
+            F.sum(held).alias("held"),
+            F.sum(F.when(passed > 0, size).otherwise(0)).alias("released"),
+            F.max(F.when(held > 0, size).otherwise(0)).alias("peak_backlog"),
+            F.max_by(F.when(passed > 0, 0).otherwise(size), "last_seq").alias("end_backlog"),
         )
     )
 

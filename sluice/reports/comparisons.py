@@ -11,7 +11,7 @@ from sluice.functions.flags import MATCH_RULES, MatchRule
 from sluice.operators.control import Control
 from sluice.operators.gate import POLICIES, Policy, arrivals, status
 from sluice.plans.joins import broadcast_if_small
-from sluice.plans.ordered import previous
+from sluice.plans.scans import previous
 
 _STATUSES = ("direct", "replayed", "pending")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.flags import MATCH_RULES
 from sluice.functions.payloads import amount, total_amount
 from sluice.functions.times import utc_date
 from sluice.operators.control import Control, with_outage
@@ -82,6 +83,31 @@ def affected_accounts(transactions: DataFrame, control: Control) -> DataFrame:
     )
 
 
+def update_impact(transactions: DataFrame, control: Control) -> DataFrame:
+    """Each update of the flag with the traffic that it governed.
+
+    An update is ``ambiguous`` if the match rules disagree on it, so that two gates reading the
+    same control log would treat its traffic differently.
+    """
+    flag = F.col("flag")
+    updates = control.updates.select(F.col("seq").alias("flag_seq"), "ts", "flag").distinct()
+    governed = (
+        control.attach(with_payload(transactions), source=transactions)
+        .select("shard", "seq", "flag_seq", amount(F.col("payload")).alias("amount"))
+        .distinct()
+        .groupBy("flag_seq")
+        .agg(F.count("*").alias("governed"), F.sum("amount").alias("amount"))
+    )
+    verdicts = [rule(flag) for rule in MATCH_RULES.values()]
+    return updates.join(governed, "flag_seq", "left").select(
+        *updates.columns,
+        control.rule(flag).alias("closes"),
+        (F.least(*verdicts) != F.greatest(*verdicts)).alias("ambiguous"),
+        F.coalesce("governed", F.lit(0)).alias("governed"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("governed_amount"),
+    )
+
+
 def drop_losses(transactions: DataFrame, control: Control) -> DataFrame:
     """What each account loses if records that meet a closed gate are dropped."""
     dropped = F.col("closed")

@@ -10,7 +10,7 @@ from sluice.functions.times import DAY, HOUR, micros, micros_between, millis_bet
 from sluice.operators.gate import arrivals
 from sluice.operators.sequencing import current_positions
 from sluice.plans.joins import broadcast_if_small
-from sluice.plans.ordered import running_max
+from sluice.plans.scans import running_max
 
 LATENESS_BANDS = {
     "on_time": timedelta(0),

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from sluice.functions.times import millis_between, utc_date
 from sluice.operators.control import Control
 from sluice.operators.gate import LEVEL, assign_releases, status
-from sluice.plans.ordered import following, ordered, running_sum, upcoming
+from sluice.plans.joins import broadcast_if_small
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import running_sum
+from sluice.plans.scratch import stash
 
 
 def waits(transactions: DataFrame, control: Control) -> DataFrame:
@@ -25,22 +28,17 @@ def daily_percentiles(
 
     They are read off a cumulative histogram, where ``percentile`` would hold a day in one task.
     """
-    histogram = (
-        waits(transactions, control)
-        .groupBy(utc_date(F.col("ts")).alias("held_date"), "wait_ms")
-        .count()
-    )
+    day, count = utc_date(F.col("ts")).alias("held_date"), F.col("count")
+    histogram = stash(waits(transactions, control).groupBy(day, "wait_ms").count())
+    totals = histogram.groupBy("held_date").agg(F.sum(count).alias("replayed"))
+    ranked = ordered(histogram, ["held_date"], ["wait_ms"]).scan(rank=running_sum(count))
+    cumulative = ranked.rows.join(broadcast_if_small(totals), "held_date")
     rank, total = F.col("rank"), F.col("replayed")
-    cumulative = (
-        ordered(histogram, ["held_date"], ["wait_ms"], transactions)
-        .scan(rank=running_sum(F.col("count")), longer=following(F.col("wait_ms")))
-        .scan(replayed=upcoming(F.when(F.col("longer").isNull(), rank)))
-    )
     percentiles = [
         F.min(F.when(rank * 100 >= total * percent, F.col("wait_ms"))).alias(f"p{percent}_ms")
         for percent in percents
     ]
-    days = cumulative.rows.groupBy("held_date", "replayed")
+    days = cumulative.groupBy("held_date", "replayed")
     return days.agg(*percentiles, F.max("wait_ms").alias("max_ms"))
 
 

@@ -1,7 +1,7 @@
 """Kafka topics as wire records. Needs Spark's Kafka connector on the class path."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class Topics:
 class Broker:
     """A Kafka cluster. ``options`` are the connector's, such as ``kafka.bootstrap.servers``."""
 
-    options: Mapping[str, str]
+    # Left out of the repr because they may hold credentials.
+    options: Mapping[str, str] = field(repr=False)
 
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
         """Committed records of the topics, from the earliest unless a checkpoint knows better."""
@@ -46,13 +47,14 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 
 
 def to_kafka(wire_records: DataFrame) -> DataFrame:
-    """Wire records in the connector's columns.
+    """Wire records in the connector's columns, with ``seq`` and ``ts`` as headers.
 
     A topic partition keeps its order only under one producer, so a shard streams through one task.
     """
-    seq_header = F.struct(
-        F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value")
-    )
+    headers = [
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in {"seq": F.col("seq"), "ts": F.unix_millis("ts")}.items()
+    ]
     return (
         wire_records.repartition("shard")
         .sortWithinPartitions("shard", "seq")
@@ -61,6 +63,6 @@ def to_kafka(wire_records: DataFrame) -> DataFrame:
             F.col("shard").cast("int").alias("partition"),
             F.col("key_bytes").alias("key"),
             F.col("value_bytes").alias("value"),
-            F.array(seq_header).alias("headers"),
+            F.array(*headers).alias("headers"),
         )
     )

@@ -1,28 +1,28 @@
-"""Reading Parquet logs, as stored history or as streams."""
+"""Reading Parquet logs, as stored history or as streams.
 
-from pyspark.sql import DataFrame, SparkSession
+A log is a file, or all the files below a folder, which may still be empty. Its schema is checked
+first, because Spark would read a missing column as nulls and a gate would then skip every record.
+"""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sluice.sources import schemas
 
+# Stored types that are read as a declared one without loss. Times without a zone are UTC.
+_READ_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
+
 
 class SchemaMismatch(ValueError):
     """A log lacks a declared column or stores it under another type."""
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The declared columns of a stored log, after checking that it has them."""
-    log = spark.read.parquet(path)
-    found = dict(log.dtypes)
-    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    problems = [
-        f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in declared.items()
-        if found.get(name) != kind
-    ]
-    if problems:
-        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
-    return log.select(*declared)
+    """The declared columns of a stored log."""
+    return _open(spark, spark.read, path, schema)
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -31,16 +31,45 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_control(spark: SparkSession, path: str) -> DataFrame:
-    """A control log. It may be an empty folder, as it is before the first flag is published."""
-    unchecked = spark.read.schema(schemas.CONTROL).parquet(path)
-    return read_log(spark, path, schemas.CONTROL) if unchecked.inputFiles() else unchecked
+    """A log of flag updates."""
+    return read_log(spark, path, schemas.CONTROL)
 
 
 def stream_log(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """A log as a stream that starts at its earliest file, ``max_files`` per micro-batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    limits = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return _open(spark, spark.readStream.options(**limits), path, schema)
+
+
+def _open(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
+) -> DataFrame:
+    declared, stored = StructType.fromDDL(schema), _stored_types(spark, path)
+    log = reader.schema(declared).parquet(path, recursiveFileLookup=True)
+    if "shard" in declared.names and "shard" not in stored:
+        # A log that is divided by shard has that column only in the names of its folders.
+        folder = F.regexp_extract("_metadata.file_path", r".*/shard=(-?\d+)/", 1)
+        log = log.withColumn("shard", F.coalesce("shard", folder.try_cast("bigint")))
+        if stored and "shard" in spark.read.parquet(path).columns:
+            stored["shard"] = "bigint"
+    problems = [
+        f"{name} should be {kind} but is {stored.get(name, 'missing')}"
+        for name, kind in log.dtypes
+        if stored and stored.get(name) != kind
+    ]
+    if problems:
+        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
+    return log
+
+
+def _stored_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """The column types in a log's files; none if it has no files yet."""
+    try:
+        types = spark.read.parquet(path, recursiveFileLookup=True).dtypes
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+    return {name: _READ_AS.get(kind, kind) for name, kind in types}

@@ -167,3 +167,11 @@ class KeyedTable(Table):
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as the new contents of the table at ``path`` and read them back."""
     return Table(rows.sparkSession, path, rows.schema, partition_by).replace(rows)
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The present contents of a table that is not keyed, with the schema that its files have."""
+    batches = [f"{path}/batch={number}" for number in Table(spark, path, StructType()).live_batches()]
+    if not batches:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return spark.read.option("basePath", path).parquet(*batches).drop("batch")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from sluice.operators.gate import Policy, assign_releases
 from sluice.plans.joins import broadcast_if_small, join_matching
+from sluice.sources.files import Folder
 from sluice.sources.tables import Table
 
 _DECISION = (
@@ -62,6 +63,11 @@ class IncrementalGate:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, policy: Policy):
+        # Another policy would misread the backlog and strand it, so state is bound to its own.
+        folder, own = Folder(spark, path), f"policy={policy.name}"
+        if folder.glob("policy=*") and not (folder / own).exists():
+            raise ValueError(f"the state in {path} is not that of the {policy.name} policy")
+        path = (folder / own).path
         self.policy = policy
         self.backlog = Backlog(spark, f"{path}/backlog", schema, policy.scope)
         self._decisions = Table(spark, f"{path}/decisions", f"{schema}, {_DECISION}")

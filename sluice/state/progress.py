@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import micros
 from sluice.plans.joins import broadcast_if_small
-from sluice.plans.ordered import ordered, running_max
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import running_max
 from sluice.sources import schemas
 from sluice.sources.tables import Table
 

@@ -1,6 +1,8 @@
 """The streaming gates that keep no backlog of their own: one drops, one diverts to a buffer."""
 
 from dataclasses import replace
+from datetime import timedelta
+from threading import Event
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +83,8 @@ class ReplayJob(TwoStreamJob, ControlledJob):
 class BufferGate:
     """A ``DivertJob`` and the ``ReplayJob`` behind it, with one output divided by ``route``."""
 
+    reads_control = True
+
     def __init__(self, spark: SparkSession, at: Locations, flag_key: str = GATE_KEY):
         def lane(route: str) -> Locations:
             return replace(at, output=f"{at.output}/route={route}", state=f"{at.state}/{route}")
@@ -94,6 +98,16 @@ class BufferGate:
             self.replay.catch_up()
         return self
 
+    # No record waits for the end of the input, so there is nothing more to do then.
+    finish = catch_up
+
+    def run_until(self, stop: Event, every: timedelta, max_files: int | None = None) -> Self:
+        """Catch up again after every pause, until ``stop`` is set."""
+        while not stop.is_set():
+            self.catch_up(max_files)
+            stop.wait(every.total_seconds())
+        return self
+
     def routes(self) -> DataFrame:
         """Every record with its ``route``: ``direct``, ``replayed`` or still ``buffered``."""
         waiting = self.replay.waiting.read().withColumnRenamed("payload", "out_value")

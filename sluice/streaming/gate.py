@@ -9,7 +9,8 @@ from sluice.functions.flags import MatchRule, contains
 from sluice.operators.control import GATE_KEY, Control, with_outage
 from sluice.operators.gate import LEVEL, Policy, order_releases
 from sluice.operators.records import with_payload
-from sluice.plans.ordered import ordered, position
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import position
 from sluice.sources import schemas
 from sluice.sources.logs import read_control
 from sluice.sources.tables import Table
@@ -23,6 +24,8 @@ _RECORD = "shard bigint, seq bigint, account string, payload string"
 class ControlledJob(StreamJob):
     """A job that follows the global flag ``flag_key`` of the control log under a match rule."""
 
+    reads_control = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -76,6 +79,25 @@ class GateJob(ControlledJob):
         queues = ordered(self._gate.backlog.read(), ["shard", "account"], ["seq"])
         return queues.scan(queue_pos=position()).rows
 
+    def ledger(self) -> DataFrame:
+        """The job's books per shard: every received row is a copy, skipped, emitted or held.
+
+        ``unaccounted`` is 0 unless records came out of ``seq`` order and were taken for copies.
+        Read it while the job is stopped.
+        """
+        records = (
+            self.audit.read()
+            .groupBy("shard", "seq", F.col("payload").isNull().cast("bigint").alias("skipped"))
+            .agg(F.count("*").alias("received"), (F.count("*") - 1).alias("copies"))
+        )
+        for name, rows in {"emitted": self.output.read(), "held": self._gate.backlog.read()}.items():
+            entries = rows.select("shard", F.lit(1).alias(name))
+            records = records.unionByName(entries, allowMissingColumns=True)
+        fates = ["copies", "skipped", "emitted", "held"]
+        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["received", *fates]]
+        books = records.groupBy("shard").agg(*totals)
+        return books.withColumn("unaccounted", F.col("received") - sum(map(F.col, fates)))
+
     def _relay(self, transactions: DataFrame, control: Control, batch: int) -> None:
         audited = self.audit.append(transactions, batch)
         records = self._judge(audited, control, batch).withColumn("received_batch", F.lit(batch))

@@ -36,6 +36,7 @@ class StreamJob(ABC):
     """A streaming query whose micro-batches are each handled by one repeatable ``step``."""
 
     input_schema = schemas.TRANSACTIONS
+    reads_control = False
 
     def __init__(self, spark: SparkSession, at: Locations):
         self.spark = spark
@@ -92,11 +93,11 @@ class StreamJob(ABC):
             raise failure
         return self
 
-    def finish(self) -> Self:
+    def finish(self, max_files: int | None = None) -> Self:
         """Catch up and declare the input ended, which settles the records of its last instant."""
         state = Folder(self.spark, self.at.state)
         if not (state / _FINISHED).exists():
-            self.catch_up()
+            self.catch_up(max_files)
             state.touch(_FINISHED)
         self.step(no_rows(self.spark, self.source(None).schema), FINAL_BATCH)
         return self
@@ -109,6 +110,7 @@ class TwoStreamJob(StreamJob):
     """A job over two logs, read as one stream whose rows say ``is_control``."""
 
     control_schema = schemas.CONTROL
+    reads_control = True
 
     def source(self, max_files: int | None) -> DataFrame:
         control = stream_log(self.spark, self.at.control, self.control_schema, max_files)

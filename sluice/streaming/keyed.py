@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from sluice.functions.times import floor_div
 from sluice.operators.records import with_payload
 from sluice.plans.joins import join_matching
-from sluice.plans.ordered import following, latest, ordered, running_sum, upcoming
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import following, latest, running_sum, upcoming
 from sluice.sources.tables import Table
 from sluice.state.progress import Cursor
 from sluice.streaming.job import Locations, StreamJob

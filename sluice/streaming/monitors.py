@@ -10,8 +10,9 @@ from sluice.functions.payloads import byte_size
 from sluice.functions.times import period_start, shifted
 from sluice.operators.control import GATE_KEY
 from sluice.operators.delivery import with_next_delivery
-from sluice.operators.gate import arrivals
-from sluice.plans.ordered import following, latest, previous, running_sum
+from sluice.operators.gate import LEVEL, assign_releases
+from sluice.plans.ordered import ordered
+from sluice.plans.scans import running_min, running_sum
 from sluice.sources import schemas
 from sluice.sources.tables import KeyedTable, Table
 from sluice.state.progress import Cursor, Frontier
@@ -74,51 +75,35 @@ class BacklogAlertJob(ControlledJob):
         rule: MatchRule = contains,
     ):
         super().__init__(spark, at, flag_key, rule)
-        reading = (
-            "shard bigint, seq bigint, ts timestamp, depth bigint, first_seq bigint, "
-            "backlog_bytes bigint"
-        )
-        self.output = Table(spark, at.output, reading)
-        self._readings = Table(spark, self.state_path("readings"), f"{reading}, is_last boolean")
+        record = "shard bigint, seq bigint, ts timestamp"
+        alert = f"{record}, depth bigint, first_seq bigint, backlog_bytes bigint"
+        weight = f"{record}, release_seq bigint, count bigint, bytes bigint"
+        self.output = Table(spark, at.output, alert)
+        self._weights = Table(spark, self.state_path("weights"), weight)
         self._cursor = Cursor(spark, self.state_path("cursor"))
 
     def step(self, received: DataFrame, batch: int) -> None:
         records = self.control(batch).admit(self._cursor.advance(received, batch))
         weighed = records.withColumns({"count": F.lit(1), "bytes": byte_size(F.col("payload"))})
-        # The backlog so far enters as one closed record, without a ts, that weighs as much.
-        carried = self._readings.read(before=batch).where("is_last AND depth > 0").select(
-            "shard",
-            F.col("first_seq").alias("seq"),
-            F.lit(True).alias("closed"),
-            F.col("depth").alias("count"),
-            F.col("backlog_bytes").alias("bytes"),
+        continued = weighed.unionByName(self._carried(batch), allowMissingColumns=True)
+        held = assign_releases(continued, LEVEL, received).where("closed")
+        backlogs = ordered(self._weights.replace(held, batch), ["shard", "release_seq"], ["seq"])
+        readings = backlogs.scan(
+            depth=running_sum(F.col("count")),
+            first_seq=running_min(F.col("seq")),
+            backlog_bytes=running_sum(F.col("bytes")),
         )
         is_alert = F.col("depth").isin(ALERT_DEPTHS) & F.col("ts").isNotNull()
-        readings = self._measure(weighed.unionByName(carried, allowMissingColumns=True), received)
-        notable = self._readings.replace(readings.where(is_alert | F.col("is_last")), batch)
-        self.output.append(notable.where(is_alert), batch)
-
-    @staticmethod
-    def _measure(records: DataFrame, source: DataFrame) -> DataFrame:
-        """The backlog after each record: running totals, less those at the last open record."""
-        closed, zero = F.col("closed"), F.lit(0)
-        totals = arrivals(records, source).scan(
-            count=running_sum(F.col("count")),
-            bytes=running_sum(F.col("bytes")),
-            was_closed=previous(closed, default=F.lit(False)),
-            next_seq=following(F.col("seq")),
-        )
-        runs = totals.scan(
-            count_before=latest(F.when(~closed, F.col("count"))),
-            bytes_before=latest(F.when(~closed, F.col("bytes"))),
-            first_seq=latest(F.when(closed & ~F.col("was_closed"), F.col("seq"))),
-        )
-        return runs.rows.withColumns(
-            {
-                "depth": F.col("count") - F.coalesce("count_before", zero),
-                "backlog_bytes": F.col("bytes") - F.coalesce("bytes_before", zero),
-                "is_last": F.col("next_seq").isNull(),
-            }
+        self.output.append(readings.rows.where(is_alert), batch)
+
+    def _carried(self, batch: int) -> DataFrame:
+        """Each shard's backlog so far as one closed record, without a ``ts``, of the same weight."""
+        pending = self._weights.read(before=batch).where(F.col("release_seq").isNull())
+        return pending.groupBy("shard").agg(
+            F.min("seq").alias("seq"),
+            F.lit(True).alias("closed"),
+            F.sum("count").alias("count"),
+            F.sum("bytes").alias("bytes"),
         )
 
 

@@ -11,6 +11,7 @@ from sluice.functions.times import shifted
 from sluice.operators.gate import EDGE_HOLD, order_releases
 from sluice.operators.joins import PAIR_TOLERANCE, pair_within
 from sluice.operators.sequencing import continue_numbering, end_positions
+from sluice.plans.ordered import ordered
 from sluice.sources import schemas
 from sluice.sources.tables import Table
 from sluice.state.backlog import IncrementalGate
@@ -91,9 +92,9 @@ class WindowedGateJob(_PairingJob):
             f"shard bigint, ts timestamp, earlier_ts timestamp, {origin}, "
             "account string, payload string, closed boolean",
         )
-        self._gate = IncrementalGate(
-            spark, self.state_path("gate"), f"{schemas.TRANSACTIONS}, {origin}", EDGE_HOLD
-        )
+        record = f"{schemas.TRANSACTIONS}, {origin}"
+        self._numbered = Table(spark, self.state_path("numbered"), f"{record}, closed boolean")
+        self._gate = IncrementalGate(spark, self.state_path("gate"), record, EDGE_HOLD)
 
     def step(self, received: DataFrame, batch: int) -> None:
         settled = self.frontier.settle(received, batch)
@@ -102,9 +103,10 @@ class WindowedGateJob(_PairingJob):
         is_over = settled.has_passed(shifted(F.col("ts"), self.tolerance))
         self.recent.replace(kept.unionByName(settled.rows).where(~is_over), batch)
 
-        ends = end_positions(self._gate.tails(batch), "last_seq")
-        numbered = continue_numbering(pairs, ["ts", "earlier_ts", "txn_seq", "flag_seq"], ends)
-        released = order_releases(self._gate.advance(numbered, batch), EDGE_HOLD)
+        queues = ordered(pairs, ["shard"], ["ts", "earlier_ts", "txn_seq", "flag_seq"])
+        numbered = continue_numbering(queues, end_positions(self._gate.tails(batch), "last_seq"))
+        records = self._numbered.replace(numbered, batch)
+        released = order_releases(self._gate.advance(records, batch, records), EDGE_HOLD)
         from_one = {"pair_no": F.col("seq") + 1, "release_no": F.col("release_seq") + 1}
         self.output.append(released.withColumns({**from_one, "seq": F.col("txn_seq")}), batch)
 

@@ -8,6 +8,7 @@ from sluice.operators.control import GATE_KEY
 from sluice.operators.gate import LEVEL, Policy
 from sluice.operators.records import as_control, as_transactions, decode, encode
 from sluice.operators.sequencing import advanced, continue_numbering
+from sluice.plans.ordered import ordered
 from sluice.sources import schemas
 from sluice.sources.broker import Broker, Topics
 from sluice.sources.logs import stream_log
@@ -57,7 +58,7 @@ class RelayJob(ArrivalGateJob):
             {"seq": "source_seq", "out_ts": "ts"}
         )
         ends = self._ends.read(before=batch)
-        numbered = continue_numbering(stored, ["release_seq", "emit_pos"], ends)
+        numbered = continue_numbering(ordered(stored, ["shard"], ["release_seq", "emit_pos"]), ends)
         records = encode(numbered).withColumn("topic", F.lit(self.topics.output))
         written = self.output.append(records, batch)
         self._ends.replace(advanced(ends, written), batch)

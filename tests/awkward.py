@@ -9,12 +9,8 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
 from sluice.queries.inputs import FIRST_CUT, LOGS, SECOND_CUT
+from tests.support import write_log
 
 FIRST_SEQS = {0: 0, 1: -300_000, 7: 2**40 - 100_000, 2**33: 5}
 ACCOUNTS = ["account-2", "account-10", "account-3", "ACCOUNT-2", " account-2", "", None, "😀", "ｚ"]
@@ -23,12 +19,6 @@ ODD_PAYLOADS = [None, "", " ", "a;;b", ";", "x;", "a::b", "straße", '{"amount":
 ODD_BYTES = [None, b"", b"\xef\xbb\xbfa", b"\x00", b"\xff\xfe", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf"]
 
 
-def write_log(rows: list[dict], schema: str, path: str | Path) -> None:
-    """Store rows as one Parquet file."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema), path)
-
-
 def write_folder(logs: dict[str, list[dict]], folder: Path) -> str:
     """Store a data folder; the logs that are not given are empty."""
     for name, schema in LOGS.items():

@@ -42,10 +42,13 @@ def split_everything(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(SMALL_INPUT_ROWS)
 
 
+def new_locations(root: Path) -> Locations:
+    """Locations for a job, with both of its inputs still empty."""
+    for name in ("input", "control"):
+        (root / name).mkdir()
+    return Locations(**{name: str(root / name) for name in ("input", "control", "output", "state")})
+
+
 @pytest.fixture
 def at(tmp_path: Path) -> Locations:
-    """New locations for a job, with both of its inputs still empty."""
-    for name in ("input", "control"):
-        (tmp_path / name).mkdir()
-    names = ("input", "control", "output", "state")
-    return Locations(**{name: str(tmp_path / name) for name in names})
+    return new_locations(tmp_path)

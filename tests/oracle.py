@@ -20,6 +20,16 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def columns_of(sql: str, folder: str) -> list[str]:
+    with connect(folder) as database:
+        return database.sql(sql).columns
+
+
+def rows_of(sql: str, folder: str) -> list[tuple]:
+    with connect(folder) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same columns, in order and type, and the same rows, each as often."""
     with connect(folder) as database:

@@ -1,29 +1,21 @@
 """Every query that SQL can state gives DuckDB's rows: on sample, awkward and empty logs."""
 
-import pkgutil
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from importlib import import_module
+from concurrent.futures import Future
 
 import pytest
 
-from sluice import queries
 from sluice.plans.sampling import SMALL_INPUT_ROWS
+from sluice.queries.catalog import all_queries, sql_of
 from tests.awkward import Awkward, write_folder
 from tests.oracle import assert_matches_sql
+from tests.support import side_by_side
 
-MODULES = [import_module(f"sluice.queries.{m.name}") for m in pkgutil.iter_modules(queries.__path__)]
-STATED = {
-    name: (query, vars(module)[f"{name.upper()}_SQL"])
-    for module in MODULES
-    for name, query in vars(module).items()
-    if f"{name.upper()}_SQL" in vars(module)
-}
+STATED = {name: (query, sql_of(query)) for name, query in all_queries().items() if sql_of(query)}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark, sample_data, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    """The selected comparisons over one data folder, run side by side as they mostly plan."""
     if request.param == "sample":
         folder = str(sample_data / "sf0.01")
     else:
@@ -35,11 +27,8 @@ def comparisons(request, spark, sample_data, tmp_path_factory) -> Iterator[dict[
         query, sql = STATED[name]
         assert_matches_sql(query(spark, folder), sql, folder)
 
-    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(compare, name) for name in selected}
-        pool.shutdown(cancel_futures=True)
+    with side_by_side(request, compare) as running:
+        yield running
     spark.conf.unset(SMALL_INPUT_ROWS)
 
 
