@@ -21,6 +21,9 @@ from sluice.streaming import forwarding, ingest, keyed, monitors, pairs, relay
 from sluice.streaming import gate as live
 from sluice.streaming.job import Locations
 
+# Spark's own default for Parquet times is slower and keeps no statistics to skip files by.
+SESSION_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 STREAMS = {
     "gate": live.GateJob,
     "wall-clock-gate": live.WallClockGateJob,
@@ -123,7 +126,11 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     run = options.pop("run")
-    run(SparkSession.builder.appName("sluice").getOrCreate(), **options)
+    spark = SparkSession.builder.appName("sluice").getOrCreate()
+    for name, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    run(spark, **options)
 
 
 def _parser() -> ArgumentParser:

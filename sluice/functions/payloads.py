@@ -21,7 +21,7 @@ def amount_payload(whole_units: Column) -> Column:
 
 def amount(payload: Column) -> Column:
     """The amount that a payload starts with, or null if it has none."""
-    return F.regexp_extract(payload, AMOUNT_PATTERN, 1).try_cast("decimal(14,2)")
+    return F.nullif(F.regexp_extract(payload, AMOUNT_PATTERN, 1), F.lit("")).cast("decimal(14,2)")
 
 
 def total_amount(amounts: Column) -> Column:
@@ -31,8 +31,9 @@ def total_amount(amounts: Column) -> Column:
 
 def cents_payload(payload: Column) -> Column:
     """``{"cents":N}`` for a payload with a positive amount, otherwise null."""
-    cents = (amount(payload) * 100).cast("bigint")
-    return F.when(cents > 0, F.concat(F.lit('{"cents":'), cents.cast("string"), F.lit("}")))
+    cents, zero = (amount(payload) * 100).cast("bigint"), F.lit(0)
+    positive = F.nullif(F.greatest(cents, zero), zero)
+    return F.concat(F.lit('{"cents":'), positive.cast("string"), F.lit("}"))
 
 
 def byte_size(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.flags import MatchRule, contains
 from sluice.operators.control import Control
-from sluice.operators.joins import asof_join
+from sluice.operators.joins import keyed_asof_join
 from sluice.operators.records import open_envelopes
 from sluice.plans.joins import broadcast_if_small
 from sluice.plans.ordered import Ordered, ordered
@@ -158,7 +158,7 @@ def gate_by_account(
     closed_by = (
         F.when(by_gate & by_account, "both").when(by_gate, "gate").when(by_account, "account")
     )
-    judged = asof_join(records, own_flags, PER_KEY.scope, source=transactions).withColumns(
+    judged = keyed_asof_join(records, own_flags, PER_KEY.scope, source=transactions).withColumns(
         {"closed_by": closed_by, "closed": by_gate | by_account}
     )
     return assign_releases(judged.drop("account_closed"), PER_KEY, transactions)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import micros, micros_between, period_number, shifted
 from sluice.operators.records import with_payload
-from sluice.plans.ordered import ordered
+from sluice.plans.ordered import Ordered, ordered
 from sluice.plans.scans import latest
 from sluice.plans.search import array_literal, exact_json, with_rank
 
@@ -32,25 +32,33 @@ def compact(log: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
 
 def asof_join(
-    records: DataFrame,
-    updates: DataFrame,
-    by: Sequence[str] = (),
-    at: str = "ts",
-    source: DataFrame | None = None,
+    records: DataFrame, updates: DataFrame, at: str = "ts", source: DataFrame | None = None
 ) -> DataFrame:
     """Add to each record the values of the last update, by ``ts`` and ``seq``, not after ``at``.
 
-    The values are all columns of ``updates`` but ``by``, ``ts`` and ``seq``. They are null where
-    no update precedes the record. Null keys match, and repeated updates multiply nothing.
-    ``source`` is the stored log that the records come from; see ``ordered``.
+    The values are all columns of ``updates`` but ``ts`` and ``seq``. They are null where no update
+    precedes the record, and repeated updates multiply nothing. ``source`` is the stored log that
+    the records come from; see ``ordered``.
     """
-    values = [name for name in updates.columns if name not in {*by, "ts", "seq"}]
-    joined = None if by else _search_inline(records, updates, values, at)
+    values = updates.drop("ts", "seq").columns
+    joined = _search_inline(records, updates, values, at)
     if joined is None:
-        joined = _merge_in_order(records, updates, values, at, list(by), source)
+        joined = _carry_forward(_timeline(records, updates, [], at, source))
     return joined.select(*records.columns, *values)
 
 
+def keyed_asof_join(
+    records: DataFrame,
+    updates: DataFrame,
+    by: Sequence[str],
+    at: str = "ts",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``asof_join`` among rows of equal ``by``. Null keys match, and copies count once."""
+    joined = _carry_forward(_timeline(records, updates, by, at, source).distinct())
+    return joined.select(*records.columns, *updates.drop(*by, "ts", "seq").columns)
+
+
 def _search_inline(
     records: DataFrame, updates: DataFrame, values: list[str], at: str
 ) -> DataFrame | None:
@@ -70,21 +78,16 @@ def _search_inline(
     return ranked.withColumns({name: F.get(history[name], F.col("_updates") - 1) for name in values})
 
 
-def _merge_in_order(
-    records: DataFrame,
-    updates: DataFrame,
-    values: list[str],
-    at: str,
-    by: list[str],
-    source: DataFrame | None,
-) -> DataFrame:
-    """Sort updates in among the records and carry each forward."""
+def _timeline(
+    records: DataFrame, updates: DataFrame, by: Sequence[str], at: str, source: DataFrame | None
+) -> Ordered:
+    """The updates sorted in among the records, ahead of those with the same time."""
     changes = updates.select(
         *by,
         F.col("ts").alias(at),
         F.lit(False).alias("_is_record"),
         "seq",
-        F.struct(*values).alias("_update"),
+        F.struct(*updates.drop(*by, "ts", "seq").columns).alias("_update"),
     )
 
     def merged(rows: DataFrame) -> DataFrame:
@@ -93,9 +96,12 @@ def _merge_in_order(
 
     if source is None or not {*by, at, "seq"} <= {*source.columns}:
         source = records
-    timeline = ordered(merged(records), by, [at, "_is_record", "seq"], merged(source))
+    return ordered(merged(records), by, [at, "_is_record", "seq"], merged(source))
+
+
+def _carry_forward(timeline: Ordered) -> DataFrame:
     carried = timeline.scan(_in_force=latest(F.col("_update"))).rows
-    return carried.where("_is_record").select(*records.columns, "_in_force.*")
+    return carried.where("_is_record").select("*", "_in_force.*")
 
 
 def pair_within(

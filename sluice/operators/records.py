@@ -28,7 +28,8 @@ def transform_values(log: DataFrame, logic: Callable[[Column], Column]) -> DataF
 
     ``record`` is a struct of all columns, so any expression or pandas UDF can serve as logic.
     """
-    transformed = log.withColumn("out_value", logic(F.struct(*log.columns)))
+    # The generator keeps the filter above it, so the logic runs once per record and not twice.
+    transformed = log.withColumn("out_value", F.explode(F.array(logic(F.struct(*log.columns)))))
     return transformed.where(F.col("out_value").isNotNull())
 
 

@@ -2,8 +2,8 @@
 
 Whether a record is accepted depends on the last accepted one, so the rule is sequential. A gap
 longer than the window resets it, which cuts the records of one content into independent chains.
-Most chains are a few records long, but a sender that repeats itself for weeks makes one that is
-too large for a task, so chains are resolved in blocks of time; see ``_accepted``.
+Most chains end within the window of their head, which settles them. A sender that repeats itself
+for weeks makes one that is too large for a task, so longer chains are resolved in blocks of time.
 """
 
 from datetime import timedelta
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import floor_div, micros, micros_between
 from sluice.operators.delivery import CONTENT
-from sluice.operators.joins import asof_join
+from sluice.operators.joins import keyed_asof_join
 from sluice.operators.records import with_payload
 from sluice.plans.ordered import ordered
 from sluice.plans.scans import following, latest, previous
@@ -29,23 +29,21 @@ def find_resends(transactions: DataFrame, window: timedelta = timedelta(minutes=
     if reach <= 0:
         raise ValueError("the resend window must be positive")
     chained = stash(_chained_records(transactions, reach))
-    candidates = (
-        chained.groupBy(*_CHAIN, "at", "ts")
-        .agg(F.min("seq").alias("seq"))
-        .withColumn("until", F.col("at") + reach)
-    )
-    longest = chained.agg(F.max("at")).first()[0] or 0
-    accepted = candidates.join(
-        _accepted(candidates, reach, reach * _FAN_IN, longest), [*_CHAIN, "at"], "left_semi"
-    ).select(
-        *_CHAIN, "ts", "seq", F.col("seq").alias("accepted_seq"), F.col("at").alias("accepted_at")
-    )
-    gap_ms = floor_div(F.col("at") - F.col("accepted_at"), 1000)
-    return (
-        asof_join(chained, accepted, _CHAIN)
-        .where(F.col("seq") != F.col("accepted_seq"))
-        .select("shard", "seq", "account", "accepted_seq", gap_ms.alias("gap_ms"))
-    )
+    at, seq = F.col("at"), F.col("seq")
+    as_of_head = {"accepted_seq": F.col("head_seq"), "accepted_at": F.lit(0)}
+    resolved = chained.where(at <= reach).withColumns(as_of_head)
+
+    longest = chained.agg(F.max(at)).first()[0] or 0
+    if longest > reach:
+        later = chained.where(at > reach)
+        instants = later.groupBy(*_CHAIN, at).agg(F.min(seq).alias("seq"))
+        accepted = _accepted(instants.withColumn("until", at + reach), reach, reach, longest)
+        updates = accepted.withColumns({"ts": at, "accepted_seq": seq, "accepted_at": at}).drop("at")
+        resolved = resolved.unionByName(keyed_asof_join(later, stash(updates), _CHAIN, "at"))
+
+    gap_ms = floor_div(at - F.col("accepted_at"), 1000).alias("gap_ms")
+    resends = resolved.where(seq != F.col("accepted_seq"))
+    return resends.select("shard", "seq", "account", "accepted_seq", gap_ms)
 
 
 def _chained_records(transactions: DataFrame, reach: int) -> DataFrame:
@@ -62,7 +60,6 @@ def _chained_records(transactions: DataFrame, reach: int) -> DataFrame:
         .rows.select(
             "shard",
             "seq",
-            "ts",
             "account",
             F.col("head.seq").alias("head_seq"),
             micros_between(F.col("head.ts"), ts).alias("at"),
@@ -70,28 +67,29 @@ def _chained_records(transactions: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _accepted(candidates: DataFrame, reach: int, width: int, longest: int) -> DataFrame:
-    """The times ``at`` that are accepted: 0, and then always the first one past ``until``.
+def _accepted(candidates: DataFrame, reach: int, span: int, longest: int) -> DataFrame:
+    """The accepted candidates: a chain's first, and then always the first one past ``until``.
 
-    Candidates are gathered in blocks of ``width``. Gaps in a chain are at most ``reach``, so a
-    block's first accepted time lies in its first ``2 * reach``. Each of those few entries gets
+    Candidates are gathered in blocks of ``_FAN_IN`` spans. Gaps in a chain are at most ``reach``,
+    so a block's first accepted time lies in its first ``2 * reach``. Each of those few entries gets
     the ``until`` with which the block would be left, and they form the same problem again, much
-    smaller and with wider blocks. Its solution tells every block where to start.
+    smaller and with wider blocks. Its solution tells every block where to start. However heavy
+    the traffic is, a block has at most one node per clock tick of ``2 * _FAN_IN`` windows.
     """
+    width, nodes = span * _FAN_IN, F.col("nodes")
     block = floor_div(F.col("at"), width).alias("block")
-    nodes = F.col("nodes")
     blocks = candidates.groupBy(*_CHAIN, block).agg(
-        F.sort_array(F.collect_list(F.struct("at", "until"))).alias("nodes")
+        F.sort_array(F.collect_list(F.struct("at", "until", "seq"))).alias("nodes")
     )
     if longest < width:
-        started = blocks.withColumn("at", F.lit(0))
+        started = blocks.withColumn("at", nodes[0]["at"])
     else:
         entries = F.transform(
-            F.filter(nodes, lambda node: node["at"] % width < 2 * reach),
+            F.filter(nodes, lambda node: node["at"] % width <= 2 * reach),
             lambda node: node.withField("until", _until_at_exit(nodes, node["until"])),
         )
         crossings = stash(blocks.select(*_CHAIN, F.inline(entries)))
-        starts = _accepted(crossings, reach, width * _FAN_IN, longest).select("*", block)
+        starts = _accepted(crossings, reach, width, longest).select(*_CHAIN, "at", block)
         started = blocks.join(starts, [*_CHAIN, "block"])
     return started.select(*_CHAIN, F.inline(_walk(nodes, F.col("at")))).drop("until")
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.sources.files import Folder
+from sluice.sources.files import Folder, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -23,7 +23,7 @@ def stash(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, Parquet lets later steps count from footers and read single columns.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

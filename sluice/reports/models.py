@@ -53,8 +53,9 @@ def amount_outliers(
     records = (
         control.admit(transactions)
         .select("shard", "seq", "account", amount(F.col("payload")).alias("amount"), "closed")
-        .where(F.col("account").isNotNull() & (F.col("amount") > 0))
+        .where(F.col("account").isNotNull())
     )
+    # Null unless the amount is above zero, so that other records neither teach nor score.
     size = F.log("amount")
     usual = (
         records.where(~F.col("closed"))
@@ -63,7 +64,7 @@ def amount_outliers(
         .agg(
             F.avg(size).alias("mean"),
             F.stddev_samp(size).alias("deviation"),
-            ((F.count("*") >= min_history) & (F.min("amount") < F.max("amount"))).alias("is_known"),
+            ((F.count(size) >= min_history) & (F.min(size) < F.max(size))).alias("is_known"),
         )
         .where("is_known")
     )

@@ -1,6 +1,17 @@
-"""The few folder operations that DataFrames lack, on any file system that Spark can reach."""
+"""Parquet files and their folders, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a new folder.
+
+    Most columns of a log hardly repeat, so dictionaries would cost much time and save little.
+    """
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 class Folder:

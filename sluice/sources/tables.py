@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sluice.sources.files import Folder
+from sluice.sources.files import Folder, write_parquet
 
 _REPLACES_EARLIER = "_REPLACES_EARLIER"
 
@@ -103,8 +103,7 @@ class Table:
     def _commit(self, rows: DataFrame, batch: int, replaces: bool) -> DataFrame:
         if not self.has(batch):
             staging = self._folder / f"_staging-{uuid.uuid4().hex}"
-            conformed = rows.to(self.schema.toNullable())
-            conformed.write.parquet(staging.path, partitionBy=self._partition_by or None)
+            write_parquet(rows.to(self.schema.toNullable()), staging.path, self._partition_by)
             if replaces:
                 staging.touch(_REPLACES_EARLIER)
             staging.rename_to(self._batch_folder(batch))
