@@ -83,7 +83,8 @@ def traffic_forecast(
     """Each shard's ``predicted`` and ``actual`` records for the hours from ``cut``, a full hour.
 
     A prediction is the shard's mean for that hour of the day, scaled by how busy that day of the
-    week was in all shards together. Few weeks say little, so the scale is shrunk towards 1.
+    week was in all shards together. The scale is that of the day's median hour, which a burst
+    does not move, and it is shrunk towards 1 because few weeks say little.
     """
     first_hour = period_number(F.lit(cut), HOUR)
     hour, actual = F.col("hour"), F.col("actual")
@@ -96,17 +97,20 @@ def traffic_forecast(
     all_hours = F.explode(F.sequence(F.lit(-history_days * HOURS_PER_DAY), F.lit(hours - 1)))
     grid = log.select("shard").distinct().withColumn("hour", all_hours)
 
-    learned = F.when(hour < 0, actual)
+    day, is_past = floor_div(hour, HOURS_PER_DAY), hour < 0
     same_hour = Window.partitionBy("shard", F.pmod(hour, F.lit(HOURS_PER_DAY)))
-    same_weekday = Window.partitionBy(F.pmod(floor_div(hour, HOURS_PER_DAY), F.lit(DAYS_PER_WEEK)))
-    weeks = F.size(F.collect_set(F.when(hour < 0, floor_div(hour, HOURS_PER_DAY))).over(same_weekday))
-    expected = F.sum(F.when(hour < 0, F.col("usual"))).over(same_weekday)
-    ratio = F.coalesce(F.try_divide(F.sum(learned).over(same_weekday), expected), F.lit(1.0))
+    all_shards = Window.partitionBy("weekday", "hour")
+    same_weekday = Window.partitionBy("weekday")
+    busyness = F.try_divide(F.sum(actual).over(all_shards), F.sum("usual").over(all_shards))
+    scale = F.coalesce(F.median("busyness").over(same_weekday), F.lit(1.0))
+    weeks = F.size(F.collect_set(F.when(is_past, day)).over(same_weekday))
     return (
         grid.join(counts, ["shard", "hour"], "left")
         .fillna(0, ["actual"])
-        .withColumn("usual", F.avg(learned).over(same_hour))
-        .withColumn("predicted", F.col("usual") * (weeks * ratio + 1) / (weeks + 1))
+        .withColumn("usual", F.avg(F.when(is_past, actual)).over(same_hour))
+        .withColumn("weekday", F.pmod(day, F.lit(DAYS_PER_WEEK)))
+        .withColumn("busyness", F.when(is_past, busyness))
+        .withColumn("predicted", F.col("usual") * (weeks * scale + 1) / (weeks + 1))
         .where(hour >= 0)
         .select(
             "shard",
