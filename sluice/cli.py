@@ -56,6 +56,8 @@ BATCHES = {
     "append": logs.append_to_log,
     "redrive": logs.redrive,
     "suppress-resends": logs.suppress_resends,
+    "split": logs.split_log,
+    "branch": logs.branch_log,
     "validate": logs.validate_log,
     "reshard": logs.reshard_log,
     "replay-buffer": buffer.replay_buffer,
@@ -107,6 +109,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "ts": (_moment, "the ISO time from which the flag counts, by default now"),
     "policy": (_one_of(POLICIES), f"what releases held records: {', '.join(POLICIES)}"),
     "rule": (_one_of(MATCH_RULES), f"which flags close the gate: {', '.join(MATCH_RULES)}"),
+    "conditions": (json.loads, "SQL conditions in order, as a JSON list"),
     "load": (int, "the number of this load, from 1"),
     "shards": (int, "the number of shards to write"),
     "only_shards": (lambda text: [*map(int, text.split(","))], "shard numbers, with commas"),

@@ -138,7 +138,8 @@ def restate_results(
     rule: MatchRule = contains,
 ) -> DataFrame:
     """Store the gate's results on the first run, and correct them for late flags on later ones."""
-    results, flag = GateResults(spark, output), Control(read_control(spark, control), flag_key, rule)
+    results = GateResults(spark, output)
+    flag = Control(read_control(spark, control), flag_key, rule)
     if results.batches():
         results.restate(flag)
     else:

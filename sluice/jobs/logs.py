@@ -1,9 +1,9 @@
 """Jobs that read on from a position, append to a log, or rewrite one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import delivery, records, sequencing, sharding
@@ -38,7 +38,7 @@ def consume(
 def read_on(
     spark: SparkSession, input: str, saved_positions: str, reader: str, output: str, state: str
 ) -> DataFrame:
-    """Copy what a reader has not read yet; its first run starts at that reader's saved positions."""
+    """Copy what a reader has not read yet; the first run starts at its saved positions."""
     positions = Table(spark, state, schemas.POSITIONS)
     if not positions.batches():
         saved = read_log(spark, saved_positions, schemas.SAVED_POSITIONS)
@@ -108,7 +108,7 @@ def redrive(spark: SparkSession, input: str, deliveries: str, output: str) -> Da
 
 
 def suppress_resends(spark: SparkSession, input: str, output: str) -> DataFrame:
-    """Store the log without its senders' resends as ``cleaned``; store and return the ``resends``."""
+    """Store the log without its senders' resends as ``cleaned``; store and return ``resends``."""
     transactions = read_transactions(spark, input)
     resends = save(find_resends(transactions), f"{output}/resends")
     accepted = (
@@ -120,6 +120,21 @@ def suppress_resends(spark: SparkSession, input: str, output: str) -> DataFrame:
     return resends
 
 
+def split_log(spark: SparkSession, input: str, output: str) -> DataFrame:
+    """Divide a log into ``side=output`` and, for records without a value, ``side=buffer``."""
+    sides = records.split_by_value(read_transactions(spark, input)).drop("payload")
+    return save(sides, output, partition_by=["side"])
+
+
+def branch_log(
+    spark: SparkSession, input: str, output: str, conditions: Sequence[Column | str]
+) -> DataFrame:
+    """Write each record to the ``branch`` folder of the first condition that it meets."""
+    tests = [F.expr(test) if isinstance(test, str) else test for test in conditions]
+    branched = records.branch(read_transactions(spark, input), tests)
+    return save(branched, output, partition_by=["branch"])
+
+
 def validate_log(spark: SparkSession, input: str, output: str) -> DataFrame:
     """Divide a log into ``table=clean`` and ``table=quarantine``, each record with its verdict."""
     judged = records.validate(read_transactions(spark, input).distinct())

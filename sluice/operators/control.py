@@ -39,7 +39,7 @@ class Control:
     def attach(
         self, records: DataFrame, at: str = "ts", source: DataFrame | None = None
     ) -> DataFrame:
-        """Add the update in force at ``at`` (``flag``, ``flag_seq``, ``flag_ts``) and ``closed``."""
+        """Add ``closed`` and the update in force at ``at``: ``flag``, ``flag_seq``, ``flag_ts``."""
         updates = self.updates.select(
             "ts", "seq", "flag", F.col("seq").alias("flag_seq"), F.col("ts").alias("flag_ts")
         )

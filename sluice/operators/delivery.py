@@ -41,7 +41,7 @@ def reconcile(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def trace(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The transactions whose content is unique, with the first ``sink_seq`` and ``sink_ts`` of it."""
+    """The transactions whose content is unique, with its first ``sink_seq`` and ``sink_ts``."""
     received = deliveries.withColumnsRenamed({"seq": "sink_seq", "ts": "sink_ts"})
     firsts = [F.min(name).alias(name) for name in ("seq", "ts", "sink_seq", "sink_ts")]
     return (

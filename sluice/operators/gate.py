@@ -18,7 +18,7 @@ from sluice.functions.flags import MatchRule, contains
 from sluice.operators.control import Control
 from sluice.operators.joins import keyed_asof_join
 from sluice.operators.records import open_envelopes
-from sluice.plans.joins import broadcast_if_small
+from sluice.operators.sequencing import end_positions, unread
 from sluice.plans.ordered import Ordered, ordered
 from sluice.plans.scans import Scan, following, position, previous, upcoming
 from sluice.plans.scratch import stash
@@ -127,18 +127,14 @@ def hold_and_release(
 
 
 def still_pending(records: DataFrame) -> DataFrame:
-    """The records that the level policy is left holding: those after their shard's last open one."""
-    last_open = records.where(~F.col("closed")).groupBy("shard").agg(F.max("seq").alias("_open"))
-    return (
-        records.join(broadcast_if_small(last_open), "shard", "left")
-        .where(F.col("_open").isNull() | (F.col("seq") > F.col("_open")))
-        .select("shard", "seq", "ts", "account", "payload")
-        .distinct()
-    )
+    """What the level policy is left holding: the records after their shard's last open one."""
+    drained_to = end_positions(records.where(~F.col("closed")))
+    held = unread(records, drained_to).select("shard", "seq", "ts", "account", "payload")
+    return held.distinct()
 
 
 def gate_envelopes(log: DataFrame, policy: Policy = LEVEL, rule: MatchRule = contains) -> DataFrame:
-    """Run the gate by the flag in each record's ``flag::payload`` envelope, not by a control log."""
+    """Run the gate by the flag in each record's ``flag::payload`` envelope."""
     records = open_envelopes(log).withColumn("closed", rule(F.col("flag")))
     return hold_and_release(records, policy, log)
 

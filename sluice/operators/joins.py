@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from sluice.functions.times import micros, micros_between, period_number, shifted
 from sluice.operators.records import with_payload
 from sluice.plans.ordered import Ordered, ordered
+from sluice.plans.periods import join_periods
 from sluice.plans.scans import latest
-from sluice.plans.search import array_literal, exact_json, with_rank
 
 PAIR_TOLERANCE = timedelta(seconds=30)
 
-# An unkeyed history within both limits travels inside the plan, and the records stay in place.
-MAX_INLINE_UPDATES = 20_000
-MAX_INLINE_BYTES = 4 << 20
-
 
 def latest_per_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The highest-``seq`` row of each key, also where that row is a deletion."""
@@ -40,11 +36,10 @@ def asof_join(
     precedes the record, and repeated updates multiply nothing. ``source`` is the stored log that
     the records come from; see ``ordered``.
     """
-    values = updates.drop("ts", "seq").columns
-    joined = _search_inline(records, updates, values, at)
+    joined = join_periods(records, updates, at)
     if joined is None:
         joined = _carry_forward(_timeline(records, updates, [], at, source))
-    return joined.select(*records.columns, *values)
+    return joined.select(*records.columns, *updates.drop("ts", "seq").columns)
 
 
 def keyed_asof_join(
@@ -59,25 +54,6 @@ def keyed_asof_join(
     return joined.select(*records.columns, *updates.drop(*by, "ts", "seq").columns)
 
 
-def _search_inline(
-    records: DataFrame, updates: DataFrame, values: list[str], at: str
-) -> DataFrame | None:
-    """Binary search in a constant copy of the updates, or None if they are too large for that."""
-    update = F.struct(F.unix_micros("ts").alias("at"), "seq", F.struct(*values).alias("values"))
-    times, json = (
-        updates.limit(MAX_INLINE_UPDATES + 1)
-        .agg(F.sort_array(F.collect_list(update)).alias("history"))
-        .select("history.at", exact_json(F.col("history.values")).alias("json"))
-        .select("at", F.when(F.octet_length("json") <= MAX_INLINE_BYTES, F.col("json")))
-        .collect()[0]
-    )
-    if json is None or len(times) > MAX_INLINE_UPDATES:
-        return None
-    history = array_literal(json, updates.select(*values).schema)
-    ranked = with_rank(records, "_updates", F.unix_micros(at), [str(time) for time in times])
-    return ranked.withColumns({name: F.get(history[name], F.col("_updates") - 1) for name in values})
-
-
 def _timeline(
     records: DataFrame, updates: DataFrame, by: Sequence[str], at: str, source: DataFrame | None
 ) -> Ordered:

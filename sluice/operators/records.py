@@ -18,7 +18,7 @@ def with_payload(log: DataFrame) -> DataFrame:
 
 
 def stamp(records: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Replace the payload by its stamped ``out_value``; the record's ``ts`` is the default clock."""
+    """Replace the payload by its stamped ``out_value``; the default clock is ``ts``."""
     out_value = payloads.stamped(F.col("payload"), F.col("ts") if clock is None else clock)
     return records.withColumn("out_value", out_value).drop("payload")
 
@@ -34,7 +34,7 @@ def transform_values(log: DataFrame, logic: Callable[[Column], Column]) -> DataF
 
 
 def split_by_value(log: DataFrame) -> DataFrame:
-    """Put records on the ``output`` side, or blanked on the ``buffer`` side if they lack a value."""
+    """Put records on the ``output`` side, or blanked on the ``buffer`` side without a value."""
     side = F.when(F.col("payload").isNull(), "buffer").otherwise("output")
     return log.withColumns({"side": side, "out_value": F.coalesce("payload", F.lit(""))})
 

@@ -38,7 +38,8 @@ def find_resends(transactions: DataFrame, window: timedelta = timedelta(minutes=
         later = chained.where(at > reach)
         instants = later.groupBy(*_CHAIN, at).agg(F.min(seq).alias("seq"))
         accepted = _accepted(instants.withColumn("until", at + reach), reach, reach, longest)
-        updates = accepted.withColumns({"ts": at, "accepted_seq": seq, "accepted_at": at}).drop("at")
+        taken = {"ts": at, "accepted_seq": seq, "accepted_at": at}
+        updates = accepted.withColumns(taken).drop("at")
         resolved = resolved.unionByName(keyed_asof_join(later, stash(updates), _CHAIN, "at"))
 
     gap_ms = floor_div(at - F.col("accepted_at"), 1000).alias("gap_ms")

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.plans.joins import broadcast_if_small
+from sluice.plans.joins import broadcast_if_small, collect_if_small
 from sluice.plans.ordered import Ordered, ordered
 from sluice.plans.scans import position, previous
 
+_MAX_FILTER_TERMS = 16
+
 
 def number_per_account(log: DataFrame) -> DataFrame:
     """Number each account's records in a shard from 1, and name the record before each."""
@@ -59,15 +62,33 @@ def positions_of(saved_positions: DataFrame, reader: str) -> DataFrame:
 
 
 def unread(log: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records at or past their shard's position; a shard without one is read ``from_earliest``."""
+    """The records at or past their shard's position; one without is read ``from_earliest``."""
+    if (known := collect_if_small(positions)) is not None:
+        positions = F.broadcast(log.sparkSession.createDataFrame(known, positions.schema))
+        log = log.where(_may_be_unread(known.drop_null().sort_by("shard").to_pylist()))
     from_earliest = F.col("next_seq").isNull()
     return (
-        log.join(broadcast_if_small(positions), "shard", "left")
+        log.join(positions, "shard", "left")
         .where(from_earliest | (F.col("seq") >= F.col("next_seq")))
         .select(*log.columns, from_earliest.alias("from_earliest"))
     )
 
 
+def _may_be_unread(positions: list[dict]) -> str:
+    """A loose filter that, unlike a join, lets the Parquet scan skip what was read long ago.
+
+    It has one term for all shards, as files may mix them, and one for each band of shards.
+    """
+    bands = [positions, *batched(positions, len(positions) // _MAX_FILTER_TERMS + 1)]
+    terms = [
+        f"(shard NOT BETWEEN {band[0]['shard']} AND {band[-1]['shard']}"
+        f" OR seq >= {min(position['next_seq'] for position in band)})"
+        for band in bands
+        if band and band[-1]["shard"] - band[0]["shard"] == len(band) - 1
+    ]
+    return " AND ".join(terms) or "true"
+
+
 def advanced(positions: DataFrame, records: DataFrame) -> DataFrame:
     """The positions after the given records were read."""
     both = positions.unionByName(end_positions(records))

@@ -13,7 +13,7 @@ LIST_KEY = ["shard", "account"]
 
 
 def stored_items(changelog: DataFrame) -> DataFrame:
-    """One row per payload that a store holds at the end of its change log, with its ``item_pos``."""
+    """One row, with its ``item_pos``, per payload that a store's change log ends with."""
     items = F.posexplode(packing.unpack(F.col("packed"))).alias("index", "payload")
     item_pos = (F.col("index") + 1).cast("bigint").alias("item_pos")
     lists = latest_per_key(changelog.select(*LIST_KEY, "seq", "packed"), LIST_KEY)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +12,22 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 << 20
 
 
+def collect_if_small(summary: DataFrame) -> pa.Table | None:
+    """A table of narrow rows in memory, or None if it proves to be too large to broadcast."""
+    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    is_small = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
+    return head if is_small else None
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a table of narrow rows once and broadcast it, if it proves to be small.
 
     A larger one is returned as it is: with that many keys a shuffle join spreads well.
     """
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    rows = collect_if_small(summary)
+    if rows is None:
         return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))
 
 
 def join_matching(

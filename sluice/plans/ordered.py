@@ -177,7 +177,7 @@ def ordered(
 
 
 def _sample_places(rows: DataFrame, place: Column, sizing: Sizing) -> list[Row]:
-    """Sampled rows in order: their ``group`` and, unless it is too long, their ``place`` as JSON."""
+    """Sampled rows in order: their ``group`` and, if short enough, their ``place`` as JSON."""
     json = exact_json(F.col("place"))
     return (
         sizing.sample(rows)

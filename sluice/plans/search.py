@@ -11,11 +11,11 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 
 
 def exact_json(value: Column) -> Column:
-    """A struct or array as JSON that ``array_literal`` reads back unchanged."""
+    """A struct as JSON that can serve as a bound."""
     return F.to_json(value, _EXACT_JSON)
 
 
-def array_literal(json: str, item_type: DataType) -> Column:
+def _array_literal(json: str, item_type: DataType) -> Column:
     """A JSON array as one constant, which is far cheaper to plan than an expression per item."""
     return F.from_json(F.lit(json), ArrayType(item_type), _EXACT_JSON)
 
@@ -33,7 +33,7 @@ def with_rank(rows: DataFrame, name: str, value: Column, bounds: Sequence[str])
     for level in range(depth):
         stride = 1 << (depth - level - 1)
         pivots = ",".join(bounds[stride - 1 :: 2 * stride])
-        levels[f"_pivots_{level}"] = array_literal(f"[{pivots}]", item_type)
+        levels[f"_pivots_{level}"] = _array_literal(f"[{pivots}]", item_type)
         goes_right = f"get(_pivots_{level}, _path_{level}) <= _sought"
         steps.append(f"2 * _path_{level} + if({goes_right}, 1, 0) AS _path_{level + 1}")
     searched = sought.withColumns(levels).selectExpr("*", *steps)

@@ -31,7 +31,7 @@ def top_held_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 TOP_HELD_ACCOUNTS_SQL = f"""
 WITH {sql.OUTAGES}
 SELECT outage_start,
-    (row_number() OVER (PARTITION BY outage_start ORDER BY count(*) DESC, account))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY outage_start ORDER BY count(*) DESC, account))::INT AS place,
     account, count(*) AS held
 FROM placed WHERE outage_start IS NOT NULL AND account IS NOT NULL
 GROUP BY outage_start, account QUALIFY place <= 10
@@ -199,7 +199,8 @@ WITH {sql.EDGES},
 triggered AS (
     SELECT shard, seq, min(seq) FILTER (NOT closed) OVER onwards AS level,
         min(seq) FILTER (NOT closed) OVER onwards AS append_all,
-        min(seq) FILTER (NOT closed) OVER (PARTITION BY shard, account ORDER BY seq DESC) AS per_key,
+        min(seq) FILTER (NOT closed)
+            OVER (PARTITION BY shard, account ORDER BY seq DESC) AS per_key,
         min(seq) FILTER (edge) OVER onwards AS edge_pass,
         min(seq) FILTER (edge) OVER (
             PARTITION BY shard ORDER BY seq DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING

@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from sluice.functions.flags import contains
 from sluice.functions.payloads import cents_payload
-from sluice.jobs.logs import validate_log
+from sluice.jobs.logs import branch_log, split_log, validate_log
 from sluice.operators import records
 from sluice.plans.scratch import scratch_folder
 from sluice.queries import shared_sql as sql
 from sluice.queries.inputs import Inputs
-from sluice.sources.tables import save
 
 
 def split_null_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records with and without a value, each side stored in its own folder."""
-    sides = records.split_by_value(Inputs(spark, sf_dir).read("txn_log"))
-    routed = sides.select("shard", "seq", "account", "side", "out_value")
-    return save(routed, scratch_folder(spark), partition_by=["side"])
+    sides = split_log(spark, Inputs(spark, sf_dir).path("txn_log"), scratch_folder(spark))
+    return sides.select("shard", "seq", "account", "side", "out_value")
 
 
 SPLIT_NULL_VALUES_SQL = """
@@ -29,10 +27,14 @@ FROM txn_log
 
 def branch_first_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records sent to the first of four conditions that they meet, one folder per branch."""
-    account, payload = F.col("account"), F.col("payload")
-    conditions = [payload.contains(";;"), account.isNull(), payload.startswith("{"), payload.isNull()]
-    branched = records.branch(Inputs(spark, sf_dir).read("txn_log"), conditions)
-    return save(branched, scratch_folder(spark), partition_by=["branch"]).drop("ts")
+    conditions = [
+        "contains(payload, ';;')",
+        "account IS NULL",
+        "startswith(payload, '{')",
+        "payload IS NULL",
+    ]
+    source = Inputs(spark, sf_dir).path("txn_log")
+    return branch_log(spark, source, scratch_folder(spark), conditions).drop("ts")
 
 
 BRANCH_FIRST_MATCH_SQL = """

@@ -59,9 +59,11 @@ placed AS (
     ON ts >= outage_start AND ts < coalesce(outage_end, 'infinity')
 )"""
 
-STORE_VERSIONS = """versions AS (
-    SELECT *, coalesce(parts[:list_max([i FOR i IN range(len(parts) + 1) IF i = 0 OR parts[i] <> ''])],
-        []) AS items
+# The list `parts` without its trailing empty items.
+TRIMMED_PARTS = "parts[:list_max([i FOR i IN range(len(parts) + 1) IF i = 0 OR parts[i] <> ''])]"
+
+STORE_VERSIONS = f"""versions AS (
+    SELECT *, coalesce({TRIMMED_PARTS}, []) AS items
     FROM (SELECT DISTINCT *, string_split(packed, ';;') AS parts FROM store_changelog)
 )"""
 

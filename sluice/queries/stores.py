@@ -129,14 +129,14 @@ def packing_damage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_damage(Inputs(spark, sf_dir).read("backlog_dumps"))
 
 
-PACKING_DAMAGE_AUDIT_SQL = """
+PACKING_DAMAGE_AUDIT_SQL = f"""
 WITH lists AS (
     SELECT entry_id, account, coalesce([p FOR p IN payloads IF p IS NOT NULL], []) AS original,
         coalesce(string_split(list_aggregate(payloads, 'string_agg', ';;'), ';;'), []) AS parts
     FROM backlog_dumps
 ),
 trips AS (
-    SELECT *, parts[:list_max([i FOR i IN range(len(parts) + 1) IF i = 0 OR parts[i] <> ''])] AS back
+    SELECT *, {sql.TRIMMED_PARTS} AS back
     FROM lists
 )
 SELECT entry_id, account, len(original) AS items_before, len(back) AS items_after,

@@ -33,7 +33,7 @@ def _relayed(spark: SparkSession, sf_dir: str, policy: Policy) -> DataFrame:
 
 
 def hold_release_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The main job: hold while the gate is closed, and release in order with the next open record."""
+    """The main job: hold while the gate is closed, and release with the next open record."""
     return _relayed(spark, sf_dir, LEVEL)
 
 
@@ -158,7 +158,8 @@ def hold_release_wall_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
     flags = with_load(inputs.read("flag_log").withColumn("shard", F.lit(0)), [FIRST_CUT])
     inbox = Table(spark, scratch_folder(spark), schemas.TRANSACTIONS)
     control = Table(spark, scratch_folder(spark), schemas.CONTROL)
-    job = WallClockGateJob(spark, replace(inputs.locations(), input=inbox.path, control=control.path))
+    at = replace(inputs.locations(), input=inbox.path, control=control.path)
+    job = WallClockGateJob(spark, at)
     for load in (1, 2):
         control.append(flags.where(F.col("load") == load))
         inbox.append(history.where(F.col("load") == load))
@@ -178,7 +179,9 @@ WITH flags AS (
     FROM (SELECT *, max(ts) OVER (ORDER BY seq) AS arrival FROM flag_log)
     WHERE flag_key = 'gate' GROUP BY arrival
 ),
-arrived AS (SELECT DISTINCT *, max(ts) OVER (PARTITION BY shard ORDER BY seq) AS arrival FROM txn_log),
+arrived AS (
+    SELECT DISTINCT *, max(ts) OVER (PARTITION BY shard ORDER BY seq) AS arrival FROM txn_log
+),
 judged AS (
     SELECT shard, seq, account, payload, t.ts AS record_ts, t.arrival AS ts,
         coalesce(f.closed, false) AS closed
@@ -251,7 +254,8 @@ def windowed_hold_release(spark: SparkSession, sf_dir: str) -> DataFrame:
 WINDOWED_HOLD_RELEASE_SQL = f"""
 WITH {sql.PAIRS},
 numbered AS (
-    SELECT *, row_number() OVER arrival AS pair_no, NOT active AND lag(active, 1, true) OVER arrival AS edge
+    SELECT *, row_number() OVER arrival AS pair_no,
+        NOT active AND lag(active, 1, true) OVER arrival AS edge
     FROM (SELECT *, regexp_full_match(flag, '[Aa][Cc][Tt][Ii][Vv][Ee]') AS active FROM pairs)
     WINDOW arrival AS (PARTITION BY shard ORDER BY pair_ts, earlier_ts, seq, flag_seq)
 )
@@ -330,7 +334,9 @@ def caller_stateful_processor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CALLER_STATEFUL_PROCESSOR_SQL = f"""
 WITH {sql.TAKEN},
-counted AS (SELECT *, row_number() OVER (PARTITION BY shard, account ORDER BY seq) - 1 AS n FROM taken)
+counted AS (
+    SELECT *, row_number() OVER (PARTITION BY shard, account ORDER BY seq) - 1 AS n FROM taken
+)
 SELECT shard, seq, account, payload, n // 3 + 1 AS bundle_no, (n % 3 + 1)::INTEGER AS bundle_pos,
     max(seq) OVER bundle AS release_seq
 FROM counted WINDOW bundle AS (PARTITION BY shard, account, n // 3)

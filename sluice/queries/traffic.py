@@ -39,7 +39,9 @@ WITH loads AS (
     SELECT account, shard, count(DISTINCT seq) AS records, min(seq) AS first_seq
     FROM txn_log WHERE account IS NOT NULL GROUP BY ALL
 ),
-homes AS (FROM loads QUALIFY row_number() OVER (PARTITION BY account ORDER BY records DESC, shard) = 1)
+homes AS (
+    FROM loads QUALIFY row_number() OVER (PARTITION BY account ORDER BY records DESC, shard) = 1
+)
 SELECT account, l.shard, h.shard AS home_shard, h.records AS home_count, l.records AS stray_count,
     l.first_seq
 FROM loads l JOIN homes h USING (account) WHERE l.shard <> h.shard
@@ -72,7 +74,10 @@ def reader_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 READER_LAG_SQL = """
 WITH places AS (
-    FROM (SELECT DISTINCT reader FROM saved_positions) JOIN (SELECT DISTINCT shard FROM txn_log) ON true
+    FROM (
+        SELECT shard, unnest((SELECT list(DISTINCT reader) FROM saved_positions)) AS reader
+        FROM (SELECT DISTINCT shard FROM txn_log)
+    )
     LEFT JOIN (
         SELECT reader, shard, arg_max_null(next_seq, commit_id) AS next_seq
         FROM saved_positions GROUP BY ALL

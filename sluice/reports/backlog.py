@@ -125,7 +125,7 @@ def exposure(transactions: DataFrame, control: Control, moment: datetime) -> Dat
 
 
 def stranded(transactions: DataFrame, control: Control) -> DataFrame:
-    """Each shard's backlog, ``stranded`` if the gate has reopened but no traffic came to drain it."""
+    """Each shard's backlog, ``stranded`` if the gate has reopened but no traffic drained it."""
     records = control.admit(transactions)
     backlogs = still_pending(records).groupBy("shard").agg(
         F.count("*").alias("pending"),

@@ -13,7 +13,9 @@ from sluice.operators.records import with_payload
 _HLL_PRECISION = 14
 
 
-def held_in_outages(transactions: DataFrame, outages: DataFrame, *columns: Column | str) -> DataFrame:
+def held_in_outages(
+    transactions: DataFrame, outages: DataFrame, *columns: Column | str
+) -> DataFrame:
     """Each record that lies in an outage once, with the outage's bounds and the given columns."""
     placed = with_outage(with_payload(transactions), outages, transactions)
     inside = placed.where(F.col("outage_start").isNotNull())
@@ -23,7 +25,8 @@ def held_in_outages(transactions: DataFrame, outages: DataFrame, *columns: Colum
 def outage_report(transactions: DataFrame, control: Control) -> DataFrame:
     """Every outage, with the records, accounts, shards and money that it held up."""
     outages = control.outages()
-    held = held_in_outages(transactions, outages, "account", amount(F.col("payload")).alias("amount"))
+    money = amount(F.col("payload")).alias("amount")
+    held = held_in_outages(transactions, outages, "account", money)
     totals = (
         held.groupBy("outage_start", "shard", "account")
         .agg(F.count("*").alias("held"), F.sum("amount").alias("amount"))
@@ -68,7 +71,9 @@ def affected_accounts(transactions: DataFrame, control: Control) -> DataFrame:
         .select("shard", "seq", utc_date(F.col("ts")).alias("day"), account_hash)
         .distinct()
         .groupBy("day")
-        .agg(F.count("*").alias("held"), F.hll_sketch_agg("account", _HLL_PRECISION).alias("sketch"))
+        .agg(
+            F.count("*").alias("held"), F.hll_sketch_agg("account", _HLL_PRECISION).alias("sketch")
+        )
     )
     own_day = F.col("day") == F.col("held_date")
     return (

@@ -23,7 +23,9 @@ LATENESS_BANDS = {
 def _account_loads(log: DataFrame) -> DataFrame:
     sized = log.select("shard", "seq", "account", byte_size(F.col("payload")).alias("bytes"))
     return sized.dropDuplicates(["shard", "seq", "account"]).groupBy("shard", "account").agg(
-        F.count("*").alias("records"), F.sum("bytes").alias("bytes"), F.min("seq").alias("first_seq")
+        F.count("*").alias("records"),
+        F.sum("bytes").alias("bytes"),
+        F.min("seq").alias("first_seq"),
     )
 
 
@@ -36,10 +38,11 @@ def shard_skew(log: DataFrame) -> DataFrame:
         F.sum("bytes").alias("payload_bytes"),
         F.min(F.when(F.col("account").isNotNull(), rank)).alias("busiest"),
     )
+    all_shards = Window.partitionBy()
     return shards.select(
         "shard",
         "record_count",
-        (F.col("record_count") / F.sum("record_count").over(Window.partitionBy())).alias("load_share"),
+        (F.col("record_count") / F.sum("record_count").over(all_shards)).alias("load_share"),
         "accounts",
         "payload_bytes",
         F.col("busiest.account").alias("busiest_account"),

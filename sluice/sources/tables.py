@@ -170,7 +170,8 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The present contents of a table that is not keyed, with the schema that its files have."""
-    batches = [f"{path}/batch={number}" for number in Table(spark, path, StructType()).live_batches()]
+    live = Table(spark, path, StructType()).live_batches()
+    batches = [f"{path}/batch={number}" for number in live]
     if not batches:
         raise FileNotFoundError(f"there is no table at {path}")
     return spark.read.option("basePath", path).parquet(*batches).drop("batch")

@@ -48,7 +48,8 @@ class Backlog:
 
     def _listed_in(self, entries: DataFrame) -> DataFrame:
         entries = broadcast_if_small(entries)
-        records = self._records.read_batches(_batches(entries)).withColumnRenamed("batch", "held_in")
+        stored = self._records.read_batches(_batches(entries))
+        records = stored.withColumnRenamed("batch", "held_in")
         return join_matching(records, entries, [*self._scope, "held_in"], "inner").drop("held_in")
 
 
@@ -84,7 +85,7 @@ class IncrementalGate:
         return self._decisions.read_batches([batch]).drop("batch", "closed", "is_trigger")
 
     def advance(self, records: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
-        """Take each shard's next records; return all that leave, with their trigger's seq and ts."""
+        """Take each shard's next records; return all that leave, with their trigger."""
         decided = self._decide(records, batch, source)
         first_triggers = decided.where("is_trigger").groupBy(*self.policy.scope).agg(
             F.min("seq").alias("release_seq"), F.min_by("ts", "seq").alias("release_ts")

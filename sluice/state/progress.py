@@ -35,7 +35,7 @@ class Cursor:
         return self._advance(received, batch).drop("clock")
 
     def advance_with_clock(self, received: DataFrame, batch: int) -> DataFrame:
-        """Like ``advance``, with copies removed and ``clock``: the shard's highest ``ts`` so far."""
+        """Like ``advance``, without copies and with ``clock``: the shard's highest ``ts`` yet."""
         shards = ordered(self._advance(received, batch), self._key, ["seq"], received).distinct()
         return shards.scan(clock=running_max(F.greatest("ts", "clock"))).rows
 

@@ -90,7 +90,7 @@ class GateJob(ControlledJob):
             .groupBy("shard", "seq", F.col("payload").isNull().cast("bigint").alias("skipped"))
             .agg(F.count("*").alias("received"), (F.count("*") - 1).alias("copies"))
         )
-        for name, rows in {"emitted": self.output.read(), "held": self._gate.backlog.read()}.items():
+        for name, rows in (("emitted", self.output.read()), ("held", self._gate.backlog.read())):
             entries = rows.select("shard", F.lit(1).alias(name))
             records = records.unionByName(entries, allowMissingColumns=True)
         fates = ["copies", "skipped", "emitted", "held"]

@@ -56,7 +56,7 @@ class StreamJob(ABC):
         if (state / _FINISHED).exists():
             raise RuntimeError(f"the job in {state.path} was finished and takes no more input")
         if not checkpoint.exists() and Folder(self.spark, self.at.output).glob("*"):
-            raise FileExistsError(f"{self.at.output} was not written with the state in {state.path}")
+            raise FileExistsError(f"{self.at.output} was not written with the state {state.path}")
         writer = (
             self.source(max_files)
             .writeStream.outputMode("update")

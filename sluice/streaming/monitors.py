@@ -97,7 +97,7 @@ class BacklogAlertJob(ControlledJob):
         self.output.append(readings.rows.where(is_alert), batch)
 
     def _carried(self, batch: int) -> DataFrame:
-        """Each shard's backlog so far as one closed record, without a ``ts``, of the same weight."""
+        """Each shard's backlog so far as one closed record of that weight, without a ``ts``."""
         pending = self._weights.read(before=batch).where(F.col("release_seq").isNull())
         return pending.groupBy("shard").agg(
             F.min("seq").alias("seq"),

@@ -14,9 +14,12 @@ from tests.support import write_log
 
 FIRST_SEQS = {0: 0, 1: -300_000, 7: 2**40 - 100_000, 2**33: 5}
 ACCOUNTS = ["account-2", "account-10", "account-3", "ACCOUNT-2", " account-2", "", None, "😀", "ｚ"]
-FLAGS = ["ACTIVE", "INACTIVE"] * 5 + [None, "", "active", "inactive", "NOT_INACTIVE", "A::B", "actıve"]
-ODD_PAYLOADS = [None, "", " ", "a;;b", ";", "x;", "a::b", "straße", '{"amount":"1.5"}', '{"amount":"0.00"}']
-ODD_BYTES = [None, b"", b"\xef\xbb\xbfa", b"\x00", b"\xff\xfe", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf"]
+ODD_FLAGS = [None, "", "active", "inactive", "NOT_INACTIVE", "A::B", "actıve"]
+FLAGS = ["ACTIVE", "INACTIVE"] * 5 + ODD_FLAGS
+ODD_AMOUNTS = ['{"amount":"1.5"}', '{"amount":"0.00"}']
+ODD_PAYLOADS = [None, "", " ", "a;;b", ";", "x;", "a::b", "straße", *ODD_AMOUNTS]
+ILL_FORMED = [b"\xff\xfe", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf"]
+ODD_BYTES = [None, b"", b"\xef\xbb\xbfa", b"\x00", *ILL_FORMED]
 
 
 def write_folder(logs: dict[str, list[dict]], folder: Path) -> str:
@@ -45,7 +48,8 @@ class Awkward:
             "envelope_log": self._log(size // 3, envelope=self._envelope),
             "store_changelog": self._changelog(size // 4),
             "backlog_dumps": [
-                {**self._store_key(), "entry_id": 3 * n, "payloads": pick([None, *[self._items()] * 5])}
+                self._store_key()
+                | {"entry_id": 3 * n, "payloads": pick([None, *[self._items()] * 5])}
                 for n in range(size // 5)
             ],
             "payment_rows": [
@@ -98,7 +102,9 @@ class Awkward:
                 encoded = [text.encode() for text in texts if text]
                 return lambda: self._random.choice(self._random.choice([encoded] * 4 + [ODD_BYTES]))
 
-            log = self._log(rows, topic=lambda: name, key_bytes=one_of(keys), value_bytes=one_of(values))
+            log = self._log(
+                rows, topic=lambda: name, key_bytes=one_of(keys), value_bytes=one_of(values)
+            )
             return [row for row in log if name != "control" or row["shard"] == 0]
 
         return [
@@ -132,11 +138,12 @@ class Awkward:
         pick = self._random.choice
         units = pick([self._random.randrange(20, 90)] * 60 + [-3, 10**11])
         usual = f'{{"amount":"{units}.{self._random.randrange(100):02}"}}'
-        return pick([usual, usual, usual, '{"amount":"12.00"}', '{"amount":"12.00"}', pick(ODD_PAYLOADS)])
+        return pick([usual] * 3 + ['{"amount":"12.00"}'] * 2 + [pick(ODD_PAYLOADS)])
 
     def _envelope(self) -> str | None:
         flag, payload = self._random.choice(FLAGS) or "", self._payload() or ""
-        return self._random.choice([f"{flag}::{payload}"] * 6 + [None, payload, f"{payload}:::{flag}"])
+        malformed = [None, payload, f"{payload}:::{flag}"]
+        return self._random.choice([f"{flag}::{payload}"] * 6 + malformed)
 
     def _items(self) -> list[str | None]:
         return [self._payload() for _ in range(self._random.randrange(5))]
@@ -146,6 +153,6 @@ class Awkward:
         return {"shard": pick([*FIRST_SEQS]), "account": pick(ACCOUNTS) or "account-707"}
 
     def _changelog(self, size: int) -> list[dict]:
-        versions = [None, "", ";;", "a", "a;;", "a;;b", "a;;b;;c", "a;;;;b", "a;;;b", ";;é;;;", "ab"]
+        versions = [None, "", *";; a a;; a;;b a;;b;;c a;;;;b a;;;b ;;é;;; ab".split()]
         log = self._log(size, packed=lambda: self._random.choice(versions))
         return [row for row in log if row["account"] is not None]

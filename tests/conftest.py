@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from sluice.plans.sampling import SMALL_INPUT_ROWS
 from sluice.streaming.job import Locations
 
+# Many short queries gain nothing from the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -15,7 +18,7 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.codegen.cache.maxEntries", "5000")

@@ -50,7 +50,8 @@ def in_seq_order(logs: Parts, parts: int) -> list[Parts]:
         cut = [[] for _ in range(parts)]
         for shard in _shards(log):
             weights = [chance.random() for _ in cut]
-            for row, part in zip(shard, sorted(chance.choices(range(parts), weights, k=len(shard)))):
+            drawn = chance.choices(range(parts), weights, k=len(shard))
+            for row, part in zip(shard, sorted(drawn)):
                 cut[part].append(row)
                 if chance.random() < 0.1:
                     chance.choice(cut[part:]).append(row)
@@ -61,7 +62,8 @@ def in_seq_order(logs: Parts, parts: int) -> list[Parts]:
 def in_time_order(logs: Parts, parts: int) -> list[Parts]:
     """Cut the logs' joint ``ts`` order evenly, also in the middle of an instant."""
     chance = random.Random(0)
-    return _cut_jointly([[((row["ts"], chance.random()), row) for row in log] for log in logs], parts)
+    keyed = [[((row["ts"], chance.random()), row) for row in log] for log in logs]
+    return _cut_jointly(keyed, parts)
 
 
 def in_arrival_order(logs: Parts, parts: int) -> list[Parts]:

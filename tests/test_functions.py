@@ -34,7 +34,8 @@ def apply(spark):
     ],
 )
 def test_which_flags_close_the_gate(apply, rule, closing):
-    flags = ["ACTIVE", "INACTIVE", None, "active", "inactive", "", "NOT_INACTIVE", " ACTIVE", "actıve"]
+    odd = [None, "active", "inactive", "", "NOT_INACTIVE", " ACTIVE", "actıve"]
+    flags = ["ACTIVE", "INACTIVE", *odd]
     assert apply(MATCH_RULES[rule], flags) == [flag in closing for flag in flags]
 
 
@@ -93,9 +94,9 @@ def test_stamping_upper_cases_by_full_unicode_rules(apply):
 
 
 def test_decoding_replaces_each_maximal_ill_formed_part(apply):
-    notable = [0x00, 0x41, 0x80, 0x8F, 0x9F, 0xA0, 0xBB, 0xBF, 0xC0, 0xC2, 0xE0, 0xED, 0xEF, 0xF0, 0xF4, 0xF5]
+    notable = bytes.fromhex("00 41 80 8f 9f a0 bb bf c0 c2 e0 ed ef f0 f4 f5")
     data = [bytes(row) for size in range(5) for row in product(notable, repeat=size)]
-    decoded = apply(lambda raw: F.struct(wire.to_text(raw), wire.is_well_formed(raw)), data, "binary")
+    decoded = apply(lambda b: F.struct(wire.to_text(b), wire.is_well_formed(b)), data, "binary")
     texts = [raw.decode(errors="replace") for raw in data]
     expected = [(text, text.encode() == raw) for text, raw in zip(texts, data)]
     assert [tuple(row.values()) for row in decoded] == expected

@@ -21,7 +21,7 @@ TRACE = [
     record(11, "account-10"),
     record(13, "account-2"),
 ]
-TWO_OUTAGES = [update(2, "ACTIVE"), update(7, "INACTIVE"), update(10, "ACTIVE"), update(12, "INACTIVE")]
+TWO_OUTAGES = [*map(update, [2, 7, 10, 12], ["ACTIVE", "INACTIVE"] * 2)]
 
 
 def gate(spark, records, updates, policy="level"):
@@ -41,14 +41,15 @@ def gate(spark, records, updates, policy="level"):
 )
 def test_one_trace_tells_the_policies_apart(spark, policy, releases, pending):
     found = defaultdict(list)
-    for trigger, _, seq in values(gate(spark, TRACE, TWO_OUTAGES, policy), "release_seq", "emit_pos", "seq"):
+    outcome = gate(spark, TRACE, TWO_OUTAGES, policy)
+    for trigger, _, seq in values(outcome, "release_seq", "emit_pos", "seq"):
         found[trigger].append(seq)
     assert found == {**releases, None: pending}
 
 
 def emitted_one_by_one(records: list[dict], updates: list[dict], policy: str) -> list[tuple]:
     """The ``(shard, release_seq, emit_pos, seq)`` that a gate with a list per shard emits."""
-    history = sorted((row["ts"], row["seq"], row["flag"]) for row in updates if row["flag_key"] == "gate")
+    history = sorted((u["ts"], u["seq"], u["flag"]) for u in updates if u["flag_key"] == "gate")
     backlogs, was_closed, emitted = defaultdict(list), defaultdict(lambda: True), []
     for (shard, seq), row in sorted({(row["shard"], row["seq"]): row for row in records}.items()):
         if row["payload"] is None:
@@ -62,7 +63,7 @@ def emitted_one_by_one(records: list[dict], updates: list[dict], policy: str) ->
             backlogs[scope].append(row)
             continue
         leaving = backlogs.pop(scope, []) + [row] * (policy == "append_all")
-        leaving.sort(key=lambda held: (held["account"] is not None, (held["account"] or "").encode()))
+        leaving.sort(key=lambda held: [] if held["account"] is None else [held["account"].encode()])
         if policy == "edge_hold":
             backlogs[scope].append(row)
         elif policy != "append_all":

@@ -50,7 +50,8 @@ def test_restating_changes_only_the_rows_that_a_late_flag_moves(spark, at, tmp_p
     publish(at, update(2, "ACTIVE"), update(6, "INACTIVE"))
 
     def run():
-        return values(gate.restate_results(spark, at.input, at.control, at.output), "seq", "release_seq")
+        results = gate.restate_results(spark, at.input, at.control, at.output)
+        return values(results, "seq", "release_seq")
 
     assert run() == [(1, 1), (3, 7), (5, 7), (7, 7)]
     publish(at, update(9, "INACTIVE", ts=second(4)))
@@ -179,11 +180,12 @@ def test_appending_the_same_buffer_again_changes_no_list(spark, at, tmp_path):
 
 
 def test_drained_entries_are_gone_and_the_others_stay(spark, at):
-    dumps = [{"entry_id": n, "shard": n, "account": "a", "payloads": [str(n), None]} for n in (0, 1)]
+    dumps = [record(n, entry_id=n, shard=n, payloads=[str(n), None]) for n in (0, 1)]
     deliver(dumps, schemas.BACKLOG_DUMPS, at.input)
 
     def run(only_shards=None):
-        return values(stores.drain_backlog(spark, at.input, at.output, at.state, only_shards), "payload")
+        emitted = stores.drain_backlog(spark, at.input, at.output, at.state, only_shards)
+        return values(emitted, "payload")
 
     despite_crashes(lambda: run([1]), at.output, at_most=1)
     assert [run(), run()] == [["0"], []]

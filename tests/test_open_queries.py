@@ -37,7 +37,8 @@ def assert_numbered_from_zero(pairs) -> None:
 
 def test_held_accounts_are_estimated_closely(spark, folder):
     day = "(ts AT TIME ZONE 'UTC')::DATE"
-    held = grouped(rows_of(f"WITH {sql.JUDGED} SELECT {day}, account FROM judged WHERE closed", folder))
+    query = f"WITH {sql.JUDGED} SELECT {day}, account FROM judged WHERE closed"
+    held = grouped(rows_of(query, folder))
     found = {row["held_date"]: row for row in dicts(holds.approx_held_accounts(spark, folder))}
     assert found.keys() == held.keys()
     for date, row in found.items():
@@ -51,10 +52,13 @@ def test_wait_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     wait = "greatest(epoch_us(release_ts) - epoch_us(ts), 0) // 1000"
     query = f"WITH {sql.GATED} SELECT shard, {wait} FROM gated WHERE release_seq > seq ORDER BY ALL"
     waits = grouped(rows_of(query, folder))
-    found = values(holds.approx_hold_quantiles(spark, folder), "shard", "pct", "replayed", "wait_ms")
-    assert [row[:3] for row in found] == [(s, p, len(waits[s])) for s in waits for p in (50, 90, 99)]
+    quantiles = holds.approx_hold_quantiles(spark, folder)
+    found = values(quantiles, "shard", "pct", "replayed", "wait_ms")
+    counts = [(shard, pct, len(waits[shard])) for shard in waits for pct in (50, 90, 99)]
+    assert [row[:3] for row in found] == counts
     for shard, pct, count, wait_ms in found:
-        lowest, highest = math.floor(count * (pct - 0.5) / 100), math.ceil(count * (pct + 0.5) / 100)
+        lowest = math.floor(count * (pct - 0.5) / 100)
+        highest = math.ceil(count * (pct + 0.5) / 100)
         assert waits[shard][max(lowest, 1) - 1] <= wait_ms <= waits[shard][highest - 1]
 
 
@@ -93,7 +97,8 @@ def test_ingest_decodes_as_python_does(spark, folder):
 def test_published_payments_stay_together_and_in_order(spark, folder):
     query = """SELECT payment_id, ts,
         'account-' || coalesce(account_no, (payment_id % 100 + 100) % 100 + 1),
-        '{"amount":"' || amount || '.00"}' FROM payment_rows WHERE amount IS NOT NULL ORDER BY ALL"""
+        '{"amount":"' || amount || '.00"}'
+        FROM payment_rows WHERE amount IS NOT NULL ORDER BY ALL"""
     found = logs.publish_transactions(spark, folder)
     rows = values(found, "payment_id", "ts", "account", "payload", "shard", "seq")
     assert [row[:4] for row in rows] == rows_of(query, folder)
@@ -159,7 +164,8 @@ def test_the_forecast_is_no_worse_than_hourly_means_on_held_out_days(spark, fold
     rows, error, error_of_means = dicts(traffic.traffic_forecast(spark, folder)), 0, 0
     assert len(rows) == 48 * len({shard for shard, _ in counts})
     for row in rows:
-        shard, ahead = row["shard"], (row["hour_start"] - traffic.FORECAST_START) // timedelta(hours=1)
+        shard = row["shard"]
+        ahead = (row["hour_start"] - traffic.FORECAST_START) // timedelta(hours=1)
         assert row["actual"] == counts[shard, ahead]
         assert row["predicted"] >= 0
         mean = sum(counts[shard, ahead % 24 - 24 * back] for back in range(1, 13)) / 12

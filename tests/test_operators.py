@@ -9,17 +9,35 @@ from pyspark.sql import functions as F
 
 from sluice.operators import joins, records
 from sluice.operators.resends import find_resends
-from sluice.sources.schemas import ACCOUNT_FLAGS
+from sluice.operators.sequencing import unread
+from sluice.sources.logs import read_transactions
+from sluice.sources.schemas import ACCOUNT_FLAGS, POSITIONS, TRANSACTIONS
 from tests.awkward import Awkward
-from tests.support import control, frame, plan_of, record, second, transactions, update, values
-
-
-@pytest.fixture(params=["inline", "too_many", "too_large"])
+from tests.support import (
+    control,
+    frame,
+    plan_of,
+    record,
+    second,
+    transactions,
+    update,
+    values,
+    write_log,
+)
+
+
+@pytest.fixture(
+    params=[
+        None,
+        "joins.MAX_BROADCAST_ROWS",
+        "periods.MAX_BROADCAST_BYTES",
+        "periods.MAX_PERIODS_PER_SLOT",
+    ]
+)
 def any_history_size(request, monkeypatch):
-    """Each of the reasons for which the as-of join picks its plan."""
-    limits = {"too_many": "MAX_INLINE_UPDATES", "too_large": "MAX_INLINE_BYTES"}
-    if request.param in limits:
-        monkeypatch.setattr(joins, limits[request.param], 2)
+    """A history that can be broadcast, and one beyond each of the limits for that."""
+    if request.param:
+        monkeypatch.setattr(f"sluice.plans.{request.param}", 1)
 
 
 def test_the_flag_in_force_with_ties_and_deletions(spark, any_history_size):
@@ -46,13 +64,34 @@ def test_the_flag_in_force_with_ties_and_deletions(spark, any_history_size):
 
 def test_a_long_flag_history_gives_what_a_short_one_does(spark, split_everything, monkeypatch):
     made_up = Awkward(seed=6)
-    log, flag = transactions(spark, *made_up.transactions(400)), control(spark, *made_up.control(200))
-    inline = flag.attach(log)
-    monkeypatch.setattr(joins, "MAX_INLINE_UPDATES", 100)
+    log = transactions(spark, *made_up.transactions(400))
+    flag = control(spark, *made_up.control(200))
+    in_place = flag.attach(log)
+    monkeypatch.setattr("sluice.plans.joins.MAX_BROADCAST_ROWS", 100)
     merged = flag.attach(log)
-    assert "Exchange" not in plan_of(inline)
-    assert "Exchange" in plan_of(merged)
-    assert values(merged, *inline.columns) == values(inline, *inline.columns)
+    assert plan_of(in_place).count("Exchange") == plan_of(in_place).count("BroadcastHashJoin") == 1
+    assert "Broadcast" not in plan_of(merged)
+    assert values(merged, *merged.columns) == values(in_place, *merged.columns)
+
+
+def test_stray_flag_times_are_found_like_any_other(spark):
+    times = [-(10**10), -(10**9), *range(0, 300, 10), 10**10]
+    flag = control(spark, *[update(time, str(time)) for time in times])
+    log = transactions(spark, *[record(time + offset) for time in times for offset in (-1, 0)])
+    expected = [flag for pair in zip([None, *times], times) for flag in pair]
+    assert [found for _, found in values(flag.attach(log), "seq", "flag_seq")] == expected
+
+
+@pytest.mark.parametrize("shards", [range(3), [0, 2], range(-20, 30)])
+def test_reading_from_positions_filters_in_the_scan(spark, tmp_path, shards):
+    rows = [record(seq, shard=shard) for shard in range(-21, 31) for seq in range(8)]
+    log = read_transactions(spark, write_log(rows, TRANSACTIONS, tmp_path / "log.parquet"))
+    saved = {shard: None if shard == 9 else shard % 9 + 1 for shard in shards}
+    positions = frame(spark, [{"shard": k, "next_seq": v} for k, v in saved.items()], POSITIONS)
+    found = unread(log, positions)
+    due = [row for row in rows if row["seq"] >= (saved.get(row["shard"]) or 0)]
+    assert values(found, "shard", "seq") == [(row["shard"], row["seq"]) for row in due]
+    assert "PushedFilters: [Or(Or(LessThan(shard" in plan_of(found)
 
 
 def test_outages_ignore_repeats_and_overruled_updates(spark):
@@ -81,7 +120,7 @@ def test_pairs_include_both_bounds_and_need_the_same_account(spark):
 
 
 def test_a_deletion_does_not_uncover_an_older_value(spark):
-    log = transactions(spark, record(1, "a"), record(2, "a", None), record(3, "b", None), record(4, "b", ""))
+    log = transactions(spark, *map(record, [1, 2, 3, 4], "aabb", ["p", None, None, ""]))
     assert values(joins.compact(log, ["account"], "payload"), "account", "payload") == [("b", "")]
 
 
@@ -98,7 +137,8 @@ def test_record_logic_may_be_a_pandas_udf(spark):
         return record["payload"].str[::-1].where(record["seq"] % 2 == 1)
 
     log = transactions(spark, record(1, payload="abc"), record(2, payload="def"))
-    assert values(records.transform_values(log, reversed_if_odd), "seq", "out_value") == [(1, "cba")]
+    transformed = records.transform_values(log, reversed_if_odd)
+    assert values(transformed, "seq", "out_value") == [(1, "cba")]
 
 
 def test_resends_do_not_extend_the_window(spark):

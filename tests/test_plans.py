@@ -105,7 +105,8 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("on", [["seq"], ["name", "seq"]])
 def test_one_group_is_spread_over_the_tasks(spark, split_everything, on):
-    rows = spark.range(8000).selectExpr("id div 7000 AS shard", "id * 4096 AS seq", "md5(hex(id)) AS name")
+    columns = "id div 7000 AS shard", "id * 4096 AS seq", "md5(hex(id)) AS name"
+    rows = spark.range(8000).selectExpr(*columns)
     numbered = ordered(rows, ["shard"], on).scan(number=scans.position()).rows
     assert largest_task_share(numbered) < 0.3
 
@@ -143,7 +144,8 @@ def test_rank_among_bounds(spark, size):
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, split_everything, how):
     records = spark.range(900).selectExpr("id AS seq", "nullif(if(id < 600, id % 3, id), 2) AS key")
     table = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
-    salted, plain = joins.lookup(records, table, ["key"], how, records), records.join(table, "key", how)
+    salted = joins.lookup(records, table, ["key"], how, records)
+    plain = records.join(table, "key", how)
     assert "_salt" in plan_of(salted)
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 

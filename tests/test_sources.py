@@ -13,7 +13,7 @@ from tests.support import dicts, frame, record, second, transactions, values, wr
 
 @pytest.mark.parametrize(
     "payload, complaint",
-    [("body string", "payload should be string but is missing"), ("payload binary", "but is binary")],
+    [("body string", "payload should be string but is missing"), ("payload binary", "is binary")],
 )
 def test_a_log_of_another_schema_is_refused(spark, tmp_path, payload, complaint):
     schema = schemas.TRANSACTIONS.replace("payload string", payload)
@@ -78,7 +78,8 @@ def test_merges_insert_update_and_delete_across_a_compaction(spark, tmp_path):
 
 
 def test_broker_messages_map_to_wire_records_and_back(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    place = "topic string, partition int, offset bigint"
+    schema = f"key binary, value binary, {place}, timestamp timestamp"
     message = {"key": b"k", "value": None, "topic": "t", "partition": 3, "timestamp": second(1)}
     wire = from_kafka(frame(spark, [message | {"offset": offset} for offset in (10, 9)], schema))
     assert wire.dtypes == frame(spark, [], schemas.WIRE_RECORDS).dtypes

@@ -51,7 +51,8 @@ def test_a_backlog_from_several_large_batches_leaves_in_one_order(spark, at, spl
         send(at, *records[start : start + 50])
     output = GateJob(spark, at).catch_up(max_files=1).output.read()
     held = sorted(records[:-1], key=lambda row: row["account"])
-    assert values(output, "emit_pos", "seq") == [*enumerate([*(row["seq"] for row in held), 149], 1)]
+    in_order = [*(row["seq"] for row in held), 149]
+    assert values(output, "emit_pos", "seq") == [*enumerate(in_order, 1)]
 
 
 def test_the_ledger_shows_a_record_that_came_out_of_order(spark, at):
@@ -125,7 +126,8 @@ def test_ingest_lands_null_values_and_quarantines_original_bytes(spark, at):
     job = IngestJob(spark, at).catch_up()
     assert values(job.transactions.read(), "account", "payload") == [("a", None)]
     assert values(job.control.read(), "flag_key", "flag") == [("gate", None)]
-    assert values(job.quarantine.read(), "topic", "key_bytes") == [("Input", b"a"), ("input", b"\xff")]
+    quarantined = values(job.quarantine.read(), "topic", "key_bytes")
+    assert quarantined == [("Input", b"a"), ("input", b"\xff")]
 
 
 def test_the_relay_numbers_its_output_on_and_sends_what_it_stored(spark, at):
@@ -140,8 +142,9 @@ def test_the_relay_numbers_its_output_on_and_sends_what_it_stored(spark, at):
         def send(self, records):
             self.sent += values(records, "topic", "seq", "key_bytes")
 
-    first = [wire("input", 1, b"c", b""), wire("control", 2, b"gate", b"ACTIVE"), wire("input", 3, b"b", b"")]
-    later = [wire("input", 4, b"a", b""), wire("control", 5, b"gate", None), wire("input", 6, b"A", b"")]
+    closing, deleting = wire("control", 2, b"gate", b"ACTIVE"), wire("control", 5, b"gate", None)
+    first = [wire("input", 1, b"c", b""), closing, wire("input", 3, b"b", b"")]
+    later = [wire("input", 4, b"a", b""), deleting, wire("input", 6, b"A", b"")]
     for rows in (first, [*later, wire("stray", 7, b"x", b"")]):
         deliver(rows, schemas.WIRE_RECORDS, at.input)
         job = RelayJob(spark, at, FolderBroker()).catch_up()
@@ -167,7 +170,7 @@ def test_the_interval_join_forgets_rows_that_can_no_longer_match(spark, at):
 
 
 def test_timeouts_remember_only_undecided_transactions(spark, at):
-    send(at, record(0, payload="lost"), record(1, payload="on time"), record(2, payload="undecided"))
+    send(at, *map(record, [0, 1, 2], "aaa", ["lost", "on time", "undecided"]))
     deliver([record(301, payload="on time")], schemas.TRANSACTIONS, at.control)
     job = DeliveryTimeoutJob(spark, at).finish()
     assert values(job.output.read(), "seq", "deadline") == [(0, second(300))]
@@ -175,7 +178,8 @@ def test_timeouts_remember_only_undecided_transactions(spark, at):
 
 
 def test_heavy_accounts_are_found_with_a_fixed_number_of_counters(spark, at):
-    batches = [["steady"] * 30 + ["bursty"] * 100 * (n == 2) + [f"{n}-{k}" for k in range(150)] for n in range(4)]
+    batches = [["steady"] * 30 + [f"rare-{n}-{k}" for k in range(150)] for n in range(4)]
+    batches[2] += ["bursty"] * 100
     for accounts in batches:
         send(at, *[record(0, account) for account in [*accounts, None]])
     job = HeavyAccountsJob(spark, at, counters=40).catch_up(max_files=1)
