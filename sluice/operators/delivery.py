@@ -103,14 +103,13 @@ def lost(transactions: DataFrame, *delivery_logs: DataFrame) -> DataFrame:
     return ordered(stash(uncovered), ["shard"], ["seq"]).scan(resend_pos=position()).rows
 
 
-def with_next_delivery(transactions: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add ``delivered_ts``: the first delivery of equal content that is not before the record."""
-    is_sent = F.col("log") == 0
+def with_next_delivery(both_logs: DataFrame, is_delivery: str) -> DataFrame:
+    """The transactions, with the ``delivered_ts`` of the first equal delivery not before them."""
     return (
-        _by_content(_stacked(transactions, deliveries), ["ts", "log", "seq"])
-        .scan(delivered_ts=following(F.when(~is_sent, F.col("ts"))))
-        .rows.where(is_sent)
-        .select(*transactions.columns, "delivered_ts")
+        _by_content(both_logs, ["ts", is_delivery, "seq"])
+        .scan(delivered_ts=following(F.when(F.col(is_delivery), F.col("ts"))))
+        .rows.where(~F.col(is_delivery))
+        .drop(is_delivery)
     )
 
 

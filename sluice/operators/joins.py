@@ -101,7 +101,7 @@ def pair_within(
     return (
         with_payload(transactions)
         .withColumn("_slot", period_number(ts, slot))
-        .join(flags, ["shard", "account", "_slot"])
+        .join(flags, ["_slot", "account", "shard"])
         .where(F.abs(micros_between(ts, flag_ts)) <= micros(tolerance))
         .drop("_slot")
         .distinct()

@@ -28,14 +28,16 @@ def compare_policies(
     for policy in policies:
         by_scope[policy.scope].append(policy)
     outcomes = [_releases(records, group, transactions) for group in by_scope.values()]
-    releases = (
-        reduce(DataFrame.unionByName, outcomes)
-        .groupBy("policy", "shard", "release_seq")
-        .agg(*[F.count_if(status() == name).alias(name) for name in _STATUSES])
-    )
-    return releases.groupBy("policy", "shard").agg(
-        *[F.sum(name).alias(name) for name in _STATUSES],
-        F.max(F.col("direct") + F.col("replayed")).alias("largest_release"),
+    # Most records leave directly, so they are counted per shard rather than per release.
+    outcome, count = F.col("status"), F.col("count")
+    drain = F.when(status() == "replayed", F.col("release_seq"))
+    stacked = reduce(DataFrame.unionByName, outcomes)
+    counts = stacked.groupBy("policy", "shard", status().alias("status"), drain).count()
+    most_held = F.max(F.when(outcome == "replayed", count).otherwise(0))
+    trigger_leaves = F.max((outcome == "direct").cast("int"))
+    return counts.groupBy("policy", "shard").agg(
+        *[F.sum(F.when(outcome == name, count).otherwise(0)).alias(name) for name in _STATUSES],
+        (most_held + trigger_leaves).alias("largest_release"),
     )
 
 

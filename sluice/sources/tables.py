@@ -160,7 +160,10 @@ class KeyedTable(Table):
     def _newest_per_key(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
         newest = [F.max_by(name, "batch").alias(name) for name in values]
-        return versions.groupBy(*self.key).agg(*newest)
+        # A key has few versions, so nothing is gained by aggregating before the shuffle. With text
+        # values Spark groups by sorting, which a hash as the first key makes much faster.
+        spread = versions.withColumn("_hash", F.xxhash64(*self.key)).repartition("_hash")
+        return spread.groupBy("_hash", *self.key).agg(*newest)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

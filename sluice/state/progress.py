@@ -27,22 +27,13 @@ class Cursor:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "shard bigint"):
-        self._table = Table(spark, path, f"{key}, last_seq bigint, clock timestamp")
+        self._table = Table(spark, f"{path}/ends", f"{key}, last_seq bigint, clock timestamp")
         self._key = self._table.schema.names[:-2]
 
     def advance(self, received: DataFrame, batch: int) -> DataFrame:
         """Move past the batch, and return those of its rows that no earlier batch brought."""
         return self._advance(received, batch).drop("clock")
 
-    def advance_with_clock(self, received: DataFrame, batch: int) -> DataFrame:
-        """Like ``advance``, without copies and with ``clock``: the shard's highest ``ts`` yet."""
-        shards = ordered(self._advance(received, batch), self._key, ["seq"], received).distinct()
-        return shards.scan(clock=running_max(F.greatest("ts", "clock"))).rows
-
-    def clocks(self, batch: int) -> DataFrame:
-        """Each shard's ``clock`` after the given batch."""
-        return broadcast_if_small(self._table.read(before=batch + 1).drop("last_seq"))
-
     def _advance(self, received: DataFrame, batch: int) -> DataFrame:
         before = self._table.read(before=batch)
         seen = before.union(received.select(*self._key, "seq", "ts")).groupBy(*self._key)
@@ -53,6 +44,24 @@ class Cursor:
         return placed.where(is_new).drop("last_seq")
 
 
+class ClockedCursor(Cursor):
+    """A cursor that also gives each row a ``clock``: the highest ``ts`` of its shard up to it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str = "shard bigint"):
+        super().__init__(spark, path, key)
+        self._clocked = Table(spark, f"{path}/clocked", f"{schema}, clock timestamp")
+
+    def advance(self, received: DataFrame, batch: int) -> DataFrame:
+        """Move past the batch, and return its new records from a table, each once."""
+        shards = ordered(self._advance(received, batch), self._key, ["seq"], received).distinct()
+        clocked = shards.scan(clock=running_max(F.greatest("ts", "clock")))
+        return self._clocked.replace(clocked.rows, batch)
+
+    def clocks(self, batch: int) -> DataFrame:
+        """Each shard's ``clock`` after the given batch."""
+        return broadcast_if_small(self._table.read(before=batch + 1).drop("last_seq"))
+
+
 @dataclass(frozen=True)
 class Settled:
     """The rows that a batch settled, and the time, in microseconds, before which all are in."""

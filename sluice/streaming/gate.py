@@ -15,7 +15,7 @@ from sluice.sources import schemas
 from sluice.sources.logs import read_control
 from sluice.sources.tables import Table
 from sluice.state.backlog import Backlog, IncrementalGate
-from sluice.state.progress import Cursor, FlagAudit, Frontier
+from sluice.state.progress import ClockedCursor, Cursor, FlagAudit, Frontier
 from sluice.streaming.job import Locations, StreamJob, TwoStreamJob
 
 _RECORD = "shard bigint, seq bigint, account string, payload string"
@@ -68,7 +68,7 @@ class GateJob(ControlledJob):
         super().__init__(spark, at, flag_key, rule)
         self.output = Table(spark, at.output, self.output_schema)
         self.audit = Table(spark, self.state_path("audit"), schemas.TRANSACTIONS)
-        self._cursor = Cursor(spark, self.state_path("cursor"))
+        self._cursor = self._open_cursor(self.state_path("cursor"))
         self._gate = IncrementalGate(spark, self.state_path("gate"), self.held_schema, policy)
 
     def step(self, received: DataFrame, batch: int) -> None:
@@ -98,6 +98,9 @@ class GateJob(ControlledJob):
         books = records.groupBy("shard").agg(*totals)
         return books.withColumn("unaccounted", F.col("received") - sum(map(F.col, fates)))
 
+    def _open_cursor(self, path: str) -> Cursor:
+        return Cursor(self.spark, path)
+
     def _relay(self, transactions: DataFrame, control: Control, batch: int) -> None:
         audited = self.audit.append(transactions, batch)
         records = self._judge(audited, control, batch).withColumn("received_batch", F.lit(batch))
@@ -142,8 +145,11 @@ class ArrivalGateJob(TwoStreamJob, GateJob):
         transactions, updates = self.split(received)
         self._relay(transactions, self.control(batch, updates).as_received(), batch)
 
+    def _open_cursor(self, path: str) -> Cursor:
+        return ClockedCursor(self.spark, path, self.input_schema)
+
     def _judge(self, audited: DataFrame, control: Control, batch: int) -> DataFrame:
-        clocked = self._cursor.advance_with_clock(audited, batch)
+        clocked = self._cursor.advance(audited, batch)
         arrived = clocked.withColumns({"record_ts": F.col("ts"), "ts": F.col("clock")})
         return control.admit(arrived)
 

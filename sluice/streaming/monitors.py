@@ -135,14 +135,14 @@ class DeliveryTimeoutJob(TwoStreamJob):
 
     def step(self, received: DataFrame, batch: int) -> None:
         settled = self.frontier.settle(received, batch)
-        sent, deliveries = self.split(settled.rows)
         seen = self._clock.read(before=batch).union(received.where("is_control").select("ts"))
         clock = self._clock.replace(seen.agg(F.max("ts").alias("ts")), batch).scalar()
 
         deadline = shifted(F.col("ts"), self.timeout)
         overdue = F.coalesce(deadline < clock, F.lit(False)) & settled.has_passed(deadline)
-        awaited = sent.unionByName(self.undecided(batch).select(*sent.columns))
-        missing = with_next_delivery(awaited, deliveries).where(
+        awaited = self.undecided(batch).withColumn("is_control", F.lit(False))
+        rows = settled.rows.unionByName(awaited.select(*settled.rows.columns))
+        missing = with_next_delivery(rows, "is_control").where(
             F.col("delivered_ts").isNull() | (F.col("delivered_ts") > deadline)
         )
         judged = missing.withColumns({"deadline": deadline, "overdue": overdue})

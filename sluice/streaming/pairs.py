@@ -15,7 +15,7 @@ from sluice.plans.ordered import ordered
 from sluice.sources import schemas
 from sluice.sources.tables import Table
 from sluice.state.backlog import IncrementalGate
-from sluice.state.progress import Cursor, Frontier
+from sluice.state.progress import ClockedCursor, Frontier
 from sluice.streaming.job import Locations, TwoStreamJob
 
 _PAIR = "shard bigint, seq bigint, flag_seq bigint, account string"
@@ -51,11 +51,13 @@ class IntervalJoinJob(_PairingJob):
     def __init__(self, spark: SparkSession, at: Locations, tolerance: timedelta = PAIR_TOLERANCE):
         super().__init__(spark, at, tolerance)
         self.output = Table(spark, at.output, f"{_PAIR}, pair_ts timestamp, envelope string")
-        self._cursor = Cursor(spark, self.state_path("cursor"), "is_control boolean, shard bigint")
+        self._cursor = ClockedCursor(
+            spark, self.state_path("cursor"), self.merged_schema, "is_control boolean, shard bigint"
+        )
 
     def step(self, received: DataFrame, batch: int) -> None:
         ts, clock = F.col("ts"), F.col("clock")
-        clocked = self._cursor.advance_with_clock(received, batch)
+        clocked = self._cursor.advance(received, batch)
         fresh = clocked.where(shifted(ts, self.tolerance) >= clock).drop("clock")
         kept = self.recent.read(before=batch)
         envelope = tagged(F.col("flag"), F.col("payload"))
