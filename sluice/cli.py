@@ -34,6 +34,7 @@ STREAMS = {
     "buffer-gate": forwarding.BufferGate,
     "relay": relay.RelayJob,
     "ingest": ingest.IngestJob,
+    "send": relay.SendJob,
     "flag-table": ingest.FlagTableJob,
     "tap": ingest.TapJob,
     "control-totals": ingest.ControlTotalsJob,
@@ -121,6 +122,8 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "logic": (resolve_name, "the keyed logic to run, as module:name"),
     "broker": (_broker, "a JSON file with the Kafka connector's options"),
     "topics": (lambda text: Topics(*text.split(",")), "the topics, as input,control,output"),
+    "value": (str, "the column to send as each record's value"),
+    "order": (lambda text: text.split(","), "the columns that order a shard, with commas"),
     "every": (_seconds, "poll at this many seconds until stopped, instead of catching up once"),
     "max_files": (int, "how many files of a log one micro-batch may take"),
 }
@@ -143,8 +146,14 @@ def _parser() -> ArgumentParser:
     streams = kinds.add_parser("stream", help="run or resume a streaming job")
     for command, job in _commands(streams, STREAMS):
         command.set_defaults(run=_run_stream, job=job)
-        for name in ("input", *["control"] * job.reads_control, "output", "state"):
-            _add_option(command, name)
+        if job.reads_broker:
+            _add_option(command, "input", default=None)
+        else:
+            _add_option(command, "input")
+            if job.reads_control:
+                _add_option(command, "control")
+        _add_option(command, "output")
+        _add_option(command, "state")
         _add_option(command, "max_files", default=None)
         ending = command.add_mutually_exclusive_group()
         _add_option(ending, "every", default=None)
@@ -193,6 +202,8 @@ def _run_stream(
     **options,
 ) -> None:
     places = {name: options.pop(name, None) for name in ("input", "control", "output", "state")}
+    if not (places["input"] or options.get("broker")):
+        raise SystemExit("give either --input or --broker")
     stream = job(spark, Locations(**places), **options)
     if every is not None:
         stop = Event()

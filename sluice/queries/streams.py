@@ -24,7 +24,7 @@ from sluice.streaming.monitors import (
     HeavyAccountsJob,
 )
 from sluice.streaming.pairs import IntervalJoinJob, WindowedGateJob
-from sluice.streaming.relay import RelayJob
+from sluice.streaming.relay import RelayJob, SendJob
 
 
 def _relayed(spark: SparkSession, sf_dir: str, policy: Policy) -> DataFrame:
@@ -44,6 +44,22 @@ FROM gated WHERE release_seq IS NOT NULL
 """
 
 
+def release_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main gate's output as the topic that consumers read: encoded, and numbered per shard."""
+    inputs = Inputs(spark, sf_dir)
+    gate = GateJob(spark, inputs.locations()).catch_up()
+    sent = SendJob(spark, replace(inputs.locations(), input=gate.output.path)).catch_up()
+    return sent.output.read().drop("topic", "ts")
+
+
+RELEASE_ORDER_SQL = f"""
+WITH {sql.GATED}
+SELECT shard, row_number() OVER (PARTITION BY shard ORDER BY release_seq, emit_pos) - 1 AS seq,
+    encode(account) AS key_bytes, encode(payload) AS value_bytes, gated.seq AS source_seq
+FROM gated WHERE release_seq IS NOT NULL
+"""
+
+
 def hold_release_append_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gate in which the trigger leaves among its own account's records, not after all."""
     return _relayed(spark, sf_dir, APPEND_ALL).drop("out_ts")

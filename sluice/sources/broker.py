@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources import schemas
+from sluice.sources.logs import stream_log
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -34,6 +37,15 @@ class Broker:
         to_kafka(wire_records).write.format("kafka").options(**self.options).save()
 
 
+def stream_wire_records(
+    spark: SparkSession, origin: Broker | str, topics: Topics, max_files: int | None = None
+) -> DataFrame:
+    """A broker's input and control topics as one stream, or else a Parquet log of wire records."""
+    if isinstance(origin, str):
+        return stream_log(spark, origin, schemas.WIRE_RECORDS, max_files)
+    return origin.stream(spark, topics.input, topics.control)
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """The connector's columns as wire records."""
     return messages.select(

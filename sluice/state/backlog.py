@@ -39,18 +39,19 @@ class Backlog:
         Returns the records that left, each with the other columns of its drain.
         """
         index = self._index.read(before=batch)
+        if in_use := _batches(index):
+            drains = broadcast_if_small(drains)
         stored = self._records.append(held, batch)
         added = stored.select(*self._scope, F.lit(batch).alias("held_in")).distinct()
         staying = join_matching(index, drains, self._scope, "left_anti")
         self._index.replace(staying.unionByName(added), batch)
-        self._records.discard_own(keep=[*_batches(index), batch])
+        self._records.discard_own(keep=[*in_use, batch])
         return self._listed_in(join_matching(index, drains, self._scope, "inner"))
 
     def _listed_in(self, entries: DataFrame) -> DataFrame:
-        entries = broadcast_if_small(entries)
-        stored = self._records.read_batches(_batches(entries))
-        records = stored.withColumnRenamed("batch", "held_in")
-        return join_matching(records, entries, [*self._scope, "held_in"], "inner").drop("held_in")
+        stored = self._records.read_batches(_batches(entries)).withColumnRenamed("batch", "held_in")
+        key = [*self._scope, "held_in"]
+        return join_matching(stored, broadcast_if_small(entries), key, "inner").drop("held_in")
 
 
 def _batches(entries: DataFrame) -> list[int]:

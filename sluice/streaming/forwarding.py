@@ -84,6 +84,7 @@ class BufferGate:
     """A ``DivertJob`` and the ``ReplayJob`` behind it, with one output divided by ``route``."""
 
     reads_control = True
+    reads_broker = False
 
     def __init__(self, spark: SparkSession, at: Locations, flag_key: str = GATE_KEY):
         def lane(route: str) -> Locations:

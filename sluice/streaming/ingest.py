@@ -7,7 +7,7 @@ from sluice.functions.payloads import byte_size
 from sluice.operators.joins import latest_per_key
 from sluice.operators.records import as_control, as_transactions, decode
 from sluice.sources import schemas
-from sluice.sources.broker import Topics
+from sluice.sources.broker import Broker, Topics, stream_wire_records
 from sluice.sources.tables import KeyedTable, Table
 from sluice.state.progress import Cursor
 from sluice.streaming.job import Locations, StreamJob
@@ -16,25 +16,38 @@ from sluice.streaming.job import Locations, StreamJob
 class IngestJob(StreamJob):
     """Decode raw records into a ``transactions`` and a ``control`` table under the output.
 
-    Records that are not valid UTF-8, or of an unknown topic, go to ``quarantine`` as they came.
+    They come from the ``broker``, or else from the input log. Records that are not valid UTF-8, or
+    of an unknown topic, go to ``quarantine`` as they came. A control record's key is stored as both
+    ``flag_key`` and ``account``, so that table serves global and per-account gates alike.
     """
 
-    input_schema = schemas.WIRE_RECORDS
+    reads_broker = True
 
-    def __init__(self, spark: SparkSession, at: Locations, topics: Topics = Topics()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        at: Locations,
+        broker: Broker | None = None,
+        topics: Topics = Topics(),
+    ):
         super().__init__(spark, at)
+        self.broker = broker
         self.topics = topics
+        flags = f"{schemas.ACCOUNT_FLAGS}, flag_key string"
         self.transactions = Table(spark, f"{at.output}/transactions", schemas.TRANSACTIONS)
-        self.control = Table(spark, f"{at.output}/control", f"shard bigint, {schemas.CONTROL}")
+        self.control = Table(spark, f"{at.output}/control", flags)
         self.quarantine = Table(spark, f"{at.output}/quarantine", schemas.WIRE_RECORDS)
         self._cursor = Cursor(spark, self.state_path("cursor"), "topic string, shard bigint")
 
+    def source(self, max_files: int | None) -> DataFrame:
+        return stream_wire_records(self.spark, self.broker or self.at.input, self.topics, max_files)
+
     def step(self, received: DataFrame, batch: int) -> None:
         records = decode(self._cursor.advance(received, batch).distinct())
-        usable = records.where("well_formed")
+        usable = as_control(as_transactions(records.where("well_formed")))
         kind = self._kind()
-        self.transactions.append(as_transactions(usable.where(kind == "transaction")), batch)
-        self.control.append(as_control(usable.where(kind == "control")), batch)
+        self.transactions.append(usable.where(kind == "transaction"), batch)
+        self.control.append(usable.where(kind == "control"), batch)
         self.quarantine.append(records.where((kind == "unknown") | ~F.col("well_formed")), batch)
 
     def landed(self) -> DataFrame:
@@ -42,7 +55,8 @@ class IngestJob(StreamJob):
 
         def as_decoded(table: Table, topic: str, key: str, value: str) -> DataFrame:
             texts = table.read().withColumnsRenamed({key: "record_key", value: "record_value"})
-            return texts.withColumns({"topic": F.lit(topic), "well_formed": F.lit(True)})
+            known = {"topic": F.lit(topic), "well_formed": F.lit(True)}
+            return texts.drop("account").withColumns(known)
 
         return (
             decode(self.quarantine.read())

@@ -24,9 +24,12 @@ _POLL_SECONDS = 0.1
 
 @dataclass(frozen=True, kw_only=True)
 class Locations:
-    """Where a job reads and writes. ``control`` is its second input, if it has one."""
+    """Where a job reads and writes.
 
-    input: str
+    ``control`` is its second input, if it has one. A job that reads a broker needs neither input.
+    """
+
+    input: str | None = None
     control: str | None = None
     output: str
     state: str
@@ -37,6 +40,7 @@ class StreamJob(ABC):
 
     input_schema = schemas.TRANSACTIONS
     reads_control = False
+    reads_broker = False
 
     def __init__(self, spark: SparkSession, at: Locations):
         self.spark = spark

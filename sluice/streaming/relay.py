@@ -1,4 +1,6 @@
-"""The gate between broker topics."""
+"""Jobs that end in a broker topic: the whole gate between topics, or just the sending."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,67 @@ from sluice.operators.records import as_control, as_transactions, decode, encode
 from sluice.operators.sequencing import advanced, continue_numbering
 from sluice.plans.ordered import ordered
 from sluice.sources import schemas
-from sluice.sources.broker import Broker, Topics
-from sluice.sources.logs import stream_log
+from sluice.sources.broker import Broker, Topics, stream_wire_records
 from sluice.sources.tables import Table
 from sluice.streaming.gate import ArrivalGateJob, GateJob
-from sluice.streaming.job import Locations
+from sluice.streaming.job import Locations, StreamJob
+
+RELEASE_ORDER = ("release_seq", "emit_pos")
+
+_SENT = f"{schemas.WIRE_RECORDS}, source_seq bigint"
+
+
+class _Outbox:
+    """Numbers records as an output topic and stores them, before any of them is sent."""
+
+    def __init__(self, log: Table, state: str, broker: Broker | None, topic: str):
+        self._log = log
+        self._ends = Table(log.spark, state, schemas.POSITIONS)
+        self._broker = broker
+        self._topic = topic
+
+    def post(self, records: DataFrame, order: Sequence[str], batch: int) -> None:
+        ends = self._ends.read(before=batch)
+        addressed = records.withColumns({"source_seq": F.col("seq"), "topic": F.lit(self._topic)})
+        numbered = continue_numbering(ordered(addressed, ["shard"], order), ends)
+        written = self._log.append(encode(numbered), batch)
+        self._ends.replace(advanced(ends, written), batch)
+        if self._broker:
+            self._broker.send(written)
+
+
+class SendJob(StreamJob):
+    """Turn any gate's output into a topic: stored as wire records, and sent if there is a broker.
+
+    ``value`` is the column to send, and ``order`` the numbers that order a shard. The defaults fit
+    the holding gates; the drop and buffer gates have ``out_value`` in the order of ``seq``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        at: Locations,
+        broker: Broker | None = None,
+        topics: Topics = Topics(),
+        value: str = "payload",
+        order: Sequence[str] = RELEASE_ORDER,
+    ):
+        super().__init__(spark, at)
+        numbers = ", ".join(f"{name} bigint" for name in dict.fromkeys(["shard", "seq", *order]))
+        self.input_schema = f"{numbers}, account string, {value} string"
+        self.output = Table(spark, at.output, _SENT)
+        self._outbox = _Outbox(self.output, self.state_path("ends"), broker, topics.output)
+        self._value = value
+        self._order = order
+
+    def source(self, max_files: int | None) -> DataFrame:
+        if max_files is not None:
+            raise ValueError("a release may span files, so they must be sent together")
+        return super().source(None)
+
+    def step(self, received: DataFrame, batch: int) -> None:
+        records = received.withColumns({"payload": F.col(self._value), "ts": F.current_timestamp()})
+        self._outbox.post(records, self._order, batch)
 
 
 class RelayJob(ArrivalGateJob):
@@ -22,10 +80,11 @@ class RelayJob(ArrivalGateJob):
 
     Output, backlog and read positions all advance by the same batch number, so the output table
     holds each record exactly once. With a ``broker`` the topics are read from it, and each stored
-    batch is then sent to it; without one, ``at.input`` is a Parquet log of wire records.
+    batch is then sent to it; without one, the input is a Parquet log of wire records.
     """
 
-    output_schema = f"{schemas.WIRE_RECORDS}, source_seq bigint"
+    output_schema = _SENT
+    reads_broker = True
 
     def __init__(
         self,
@@ -41,26 +100,15 @@ class RelayJob(ArrivalGateJob):
         self.broker = broker
         self.topics = topics
         self._released = Table(spark, self.state_path("released"), GateJob.output_schema)
-        self._ends = Table(spark, self.state_path("output_ends"), schemas.POSITIONS)
+        self._outbox = _Outbox(self.output, self.state_path("ends"), broker, topics.output)
 
     def source(self, max_files: int | None) -> DataFrame:
-        if self.broker:
-            wire = self.broker.stream(self.spark, self.topics.input, self.topics.control)
-        else:
-            wire = stream_log(self.spark, self.at.input, schemas.WIRE_RECORDS, max_files)
+        wire = stream_wire_records(self.spark, self.broker or self.at.input, self.topics, max_files)
         records = as_control(as_transactions(decode(wire)))
         is_control = (F.col("topic") == self.topics.control) & (F.col("flag_key") == self.flag_key)
         relevant = records.where((F.col("topic") == self.topics.input) | is_control)
         return relevant.withColumn("is_control", is_control)
 
     def _emit(self, released: DataFrame, batch: int) -> None:
-        stored = self._released.replace(released, batch).withColumnsRenamed(
-            {"seq": "source_seq", "out_ts": "ts"}
-        )
-        ends = self._ends.read(before=batch)
-        numbered = continue_numbering(ordered(stored, ["shard"], ["release_seq", "emit_pos"]), ends)
-        records = encode(numbered).withColumn("topic", F.lit(self.topics.output))
-        written = self.output.append(records, batch)
-        self._ends.replace(advanced(ends, written), batch)
-        if self.broker:
-            self.broker.send(written)
+        stored = self._released.replace(released, batch)
+        self._outbox.post(stored.withColumnRenamed("out_ts", "ts"), RELEASE_ORDER, batch)

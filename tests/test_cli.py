@@ -5,8 +5,8 @@ import pytest
 from sluice.cli import main
 from sluice.sources import schemas
 from sluice.sources.tables import load
-from tests.feeds import deliver
-from tests.support import second, values
+from tests.feeds import deliver, publish, send
+from tests.support import record, second, update, values
 
 
 def run(command: str) -> None:
@@ -38,6 +38,23 @@ def test_payments_are_published_held_and_released(spark, at, tmp_path):
     assert values(load(spark, f"{tmp_path}/flags"), "seq", "flag") == [(0, "active"), (1, None)]
 
 
+def test_the_buffer_gate_feeds_a_topic(spark, at, tmp_path):
+    publish(at, update(0, "ACTIVE"), update(2, "INACTIVE"))
+    send(at, record(1), record(3))
+    run(
+        f"stream buffer-gate --input {at.input} --control {at.control} --output {at.output}"
+        f" --state {at.state} --finish"
+    )
+    run(
+        f"stream send --input {at.output} --output {tmp_path}/sent --state {tmp_path}/sending"
+        " --value out_value --order seq --topics in,flags,out"
+    )
+    assert values(load(spark, f"{tmp_path}/sent"), "topic", "seq", "value_bytes") == [
+        ("out", 0, b"P | processed at 1740960001000"),
+        ("out", 1, b"P | processed at 1740960003000"),
+    ]
+
+
 def test_a_query_is_shown_or_stored(spark, sample_data, tmp_path, capsys):
     command = f"query shard_skew_report --data {sample_data}/sf0.001"
     run(command)

@@ -15,9 +15,10 @@ from sluice.sources.logs import stream_log
 from sluice.streaming.forwarding import BufferGate
 from sluice.streaming.gate import GateJob, ReopeningGateJob, WallClockGateJob
 from sluice.streaming.ingest import IngestJob, TapJob
+from sluice.streaming.job import Locations
 from sluice.streaming.monitors import BacklogAlertJob, DeliveryTimeoutJob, HeavyAccountsJob
-from sluice.streaming.pairs import IntervalJoinJob
-from sluice.streaming.relay import RelayJob
+from sluice.streaming.pairs import IntervalJoinJob, WindowedGateJob
+from sluice.streaming.relay import RelayJob, SendJob
 from tests.feeds import deliver, publish, send
 from tests.support import dicts, record, second, update, values
 
@@ -26,6 +27,20 @@ def wire(topic: str, seq: int, key: bytes | None, value: bytes | None) -> dict:
     return record(seq, topic=topic, key_bytes=key, value_bytes=value)
 
 
+class FolderBroker:
+    """Stands in for a cluster: it reads a folder of wire records and remembers what is sent."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.sent = []
+
+    def stream(self, spark, *topics):
+        return stream_log(spark, self.folder, schemas.WIRE_RECORDS)
+
+    def send(self, records):
+        self.sent += values(records, "topic", "seq", "key_bytes")
+
+
 def test_a_live_gate_stops_on_request_and_resumes_with_its_backlog(spark, at):
     publish(at, update(0, "ACTIVE"), update(5, "INACTIVE"))
     job, stop = GateJob(spark, at), Event()
@@ -131,25 +146,31 @@ def test_ingest_lands_null_values_and_quarantines_original_bytes(spark, at):
 
 
 def test_the_relay_numbers_its_output_on_and_sends_what_it_stored(spark, at):
-    class FolderBroker:
-        """Stands in for a cluster: it reads the input folder and remembers what is sent."""
-
-        sent = []
-
-        def stream(self, spark, *topics):
-            return stream_log(spark, at.input, schemas.WIRE_RECORDS)
-
-        def send(self, records):
-            self.sent += values(records, "topic", "seq", "key_bytes")
-
+    broker = FolderBroker(at.input)
     closing, deleting = wire("control", 2, b"gate", b"ACTIVE"), wire("control", 5, b"gate", None)
     first = [wire("input", 1, b"c", b""), closing, wire("input", 3, b"b", b"")]
     later = [wire("input", 4, b"a", b""), deleting, wire("input", 6, b"A", b"")]
     for rows in (first, [*later, wire("stray", 7, b"x", b"")]):
         deliver(rows, schemas.WIRE_RECORDS, at.input)
-        job = RelayJob(spark, at, FolderBroker()).catch_up()
+        job = RelayJob(spark, replace(at, input=None), broker).catch_up()
     expected = [("output", seq, key) for seq, key in enumerate([b"c", b"a", b"b", b"A"])]
-    assert FolderBroker.sent == values(job.output.read(), "topic", "seq", "key_bytes") == expected
+    assert broker.sent == values(job.output.read(), "topic", "seq", "key_bytes") == expected
+
+
+def test_ingest_and_send_put_the_windowed_gate_between_topics(spark, at, tmp_path):
+    def stage(name: str, **inputs: str) -> Locations:
+        return Locations(**inputs, output=f"{tmp_path}/{name}", state=f"{at.state}/{name}")
+
+    rows = [wire("input", 1, b"b", b""), wire("control", 2, b"b", b"ACTIVE")]
+    rows += [wire("input", 3, b"a", b""), wire("control", 4, b"a", b"ACTIVE")]
+    deliver([*rows, wire("control", 5, b"a", b"INACTIVE")], schemas.WIRE_RECORDS, at.input)
+    broker = FolderBroker(at.input)
+    landed = IngestJob(spark, stage("landed"), broker).catch_up()
+    logs = {"input": landed.transactions.path, "control": landed.control.path}
+    gate = WindowedGateJob(spark, stage("gated", **logs)).finish()
+    sending = stage("sent", input=gate.output.path)
+    SendJob(spark, sending, broker, order=["release_no", "emit_pos"]).catch_up()
+    assert broker.sent == [("output", 0, b"a"), ("output", 1, b"b")]
 
 
 def test_an_alert_comes_in_the_batch_that_causes_it_and_only_once(spark, at):
