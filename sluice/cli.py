@@ -17,6 +17,7 @@ from sluice.jobs import buffer, gate, logs, stores
 from sluice.operators.gate import POLICIES
 from sluice.queries.catalog import all_queries
 from sluice.sources.broker import Broker, Topics
+from sluice.state.upkeep import outdated_batches
 from sluice.streaming import forwarding, ingest, keyed, monitors, pairs, relay
 from sluice.streaming import gate as live
 from sluice.streaming.job import Locations
@@ -167,6 +168,10 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=_run_query, query=query)
         command.add_argument("--data", required=True, help="the folder of logs")
         command.add_argument("--output", help="a new folder for the result; by default a preview")
+
+    upkeep = kinds.add_parser("outdated", help="list the folders that a stopped job has no use for")
+    upkeep.set_defaults(run=_list_outdated)
+    upkeep.add_argument("folder", help="the job's state or output folder")
     return parser
 
 
@@ -222,3 +227,8 @@ def _run_query(spark: SparkSession, query: Callable, data: str, output: str | No
         result.write.parquet(output)
     else:
         result.show()
+
+
+def _list_outdated(spark: SparkSession, folder: str) -> None:
+    for path in outdated_batches(spark, folder):
+        print(path)

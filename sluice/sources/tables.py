@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sluice.sources.files import Folder, write_parquet
 
-_REPLACES_EARLIER = "_REPLACES_EARLIER"
+# The empty file that marks a batch as the whole table.
+REPLACES_EARLIER = "_REPLACES_EARLIER"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,7 +36,7 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType,
+        schema: str | StructType = StructType(),
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -55,6 +56,9 @@ class Table:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
+    def batch_path(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
     def has(self, batch: int) -> bool:
         return self._batch_folder(batch).exists()
 
@@ -64,7 +68,7 @@ class Table:
         def visible(numbers: list[int]) -> list[int]:
             return [number for number in numbers if before is None or number < before]
 
-        first = max(visible(self._numbers(f"batch=*/{_REPLACES_EARLIER}")), default=0)
+        first = max(visible(self._numbers(f"batch=*/{REPLACES_EARLIER}")), default=0)
         return [number for number in visible(self.batches()) if number >= first]
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ class Table:
     def read_batches(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some batches, with their number in a ``batch`` column."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        paths = [f"{self.path}/batch={number}" for number in numbers]
+        paths = [self.batch_path(number) for number in numbers]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -105,13 +109,13 @@ class Table:
             staging = self._folder / f"_staging-{uuid.uuid4().hex}"
             write_parquet(rows.to(self.schema.toNullable()), staging.path, self._partition_by)
             if replaces:
-                staging.touch(_REPLACES_EARLIER)
+                staging.touch(REPLACES_EARLIER)
             staging.rename_to(self._batch_folder(batch))
             self._written_here.add(batch)
         return self.read_batches([batch]).drop("batch")
 
     def _batch_folder(self, batch: int) -> Folder:
-        return self._folder / f"batch={batch}"
+        return Folder(self.spark, self.batch_path(batch))
 
     def _numbers(self, pattern: str) -> list[int]:
         paths = self._folder.glob(pattern)
@@ -173,8 +177,8 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The present contents of a table that is not keyed, with the schema that its files have."""
-    live = Table(spark, path, StructType()).live_batches()
-    batches = [f"{path}/batch={number}" for number in live]
+    table = Table(spark, path)
+    batches = [table.batch_path(number) for number in table.live_batches()]
     if not batches:
         raise FileNotFoundError(f"there is no table at {path}")
     return spark.read.option("basePath", path).parquet(*batches).drop("batch")

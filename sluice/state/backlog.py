@@ -11,6 +11,10 @@ from sluice.plans.joins import broadcast_if_small, join_matching
 from sluice.sources.files import Folder
 from sluice.sources.tables import Table
 
+# The two tables of a backlog.
+RECORDS = "records"
+INDEX = "index"
+
 _DECISION = (
     "closed boolean, is_trigger boolean, is_alone boolean, release_seq bigint, release_ts timestamp"
 )
@@ -25,9 +29,9 @@ class Backlog:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, scope: Sequence[str]):
         self._scope = list(scope)
-        self._records = Table(spark, f"{path}/records", schema)
+        self._records = Table(spark, f"{path}/{RECORDS}", schema)
         index = StructType([self._records.schema[name] for name in scope]).add("held_in", "long")
-        self._index = Table(spark, f"{path}/index", index)
+        self._index = Table(spark, f"{path}/{INDEX}", index)
 
     def read(self) -> DataFrame:
         """Everything that is held now."""
@@ -39,7 +43,7 @@ class Backlog:
         Returns the records that left, each with the other columns of its drain.
         """
         index = self._index.read(before=batch)
-        if in_use := _batches(index):
+        if in_use := batches_in(index):
             drains = broadcast_if_small(drains)
         stored = self._records.append(held, batch)
         added = stored.select(*self._scope, F.lit(batch).alias("held_in")).distinct()
@@ -49,12 +53,13 @@ class Backlog:
         return self._listed_in(join_matching(index, drains, self._scope, "inner"))
 
     def _listed_in(self, entries: DataFrame) -> DataFrame:
-        stored = self._records.read_batches(_batches(entries)).withColumnRenamed("batch", "held_in")
-        key = [*self._scope, "held_in"]
-        return join_matching(stored, broadcast_if_small(entries), key, "inner").drop("held_in")
+        stored = self._records.read_batches(batches_in(entries))
+        records, key = stored.withColumnRenamed("batch", "held_in"), [*self._scope, "held_in"]
+        return join_matching(records, broadcast_if_small(entries), key, "inner").drop("held_in")
 
 
-def _batches(entries: DataFrame) -> list[int]:
+def batches_in(entries: DataFrame) -> list[int]:
+    """The batches that some entries of a backlog's index point to."""
     return [row.held_in for row in entries.select("held_in").distinct().collect()]
 
 

@@ -1,10 +1,13 @@
 """The command line, from publishing payments to gating them."""
 
+import shutil
+
 import pytest
 
 from sluice.cli import main
 from sluice.sources import schemas
 from sluice.sources.tables import load
+from sluice.streaming.gate import GateJob
 from tests.feeds import deliver, publish, send
 from tests.support import record, second, update, values
 
@@ -55,6 +58,23 @@ def test_the_buffer_gate_feeds_a_topic(spark, at, tmp_path):
     ]
 
 
+def test_a_gate_resumes_without_the_folders_listed_as_outdated(spark, at, capsys):
+    publish(at, update(0, "ACTIVE"), update(5, "INACTIVE"))
+    for records in ([record(1, shard=1)], [record(2)], [record(6)], [record(7)]):
+        send(at, *records)
+        GateJob(spark, at).catch_up()
+
+    run(f"outdated {at.state}")
+    listed = capsys.readouterr().out.split()
+    assert {path[-1] for path in listed if "/backlog/records/" in path} == {"1", "2"}
+    for path in listed:
+        shutil.rmtree(path.removeprefix("file:"))
+
+    send(at, record(8, shard=1))
+    job = GateJob(spark, at).catch_up()
+    assert values(job.output.read(), "seq") == values(job.audit.read(), "seq") == [1, 2, 6, 7, 8]
+
+
 def test_a_query_is_shown_or_stored(spark, sample_data, tmp_path, capsys):
     command = f"query shard_skew_report --data {sample_data}/sf0.001"
     run(command)
