@@ -19,6 +19,7 @@ from sluice.sources import schemas
 from sluice.sources.logs import read_control, read_log, read_transactions
 from sluice.sources.tables import KeyedTable, Table, save
 from sluice.state.backlog import IncrementalGate
+from sluice.state.folder import StateFolder
 from sluice.state.progress import Cursor
 
 # Restored items are numbered from here, which puts them ahead of every record of the log.
@@ -64,8 +65,9 @@ class GateLoads:
             key=["shard", "seq"],
         )
         record = "shard bigint, seq bigint, ts timestamp, account string, first_load int"
-        self._gate = IncrementalGate(spark, f"{state}/gate", record, policy)
-        self._cursor = Cursor(spark, f"{state}/cursor")
+        self._state = StateFolder(spark, state)
+        self._gate = IncrementalGate(self._state / "gate", record, policy)
+        self._cursor = Cursor(self._state / "cursor")
 
     def apply(self, load: int, transactions: DataFrame, control: Control) -> None:
         """Insert a load's records, and update the pending ones that it releases."""
@@ -83,6 +85,7 @@ class GateLoads:
             pending, allowMissingColumns=True
         )
         self.statuses.merge(changes.withColumn("status", status()), load)
+        self._state.clear_work()
 
 
 def gate_load(
@@ -157,8 +160,9 @@ class Takeover:
             "shard bigint, release_seq bigint, emit_pos bigint, account string, payload string, "
             "seq bigint",
         )
-        self.positions = Table(spark, f"{state}/positions", schemas.POSITIONS)
-        self._gate = IncrementalGate(spark, f"{state}/gate", schemas.TRANSACTIONS, LEVEL)
+        self._state = StateFolder(spark, state)
+        self.positions = self._state.table("positions", schemas.POSITIONS)
+        self._gate = IncrementalGate(self._state / "gate", schemas.TRANSACTIONS, LEVEL)
 
     def restore(self, changelog: DataFrame, positions: DataFrame) -> None:
         """Adopt the old backlog and positions as run 0. Does nothing if that has happened."""
@@ -180,6 +184,7 @@ class Takeover:
         released = order_releases(self._gate.advance(records, run, transactions))
         emitted = self.output.append(_without_restored_seq(released), run)
         self.positions.replace(sequencing.advanced(positions, self._gate.decisions(run)), run)
+        self._state.clear_work()
         return emitted
 
     def held(self) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.operators.gate import Policy, assign_releases
 from sluice.plans.joins import broadcast_if_small, join_matching
 from sluice.sources.files import Folder
-from sluice.sources.tables import Table
+from sluice.state.folder import StateFolder
 
 # The two tables of a backlog.
 RECORDS = "records"
@@ -23,15 +23,15 @@ _DECISION = (
 class Backlog:
     """Held records, without cap or expiry, drained one ``scope`` at a time.
 
-    A record is written once, in the batch that holds it. A small index says which batches still
-    count for which scope, so a long outage costs each batch only its own records.
+    A record is written once, in the batch that holds it. An index says which batches still count
+    for which scope, so a long outage does not make each batch rewrite the records before it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, scope: Sequence[str]):
+    def __init__(self, state: StateFolder, schema: str, scope: Sequence[str]):
         self._scope = list(scope)
-        self._records = Table(spark, f"{path}/{RECORDS}", schema)
+        self._records = state.table(RECORDS, schema)
         index = StructType([self._records.schema[name] for name in scope]).add("held_in", "long")
-        self._index = Table(spark, f"{path}/{INDEX}", index)
+        self._index = state.table(INDEX, index)
 
     def read(self) -> DataFrame:
         """Everything that is held now."""
@@ -69,25 +69,23 @@ class IncrementalGate:
     ``schema`` declares the records' columns, which include shard, ``seq``, ``ts`` and account.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, policy: Policy):
+    def __init__(self, state: StateFolder, schema: str, policy: Policy):
         # Another policy would misread the backlog and strand it, so state is bound to its own.
-        folder, own = Folder(spark, path), f"policy={policy.name}"
+        folder, own = Folder(state.spark, state.path), f"policy={policy.name}"
         if folder.glob("policy=*") and not (folder / own).exists():
-            raise ValueError(f"the state in {path} is not that of the {policy.name} policy")
-        path = (folder / own).path
+            raise ValueError(f"the state in {state.path} is not that of the {policy.name} policy")
+        state = state / own
         self.policy = policy
-        self.backlog = Backlog(spark, f"{path}/backlog", schema, policy.scope)
-        self._decisions = Table(spark, f"{path}/decisions", f"{schema}, {_DECISION}")
-        self._tails = Table(
-            spark, f"{path}/tails", "shard bigint, last_seq bigint, last_closed boolean"
-        )
+        self.backlog = Backlog(state / "backlog", schema, policy.scope)
+        self._decisions = state.work_table("decisions", f"{schema}, {_DECISION}")
+        self._tails = state.table("tails", "shard bigint, last_seq bigint, last_closed boolean")
 
     def tails(self, batch: int) -> DataFrame:
         """For edge policies: each shard's last record before the batch, and if it was closed."""
         return self._tails.read(before=batch)
 
     def decisions(self, batch: int) -> DataFrame:
-        """The latest batch's own records, with a ``release_seq`` if they left in it."""
+        """The running batch's own records, with a ``release_seq`` if they left in it."""
         return self._decisions.read_batches([batch]).drop("batch", "closed", "is_trigger")
 
     def advance(self, records: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
@@ -103,11 +101,11 @@ class IncrementalGate:
 
     def _decide(self, records: DataFrame, batch: int, source: DataFrame | None) -> DataFrame:
         if not self.policy.edges_only:
-            return self._decisions.replace(assign_releases(records, self.policy, source), batch)
+            return self._decisions.append(assign_releases(records, self.policy, source), batch)
         tails = self.tails(batch)
         continued = records.join(broadcast_if_small(tails), "shard", "left")
         assigned = assign_releases(continued, self.policy, source, F.col("last_closed"))
-        decided = self._decisions.replace(assigned, batch)
+        decided = self._decisions.append(assigned, batch)
         new_tails = tails.union(decided.select("shard", "seq", "closed")).groupBy("shard").agg(
             F.max("last_seq").alias("last_seq"),
             F.max_by("last_closed", "last_seq").alias("last_closed"),

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.times import micros
@@ -12,6 +12,7 @@ from sluice.plans.ordered import ordered
 from sluice.plans.scans import running_max
 from sluice.sources import schemas
 from sluice.sources.tables import Table
+from sluice.state.folder import StateFolder
 
 # The number of the batch that flushes a job once its input has ended for good.
 FINAL_BATCH = 2**31 - 1
@@ -26,8 +27,8 @@ class Cursor:
     One row per shard recognises every redelivery, however much later it comes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "shard bigint"):
-        self._table = Table(spark, f"{path}/ends", f"{key}, last_seq bigint, clock timestamp")
+    def __init__(self, state: StateFolder, key: str = "shard bigint"):
+        self._table = state.table("ends", f"{key}, last_seq bigint, clock timestamp")
         self._key = self._table.schema.names[:-2]
 
     def advance(self, received: DataFrame, batch: int) -> DataFrame:
@@ -47,15 +48,15 @@ class Cursor:
 class ClockedCursor(Cursor):
     """A cursor that also gives each row a ``clock``: the highest ``ts`` of its shard up to it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str = "shard bigint"):
-        super().__init__(spark, path, key)
-        self._clocked = Table(spark, f"{path}/clocked", f"{schema}, clock timestamp")
+    def __init__(self, state: StateFolder, schema: str, key: str = "shard bigint"):
+        super().__init__(state, key)
+        self._clocked = state.work_table("clocked", f"{schema}, clock timestamp")
 
     def advance(self, received: DataFrame, batch: int) -> DataFrame:
         """Move past the batch, and return its new records from a table, each once."""
         shards = ordered(self._advance(received, batch), self._key, ["seq"], received).distinct()
         clocked = shards.scan(clock=running_max(F.greatest("ts", "clock")))
-        return self._clocked.replace(clocked.rows, batch)
+        return self._clocked.append(clocked.rows, batch)
 
     def clocks(self, batch: int) -> DataFrame:
         """Each shard's ``clock`` after the given batch."""
@@ -81,9 +82,9 @@ class Frontier:
     Rows that come after their time was settled are kept in ``late`` for a person to look at.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, grace: timedelta):
-        self.late = Table(spark, f"{path}/late", schema)
-        self._waiting = Table(spark, f"{path}/waiting", f"{schema}, frontier bigint")
+    def __init__(self, state: StateFolder, schema: str, grace: timedelta):
+        self.late = state.table("late", schema)
+        self._waiting = state.table("waiting", f"{schema}, frontier bigint")
         self._grace = micros(grace)
 
     def settle(self, received: DataFrame, batch: int) -> Settled:
@@ -110,8 +111,8 @@ class FlagAudit(Table):
     A batch decides by this copy, so its retry decides alike even if the control log has grown.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.CONTROL}, received_batch bigint")
+    def __init__(self, state: StateFolder):
+        super().__init__(state.spark, state.path, f"{schemas.CONTROL}, received_batch bigint")
 
     def receive(self, updates: DataFrame, batch: int) -> DataFrame:
         """Add updates, known or not, and return the control log as of this batch."""

@@ -30,7 +30,7 @@ class DropGateJob(ControlledJob):
     ):
         super().__init__(spark, at, flag_key, rule)
         self.output = Table(spark, at.output, schemas.STAMPED)
-        self._cursor = Cursor(spark, self.state_path("cursor"))
+        self._cursor = Cursor(self.state / "cursor")
 
     def step(self, received: DataFrame, batch: int) -> None:
         judged = self.control(batch).admit(self._cursor.advance(received, batch))
@@ -69,7 +69,7 @@ class ReplayJob(TwoStreamJob, ControlledJob):
     def __init__(self, spark: SparkSession, at: Locations, flag_key: str = GATE_KEY):
         super().__init__(spark, at, flag_key)
         self.output = Table(spark, at.output, schemas.STAMPED)
-        self.waiting = Table(spark, self.state_path("waiting"), schemas.TRANSACTIONS)
+        self.waiting = self.state.table("waiting", schemas.TRANSACTIONS)
 
     def step(self, received: DataFrame, batch: int) -> None:
         buffered, updates = self.split(received)

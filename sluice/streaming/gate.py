@@ -36,7 +36,7 @@ class ControlledJob(StreamJob):
         super().__init__(spark, at)
         self.flag_key = flag_key
         self.rule = rule
-        self.flag_audit = FlagAudit(spark, self.state_path("flag_audit"))
+        self.flag_audit = FlagAudit(self.state / "flag_audit")
 
     def control(self, batch: int, updates: DataFrame | None = None) -> Control:
         """The control for a batch: all updates received so far, by default the whole stored log."""
@@ -67,9 +67,9 @@ class GateJob(ControlledJob):
     ):
         super().__init__(spark, at, flag_key, rule)
         self.output = Table(spark, at.output, self.output_schema)
-        self.audit = Table(spark, self.state_path("audit"), schemas.TRANSACTIONS)
-        self._cursor = self._open_cursor(self.state_path("cursor"))
-        self._gate = IncrementalGate(spark, self.state_path("gate"), self.held_schema, policy)
+        self.audit = self.state.table("audit", schemas.TRANSACTIONS)
+        self._cursor = self._open_cursor()
+        self._gate = IncrementalGate(self.state / "gate", self.held_schema, policy)
 
     def step(self, received: DataFrame, batch: int) -> None:
         self._relay(received, self.control(batch), batch)
@@ -98,8 +98,8 @@ class GateJob(ControlledJob):
         books = records.groupBy("shard").agg(*totals)
         return books.withColumn("unaccounted", F.col("received") - sum(map(F.col, fates)))
 
-    def _open_cursor(self, path: str) -> Cursor:
-        return Cursor(self.spark, path)
+    def _open_cursor(self) -> Cursor:
+        return Cursor(self.state / "cursor")
 
     def _relay(self, transactions: DataFrame, control: Control, batch: int) -> None:
         audited = self.audit.append(transactions, batch)
@@ -145,8 +145,8 @@ class ArrivalGateJob(TwoStreamJob, GateJob):
         transactions, updates = self.split(received)
         self._relay(transactions, self.control(batch, updates).as_received(), batch)
 
-    def _open_cursor(self, path: str) -> Cursor:
-        return ClockedCursor(self.spark, path, self.input_schema)
+    def _open_cursor(self) -> Cursor:
+        return ClockedCursor(self.state / "cursor", self.input_schema)
 
     def _judge(self, audited: DataFrame, control: Control, batch: int) -> DataFrame:
         clocked = self._cursor.advance(audited, batch)
@@ -174,10 +174,9 @@ class ReopeningGateJob(TwoStreamJob, ControlledJob):
     ):
         super().__init__(spark, at, flag_key, rule)
         self.output = Table(spark, at.output, f"{_RECORD}, out_ts timestamp, emit_pos bigint")
-        self.frontier = Frontier(spark, self.state_path("frontier"), self.merged_schema, grace)
+        self.frontier = Frontier(self.state / "frontier", self.merged_schema, grace)
         self.backlog = Backlog(
-            spark,
-            self.state_path("backlog"),
+            self.state / "backlog",
             f"{schemas.TRANSACTIONS}, outage_start timestamp",
             scope=["outage_start"],
         )

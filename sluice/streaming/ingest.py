@@ -37,7 +37,7 @@ class IngestJob(StreamJob):
         self.transactions = Table(spark, f"{at.output}/transactions", schemas.TRANSACTIONS)
         self.control = Table(spark, f"{at.output}/control", flags)
         self.quarantine = Table(spark, f"{at.output}/quarantine", schemas.WIRE_RECORDS)
-        self._cursor = Cursor(spark, self.state_path("cursor"), "topic string, shard bigint")
+        self._cursor = Cursor(self.state / "cursor", "topic string, shard bigint")
 
     def source(self, max_files: int | None) -> DataFrame:
         return stream_wire_records(self.spark, self.broker or self.at.input, self.topics, max_files)
@@ -84,7 +84,7 @@ class FlagTableJob(StreamJob):
         self.output = KeyedTable(
             spark, at.output, self.input_schema, ["shard", "account"], F.col("flag").isNull()
         )
-        self._cursor = Cursor(spark, self.state_path("cursor"))
+        self._cursor = Cursor(self.state / "cursor")
 
     def step(self, received: DataFrame, batch: int) -> None:
         updates = self._cursor.advance(received, batch).where(F.col("account").isNotNull())
@@ -96,7 +96,7 @@ class TapJob(StreamJob):
 
     def __init__(self, spark: SparkSession, at: Locations):
         super().__init__(spark, at)
-        self.audit = Table(spark, self.state_path("audit"), self.input_schema)
+        self.audit = self.state.table("audit", self.input_schema)
         self.output = Table(spark, at.output, self.input_schema)
 
     def step(self, received: DataFrame, batch: int) -> None:

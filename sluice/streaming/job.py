@@ -16,6 +16,7 @@ from sluice.sources import schemas
 from sluice.sources.files import Folder
 from sluice.sources.logs import stream_log
 from sluice.sources.tables import no_rows
+from sluice.state.folder import StateFolder
 from sluice.state.progress import FINAL_BATCH
 
 _FINISHED = "_FINISHED"
@@ -45,6 +46,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, at: Locations):
         self.spark = spark
         self.at = at
+        self.state = StateFolder(spark, at.state)
 
     def source(self, max_files: int | None) -> DataFrame:
         return stream_log(self.spark, self.at.input, self.input_schema, max_files)
@@ -65,7 +67,7 @@ class StreamJob(ABC):
             self.source(max_files)
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint.path)
-            .foreachBatch(self.step)
+            .foreachBatch(self._run_step)
         )
         if every is None:
             return writer.trigger(availableNow=True).start()
@@ -103,11 +105,12 @@ class StreamJob(ABC):
         if not (state / _FINISHED).exists():
             self.catch_up(max_files)
             state.touch(_FINISHED)
-        self.step(no_rows(self.spark, self.source(None).schema), FINAL_BATCH)
+        self._run_step(no_rows(self.spark, self.source(None).schema), FINAL_BATCH)
         return self
 
-    def state_path(self, name: str) -> str:
-        return f"{self.at.state}/{name}"
+    def _run_step(self, received: DataFrame, batch: int) -> None:
+        self.step(received, batch)
+        self.state.clear_work()
 
 
 class TwoStreamJob(StreamJob):

@@ -53,17 +53,17 @@ class KeyedStateJob(StreamJob):
         self.logic = logic
         outcome = _outcome_schema(logic)
         self.output = Table(spark, at.output, f"{_KEY_SCHEMA}, {logic.emitted_schema}")
-        self.states = Table(spark, self.state_path("states"), outcome[:-1])
-        self._records = Table(spark, self.state_path("records"), self.input_schema)
-        self._outcome = Table(spark, self.state_path("outcome"), outcome)
-        self._cursor = Cursor(spark, self.state_path("cursor"))
+        self.states = self.state.table("states", outcome[:-1])
+        self._records = self.state.work_table("records", self.input_schema)
+        self._outcome = self.state.work_table("outcome", outcome)
+        self._cursor = Cursor(self.state / "cursor")
 
     def step(self, received: DataFrame, batch: int) -> None:
         fresh = with_payload(self._cursor.advance(received, batch)).distinct()
-        records = self._records.replace(fresh, batch)
+        records = self._records.append(fresh, batch)
         states, active = self.states.read(before=batch), records.select(*KEY).distinct()
         # Stored first, so that output and state agree even if the logic is not repeatable.
-        outcome = self._outcome.replace(
+        outcome = self._outcome.append(
             self.logic(records, join_matching(states, active, KEY, "left_semi")), batch
         )
         emitted = outcome.where(F.col("emitted").isNotNull()).select(*KEY, "emitted.*")

@@ -41,7 +41,7 @@ class GateMetricsJob(ControlledJob):
             "shard bigint, window_start timestamp, passed bigint, held bigint, held_bytes bigint",
             key=["shard", "window_start"],
         )
-        self._cursor = Cursor(spark, self.state_path("cursor"))
+        self._cursor = Cursor(self.state / "cursor")
 
     def step(self, received: DataFrame, batch: int) -> None:
         key, closed = self.output.key, F.col("closed")
@@ -79,8 +79,8 @@ class BacklogAlertJob(ControlledJob):
         alert = f"{record}, depth bigint, first_seq bigint, backlog_bytes bigint"
         weight = f"{record}, release_seq bigint, count bigint, bytes bigint"
         self.output = Table(spark, at.output, alert)
-        self._weights = Table(spark, self.state_path("weights"), weight)
-        self._cursor = Cursor(spark, self.state_path("cursor"))
+        self._weights = self.state.table("weights", weight)
+        self._cursor = Cursor(self.state / "cursor")
 
     def step(self, received: DataFrame, batch: int) -> None:
         records = self.control(batch).admit(self._cursor.advance(received, batch))
@@ -127,10 +127,10 @@ class DeliveryTimeoutJob(TwoStreamJob):
         self.timeout = timeout
         alert = "shard bigint, seq bigint, ts timestamp, account string, deadline timestamp"
         self.output = Table(spark, at.output, alert)
-        self.frontier = Frontier(spark, self.state_path("frontier"), self.merged_schema, grace)
-        self._clock = Table(spark, self.state_path("delivery_clock"), "ts timestamp")
-        self._undelivered = Table(
-            spark, self.state_path("undelivered"), f"{alert}, payload string, overdue boolean"
+        self.frontier = Frontier(self.state / "frontier", self.merged_schema, grace)
+        self._clock = self.state.table("delivery_clock", "ts timestamp")
+        self._undelivered = self.state.table(
+            "undelivered", f"{alert}, payload string, overdue boolean"
         )
 
     def step(self, received: DataFrame, batch: int) -> None:

@@ -29,7 +29,7 @@ class _PairingJob(TwoStreamJob):
     def __init__(self, spark: SparkSession, at: Locations, tolerance: timedelta):
         super().__init__(spark, at)
         self.tolerance = tolerance
-        self.recent = Table(spark, self.state_path("recent"), self.merged_schema)
+        self.recent = self.state.table("recent", self.merged_schema)
 
     def _new_pairs(self, kept: DataFrame, fresh: DataFrame) -> DataFrame:
         """The pairs with at least one fresh side."""
@@ -52,7 +52,7 @@ class IntervalJoinJob(_PairingJob):
         super().__init__(spark, at, tolerance)
         self.output = Table(spark, at.output, f"{_PAIR}, pair_ts timestamp, envelope string")
         self._cursor = ClockedCursor(
-            spark, self.state_path("cursor"), self.merged_schema, "is_control boolean, shard bigint"
+            self.state / "cursor", self.merged_schema, "is_control boolean, shard bigint"
         )
 
     def step(self, received: DataFrame, batch: int) -> None:
@@ -87,27 +87,26 @@ class WindowedGateJob(_PairingJob):
         numbers = "pair_no bigint, release_no bigint, emit_pos bigint"
         origin = "txn_seq bigint, flag_seq bigint"
         self.output = Table(spark, at.output, f"{_PAIR}, payload string, {numbers}")
-        self.frontier = Frontier(spark, self.state_path("frontier"), self.merged_schema, grace)
-        self._pairs = Table(
-            spark,
-            self.state_path("pairs"),
+        self.frontier = Frontier(self.state / "frontier", self.merged_schema, grace)
+        self._pairs = self.state.work_table(
+            "pairs",
             f"shard bigint, ts timestamp, earlier_ts timestamp, {origin}, "
             "account string, payload string, closed boolean",
         )
         record = f"{schemas.TRANSACTIONS}, {origin}"
-        self._numbered = Table(spark, self.state_path("numbered"), f"{record}, closed boolean")
-        self._gate = IncrementalGate(spark, self.state_path("gate"), record, EDGE_HOLD)
+        self._numbered = self.state.work_table("numbered", f"{record}, closed boolean")
+        self._gate = IncrementalGate(self.state / "gate", record, EDGE_HOLD)
 
     def step(self, received: DataFrame, batch: int) -> None:
         settled = self.frontier.settle(received, batch)
         kept = self.recent.read(before=batch)
-        pairs = self._pairs.replace(self._as_records(self._new_pairs(kept, settled.rows)), batch)
+        pairs = self._pairs.append(self._as_records(self._new_pairs(kept, settled.rows)), batch)
         is_over = settled.has_passed(shifted(F.col("ts"), self.tolerance))
         self.recent.replace(kept.unionByName(settled.rows).where(~is_over), batch)
 
         queues = ordered(pairs, ["shard"], ["ts", "earlier_ts", "txn_seq", "flag_seq"])
         numbered = continue_numbering(queues, end_positions(self._gate.tails(batch), "last_seq"))
-        records = self._numbered.replace(numbered, batch)
+        records = self._numbered.append(numbered, batch)
         released = order_releases(self._gate.advance(records, batch, records), EDGE_HOLD)
         from_one = {"pair_no": F.col("seq") + 1, "release_no": F.col("release_seq") + 1}
         self.output.append(released.withColumns({**from_one, "seq": F.col("txn_seq")}), batch)

@@ -14,6 +14,7 @@ from sluice.plans.ordered import ordered
 from sluice.sources import schemas
 from sluice.sources.broker import Broker, Topics, stream_wire_records
 from sluice.sources.tables import Table
+from sluice.state.folder import StateFolder
 from sluice.streaming.gate import ArrivalGateJob, GateJob
 from sluice.streaming.job import Locations, StreamJob
 
@@ -25,9 +26,9 @@ _SENT = f"{schemas.WIRE_RECORDS}, source_seq bigint"
 class _Outbox:
     """Numbers records as an output topic and stores them, before any of them is sent."""
 
-    def __init__(self, log: Table, state: str, broker: Broker | None, topic: str):
+    def __init__(self, log: Table, state: StateFolder, broker: Broker | None, topic: str):
         self._log = log
-        self._ends = Table(log.spark, state, schemas.POSITIONS)
+        self._ends = state.table("output_ends", schemas.POSITIONS)
         self._broker = broker
         self._topic = topic
 
@@ -61,7 +62,7 @@ class SendJob(StreamJob):
         numbers = ", ".join(f"{name} bigint" for name in dict.fromkeys(["shard", "seq", *order]))
         self.input_schema = f"{numbers}, account string, {value} string"
         self.output = Table(spark, at.output, _SENT)
-        self._outbox = _Outbox(self.output, self.state_path("ends"), broker, topics.output)
+        self._outbox = _Outbox(self.output, self.state, broker, topics.output)
         self._value = value
         self._order = order
 
@@ -99,8 +100,8 @@ class RelayJob(ArrivalGateJob):
         super().__init__(spark, at, policy, flag_key, rule)
         self.broker = broker
         self.topics = topics
-        self._released = Table(spark, self.state_path("released"), GateJob.output_schema)
-        self._outbox = _Outbox(self.output, self.state_path("ends"), broker, topics.output)
+        self._released = self.state.work_table("released", GateJob.output_schema)
+        self._outbox = _Outbox(self.output, self.state, broker, topics.output)
 
     def source(self, max_files: int | None) -> DataFrame:
         wire = stream_wire_records(self.spark, self.broker or self.at.input, self.topics, max_files)
@@ -110,5 +111,5 @@ class RelayJob(ArrivalGateJob):
         return relevant.withColumn("is_control", is_control)
 
     def _emit(self, released: DataFrame, batch: int) -> None:
-        stored = self._released.replace(released, batch)
+        stored = self._released.append(released, batch)
         self._outbox.post(stored.withColumnRenamed("out_ts", "ts"), RELEASE_ORDER, batch)

@@ -94,6 +94,14 @@ def _cut_jointly(logs: list[list[tuple]], parts: int) -> list[Parts]:
     return result
 
 
+def forget_last_commits(state: str) -> None:
+    """Leave checkpoints as a crash just before Spark's own commit does, so a batch runs again."""
+    for commits in Path(state).rglob("checkpoint/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink()
+
+
 @contextmanager
 def crashes_enabled() -> Iterator[None]:
     """Let ``despite_crashes`` take effect."""

@@ -1,7 +1,7 @@
 """Batch boundaries, restarts and crashes do not change what a streaming job puts out.
 
 Each job gets awkward logs in five parts. It is restarted after the first, crashes after every
-single write of the second, and takes the other three as micro-batches of one run.
+single write of the second, has to repeat that one whole, and takes the other three in one run.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,6 +28,7 @@ from tests.feeds import (
     crashes_enabled,
     deliver,
     despite_crashes,
+    forget_last_commits,
     in_any_order,
     in_arrival_order,
     in_seq_order,
@@ -129,6 +130,7 @@ def recoveries(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
         case.job(spark, at).catch_up()
         arrive(1)
         assert despite_crashes(lambda: case.job(spark, at).catch_up(), roots[name]) > 0
+        forget_last_commits(at.state)
         arrive(2, 3, 4)
         job = case.job(spark, at).catch_up(max_files=1)
         result = case.result(job.finish() if case.cut is in_time_order else job)

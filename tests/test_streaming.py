@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from threading import Event
 
 import pytest
@@ -81,6 +82,14 @@ def test_the_ledger_shows_a_record_that_came_out_of_order(spark, at):
     assert values(job.flag_audit.read(), "seq", "received_batch") == [(4, 0), (9, 0)]
 
 
+def test_state_does_not_pile_up_within_a_run(spark, at):
+    for seq in range(4):
+        send(at, record(seq))
+    GateJob(spark, at).catch_up(max_files=1)
+    versions = Counter(path.parent.name for path in Path(at.state).rglob("batch=*"))
+    assert versions == {"audit": 4, "flag_audit": 2, "ends": 2, "index": 2, "records": 1}
+
+
 def test_state_is_bound_to_its_policy(spark, at):
     send(at, record(1))
     GateJob(spark, at).catch_up()
