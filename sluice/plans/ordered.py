@@ -80,7 +80,7 @@ class Ordered:
     def distinct(self) -> "Ordered":
         """As the first step: keep one of the rows that share a place, which must be copies.
 
-        If the sample showed a record with very many copies, they are merged before the shuffle.
+        If the sample showed records with very many copies, they are merged before the shuffle.
         """
         layout, window = self._layout, self._layout.window()
         if layout.has_hot_copies:
@@ -157,7 +157,8 @@ def ordered(
     samples = _sample_places(source if {*by, *on} <= {*source.columns} else rows, place, sizing)
     hot = sizing.hot(sample.group for sample in samples)
     is_hot = group.isin(*hot) if hot else None
-    layout = replace(layout, sizing=sizing, is_hot=is_hot, has_hot_copies=bool(sizing.hot(samples)))
+    has_hot_copies = len(samples) - len(set(samples)) >= sizing.hot_samples
+    layout = replace(layout, sizing=sizing, is_hot=is_hot, has_hot_copies=has_hot_copies)
 
     block = F.col(layout.block)
     slot = F.hash(*by, block)

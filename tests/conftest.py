@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from sluice.plans.sampling import SMALL_INPUT_ROWS
 from sluice.streaming.job import Locations
+from tests.feeds import new_locations
 
 # Many short queries gain nothing from the JVM's optimising compiler.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
@@ -45,13 +46,6 @@ def split_everything(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(SMALL_INPUT_ROWS)
 
 
-def new_locations(root: Path) -> Locations:
-    """Locations for a job, with both of its inputs still empty."""
-    for name in ("input", "control"):
-        (root / name).mkdir()
-    return Locations(**{name: str(root / name) for name in ("input", "control", "output", "state")})
-
-
 @pytest.fixture
 def at(tmp_path: Path) -> Locations:
     return new_locations(tmp_path)

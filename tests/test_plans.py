@@ -126,11 +126,12 @@ def test_the_rows_of_hot_groups_are_shuffled_and_sorted_once(spark, split_everyt
     assert down_to_the_rows.count("Exchange") == down_to_the_rows.count("Sort ") == 1
 
 
-def test_very_many_copies_are_merged_before_the_shuffle(spark, split_everything):
-    rows = spark.range(3000).selectExpr("id % 2 AS shard", "greatest(id, 1500) AS seq")
+@pytest.mark.parametrize("copied, merged_early", [(1500, True), (10, False)])
+def test_only_very_many_copies_are_merged_early(spark, split_everything, copied, merged_early):
+    rows = spark.range(3000).selectExpr("id % 2 AS shard", f"greatest(id, {copied}) AS seq")
     once = ordered(rows, ["shard"], ["seq"]).distinct().rows
-    assert "HashAggregate" in plan_of(once).split("Exchange")[-1]
-    assert once.count() == 1501
+    assert ("HashAggregate" in plan_of(once).split("Exchange")[-1]) == merged_early
+    assert once.count() == 3001 - copied
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 100])

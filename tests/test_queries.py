@@ -21,7 +21,8 @@ def comparisons(request, spark, sample_data, tmp_path_factory) -> Iterator[dict[
     else:
         logs = Awkward(seed=1).logs(900) if request.param == "awkward" else {}
         folder = write_folder(logs, tmp_path_factory.mktemp(request.param))
-        spark.conf.set(SMALL_INPUT_ROWS, "20")
+    # So that the queries take the plans that they take on large input.
+    spark.conf.set(SMALL_INPUT_ROWS, "20")
 
     def compare(name: str) -> None:
         query, sql = STATED[name]

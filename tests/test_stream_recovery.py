@@ -23,7 +23,6 @@ from sluice.streaming.keyed import Bundles, KeyedStateJob, RecordByRecord
 from sluice.streaming.monitors import BacklogAlertJob, DeliveryTimeoutJob, GateMetricsJob
 from sluice.streaming.pairs import IntervalJoinJob, WindowedGateJob
 from tests.awkward import Awkward, write_folder
-from tests.conftest import new_locations
 from tests.feeds import (
     crashes_enabled,
     deliver,
@@ -33,6 +32,7 @@ from tests.feeds import (
     in_arrival_order,
     in_seq_order,
     in_time_order,
+    new_locations,
 )
 from tests.oracle import assert_matches_sql, columns_of
 from tests.support import side_by_side
