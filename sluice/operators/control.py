@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions import flags
 from sluice.operators.joins import asof_join, compact
 from sluice.operators.records import with_payload
-from sluice.plans.joins import lookup
+from sluice.plans.joins import salted_join
 from sluice.plans.ordered import ordered
 from sluice.plans.scans import following, previous, running_max
 
@@ -104,7 +104,7 @@ def with_current_flags(
     current = compact(account_flags, key, "flag").select(*key, F.col("flag").alias("account_flag"))
     gate_flag = F.lit(control.current_flag()).cast("string")
     records = with_payload(transactions).withColumn("gate_flag", gate_flag)
-    return lookup(records, current, key, "left", transactions)
+    return salted_join(records, current, key, "left", transactions)
 
 
 def flag_periods(account_flags: DataFrame) -> DataFrame:

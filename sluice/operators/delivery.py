@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import HOUR, period_start
 from sluice.operators.records import with_payload
-from sluice.plans.joins import lookup
+from sluice.plans.joins import salted_join
 from sluice.plans.ordered import Ordered, ordered
 from sluice.plans.scans import following, position, running_min, running_sum
 from sluice.plans.scratch import stash
@@ -121,7 +121,7 @@ def screen_undelivered(transactions: DataFrame, deliveries: DataFrame) -> DataFr
     fingerprint = F.xxhash64(*CONTENT).alias("fingerprint")
     sent = with_payload(transactions).select("shard", "seq", "ts", "account", fingerprint)
     seen = with_payload(deliveries).select(fingerprint).distinct()
-    unseen = lookup(sent, seen, ["fingerprint"], "left_anti", transactions.select(fingerprint))
+    unseen = salted_join(sent, seen, ["fingerprint"], "anti", transactions.select(fingerprint))
     return unseen.drop("fingerprint").distinct()
 
 

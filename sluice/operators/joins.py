@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.times import micros, micros_between, period_number, shifted
 from sluice.operators.records import with_payload
+from sluice.plans.joins import salted_join
 from sluice.plans.ordered import Ordered, ordered
 from sluice.plans.periods import join_periods
 from sluice.plans.scans import latest
@@ -98,10 +99,10 @@ def pair_within(
         .distinct()
         .withColumn("_slot", F.explode(F.sequence(*reach)))
     )
+    log = transactions.withColumn("_slot", period_number(ts, slot))
+    records = with_payload(log).where(F.col("account").isNotNull())
     return (
-        with_payload(transactions)
-        .withColumn("_slot", period_number(ts, slot))
-        .join(flags, ["_slot", "account", "shard"])
+        salted_join(records, flags, ["_slot", "account", "shard"], "inner", log)
         .where(F.abs(micros_between(ts, flag_ts)) <= micros(tolerance))
         .drop("_slot")
         .distinct()

@@ -42,13 +42,13 @@ def join_matching(
     return joined.drop(*theirs.values())
 
 
-def lookup(
+def salted_join(
     records: DataFrame, table: DataFrame, on: Sequence[str], how: str, source: DataFrame
 ) -> DataFrame:
-    """Join log records to a table with one row per key, without sending a hot key to one task.
+    """An inner, left or anti join of log records that does not send a hot key to one task.
 
-    The keys that are hot in ``source``, the stored log, are salted by ``seq``, and their table row
-    is repeated once per salt. Spark still broadcasts a table that it measures as small.
+    The keys that are hot in ``source``, the stored log, are salted, and their rows in the table are
+    repeated once per salt. Spark still broadcasts a table that it measures as small.
     """
     key_hash, sizing, hot = F.xxhash64(*on), size_up(source), set()
     if sizing.tasks > 1:
@@ -57,6 +57,7 @@ def lookup(
         return records.join(table, list(on), how)
 
     ways = F.when(key_hash.isin(*hot), 4 * sizing.tasks).otherwise(1)
-    salted = records.withColumn("_salt", F.pmod(F.hash("seq"), ways))
+    # The partition spreads copies of one record too. Unlike a random salt, it survives a retry.
+    salted = records.withColumn("_salt", F.pmod(F.hash("seq", F.spark_partition_id()), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

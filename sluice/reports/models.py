@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions.payloads import amount
 from sluice.functions.times import HOUR, floor_div, micros, micros_between, period_number
 from sluice.operators.control import Control
-from sluice.plans.joins import lookup
+from sluice.plans.joins import salted_join
 from sluice.reports.outages import held_in_outages
 
 HOURS_PER_DAY = 24
@@ -70,7 +70,7 @@ def amount_outliers(
     )
     score = F.try_divide(size - F.col("mean"), "deviation")
     return (
-        lookup(records.where("closed"), usual, ["account"], "inner", transactions)
+        salted_join(records.where("closed"), usual, ["account"], "inner", transactions)
         .select("shard", "seq", "account", "amount", score.alias("score"))
         .where(F.col("score") > threshold)
         .distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans import joins, scans
 from sluice.plans.ordered import ordered
-from sluice.plans.sampling import MAX_TASK_ROWS, size_up
+from sluice.plans.sampling import MAX_TASK_ROWS, SMALL_INPUT_ROWS, size_up
 from sluice.plans.scratch import CHECKPOINT_DIR, scratch_folder, stash
 from sluice.plans.search import with_rank
 from sluice.sources.schemas import TRANSACTIONS
@@ -142,15 +142,25 @@ def test_rank_among_bounds(spark, size):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, split_everything, how):
+def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, split_everything, how):
     records = spark.range(900).selectExpr("id AS seq", "nullif(if(id < 600, id % 3, id), 2) AS key")
     table = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
-    salted = joins.lookup(records, table, ["key"], how, records)
+    salted = joins.salted_join(records, table, ["key"], how, records)
     plain = records.join(table, "key", how)
     assert "_salt" in plan_of(salted)
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 
 
+def test_a_salted_join_spreads_the_copies_of_one_record(spark):
+    unaided = spark.newSession()
+    unaided.conf.set(SMALL_INPUT_ROWS, "10")
+    unaided.conf.set("spark.sql.adaptive.enabled", False)
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    copies = unaided.range(6400, numPartitions=64).selectExpr("id div 6400 AS key", "7 AS seq")
+    table = unaided.range(3).selectExpr("id AS key")
+    assert largest_task_share(joins.salted_join(copies, table, ["key"], "inner", copies)) < 0.4
+
+
 @pytest.mark.parametrize("limit, bound", [("MAX_BROADCAST_ROWS", 49), ("MAX_BROADCAST_BYTES", 100)])
 def test_only_a_table_within_the_limits_is_broadcast(spark, monkeypatch, limit, bound):
     table = spark.range(50)
