@@ -69,8 +69,10 @@ class Splitter:
         starts = _class_changes(classes, walls)
         is_space = classes == SPACE
         last_spaces = np.flatnonzero(is_space[:-1] & ~is_space[1:] & ~walls[1:-1])
-        starts[last_spaces] = True
         starts[last_spaces + 1] = data[last_spaces] != ord(" ")
+        for _ in range(2):
+            last_spaces -= _continues_character(data[last_spaces])
+        starts[last_spaces] = True
         _keep_contractions(data, starts, walls)
         for start, end in spans:
             starts[start + 1 : end] = False
@@ -82,7 +84,7 @@ class Splitter:
         data, classes = texts.values, self._classify(texts.values)
         walls = _marks(len(data), texts.offsets)
         starts = _class_changes(classes, walls)
-        starts[:-1] |= (classes == NUMBER) & (data & 0xC0 != 0x80)
+        starts[:-1] |= (classes == NUMBER) & ~_continues_character(data)
         _keep_contractions(data, starts, walls)
         cuts = np.flatnonzero(starts)
         is_word = classes[cuts[:-1]] != SPACE
@@ -148,6 +150,10 @@ def _occurrences(texts: Ragged, strings: Sequence[str]) -> list[list[int]]:
     ]
 
 
+def _continues_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 == 0x80
+
+
 def _marks(size: int, *places: Sequence[int]) -> np.ndarray:
     marks = np.zeros(size + 1, bool)
     marks[np.concatenate(places)] = True
