@@ -102,18 +102,20 @@ def _most_frequent(pairs: np.ndarray, most: int) -> np.ndarray:
     offsets = run_offsets(ordered)
     counts = np.diff(offsets)
     common = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    return ordered[offsets[common[np.argsort(-counts[common], kind="stable")[:most]]]]
+    frequent = ordered[offsets[common]]
+    # Ties go by hash: by value, a rising run of ids would lose all its overlaps but the first.
+    return frequent[np.lexsort((_slots(frequent), -counts[common]))[:most]]
 
 
 def _ranks_of(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Each pair's place among the frequent. Of two on one hash slot, the rarer has to wait."""
-
-    def slots(keys: np.ndarray) -> np.ndarray:
-        bits = 8 * keys.itemsize
-        return keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits)) >> (bits - _SLOT_BITS)
-
     table = np.full(1 << _SLOT_BITS, _NO_PAIR, np.uint16)
-    np.minimum.at(table, slots(frequent), np.arange(len(frequent), dtype=np.uint16))
-    ranks = table.take(slots(pairs))
+    np.minimum.at(table, _slots(frequent), np.arange(len(frequent), dtype=np.uint16))
+    ranks = table.take(_slots(pairs))
     is_other = np.append(frequent, pairs[:1]).take(ranks, mode="clip") != pairs
     return ranks | is_other * np.uint16(_NO_PAIR)
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    bits = 8 * pairs.itemsize
+    return pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits)) >> (bits - _SLOT_BITS)
