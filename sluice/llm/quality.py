@@ -4,6 +4,7 @@ Menus, footers and notices show as lines that many documents of one host share.
 and a document that has little else is rejected. Everything here is a built-in expression.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -109,28 +110,42 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in windows that occur twice. Sorting brings equal windows together."""
+    """How many words lie in windows that occur twice.
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = F.get(ranked, at - 1), F.get(ranked, at + 1)
-            return (own.window == before.window) | (own.window == after.window)
+    Sorting numbers that hold a window's hash and start finds the few windows that may have a twin.
+    Only those are then sorted and compared by their words.
+    """
+    width = F.lit(_REPEAT_WINDOW)
 
-        return F.sort_array(F.filter(ranked, has_twin).start)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(F.slice(words, start, width)).cast("bigint"), 32) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start, width))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new = F.transform(starts, lambda own, at: F.least(own - F.get(starts, at - 1), width))
         return F.aggregate(new, F.lit(0), lambda total, n: total + n)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda own, at: F.struct(own.alias("window"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(has_repeats, let(starts, covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda own: own.window)
+    return let(F.sort_array(repeats.start), covered)
 
-    width = F.lit(_REPEAT_WINDOW)
-    firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    return let(F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, width))), count)
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, which must lead their order, another item has too."""
+
+    def keep(ranked: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            before, after = key(F.get(ranked, at - 1)), key(F.get(ranked, at + 1))
+            return (key(own) == before) | (key(own) == after)
+
+        return F.filter(ranked, has_twin)
+
+    return let(F.sort_array(items), keep)
 
 
 def _boilerplate_by_document(rows: DataFrame, limits: Limits) -> DataFrame:
