@@ -20,9 +20,8 @@ from sluice.plans.scratch import stash
 MAX_BROADCAST_BYTES = 128 << 20
 _ENTRY_BYTES = 64
 
-# All of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_LETTERS = r"a-z0-9A-Z\x{80}-\x{10FFFF}"
+_WORD = f"[{_LETTERS}]+"
 
 RESULTS = ("n_words", "n_hit", "item_ids", "spans", "contaminated")
 
@@ -80,8 +79,8 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
         ends = F.concat("spans.start", F.array(F.size(words)))
         return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(words, a + 1, b - a)))
 
-    words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-    opening = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
+    words = F.regexp_extract_all("text", F.lit(f"{_WORD}[^{_LETTERS}]*"), 0)
+    opening = F.regexp_extract("text", f"^[^{_LETTERS}]*", 0)
     rest = F.concat_ws("", opening, let(words, between_spans))
     marked = find_contamination(set_aside(docs, "doc_id", "text"), benchmark, window)
     text = F.when(F.col("contaminated"), rest).otherwise(F.col("text"))
