@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from sluice.llm.arrays import Ragged, single
 from sluice.llm.blocks import BLOCK_BYTES, Blocks
 from sluice.llm.components import component_roots
-from sluice.llm.frames import look_up, restore, set_aside
+from sluice.llm.frames import look_up, restore, set_aside, shuffle_partitions
 from sluice.llm.shingles import place_sets
 from sluice.llm.signature_tree import SignatureTree
 from sluice.plans.scratch import stash
 
-# About as many shingles as one tile holds, with each set counting a few more than it has.
+# About as many shingles as a tile holds at most, each set counting a few more than it has.
 TILE_SHINGLES = 500_000
 _SET_OVERHEAD = 64
 
+# Tiles are smaller, down to this, where there would else be too few to keep all tasks busy.
+_SMALL_TILE_SHINGLES = 20_000
+
 
 def similarity_components(
     docs: DataFrame,
@@ -79,8 +82,8 @@ def drop_near_duplicates(
 
 def _components(blocks: Blocks, width: int, threshold: float, tile_shingles: int) -> DataFrame:
     """Each document and, unless it is alone, the ``first`` and number of its component's rows."""
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
+    if width < 1 or not 0.5 <= threshold <= 1:
+        raise ValueError("a shingle needs a word, and the threshold must be from 0.5 to 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     sets = place_sets(blocks, width, share)
     roots = _connect_sets(sets, share, tile_shingles)
@@ -104,9 +107,12 @@ def _connect_sets(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> D
         "set_id",
         "shingles",
         (F.col("n_shingles") + _SET_OVERHEAD).alias("weight"),
-        F.inline(F.arrays_zip("leaders", "anchors")).alias("leader", "anchor"),
+        F.explode("leaders").alias("leader"),
     )
-    crowds = stash(_tile_counts(members, ["leader"], tile_shingles).where("tiles > 1"))
+    total = members.agg(F.sum("weight")).first()[0] or 0
+    even_share = max(total // shuffle_partitions(sets.sparkSession), _SMALL_TILE_SHINGLES)
+    sizes = _tile_counts(members, ["leader"], min(tile_shingles, even_share))
+    crowds = stash(sizes.where("tiles > 1"))
     both_cuts = F.array(_tile(seed=1), -1 - _tile(seed=2))
     tiled = look_up(members, crowds, ["leader"], uses="uses").withColumn(
         "tile", F.explode(F.when(F.isnull("tiles"), F.array(F.lit(0))).otherwise(both_cuts))
@@ -117,25 +123,26 @@ def _connect_sets(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> D
 
     crowded = look_up(members, crowds, ["leader"], "semi", uses="uses")
     crowded = stash(_labelled(crowded.dropDuplicates(["leader", "set_id"]), roots))
-    further = stash(_links(_remaining_meetings(crowded, tile_shingles), threshold))
+    meetings = _remaining_meetings(crowded, min(tile_shingles, 2 * even_share))
+    further = stash(_links(meetings, threshold))
     return roots if further.isEmpty() else component_roots(roots.unionByName(further))
 
 
 def _remaining_meetings(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Each member once for every pair of tiles, as ``tile``, in which it may find a new link.
 
-    A neighbourhood falls into parts: each component that fills a tile, the other sets with an
-    anchor, and those without. Only the second kind can have new links within itself.
+    A neighbourhood falls into parts: each component that fills a tile, and the rest. Only the rest
+    can have new links within itself.
     """
-    anchored, adrift = F.lit(b"anchored"), F.lit(b"adrift")
+    rest = F.lit(b"rest")
     large = stash(_tile_counts(members, ["leader", "label"], tile_shingles).where("tiles > 1"))
-    part = F.when(F.isnotnull("tiles"), F.col("label")).when(F.col("anchor"), anchored)
+    part = F.when(F.isnotnull("tiles"), F.col("label")).otherwise(rest)
     members = look_up(members, large, ["leader", "label"], uses="uses")
-    members = members.withColumn("part", part.otherwise(adrift)).drop("tiles", "uses")
+    members = members.withColumn("part", part).drop("tiles", "uses")
 
     parts = stash(_tile_counts(members, ["leader", "part"], tile_shingles))
     others = parts.selectExpr("leader", "part AS other", "tiles AS other_tiles")
-    must_meet = (F.col("part") != F.col("other")) | (F.col("part") == anchored)
+    must_meet = (F.col("part") != F.col("other")) | (F.col("part") == rest)
     meetings = stash(parts.join(others, "leader").where(must_meet))
     own = F.struct("part", _tile(seed=3).alias("number"))
     other = F.struct(F.col("other").alias("part"), "number")

@@ -1,9 +1,12 @@
 """Shingle sets, and the neighbourhoods within which similar sets are sure to meet.
 
-If all sets are put in one order, two similar ones share one of their first few shingles. Any
-order is exact; this one starts with shingles that are rare in the corpus and long, so that few
-others share them. The least set that has such a shingle leads all that have it, and those with
-one leader form a neighbourhood. A set that shares none is in no neighbourhood and is never moved.
+Hashing deals a set's shingles into more parts than two similar sets can differ in, so such sets
+have whole parts in common. If all parts are put in one order, they even share one of their first
+few. Any order is exact; this one starts with parts that hold a rare shingle and many others, which
+unrelated texts hardly ever share, however many stock phrases they have in common.
+
+The least set that has such a part leads all that have it, and those with one leader form a
+neighbourhood. A set that shares none is in no neighbourhood and is never moved.
 """
 
 from collections.abc import Iterator
@@ -27,105 +30,107 @@ from sluice.plans.scratch import stash
 _COUNTER_BITS = 21
 _COUNTER_STRIPS = 256
 
-# The text whose leading shingles one task groups, at a threshold of zero.
+# With more parts, fewer keys are all boilerplate; with fewer, each key is more selective.
+_PARTS_PER_DIFFERENCE = 2
+
+# The text whose keys one task groups, at a threshold of zero.
 _SHARD_BYTES = 6 << 20
 
 _SET_COLUMNS = """block bigint, place int, n_shingles bigint, set_id binary, shingles binary,
-    leaders array<bigint>, anchors array<boolean>"""
-
-
-@dataclass(frozen=True)
-class ShingleSets:
-    """For each text its distinct shingles as sorted 64-bit ``hashes``, with their sizes in bytes."""
-
-    hashes: Ragged
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
-        words = Words.of(lower_ascii(Ragged.of_bytes(texts)))
-        # A text with too few words is filled up with blanks to make one shingle.
-        counts = np.diff(words.offsets)
-        offsets = offsets_of(np.where(counts > 0, np.maximum(counts, width), 0))
-        hashes, lengths = np.zeros(offsets[-1], np.uint64), np.zeros(offsets[-1], np.int64)
-        places = ranges(offsets[:-1], counts)
-        hashes[places], lengths[places] = words.hashes()[0], words.lengths
-
-        hashes, bytes_before = window_hashes(hashes, width), offsets_of(lengths)
-        starts = window_starts(offsets, width)
-        for own in starts:
-            own[:] = own[hashes[own].argsort()]
-        is_first = np.zeros(len(starts.values), bool)
-        is_first[run_offsets(hashes[starts.values], starts.owners())[:-1]] = True
-        starts = starts.where(is_first)
-        sizes = bytes_before[starts.values + width] - bytes_before[starts.values]
-        return cls(Ragged(hashes[starts.values], starts.offsets), sizes)
-
-    def counters(self) -> np.ndarray:
-        return (self.hashes.values >> (64 - _COUNTER_BITS)).view(np.int64)
-
-    def ids(self) -> list[bytes]:
-        """A 128-bit digest of each set."""
-        return [xxhash.xxh3_128_digest(own) for own in self.hashes]
+    leaders array<bigint>"""
+
+
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
+    """For each text its distinct shingles, as sorted 64-bit hashes."""
+    words = Words.of(lower_ascii(Ragged.of_bytes(texts)))
+    # A text with too few words is filled up with blanks to make one shingle.
+    counts = np.diff(words.offsets)
+    blanks = np.where(counts > 0, np.maximum(width - counts, 0), 0)
+    hashes = np.insert(words.hashes()[0], np.repeat(words.offsets[1:], blanks), 0)
+    starts = window_starts(offsets_of(counts + blanks), width)
+    shingles = Ragged(window_hashes(hashes, width)[starts.values], starts.offsets)
+    for own in shingles:
+        own.sort()
+    is_first = np.ones(len(shingles.values) + 1, bool)
+    is_first[1:-1] = shingles.values[1:] != shingles.values[:-1]
+    is_first[shingles.offsets] = True
+    return shingles.where(is_first[:-1])
 
 
 @dataclass(frozen=True)
-class PrefixFilter:
+class PartFilter:
     """Finds the keys of which similar sets share at least one."""
 
     width: int
     threshold: Fraction
     frequency: np.ndarray
 
-    def keys(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys, the set of each, and whether it is an anchor.
+    def keys(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The keys, and the set of each.
 
-        The smaller of two similar sets has the shared key among a still shorter run of its first
-        shingles, its anchors. A key includes a size class, since similar sets have similar sizes.
+        Sets are parted alike within a class of sizes, and two meet in the class of the smaller.
         """
-        order = self.frequency[sets.counters()].astype(np.uint64) << 59
-        order |= (63 - np.minimum(sets.sizes, 63)).view(np.uint64) << 53 | sets.hashes.values >> 11
-        for own in Ragged(order, sets.hashes.offsets):
+        sizes, bounds = sets.lengths, self._class_bounds()
+        smallest_partners = _ceil(sizes, self.threshold)
+        own, lower = (bounds[bounds.searchsorted(n, "right")] for n in (sizes, smallest_partners))
+        roles = (
+            (sizes > 0, own, self._most_differences(sizes)),
+            (lower != own, lower, sizes - smallest_partners),
+        )
+        keys, owners = [], []
+        for applies, bound, differences in roles:
+            chosen = Ragged.of_lengths(sets.values[np.repeat(applies, sizes)], sizes[applies])
+            parts = self._ordered_parts(chosen, bound[applies])
+            keys.append(parts.values[ranges(parts.offsets[:-1], differences[applies] + 1)])
+            owners.append(np.repeat(np.flatnonzero(applies), differences[applies] + 1))
+        return np.concatenate(keys), np.concatenate(owners)
+
+    def _ordered_parts(self, sets: Ragged, bounds: np.ndarray) -> Ragged:
+        """A key for each part of each set. Its top byte, by which they are sorted, is its rank."""
+        counts = _PARTS_PER_DIFFERENCE * self._most_differences(bounds) + 1
+        offsets = offsets_of(counts)
+        part = (sets.values >> 33).view(np.int64) * np.repeat(counts, sets.lengths) >> 31
+        part += np.repeat(offsets[:-1], sets.lengths)
+        runs = run_offsets(part)
+        filled, firsts = part[runs[:-1]], runs[:-1]
+
+        keys = ranges(bounds << 32, counts).view(np.uint64)
+        keys[filled] += np.add.reduceat(sets.values, firsts)
+        ranks = np.full(len(keys), 0xFF, np.uint64)
+        rarest = np.minimum.reduceat(self.frequency[_counters(sets)], firsts)
+        ranks[filled] = 8 * rarest + (8 - np.minimum(np.diff(runs), 8))
+        parts = Ragged(ranks << 56 | combine(keys, 0) >> 8, offsets)
+        for own in parts:
             own.sort()
+        return parts
 
-        sizes, share = sets.hashes.lengths, self.threshold
-        smallest_partner = _ceil(sizes, share)
-        prefix = np.minimum(sizes - smallest_partner + 1, sizes)
-        anchors = sizes - _ceil(sizes, 2 * share / (1 + share)) + 1
-        owners, ranks = np.repeat(np.arange(len(sizes)), prefix), ranges(0, prefix)
-        first = order[sets.hashes.offsets[owners] + ranks]
-
-        own_class, lower_class = (self._size_class(n)[owners] for n in (sizes, smallest_partner))
-        twice = own_class != lower_class
-        return (
-            np.append(combine(first, own_class), combine(first[twice], lower_class[twice])),
-            np.append(owners, owners[twice]),
-            np.append(ranks < anchors[owners], np.zeros(twice.sum(), bool)),
-        )
+    def _most_differences(self, sizes: np.ndarray) -> np.ndarray:
+        """In how many shingles a set of each size can differ from any that is similar to it."""
+        return sizes * self.threshold.denominator // self.threshold.numerator - sizes
 
-    def _size_class(self, sizes: np.ndarray) -> np.ndarray:
+    def _class_bounds(self) -> np.ndarray:
         """Classes so wide that a set's smaller partners are in its own or the one below."""
-        growth, bounds = max(self.threshold**-3, Fraction(5, 4)), [1]
-        while bounds[-1] < 1 << 31:
-            bounds.append(min(int(bounds[-1] * growth) + 1, 1 << 31))
-        return np.searchsorted(bounds, sizes, side="right").view(np.uint64)
+        growth, bounds = min(max(self.threshold**-3, Fraction(5, 4)), 2), [1]
+        while bounds[-1] < 1 << 30:
+            bounds.append(min(int(bounds[-1] * growth) + 1, 1 << 30))
+        return np.array(bounds)
 
 
 def place_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     """A stored row for each document: its place, ``doc_id``, ``n_shingles`` and ``set_id``.
 
-    The first row in a block with a given set also has the ``leaders`` of its neighbourhoods, and
-    in which of them it has ``anchors``. If there are any, it has the ``shingles`` too.
+    The first row in a block with a given set also has the ``leaders`` of its neighbourhoods, if
+    there are any, and then the ``shingles`` too.
     """
-    prefixes = PrefixFilter(width, threshold, _frequency_levels(blocks, width))
+    parts = PartFilter(width, threshold, _frequency_levels(blocks, width))
     shards = blocks.shards(int(_SHARD_BYTES / max(1 - threshold, Fraction(1, 10))))
     offers = blocks.map(
-        partial(_offer_keys, prefixes, shards),
-        "shard bigint, block bigint, keys binary, leaders binary, marks binary",
+        partial(_offer_keys, parts, shards),
+        "shard bigint, block bigint, keys binary, leaders binary, shared binary",
     )
     elected = per_shard(offers, _elect_leaders, "block bigint, keys binary, leaders binary")
     schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(_SET_COLUMNS)])
-    return stash(blocks.meet(elected, partial(_join_neighbourhoods, prefixes), schema))
+    return stash(blocks.meet(elected, partial(_join_neighbourhoods, parts), schema))
 
 
 def _frequency_levels(blocks: Blocks, width: int) -> np.ndarray:
@@ -134,7 +139,7 @@ def _frequency_levels(blocks: Blocks, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _COUNTER_BITS, np.int64)
         for batch in batches:
-            np.add.at(counts, ShingleSets.of(batch["text"], width).counters(), 1)
+            np.add.at(counts, _counters(shingle_sets(batch["text"], width)), 1)
         strips = np.split(counts.clip(max=0xFFFF).astype(np.uint16), _COUNTER_STRIPS)
         packed = [pa.compress(strip, "zstd", asbytes=True) for strip in strips]
         yield pa.record_batch({"strip": range(_COUNTER_STRIPS), "counts": packed})
@@ -151,73 +156,68 @@ def _frequency_levels(blocks: Blocks, width: int) -> np.ndarray:
     counts = np.frombuffer(b"".join(row.counts for row in sorted(strips.collect())), np.int64)
     usual, high = np.quantile(counts, [0.5, 0.9])
     excess = np.maximum(counts - usual, 0) / (2 * (high - usual) + 4)
-    return np.minimum(np.log2(1 + excess), 31).astype(np.uint8)
-
-
-# What is known of a key: that different sets have it, and that one has it as an anchor.
-_SHARED, _ANCHORED = 1, 2
+    return np.minimum(np.log2(1 + excess), 30).astype(np.uint8)
 
 
 def _summarise(
-    keys: np.ndarray, leaders: np.ndarray, marks: np.ndarray
+    keys: np.ndarray, leaders: np.ndarray, is_shared: np.ndarray
 ) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """For each distinct key its entries, their least leader and all that is known of it."""
+    """For each distinct key its entries, their least leader, and whether different sets have it."""
     order = np.argsort(keys)
     entries = Ragged(order, run_offsets(keys[order]))
     firsts, leaders = entries.offsets[:-1], leaders[order]
-    least = np.minimum.reduceat(leaders, firsts)
-    known = np.bitwise_or.reduceat(marks[order], firsts)
-    known[least != np.maximum.reduceat(leaders, firsts)] |= _SHARED
-    return entries, least, known
-
-
-def _offer_keys(prefixes: PrefixFilter, shards: int, block: int, docs: pa.Table) -> Iterator[dict]:
-    sets = ShingleSets.of(docs["text"], prefixes.width)
-    keys, owners, is_anchor = prefixes.keys(sets)
-    names = np.frombuffer(b"".join(sets.ids()), np.int64)[::2]
-    entries, leaders, marks = _summarise(keys, names[owners], is_anchor * np.uint8(_ANCHORED))
-    columns = {"keys": keys[entries.values[entries.offsets[:-1]]], "leaders": leaders, "marks": marks}
-    for shard, own in groups_of(columns["keys"] % shards):
+    least, greatest = np.minimum.reduceat(leaders, firsts), np.maximum.reduceat(leaders, firsts)
+    return entries, least, np.logical_or.reduceat(is_shared[order], firsts) | (least != greatest)
+
+
+def _offer_keys(parts: PartFilter, shards: int, block: int, docs: pa.Table) -> Iterator[dict]:
+    sets = shingle_sets(docs["text"], parts.width)
+    keys, owners = parts.keys(sets)
+    names = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)[::2]
+    entries, leaders, is_shared = _summarise(keys, names[owners], np.zeros(len(keys), bool))
+    keys = keys[entries.values[entries.offsets[:-1]]]
+    columns = {"keys": keys, "leaders": leaders, "shared": is_shared}
+    for shard, own in groups_of(keys % shards):
+        # Runs of one leader compress well in the shuffle.
         own = own[np.argsort(leaders[own])]
         packed = {name: values[own].tobytes() for name, values in columns.items()}
         yield {"shard": shard, "block": block, **packed}
 
 
 def _elect_leaders(offers: pa.Table) -> Iterator[dict]:
-    keys, marks = _numbers(offers["keys"]), Ragged.of_bytes(offers["marks"])
-    entries, least, known = _summarise(keys, _numbers(offers["leaders"]), marks.values)
+    keys, marks = _numbers(offers["keys"]), Ragged.of_bytes(offers["shared"])
+    entries, least, is_shared = _summarise(keys, _numbers(offers["leaders"]), marks.values)
     key_of = np.empty(len(keys), np.int64)
     key_of[entries.values] = entries.owners()
-    matter = Ragged(np.arange(len(keys)), marks.offsets).where(known[key_of] == _SHARED | _ANCHORED)
-    for block, own in zip(offers["block"].to_pylist(), matter):
+    shared = Ragged(np.arange(len(keys)), marks.offsets).where(is_shared[key_of])
+    for block, own in zip(offers["block"].to_pylist(), shared):
         if len(own):
             leaders = least[key_of[own]]
             yield {"block": block, "keys": keys[own].tobytes(), "leaders": leaders.tobytes()}
 
 
 def _join_neighbourhoods(
-    prefixes: PrefixFilter, block: int, docs: pa.Table, elected: pa.Table
+    parts: PartFilter, block: int, docs: pa.Table, elected: pa.Table
 ) -> Iterator[dict]:
-    sets = ShingleSets.of(docs["text"], prefixes.width)
-    keys, owners, is_anchor = prefixes.keys(sets)
-    elected_keys = _numbers(elected["keys"])
-    leader_of = dict(zip(elected_keys.tolist(), _numbers(elected["leaders"]).tolist()))
-    keys = keys.view(np.int64)
-    has_leader = pc.is_in(keys, pa.array(elected_keys)).to_numpy(zero_copy_only=False)
-    joined: list[dict[int, bool]] = [{} for _ in range(len(docs))]
-    for key, owner, anchor in zip(*(own[has_leader].tolist() for own in (keys, owners, is_anchor))):
-        leader = leader_of[key]
-        joined[owner][leader] = anchor or joined[owner].get(leader, False)
+    sets = shingle_sets(docs["text"], parts.width)
+    keys, owners = parts.keys(sets)
+    found = pc.index_in(keys.view(np.int64), pa.array(_numbers(elected["keys"])))
+    leaders = _numbers(elected["leaders"])[found.drop_null().to_numpy()]
+    followers = owners[found.is_valid().to_numpy(zero_copy_only=False)]
+    followed = {place: sorted({*leaders[own].tolist()}) for place, own in groups_of(followers)}
 
     seen = set()
-    for place, (doc_id, set_id) in enumerate(zip(docs["doc_id"].to_pylist(), sets.ids())):
-        shingles = sets.hashes[place]
+    for place, (doc_id, shingles) in enumerate(zip(docs["doc_id"].to_pylist(), sets)):
+        set_id = xxhash.xxh3_128_digest(shingles) if len(shingles) else None
         row = {"doc_id": doc_id, "block": block, "place": place, "n_shingles": len(shingles)}
-        if joined[place] and set_id not in seen:
-            leaders, anchors = zip(*joined[place].items())
-            row |= {"shingles": shingles.tobytes(), "leaders": leaders, "anchors": anchors}
+        if place in followed and set_id not in seen:
+            row |= {"shingles": shingles.tobytes(), "leaders": followed[place]}
         seen.add(set_id)
-        yield row | {"set_id": set_id if len(shingles) else None}
+        yield row | {"set_id": set_id}
+
+
+def _counters(sets: Ragged) -> np.ndarray:
+    return (sets.values >> (64 - _COUNTER_BITS)).view(np.int64)
 
 
 def _numbers(packed: pa.ChunkedArray) -> np.ndarray:
