@@ -2,18 +2,22 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.payloads import amount
 from sluice.functions.times import HOUR, floor_div, micros, micros_between, period_number
 from sluice.operators.control import Control
 from sluice.plans.joins import salted_join
+from sluice.plans.scratch import stash
 from sluice.reports.outages import held_in_outages
 
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
+# A day with less than this share of a typical day's traffic is not a whole day of history.
+THIN_DAY = 0.1
+
 
 def backlog_growth(transactions: DataFrame, control: Control) -> DataFrame:
     """Each shard's least-squares line of held records on the outage's length in seconds.
@@ -77,45 +81,55 @@ def amount_outliers(
     )
 
 
-def traffic_forecast(
-    log: DataFrame, cut: datetime, hours: int = 48, history_days: int = 12
-) -> DataFrame:
+def traffic_forecast(log: DataFrame, cut: datetime, hours: int = 48) -> DataFrame:
     """Each shard's ``predicted`` and ``actual`` records for the hours from ``cut``, a full hour.
 
-    A prediction is the shard's mean for that hour of the day, scaled by how busy that day of the
-    week was in all shards together. The scale is that of the day's median hour, which a burst
-    does not move, and it is shrunk towards 1 because few weeks say little.
+    A prediction is the shard's mean for that hour of the day over the whole history, scaled by how
+    busy that day of the week was in all shards together. The scale is that of the day's median
+    hour, which a burst does not move, and it is shrunk towards 1 because few weeks say little.
+    A day with next to no traffic, such as a wrong clock makes, counts as only part of a day.
     """
     first_hour = period_number(F.lit(cut), HOUR)
-    hour, actual = F.col("hour"), F.col("actual")
-    counts = (
-        log.select("shard", "seq", (period_number(F.col("ts"), HOUR) - first_hour).alias("hour"))
-        .where(hour.between(-history_days * HOURS_PER_DAY, hours - 1))
-        .groupBy("shard", "hour")
-        .agg(F.count_distinct("seq").alias("actual"))
+    hour, actual, weight = F.col("hour"), F.col("actual"), F.col("weight")
+    day, of_day = floor_div(hour, HOURS_PER_DAY), F.pmod(hour, F.lit(HOURS_PER_DAY))
+    calendar = {"of_day": of_day, "weekday": F.pmod(day, F.lit(DAYS_PER_WEEK))}
+    counts = stash(
+        log.groupBy("shard", (period_number(F.col("ts"), HOUR) - first_hour).alias("hour")).agg(
+            F.count_distinct("seq").alias("actual")
+        )
+    )
+    past, total = counts.where(hour < 0), F.sum(actual).alias("actual")
+
+    days = past.groupBy(day.alias("day")).agg(total)
+    typical = days.agg(F.sum(F.pow(actual, 2)) / F.sum(actual)).first()[0] or 1
+    days = days.select("day", F.least(actual / (THIN_DAY * typical), F.lit(1.0)).alias("weight"))
+    n_days = days.agg(F.sum(weight)).first()[0] or 1
+    means = past.groupBy("shard", of_day.alias("of_day")).agg((F.sum(actual) / n_days).alias("usual"))
+
+    weeks = F.count_distinct("day")
+    busyness = F.coalesce(actual, F.lit(0)) / F.col("usual")
+    scales = (
+        days.where(weight == 1)
+        .select("day", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("of_day"))
+        .withColumn("hour", F.col("day") * HOURS_PER_DAY + F.col("of_day"))
+        .join(past.groupBy("hour").agg(total), "hour", "left")
+        .join(means.groupBy("of_day").agg(F.sum("usual").alias("usual")), "of_day")
+        .groupBy(calendar["weekday"].alias("weekday"))
+        .agg(((weeks * F.median(busyness) + 1) / (weeks + 1)).alias("scale"))
     )
-    all_hours = F.explode(F.sequence(F.lit(-history_days * HOURS_PER_DAY), F.lit(hours - 1)))
-    grid = log.select("shard").distinct().withColumn("hour", all_hours)
-
-    day, is_past = floor_div(hour, HOURS_PER_DAY), hour < 0
-    same_hour = Window.partitionBy("shard", F.pmod(hour, F.lit(HOURS_PER_DAY)))
-    all_shards = Window.partitionBy("weekday", "hour")
-    same_weekday = Window.partitionBy("weekday")
-    busyness = F.try_divide(F.sum(actual).over(all_shards), F.sum("usual").over(all_shards))
-    scale = F.coalesce(F.median("busyness").over(same_weekday), F.lit(1.0))
-    weeks = F.size(F.collect_set(F.when(is_past, day)).over(same_weekday))
     return (
-        grid.join(counts, ["shard", "hour"], "left")
-        .fillna(0, ["actual"])
-        .withColumn("usual", F.avg(F.when(is_past, actual)).over(same_hour))
-        .withColumn("weekday", F.pmod(day, F.lit(DAYS_PER_WEEK)))
-        .withColumn("busyness", F.when(is_past, busyness))
-        .withColumn("predicted", F.col("usual") * (weeks * scale + 1) / (weeks + 1))
-        .where(hour >= 0)
+        counts.select("shard")
+        .distinct()
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+        .withColumns(calendar)
+        .join(counts, ["shard", "hour"], "left")
+        .join(means, ["shard", "of_day"], "left")
+        .join(scales, "weekday", "left")
+        .fillna({"actual": 0, "usual": 0.0, "scale": 1.0})
         .select(
             "shard",
             F.timestamp_micros((first_hour + hour) * micros(HOUR)).alias("hour_start"),
             "actual",
-            "predicted",
+            (F.col("usual") * F.col("scale")).alias("predicted"),
         )
     )
