@@ -3,12 +3,13 @@
 Whether a record is accepted depends on the last accepted one, so the rule is sequential. A gap
 longer than the window resets it, which cuts the records of one content into independent chains.
 Most chains end within the window of their head, which settles them. A sender that repeats itself
-for weeks makes one that is too large for a task, so longer chains are resolved in blocks of time.
+for weeks makes one that is too large for a task, so longer chains are followed as rows, in
+hops that double in length.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.times import floor_div, micros, micros_between
@@ -20,7 +21,6 @@ from sluice.plans.scans import following, latest, previous
 from sluice.plans.scratch import stash
 
 _CHAIN = ["shard", "head_seq"]
-_FAN_IN = 32
 
 
 def find_resends(transactions: DataFrame, window: timedelta = timedelta(minutes=1)) -> DataFrame:
@@ -36,8 +36,9 @@ def find_resends(transactions: DataFrame, window: timedelta = timedelta(minutes=
     longest = chained.agg(F.max(at)).first()[0] or 0
     if longest > reach:
         later = chained.where(at > reach)
-        instants = later.groupBy(*_CHAIN, at).agg(F.min(seq).alias("seq"))
-        accepted = _accepted(instants.withColumn("until", at + reach), reach, reach, longest)
+        instants = stash(later.groupBy(*_CHAIN, at).agg(F.min(seq).alias("seq")))
+        times = _accepted_times(_first_hops(instants, reach), reach, reach, longest)
+        accepted = instants.join(times, [*_CHAIN, "at"], "semi")
         taken = {"ts": at, "accepted_seq": seq, "accepted_at": at}
         updates = accepted.withColumns(taken).drop("at")
         resolved = resolved.unionByName(keyed_asof_join(later, stash(updates), _CHAIN, "at"))
@@ -68,58 +69,35 @@ def _chained_records(transactions: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _accepted(candidates: DataFrame, reach: int, span: int, longest: int) -> DataFrame:
-    """The accepted candidates: a chain's first, and then always the first one past ``until``.
+def _first_hops(instants: DataFrame, reach: int) -> DataFrame:
+    """Each chain's head and instants with ``next``: the time accepted after them, if they are."""
+    heads = instants.select(*_CHAIN, F.lit(0).alias("at"), F.col("head_seq").alias("seq")).distinct()
+    timeline = ordered(instants.unionByName(heads), _CHAIN, ["at"], instants)
+    nodes = stash(timeline.scan(next=following(F.col("at"))).rows)
+    return _hop(nodes.withColumn("next", F.col("at") + reach), nodes)
 
-    Candidates are gathered in blocks of ``_FAN_IN`` spans. Gaps in a chain are at most ``reach``,
-    so a block's first accepted time lies in its first ``2 * reach``. Each of those few entries gets
-    the ``until`` with which the block would be left, and they form the same problem again, much
-    smaller and with wider blocks. Its solution tells every block where to start. However heavy
-    the traffic is, a block has at most one node per clock tick of ``2 * _FAN_IN`` windows.
-    """
-    width, nodes = span * _FAN_IN, F.col("nodes")
-    block = floor_div(F.col("at"), width).alias("block")
-    blocks = candidates.groupBy(*_CHAIN, block).agg(
-        F.sort_array(F.collect_list(F.struct("at", "until", "seq"))).alias("nodes")
-    )
-    if longest < width:
-        started = blocks.withColumn("at", nodes[0]["at"])
-    else:
-        entries = F.transform(
-            F.filter(nodes, lambda node: node["at"] % width <= 2 * reach),
-            lambda node: node.withField("until", _until_at_exit(nodes, node["until"])),
-        )
-        crossings = stash(blocks.select(*_CHAIN, F.inline(entries)))
-        starts = _accepted(crossings, reach, width, longest).select(*_CHAIN, "at", block)
-        started = blocks.join(starts, [*_CHAIN, "block"])
-    return started.select(*_CHAIN, F.inline(_walk(nodes, F.col("at")))).drop("until")
-
-
-def _walk(nodes: Column, start: Column) -> Column:
-    """The nodes of a block that are accepted if the one at ``start`` is."""
-
-    def step(kept: Column, node: Column) -> Column:
-        is_past = node["at"] > F.element_at(kept, -1)["until"]
-        return F.when(is_past, F.array_append(kept, node)).otherwise(kept)
 
-    return F.aggregate(nodes, F.filter(nodes, lambda node: node["at"] == start), step)
+def _hop(travellers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace each ``next`` by that of the last node at or before it, and keep it as ``via``."""
+    onward = nodes.select(*_CHAIN, F.col("at").alias("ts"), "seq", "next")
+    arriving = travellers.select(*_CHAIN, "at", "seq", F.col("next").alias("via"))
+    return keyed_asof_join(arriving, onward, _CHAIN, "via")
 
 
-def _until_at_exit(nodes: Column, until: Column) -> Column:
-    """The ``until`` of a block's last accepted node; a block accepts ``_FAN_IN`` at most."""
+def _accepted_times(nodes: DataFrame, reach: int, width: int, longest: int) -> DataFrame:
+    """The times on each chain's path from its head, where every hop leaves a block of ``width``.
 
-    def hop(current: Column, _: Column) -> Column:
-        return F.coalesce(_first_past(nodes, current)["until"], current)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_FAN_IN)), until, hop)
-
-
-def _first_past(nodes: Column, time: Column) -> Column:
-    """Binary search for the first node after a time; null if there is none."""
-
-    def advance(passed: Column, bit: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(nodes, further - 1)["at"] <= time, further).otherwise(passed)
-
-    bits = F.sequence(F.length(F.bin(F.size(nodes))) - 1, F.lit(0))
-    return F.get(nodes, F.aggregate(bits, F.lit(0), advance))
+    Blocks are joined in twos, and a hop that stays in its wider block takes the next one too. Gaps
+    in a chain are at most ``reach``, so a path enters a block in its first ``2 * reach``, and only
+    nodes there go on to the wider problem. Its path, with the nodes that were hopped over, is ours.
+    """
+    at, wider = F.col("at"), 2 * width
+    if longest < width:
+        return nodes.where(at == 0).select(*_CHAIN, "at")
+    nodes = stash(nodes.drop("via"))
+    entries = nodes.where(at % wider <= 2 * reach)
+    stays = floor_div(F.col("next"), wider).eqNullSafe(floor_div(at, wider))
+    hopped = stash(_hop(entries.where(stays), nodes))
+    upper = hopped.unionByName(entries.where(~stays), allowMissingColumns=True)
+    path = _accepted_times(upper, reach, wider, longest).join(hopped, [*_CHAIN, "at"], "left")
+    return path.select(*_CHAIN, F.explode(F.array_compact(F.array(at, "via"))).alias("at"))
