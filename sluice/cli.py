@@ -13,7 +13,7 @@ from threading import Event
 from pyspark.sql import SparkSession
 
 from sluice.functions.flags import MATCH_RULES
-from sluice.jobs import buffer, gate, logs, stores
+from sluice.jobs import buffer, gate, logs, screening, stores
 from sluice.operators.gate import POLICIES
 from sluice.queries.catalog import all_queries
 from sluice.sources.broker import Broker, Topics
@@ -34,8 +34,10 @@ STREAMS = {
     "drop-gate": forwarding.DropGateJob,
     "buffer-gate": forwarding.BufferGate,
     "relay": relay.RelayJob,
+    "live-relay": relay.LiveRelayJob,
     "ingest": ingest.IngestJob,
     "send": relay.SendJob,
+    "consume": relay.ConsumeJob,
     "flag-table": ingest.FlagTableJob,
     "tap": ingest.TapJob,
     "control-totals": ingest.ControlTotalsJob,
@@ -61,6 +63,7 @@ BATCHES = {
     "split": logs.split_log,
     "branch": logs.branch_log,
     "validate": logs.validate_log,
+    "screen-and-relay": screening.screen_and_relay,
     "reshard": logs.reshard_log,
     "replay-buffer": buffer.replay_buffer,
     "retry-buffer": buffer.retry_buffer,
@@ -111,6 +114,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "ts": (_moment, "the ISO time from which the flag counts, by default now"),
     "policy": (_one_of(POLICIES), f"what releases held records: {', '.join(POLICIES)}"),
     "rule": (_one_of(MATCH_RULES), f"which flags close the gate: {', '.join(MATCH_RULES)}"),
+    "clock": (_one_of(forwarding.CLOCKS), "the time to judge and stamp by: record or wall"),
     "conditions": (json.loads, "SQL conditions in order, as a JSON list"),
     "load": (int, "the number of this load, from 1"),
     "shards": (int, "the number of shards to write"),
@@ -126,7 +130,9 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "value": (str, "the column to send as each record's value"),
     "order": (lambda text: text.split(","), "the columns that order a shard, with commas"),
     "every": (_seconds, "poll at this many seconds until stopped, instead of catching up once"),
-    "max_files": (int, "how many files of a log one micro-batch may take"),
+    "max_files": (int, "cut the input into batches of about as many rows as so many files have"),
+    "max_rows": (int, "cut the input into batches of about so many rows"),
+    "min_batches": (int, "cut the input into at least so many batches"),
 }
 
 
@@ -147,15 +153,12 @@ def _parser() -> ArgumentParser:
     streams = kinds.add_parser("stream", help="run or resume a streaming job")
     for command, job in _commands(streams, STREAMS):
         command.set_defaults(run=_run_stream, job=job)
-        if job.reads_broker:
-            _add_option(command, "input", default=None)
-        else:
-            _add_option(command, "input")
-            if job.reads_control:
-                _add_option(command, "control")
+        for name in ("input", "control") if job.reads_control else ("input",):
+            _add_option(command, name, None if job.reads_broker else inspect.Parameter.empty)
         _add_option(command, "output")
         _add_option(command, "state")
         _add_option(command, "max_files", default=None)
+        _add_option(command, "max_rows", default=None)
         ending = command.add_mutually_exclusive_group()
         _add_option(ending, "every", default=None)
         ending.add_argument("--finish", action="store_true", help="the input has ended for good")
@@ -203,6 +206,7 @@ def _run_stream(
     job: Callable,
     every: timedelta | None,
     max_files: int | None,
+    max_rows: int | None,
     finish: bool,
     **options,
 ) -> None:
@@ -214,11 +218,11 @@ def _run_stream(
         stop = Event()
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: stop.set())
-        stream.run_until(stop, every, max_files)
+        stream.run_until(stop, every, max_files, max_rows)
     elif finish:
-        stream.finish(max_files)
+        stream.finish(max_files, max_rows)
     else:
-        stream.catch_up(max_files)
+        stream.catch_up(max_files, max_rows)
 
 
 def _run_query(spark: SparkSession, query: Callable, data: str, output: str | None) -> None:

@@ -10,14 +10,14 @@ from sluice.operators.gate import (
     LEVEL,
     Policy,
     assign_releases,
-    hold_and_release,
+    order_drains,
     order_releases,
     status,
 )
 from sluice.operators.stores import stored_items
 from sluice.sources import schemas
 from sluice.sources.logs import read_control, read_log, read_transactions
-from sluice.sources.tables import KeyedTable, Table, save
+from sluice.sources.tables import Draft, KeyedTable, Table, save_parts
 from sluice.state.backlog import IncrementalGate
 from sluice.state.folder import StateFolder
 from sluice.state.progress import Cursor
@@ -37,20 +37,24 @@ def gate_history(
 ) -> DataFrame:
     """Run the gate over a whole log, and store what left it and what it still holds.
 
-    The two tables, ``table=output`` and ``table=backlog``, are replaced in one commit.
+    The two tables are ``output`` and ``backlog`` in the output folder. Only records that leave
+    with others are written a second time, once their order is known.
     """
     transactions = read_transactions(spark, input)
     records = Control(read_control(spark, control), flag_key, rule).admit(transactions)
-    outcome = hold_and_release(records, policy, transactions).select(
+    is_alone, is_held = F.col("is_alone"), F.col("release_seq").isNull()
+    outcome = assign_releases(records, policy, transactions).select(
         *transactions.columns,
         or_inactive(F.col("flag")).alias("flag"),
-        "status",
+        status().alias("status"),
         "release_seq",
         F.col("release_ts").alias("out_ts"),
-        "emit_pos",
-        F.when(F.col("status") == "pending", "backlog").otherwise("output").alias("table"),
+        F.when(is_alone, 1).cast("bigint").alias("emit_pos"),
+        F.when(is_alone, "output").when(is_held, "backlog").otherwise("drains").alias("part"),
     )
-    return save(outcome, output, partition_by=["table"]).drop("table")
+    with Draft(outcome, output) as draft:
+        draft.add("output", order_drains(draft.read().where("part = 'drains'"), policy))
+        return save_parts(draft, output, "output", "backlog")
 
 
 class GateLoads:

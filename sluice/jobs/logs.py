@@ -15,7 +15,7 @@ from sluice.sources import schemas
 from sluice.sources.broker import Topics
 from sluice.sources.files import Folder
 from sluice.sources.logs import read_control, read_log, read_transactions
-from sluice.sources.tables import Table, save
+from sluice.sources.tables import Draft, Table, save, save_parts
 
 
 def consume(
@@ -136,10 +136,11 @@ def branch_log(
 
 
 def validate_log(spark: SparkSession, input: str, output: str) -> DataFrame:
-    """Divide a log into ``table=clean`` and ``table=quarantine``, each record with its verdict."""
+    """Divide a log into the tables ``clean`` and ``quarantine``, each record with its verdict."""
     judged = records.validate(read_transactions(spark, input).distinct())
     table = F.when(F.col("verdict") == "ok", "clean").otherwise("quarantine")
-    return save(judged.withColumn("table", table), output, partition_by=["table"])
+    with Draft(judged.withColumn("part", table), output) as draft:
+        return save_parts(draft, output, "clean", "quarantine")
 
 
 def reshard_log(spark: SparkSession, input: str, output: str, shards: int = 48) -> DataFrame:

@@ -52,6 +52,11 @@ class Control:
         flagged = asof_join(with_payload(transactions), updates, source=transactions)
         return flagged.withColumn("closed", self.rule(F.col("flag")))
 
+    def admit_now(self, transactions: DataFrame) -> DataFrame:
+        """Like ``admit``, but all records go by the flag that was published last."""
+        flag = F.lit(self.current_flag()).cast("string")
+        return with_payload(transactions).withColumns({"flag": flag, "closed": self.rule(flag)})
+
     def switches(self) -> DataFrame:
         """The moments ``ts`` at which the gate, open at first, became ``closed`` or open again.
 

@@ -107,15 +107,20 @@ def order_releases(assigned: DataFrame, policy: Policy = LEVEL) -> DataFrame:
     """
     is_released = F.col("release_seq").isNotNull()
     has_company = is_released & ~F.col("is_alone")
+    others = assigned.where(~has_company).withColumn("emit_pos", F.when(is_released, 1))
+    return order_drains(assigned.where(has_company), policy, assigned).unionByName(others)
+
+
+def order_drains(released: DataFrame, policy: Policy, source: DataFrame | None = None) -> DataFrame:
+    """Add ``emit_pos`` to the records of whole releases."""
     goes_last = F.lit(policy.trigger_last) & (F.col("seq") == F.col("release_seq"))
     drains = ordered(
-        assigned.where(has_company).withColumn("_goes_last", goes_last),
+        released.withColumn("_goes_last", goes_last),
         by=["shard", "release_seq"],
         on=["_goes_last", "account", "seq"],
-        source=assigned,
+        source=source,
     )
-    others = assigned.where(~has_company).withColumn("emit_pos", F.when(is_released, 1))
-    return drains.scan(emit_pos=position()).rows.drop("_goes_last").unionByName(others)
+    return drains.scan(emit_pos=position()).rows.drop("_goes_last")
 
 
 def hold_and_release(

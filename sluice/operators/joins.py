@@ -82,20 +82,24 @@ def _carry_forward(timeline: Ordered) -> DataFrame:
 
 
 def pair_within(
-    transactions: DataFrame, account_flags: DataFrame, tolerance: timedelta = PAIR_TOLERANCE
+    transactions: DataFrame,
+    account_flags: DataFrame,
+    tolerance: timedelta = PAIR_TOLERANCE,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Each transaction with every flag event of its account that is at most ``tolerance`` away.
 
     Time slots are part of the join key, so a busy account spreads over many tasks and each
     transaction is compared only with flags close to it. Null accounts, payloads and flags never
-    pair. Adds ``flag``, ``flag_seq``, ``flag_ts`` and ``pair_ts``, the later of the two times.
+    pair. Adds ``flag``, ``flag_seq``, ``flag_ts`` and ``pair_ts``, the later of the two times,
+    and the flags' ``carried`` columns.
     """
     slot = max(2 * tolerance, timedelta(seconds=1))
     ts, flag_ts = F.col("ts"), F.col("flag_ts")
     reach = [period_number(shifted(flag_ts, by), slot) for by in (-tolerance, tolerance)]
     flags = (
         account_flags.where(F.col("flag").isNotNull())
-        .select("shard", "account", "flag", F.col("seq").alias("flag_seq"), ts.alias("flag_ts"))
+        .selectExpr("shard", "account", "flag", "seq AS flag_seq", "ts AS flag_ts", *carried)
         .distinct()
         .withColumn("_slot", F.explode(F.sequence(*reach)))
     )

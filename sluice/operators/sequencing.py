@@ -1,8 +1,8 @@
 """Places in a log: numbering records, cutting history into loads, and readers' positions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +38,35 @@ def with_load(log: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
 
     Unlike a filter on ``ts``, this leaves every load a stretch of arrival order.
     """
-    firsts = {
-        f"_cut_{number}": F.min(F.when(F.col("ts") >= cut, F.col("seq")))
-        for number, cut in enumerate(cuts)
-    }
-    if not firsts:
-        return log.withColumn("load", F.lit(1))
-    bounds = log.groupBy("shard").agg(*[first.alias(name) for name, first in firsts.items()])
-    passed = [F.when(F.col("seq") >= F.col(name), 1).otherwise(0) for name in firsts]
+    bounds = _load_starts(log, cuts)
+    starts = bounds.columns[1:]
+    passed = [(F.col("seq") >= F.col(name)).cast("int") for name in starts]
     cut_log = log.join(broadcast_if_small(bounds), "shard")
-    return cut_log.withColumn("load", sum(passed, F.lit(1))).drop(*firsts)
+    return cut_log.withColumn("load", sum(passed, F.lit(0))).drop(*starts)
+
+
+def cut_into_loads(log: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
+    """The loads of ``with_load``, each with bounds on ``seq`` that reach the Parquet scan."""
+    bounds = _load_starts(log, cuts)
+    if (known := collect_if_small(bounds)) is None:
+        numbered = with_load(log, cuts)
+        return [numbered.where(f"load = {n + 1}").drop("load") for n in range(len(cuts) + 1)]
+    rows, loads = known.sort_by("shard").to_pylist(), []
+    for start, end in pairwise(bounds.columns[1:]):
+        load = log.where(_seq_filter(rows, start, ">=", min)).where(_seq_filter(rows, end, "<", max))
+        if len(rows) >= _MAX_FILTER_TERMS:
+            exact = F.broadcast(log.sparkSession.createDataFrame(known, bounds.schema))
+            load = load.join(exact, "shard").where(f"seq >= {start} AND seq < {end}")
+        loads.append(load.select(*log.columns))
+    return loads
+
+
+def _load_starts(log: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
+    """For each shard the ``seq`` at which each load starts, and that at which the last ends."""
+    end = F.max("seq") + 1
+    later = [F.coalesce(F.min(F.when(F.col("ts") >= cut, F.col("seq"))), end) for cut in cuts]
+    starts = enumerate([F.min("seq"), *later, end])
+    return log.groupBy("shard").agg(*(start.alias(f"_start_{number}") for number, start in starts))
 
 
 def current_positions(saved_positions: DataFrame) -> DataFrame:
@@ -65,7 +84,8 @@ def unread(log: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or past their shard's position; one without is read ``from_earliest``."""
     if (known := collect_if_small(positions)) is not None:
         positions = F.broadcast(log.sparkSession.createDataFrame(known, positions.schema))
-        log = log.where(_may_be_unread(known.drop_null().sort_by("shard").to_pylist()))
+        rows = known.drop_null().sort_by("shard").to_pylist()
+        log = log.where(_seq_filter(rows, "next_seq", ">=", min))
     from_earliest = F.col("next_seq").isNull()
     return (
         log.join(positions, "shard", "left")
@@ -74,15 +94,16 @@ def unread(log: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _may_be_unread(positions: list[dict]) -> str:
-    """A loose filter that, unlike a join, lets the Parquet scan skip what was read long ago.
+def _seq_filter(positions: list[dict], name: str, compare: str, loosest: Callable) -> str:
+    """A filter on each shard's position that, unlike a join, lets the Parquet scan skip rows.
 
-    It has one term for all shards, as files may mix them, and one for each band of shards.
+    It has one term for all shards, as files may mix them, and one for each band of shards. With
+    many shards a band has several, and the filter is then only loose.
     """
     bands = [positions, *batched(positions, len(positions) // _MAX_FILTER_TERMS + 1)]
     terms = [
         f"(shard NOT BETWEEN {band[0]['shard']} AND {band[-1]['shard']}"
-        f" OR seq >= {min(position['next_seq'] for position in band)})"
+        f" OR seq {compare} {loosest(position[name] for position in band)})"
         for band in bands
         if band and band[-1]["shard"] - band[0]["shard"] == len(band) - 1
     ]

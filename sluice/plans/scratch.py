@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from sluice.sources.files import Folder, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_stashes: ContextVar[list[Folder]] = ContextVar("stashes")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under the cluster's checkpoint folder that lasts as long as the application."""
@@ -22,9 +27,23 @@ def stash(rows: DataFrame) -> DataFrame:
 
     Unlike ``checkpoint()``, Parquet lets later steps count from footers and read single columns.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark))
+    _stashes.get([]).append(folder)
+    write_parquet(rows, f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def passing_stashes() -> Iterator[None]:
+    """Remove what is stashed inside this block when it ends, so that a long run piles up nothing."""
+    token = _stashes.set([])
+    try:
+        yield
+    finally:
+        for folder in _stashes.get():
+            folder.remove()
+        _stashes.reset(token)
 
 
 def _shared_root(spark: SparkSession) -> str:

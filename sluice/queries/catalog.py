@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.queries import delivery, flags, gate, holds, logs, records, stores, streams, traffic
+from sluice.queries import (
+    delivery,
+    flags,
+    gate,
+    holds,
+    live,
+    logs,
+    records,
+    stores,
+    streams,
+    traffic,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +25,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (gate, streams, flags, records, logs, stores, delivery, holds, traffic)
+        for module in (gate, streams, live, flags, records, logs, stores, delivery, holds, traffic)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

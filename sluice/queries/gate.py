@@ -10,7 +10,7 @@ from sluice.jobs.gate import GateLoads, GateResults, gate_history, take_over
 from sluice.operators.gate import EDGE_HOLD, gate_by_account, gate_envelopes, hold_and_release
 from sluice.operators.output import drain_globally, pace_output
 from sluice.operators.records import with_payload
-from sluice.operators.sequencing import with_load
+from sluice.operators.sequencing import cut_into_loads
 from sluice.plans.scratch import scratch_folder
 from sluice.queries import shared_sql as sql
 from sluice.queries.inputs import FIRST_CUT, READER, SECOND_CUT, Inputs
@@ -131,10 +131,10 @@ def incremental_gate_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The status table after the history went through the gate in three loads."""
     inputs = Inputs(spark, sf_dir)
     (transactions, control), at = inputs.traffic(), inputs.locations()
-    history = with_load(with_payload(transactions), [FIRST_CUT, SECOND_CUT])
+    loads = cut_into_loads(with_payload(transactions), [FIRST_CUT, SECOND_CUT])
     gate = GateLoads(spark, at.output, at.state)
-    for load in (1, 2, 3):
-        gate.apply(load, history.where(F.col("load") == load), control)
+    for number, load in enumerate(loads, 1):
+        gate.apply(number, load, control)
     return gate.statuses.read()
 
 

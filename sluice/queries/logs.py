@@ -1,9 +1,11 @@
 """Reading, extending, cleaning and resharding the input log."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.jobs import logs
+from sluice.jobs import logs, screening
 from sluice.operators.records import as_transactions, decode
 from sluice.operators.sequencing import number_per_account
 from sluice.operators.sharding import rebalance_plan
@@ -72,9 +74,7 @@ def resend_suppression(spark: SparkSession, sf_dir: str) -> DataFrame:
     return logs.suppress_resends(spark, source, scratch_folder(spark))
 
 
-RESEND_SUPPRESSION_SQL = f"""
-WITH RECURSIVE {sql.TAKEN},
-lined_up AS (
+_ACCEPTANCE_SQL = """lined_up AS (
     SELECT shard, seq, account, epoch_us(ts) AS us,
         dense_rank() OVER (ORDER BY shard, account, payload) AS content,
         row_number() OVER (PARTITION BY shard, account, payload ORDER BY ts, seq) AS n
@@ -86,12 +86,40 @@ walk AS (
     SELECT r.*, if(r.us - w.accepted_us > 60000000, r.seq, w.accepted_seq),
         if(r.us - w.accepted_us > 60000000, r.us, w.accepted_us)
     FROM walk w JOIN lined_up r ON r.content = w.content AND r.n = w.n + 1
-)
+)"""
+
+RESEND_SUPPRESSION_SQL = f"""
+WITH RECURSIVE {sql.TAKEN}, {_ACCEPTANCE_SQL}
 SELECT shard, seq, account, accepted_seq, (us - accepted_us) // 1000 AS gap_ms
 FROM walk WHERE seq <> accepted_seq
 """
 
 
+def screen_and_relay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each record's fate after validation, resend suppression and the gate, in that order."""
+    at = Inputs(spark, sf_dir).locations()
+    return screening.screen_and_relay(spark, **asdict(at), min_batches=2)
+
+
+SCREEN_AND_RELAY_SQL = f"""
+WITH RECURSIVE records AS (SELECT DISTINCT * FROM txn_log),
+taken AS (
+    FROM records WHERE regexp_full_match(account, 'account-[0-9]+')
+        AND {sql.AMOUNT} IS NOT NULL AND NOT contains(payload || ';', ';;')
+), {_ACCEPTANCE_SQL}, {sql.GATE},
+judged AS (
+    SELECT t.*, coalesce(g.closed, false) AS closed
+    FROM (FROM taken SEMI JOIN (FROM walk WHERE seq = accepted_seq) USING (shard, seq)) t
+    ASOF LEFT JOIN gate g ON t.ts >= g.ts
+), {sql.LEVEL_RELEASES}
+SELECT shard, seq, r.account,
+    CASE WHEN w.n IS NULL THEN 'quarantined' WHEN closed IS NULL THEN 'resend' ELSE {sql.STATUS} END
+        AS fate,
+    release_seq
+FROM records r LEFT JOIN walk w USING (shard, seq) LEFT JOIN gated USING (shard, seq)
+"""
+
+
 def reshard_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The input log moved to 48 shards, with each account together and in order."""
     source = Inputs(spark, sf_dir).path("txn_log")

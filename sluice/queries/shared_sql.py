@@ -7,8 +7,8 @@ STATUS = """CASE WHEN release_seq IS NULL THEN 'pending'
     WHEN release_seq = seq THEN 'direct' ELSE 'replayed' END"""
 
 # DuckDB upper-cases letter for letter, so the letters that become two are spelled out first.
-STAMPED = """upper(replace(replace(payload, 'ß', 'ss'), 'ﬁ', 'fi'))
-    || ' | processed at ' || (epoch_us(ts) // 1000)"""
+STAMP_TEXT = "upper(replace(replace(payload, 'ß', 'ss'), 'ﬁ', 'fi')) || ' | processed at '"
+STAMPED = f"{STAMP_TEXT} || (epoch_us(ts) // 1000)"
 
 CURRENT_FLAG = "(SELECT flag FROM flag_log WHERE flag_key = 'gate' ORDER BY seq DESC LIMIT 1)"
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from sluice.operators.gate import APPEND_ALL, EDGE_PASS, LEVEL, PER_KEY, Policy
 from sluice.operators.records import with_payload
-from sluice.operators.sequencing import with_load
+from sluice.operators.sequencing import cut_into_loads
 from sluice.plans.scratch import scratch_folder
 from sluice.queries import shared_sql as sql
 from sluice.queries.inputs import FIRST_CUT, Inputs
 from sluice.sources import schemas
 from sluice.sources.tables import Table
 from sluice.streaming.forwarding import BufferGate, DropGateJob
-from sluice.streaming.gate import ArrivalGateJob, GateJob, ReopeningGateJob, WallClockGateJob
+from sluice.streaming.gate import ArrivalGateJob, GateJob, ReopeningGateJob
 from sluice.streaming.ingest import ControlTotalsJob, FlagTableJob, IngestJob, TapJob
 from sluice.streaming.keyed import Bundles, KeyedStateJob
 from sluice.streaming.monitors import (
@@ -49,13 +49,14 @@ def release_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     gate = GateJob(spark, inputs.locations()).catch_up()
     sent = SendJob(spark, replace(inputs.locations(), input=gate.output.path)).catch_up()
-    return sent.output.read().drop("topic", "ts")
+    return sent.output.read().drop("topic")
 
 
 RELEASE_ORDER_SQL = f"""
 WITH {sql.GATED}
 SELECT shard, row_number() OVER (PARTITION BY shard ORDER BY release_seq, emit_pos) - 1 AS seq,
-    encode(account) AS key_bytes, encode(payload) AS value_bytes, gated.seq AS source_seq
+    release_ts AS ts, encode(account) AS key_bytes, encode(payload) AS value_bytes,
+    gated.seq AS source_seq
 FROM gated WHERE release_seq IS NOT NULL
 """
 
@@ -140,13 +141,13 @@ FROM txn_log t LEFT JOIN gated USING (shard, seq) GROUP BY shard
 def stream_resume_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The output of a gate that was stopped in an outage and restarted, with each record's runs."""
     inputs = Inputs(spark, sf_dir)
-    history = with_load(with_payload(inputs.read("txn_log")), [FIRST_CUT])
+    earlier, later = cut_into_loads(with_payload(inputs.read("txn_log")), [FIRST_CUT])
     inbox = Table(spark, scratch_folder(spark), schemas.TRANSACTIONS)
     at = replace(inputs.locations(), input=inbox.path)
 
-    inbox.append(history.where(F.col("load") == 1))
+    inbox.append(earlier)
     resumed_at = GateJob(spark, at).catch_up().output.next_batch()
-    inbox.append(history.where(F.col("load") == 2))
+    inbox.append(later)
     output = GateJob(spark, at).catch_up().output
 
     runs = [
@@ -167,22 +168,6 @@ FROM cut WHERE release_seq IS NOT NULL
 """
 
 
-def hold_release_wall_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The gate by processing time, polled once in an outage and once after both logs have ended."""
-    inputs = Inputs(spark, sf_dir)
-    history = with_load(inputs.read("txn_log"), [FIRST_CUT])
-    flags = with_load(inputs.read("flag_log").withColumn("shard", F.lit(0)), [FIRST_CUT])
-    inbox = Table(spark, scratch_folder(spark), schemas.TRANSACTIONS)
-    control = Table(spark, scratch_folder(spark), schemas.CONTROL)
-    at = replace(inputs.locations(), input=inbox.path, control=control.path)
-    job = WallClockGateJob(spark, at)
-    for load in (1, 2):
-        control.append(flags.where(F.col("load") == load))
-        inbox.append(history.where(F.col("load") == load))
-        job.catch_up()
-    return job.output.read()
-
-
 def hold_release_two_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gate on two live streams, where a late flag counts only from its arrival."""
     job = ArrivalGateJob(spark, Inputs(spark, sf_dir).locations())
@@ -226,7 +211,8 @@ FROM placed WHERE outage_start IS NULL OR outage_end IS NOT NULL
 
 def broker_to_broker_relay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The output topic that the gate makes of a broker's input and control topics."""
-    return RelayJob(spark, Inputs(spark, sf_dir).locations("wire_records")).catch_up().output.read()
+    at = replace(Inputs(spark, sf_dir).locations("wire_records"), control=None)
+    return RelayJob(spark, at).catch_up().output.read()
 
 
 def gate_drop_active(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.sources import schemas
@@ -26,55 +26,76 @@ class Broker:
     # Left out of the repr because they may hold credentials.
     options: Mapping[str, str] = field(repr=False)
 
-    def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
-        """Committed records of the topics, from the earliest unless a checkpoint knows better."""
+    def messages(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """Committed messages of the topics, from the earliest unless a checkpoint knows better."""
         defaults = {"startingOffsets": "earliest", "kafka.isolation.level": "read_committed"}
         reader = spark.readStream.format("kafka").options(**{**defaults, **self.options})
-        return from_kafka(reader.option("subscribe", ",".join(topics)).load())
+        return reader.options(subscribe=",".join(topics), includeHeaders=True).load()
+
+    def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """The topics' messages as wire records."""
+        return from_kafka(self.messages(spark, *topics))
 
     def send(self, wire_records: DataFrame) -> None:
-        """Produce records at least once; consumers tell repeats by their ``seq`` header."""
+        """Produce records at least once; readers tell repeats by their ``seq`` header."""
         to_kafka(wire_records).write.format("kafka").options(**self.options).save()
 
 
-def stream_wire_records(
-    spark: SparkSession, origin: Broker | str, topics: Topics, max_files: int | None = None
-) -> DataFrame:
+def stream_wire_records(spark: SparkSession, origin: Broker | str, topics: Topics) -> DataFrame:
     """A broker's input and control topics as one stream, or else a Parquet log of wire records."""
     if isinstance(origin, str):
-        return stream_log(spark, origin, schemas.WIRE_RECORDS, max_files)
+        return stream_log(spark, origin, schemas.WIRE_RECORDS)
     return origin.stream(spark, topics.input, topics.control)
 
 
-def from_kafka(messages: DataFrame) -> DataFrame:
-    """The connector's columns as wire records."""
+def from_kafka(messages: DataFrame, *kept: str) -> DataFrame:
+    """The connector's columns as wire records, with any others that are to be ``kept``.
+
+    A message that this library sent has its ``seq`` and ``ts`` in headers, so one that was sent
+    again is a copy. Others go by offset and timestamp. A partition must not mix the two kinds.
+    """
+    if "headers" not in messages.columns:
+        messages = messages.withColumn("headers", F.lit(None).cast(schemas.HEADERS))
+    sent_at = F.timestamp_micros((_header("ts").try_cast("decimal(19, 3)") * 1000).cast("bigint"))
     return messages.select(
         "topic",
         F.col("partition").cast("bigint").alias("shard"),
-        F.col("offset").alias("seq"),
-        F.col("timestamp").alias("ts"),
+        F.coalesce(_header("seq").try_cast("bigint"), "offset").alias("seq"),
+        F.coalesce(sent_at, "timestamp").alias("ts"),
         F.col("key").alias("key_bytes"),
         F.col("value").alias("value_bytes"),
+        *kept,
     )
 
 
 def to_kafka(wire_records: DataFrame) -> DataFrame:
-    """Wire records in the connector's columns, with ``seq`` and ``ts`` as headers.
+    """Wire records in the connector's columns.
 
-    A topic partition keeps its order only under one producer, so a shard streams through one task.
+    A topic partition keeps its order only under one producer, so each shard has a task to itself.
     """
+    partition = F.col("shard").cast("int")
+    tasks = (wire_records.agg(F.max(partition)).first()[0] or 0) + 1
+    in_order = wire_records.repartitionById(tasks, partition).sortWithinPartitions("seq")
+    return to_messages(in_order).withColumn("partition", F.col("partition").cast("int"))
+
+
+def to_messages(wire_records: DataFrame, *kept: str) -> DataFrame:
+    """Wire records as messages, with ``seq`` and ``ts``, in epoch milliseconds, as headers."""
+    millis = (F.unix_micros("ts").cast("decimal(19)") / 1000).cast("decimal(19, 3)").cast("string")
     headers = [
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
-        for name, value in {"seq": F.col("seq"), "ts": F.unix_millis("ts")}.items()
+        for name, value in {"seq": F.col("seq"), "ts": F.replace(millis, F.lit(".000"))}.items()
     ]
-    return (
-        wire_records.repartition("shard")
-        .sortWithinPartitions("shard", "seq")
-        .select(
-            "topic",
-            F.col("shard").cast("int").alias("partition"),
-            F.col("key_bytes").alias("key"),
-            F.col("value_bytes").alias("value"),
-            F.array(*headers).alias("headers"),
-        )
+    return wire_records.select(
+        "topic",
+        F.col("shard").alias("partition"),
+        F.col("key_bytes").alias("key"),
+        F.col("value_bytes").alias("value"),
+        F.array(*headers).alias("headers"),
+        *kept,
     )
+
+
+def _header(name: str) -> Column:
+    own = F.filter("headers", lambda header: header.key == name)
+    return F.try_element_at(own, F.lit(-1)).value.cast("string")

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write rows to a new folder.
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error"
+) -> None:
+    """Write rows to a folder, by default a new one.
 
     Most columns of a log hardly repeat, so dictionaries would cost much time and save little.
     """
     writer = rows.write.option("parquet.enable.dictionary", False)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.parquet(path, mode, partitionBy=list(partition_by) or None)
 
 
 class Folder:
@@ -42,13 +44,17 @@ class Folder:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when Spark exits."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._system.mkdirs(self._location)
+        self.create()
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove this folder. Only for folders that the caller itself wrote in this run."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

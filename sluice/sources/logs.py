@@ -2,15 +2,20 @@
 
 A log is a file, or all the files below a folder, which may still be empty. Its schema is checked
 first, because Spark would read a missing column as nulls and a gate would then skip every record.
+Of a table that has been replaced, only the present contents are read.
 """
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sluice.functions.wire import to_text
 from sluice.sources import schemas
+from sluice.sources.tables import Table
 
 # Stored types that are read as a declared one without loss. Times without a zone are UTC.
 _READ_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
@@ -36,28 +41,56 @@ def read_control(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log(
-    spark: SparkSession, path: str, schema: str, max_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    max_files: int | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """A log as a stream that starts at its earliest file, ``max_files`` per micro-batch."""
+    """A log as a stream that starts at its earliest file, ``max_files`` per micro-batch.
+
+    The ``optional`` columns are null if the log lacks them.
+    """
     limits = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-    return _open(spark, spark.readStream.options(**limits), path, schema)
+    return _open(spark, spark.readStream.options(**limits), path, schema, optional)
+
+
+def stream_texts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log as a stream, whose last two columns may come as ``key_bytes`` and ``value_bytes``."""
+    names = StructType.fromDDL(schema).names
+    encoded = dict(zip(names[-2:], ("key_bytes", "value_bytes")))
+    absent = encoded.keys() if "value_bytes" in _stored_types(spark, path) else encoded.values()
+    log = stream_log(spark, path, f"{schema}, key_bytes binary, value_bytes binary", optional=absent)
+    texts = {name: F.coalesce(name, to_text(F.col(raw))) for name, raw in encoded.items()}
+    return log.withColumns(texts).select(*names)
 
 
 def _open(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    declared, stored = StructType.fromDDL(schema), _stored_types(spark, path)
+    table = Table(spark, path)
+    live = table.live_batches()
+    replaced = [batch for batch in table.batches() if live and batch < live[0]]
+    present = table.batch_path(live[0]) if replaced else path
+    declared, stored = StructType.fromDDL(schema), _stored_types(spark, present)
     log = reader.schema(declared).parquet(path, recursiveFileLookup=True)
+    if replaced:
+        batch = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1)
+        log = log.where(batch.try_cast("bigint") >= live[0])
     if "shard" in declared.names and "shard" not in stored:
         # A log that is divided by shard has that column only in the names of its folders.
         folder = F.regexp_extract("_metadata.file_path", r".*/shard=(-?\d+)/", 1)
         log = log.withColumn("shard", F.coalesce("shard", folder.try_cast("bigint")))
-        if stored and "shard" in spark.read.parquet(path).columns:
+        if stored and "shard" in spark.read.parquet(present).columns:
             stored["shard"] = "bigint"
     problems = [
         f"{name} should be {kind} but is {stored.get(name, 'missing')}"
         for name, kind in log.dtypes
-        if stored and stored.get(name) != kind
+        if stored and stored.get(name, kind if name in optional else None) != kind
     ]
     if problems:
         raise SchemaMismatch(f"{path}: {'; '.join(problems)}")

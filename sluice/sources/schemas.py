@@ -13,6 +13,11 @@ STORE_CHANGES = "shard bigint, seq bigint, ts timestamp, account string, packed
 WIRE_RECORDS = (
     "topic string, shard bigint, seq bigint, ts timestamp, key_bytes binary, value_bytes binary"
 )
+HEADERS = "array<struct<key: string, value: binary>>"
+MESSAGES = (
+    "topic string, partition bigint, offset bigint, timestamp timestamp, key binary, value binary, "
+    f"headers {HEADERS}"
+)
 BACKLOG_DUMPS = "entry_id bigint, shard bigint, account string, payloads array<string>"
 PAYMENTS = "payment_id bigint, account_no bigint, amount bigint, ts timestamp"
 STAMPED = "shard bigint, seq bigint, ts timestamp, account string, out_value string"

@@ -9,16 +9,22 @@ atomically and a table must have one writer at a time.
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sluice.plans.joins import join_matching
 from sluice.sources.files import Folder, write_parquet
 
 # The empty file that marks a batch as the whole table.
 REPLACES_EARLIER = "_REPLACES_EARLIER"
 
+# Opening one more batch folder is taken to cost as much as rewriting so many rows.
+_FOLDER_ROWS = 100
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
@@ -98,6 +104,38 @@ class Table:
         self.discard_own(keep=[*self.live_batches(before=batch), batch])
         return stored
 
+    def is_worth_rewriting(self, changes: DataFrame, batch: int) -> bool:
+        """Whether what was appended, with these changes, is as much as the table started from.
+
+        A table that is rewritten only then costs each batch a share that follows its own size.
+        """
+        live = self.live_batches(before=batch)
+        if not live:
+            return True
+        rows = self.read_batches(live).select("batch").union(changes.select(F.lit(batch)))
+        base, total = rows.agg(F.count_if(F.col("batch") == live[0]), F.count("*")).first()
+        return total + _FOLDER_ROWS * len(live) >= 2 * base
+
+    def adopt(self, written: Folder, batch: int, replaces: bool = False) -> None:
+        """Make a folder that the caller has just written a batch."""
+        if replaces:
+            written.touch(REPLACES_EARLIER)
+        self._folder.create()
+        written.rename_to(self._batch_folder(batch))
+        self._written_here.add(batch)
+
+    def renew(self, written: Folder) -> None:
+        """Make a folder that the caller has just written the whole table, if that changes it.
+
+        So a job that is run again on the same input leaves no second copy, and its readers see
+        nothing new.
+        """
+        present = [self._batch_folder(batch) for batch in self.live_batches()]
+        if len(present) == 1 and self._checksum(present[0]) == self._checksum(written):
+            written.remove()
+        else:
+            self.adopt(written, self.next_batch(), replaces=True)
+
     def discard_own(self, keep: Iterable[int]) -> None:
         """Remove outdated batches that this object wrote. Earlier runs' batches are left alone."""
         for batch in self._written_here - set(keep):
@@ -108,12 +146,16 @@ class Table:
         if not self.has(batch):
             staging = self._folder / f"_staging-{uuid.uuid4().hex}"
             write_parquet(rows.to(self.schema.toNullable()), staging.path, self._partition_by)
-            if replaces:
-                staging.touch(REPLACES_EARLIER)
-            staging.rename_to(self._batch_folder(batch))
-            self._written_here.add(batch)
+            self.adopt(staging, batch, replaces)
         return self.read_batches([batch]).drop("batch")
 
+    def _checksum(self, folder: Folder) -> tuple[StructType, Row]:
+        """The schema and a 128-bit sum of a folder's rows, whatever their order and files."""
+        rows = self.spark.read.parquet(folder.path)
+        values = [*rows.columns, *map(F.isnull, rows.columns)]
+        sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20)")) for seed in (1, 2))
+        return rows.schema, rows.agg(*sums).first()
+
     def _batch_folder(self, batch: int) -> Folder:
         return Folder(self.spark, self.batch_path(batch))
 
@@ -125,9 +167,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, changed by upserts.
 
-    A merge writes only the changed rows, and the newest batch wins on reading. Every
-    ``compact_after`` merges the table is written whole, which keeps reading cheap. Rows for
-    which ``deleted`` is true remove their key.
+    A merge writes only the changed rows, and the newest batch wins on reading. Once there are
+    ``compact_after`` batches and that is worth it, the table is written whole, which keeps reading
+    cheap. Rows for which ``deleted`` is true remove their key.
     """
 
     def __init__(
@@ -148,16 +190,19 @@ class KeyedTable(Table):
         """Insert, update or delete rows, given at most one change per key."""
         batch = self.next_batch() if batch is None else batch
         earlier = self.live_batches(before=batch)
-        if len(earlier) < self._compact_after:
+        if len(earlier) < self._compact_after or not self.is_worth_rewriting(changes, batch):
             self.append(changes, batch)
             return
         newest = changes.select(*self.schema.names, F.lit(batch).alias("batch"))
         merged = self._newest_per_key(self.read_batches(earlier).unionByName(newest))
         self.replace(merged.where(~self._deleted), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of all keys or of the given ones, now or before the given batch."""
         live = self.live_batches(before)
         versions = self.read_batches(live)
+        if keys is not None:
+            versions = join_matching(versions, keys.select(*self.key).distinct(), self.key, "semi")
         rows = self._newest_per_key(versions) if len(live) > 1 else versions
         return rows.where(~self._deleted).select(*self.schema.names)
 
@@ -170,9 +215,59 @@ class KeyedTable(Table):
         return spread.groupBy("_hash", *self.key).agg(*newest)
 
 
+class GroupedTable(KeyedTable):
+    """A keyed table with a few rows per key. A merge replaces all rows of the keys that it has."""
+
+    def _newest_per_key(self, versions: DataFrame) -> DataFrame:
+        newest = F.max("batch").over(Window.partitionBy(*self.key))
+        return versions.withColumn("_newest", newest).where("batch = _newest")
+
+
+class Draft(AbstractContextManager):
+    """Rows written once to a hidden folder in ``near``, divided by their ``part``.
+
+    A part can be read, added to, and then handed to a table without being written again.
+    """
+
+    def __init__(self, rows: DataFrame, near: str, partition_by: Sequence[str] = ()):
+        self._spark, self._schema = rows.sparkSession, rows.schema.toNullable()
+        self._folder = Folder(self._spark, near) / f"_draft-{uuid.uuid4().hex}"
+        self._rows = self._folder / "rows"
+        write_parquet(rows, self._rows.path, ["part", *partition_by])
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._rows.path)
+
+    def add(self, part: str, rows: DataFrame) -> None:
+        columns = StructType([field for field in self._schema if field.name != "part"])
+        write_parquet(rows.to(columns), f"{self._rows.path}/part={part}", mode="append")
+
+    def folder(self, part: str) -> Folder:
+        """A part's folder. That of an empty part has a file too, which states the schema."""
+        folder = self._rows / f"part={part}"
+        if not folder.exists():
+            self.add(part, no_rows(self._spark, self._schema))
+        return folder
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as the new contents of the table at ``path`` and read them back."""
-    return Table(rows.sparkSession, path, rows.schema, partition_by).replace(rows)
+    """Store rows as the contents of the table at ``path`` and read them back."""
+    table = Table(rows.sparkSession, path, rows.schema, partition_by)
+    with Draft(rows.withColumn("part", F.lit("all")), path, partition_by) as draft:
+        table.renew(draft.folder("all"))
+    return table.read()
+
+
+def save_parts(draft: Draft, path: str, *parts: str) -> DataFrame:
+    """Store each part as the contents of the table ``path/part``, and read them all back."""
+    rows = draft.read().drop("part")
+    tables = [Table(rows.sparkSession, f"{path}/{part}", rows.schema) for part in parts]
+    for table, part in zip(tables, parts):
+        table.renew(draft.folder(part))
+    return reduce(DataFrame.union, (table.read() for table in tables))
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:

@@ -2,60 +2,95 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.operators.gate import Policy, assign_releases
+from sluice.operators.gate import Policy, assign_releases, order_drains
 from sluice.plans.joins import broadcast_if_small, join_matching
 from sluice.sources.files import Folder
+from sluice.sources.tables import Draft, Table
 from sluice.state.folder import StateFolder
 
 # The two tables of a backlog.
 RECORDS = "records"
 INDEX = "index"
 
+_BUCKETS = 1024
+
 _DECISION = (
     "closed boolean, is_trigger boolean, is_alone boolean, release_seq bigint, release_ts timestamp"
 )
 
+# The same decision as the name of a folder, which keeps it out of the files, and back again.
+_PART = """CASE WHEN is_alone THEN 'alone' WHEN is_trigger THEN 'trigger'
+    WHEN closed THEN 'closed' ELSE 'open' END"""
+_PART_MEANS = (
+    "part = 'alone' AS is_alone",
+    "part IN ('alone', 'trigger') AS is_trigger",
+    "part = 'closed' AS closed",
+)
+
 
 class Backlog:
     """Held records, without cap or expiry, drained one ``scope`` at a time.
 
-    A record is written once, in the batch that holds it. An index says which batches still count
-    for which scope, so a long outage does not make each batch rewrite the records before it.
+    A record is written once, in the batch that holds it, sorted by its scope's hash ``bucket``.
+    An index says which batches still count for which scope: holding appends an entry, and draining
+    appends one that takes it back. So a batch writes what it changes and reads what it releases,
+    however long an outage has lasted.
     """
 
     def __init__(self, state: StateFolder, schema: str, scope: Sequence[str]):
-        self._scope = list(scope)
-        self._records = state.table(RECORDS, schema)
-        index = StructType([self._records.schema[name] for name in scope]).add("held_in", "long")
-        self._index = state.table(INDEX, index)
+        self._scope, self._entry = list(scope), [*scope, "held_in"]
+        self._records = state.table(RECORDS, f"{schema}, bucket int")
+        fields = [self._records.schema[name] for name in scope]
+        self._index = state.table(INDEX, StructType(fields).add("held_in", "long").add("sign", "long"))
 
     def read(self) -> DataFrame:
         """Everything that is held now."""
-        return self._listed_in(self._index.read())
+        return self._listed_in(self._standing(self._index.read()))
 
     def turn_over(self, held: DataFrame, drains: DataFrame, batch: int) -> DataFrame:
         """Empty the scopes in ``drains``, one row each, and then store ``held``.
 
         Returns the records that left, each with the other columns of its drain.
         """
+        in_buckets = held.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket")
+        scopes = self._records.append(in_buckets, batch).select(*self._scope).distinct()
+        added = scopes.withColumns({"held_in": F.lit(batch), "sign": F.lit(1)})
         index = self._index.read(before=batch)
-        if in_use := batches_in(index):
-            drains = broadcast_if_small(drains)
-        stored = self._records.append(held, batch)
-        added = stored.select(*self._scope, F.lit(batch).alias("held_in")).distinct()
-        staying = join_matching(index, drains, self._scope, "left_anti")
-        self._index.replace(staying.unionByName(added), batch)
-        self._records.discard_own(keep=[*in_use, batch])
-        return self._listed_in(join_matching(index, drains, self._scope, "inner"))
+        if not self._index.live_batches(before=batch):
+            self._index.replace(added, batch)
+            return join_matching(self._stored([]), drains, self._scope, "inner").drop("held_in")
+
+        drains = broadcast_if_small(drains)
+        due = broadcast_if_small(self._standing(join_matching(index, drains, self._scope, "semi")))
+        changes = added.unionByName(due.withColumn("sign", F.lit(-1)))
+        if self._index.is_worth_rewriting(changes, batch):
+            in_use = batches_in(self._standing(index))
+            self._index.replace(self._standing(index.unionByName(changes)), batch)
+            self._records.discard_own(keep=[*in_use, batch])
+        else:
+            self._index.append(changes, batch)
+        return join_matching(self._listed_in(due), drains, self._scope, "inner")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._scope), F.lit(_BUCKETS))
+
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self._entry).agg(F.sum("sign").alias("sign")).where("sign > 0")
 
     def _listed_in(self, entries: DataFrame) -> DataFrame:
-        stored = self._records.read_batches(batches_in(entries))
-        records, key = stored.withColumnRenamed("batch", "held_in"), [*self._scope, "held_in"]
-        return join_matching(records, broadcast_if_small(entries), key, "inner").drop("held_in")
+        places = entries.agg(F.collect_set("held_in"), F.collect_set(self._bucket())).first()
+        listed = broadcast_if_small(entries.select(*self._entry))
+        return join_matching(self._stored(*places), listed, self._entry, "semi").drop("held_in")
+
+    def _stored(self, batches: list[int], buckets: Sequence[int] = ()) -> DataFrame:
+        stored = self._records.read_batches(batches).withColumnRenamed("batch", "held_in")
+        if 0 < len(buckets) < _BUCKETS // 2:
+            stored = stored.where(f"bucket IN ({', '.join(map(str, buckets))})")
+        return stored.drop("bucket")
 
 
 def batches_in(entries: DataFrame) -> list[int]:
@@ -76,6 +111,7 @@ class IncrementalGate:
             raise ValueError(f"the state in {state.path} is not that of the {policy.name} policy")
         state = state / own
         self.policy = policy
+        self._columns = StructType.fromDDL(schema).names
         self.backlog = Backlog(state / "backlog", schema, policy.scope)
         self._decisions = state.work_table("decisions", f"{schema}, {_DECISION}")
         self._tails = state.table("tails", "shard bigint, last_seq bigint, last_closed boolean")
@@ -90,25 +126,49 @@ class IncrementalGate:
 
     def advance(self, records: DataFrame, batch: int, source: DataFrame | None = None) -> DataFrame:
         """Take each shard's next records; return all that leave, with their trigger."""
-        decided = self._decide(records, batch, source)
-        first_triggers = decided.where("is_trigger").groupBy(*self.policy.scope).agg(
-            F.min("seq").alias("release_seq"), F.min_by("ts", "seq").alias("release_ts")
-        )
-        is_held = F.col("release_seq").isNull()
-        drained = self.backlog.turn_over(decided.where(is_held), first_triggers, batch)
-        passed = self.decisions(batch).where(~is_held)
+        decided = self._decisions.append(self._assign(records, batch, source), batch)
+        drained = self._turn_over(decided, batch)
+        passed = self.decisions(batch).where("release_seq IS NOT NULL")
         return passed.unionByName(drained.withColumn("is_alone", F.lit(False)))
 
-    def _decide(self, records: DataFrame, batch: int, source: DataFrame | None) -> DataFrame:
-        if not self.policy.edges_only:
-            return self._decisions.append(assign_releases(records, self.policy, source), batch)
-        tails = self.tails(batch)
-        continued = records.join(broadcast_if_small(tails), "shard", "left")
-        assigned = assign_releases(continued, self.policy, source, F.col("last_closed"))
-        decided = self._decisions.append(assigned, batch)
-        new_tails = tails.union(decided.select("shard", "seq", "closed")).groupBy("shard").agg(
-            F.max("last_seq").alias("last_seq"),
-            F.max_by("last_closed", "last_seq").alias("last_closed"),
+    def relay(
+        self, records: DataFrame, batch: int, source: DataFrame, output: Table, out_ts: Column
+    ) -> None:
+        """Like ``advance``, but append all that leave to a table, with ``emit_pos`` and ``out_ts``.
+
+        Most records pass alone, and are written only once, as they will stand in the table.
+        """
+        if output.has(batch):
+            return
+        columns = [*self._columns, "release_seq", "release_ts"]
+        assigned = self._assign(records, batch, source).select(
+            *columns,
+            F.lit(1).cast("bigint").alias("emit_pos"),
+            out_ts.alias("out_ts"),
+            F.expr(_PART).alias("part"),
+        )
+        with Draft(assigned, output.path) as draft:
+            decided = draft.read().selectExpr("*", *_PART_MEANS)
+            drained = self._turn_over(decided, batch)
+            passed = decided.where("NOT is_alone AND release_seq IS NOT NULL").select(*columns)
+            together = order_drains(passed.unionByName(drained), self.policy)
+            draft.add("alone", together.withColumn("out_ts", out_ts))
+            output.adopt(draft.folder("alone"), batch)
+
+    def _assign(self, records: DataFrame, batch: int, source: DataFrame | None) -> DataFrame:
+        if not self._tails.live_batches(before=batch):
+            return assign_releases(records, self.policy, source)
+        continued = records.join(broadcast_if_small(self.tails(batch)), "shard", "left")
+        return assign_releases(continued, self.policy, source, F.col("last_closed"))
+
+    def _turn_over(self, decided: DataFrame, batch: int) -> DataFrame:
+        """Store what the batch leaves behind, and return what it releases from earlier ones."""
+        if self.policy.edges_only:
+            tails = self.tails(batch).union(decided.select("shard", "seq", "closed"))
+            last = F.max("last_seq"), F.max_by("last_closed", "last_seq")
+            self._tails.replace(tails.groupBy("shard").agg(*last).toDF(*tails.columns), batch)
+        first_triggers = decided.where("is_trigger").groupBy(*self.policy.scope).agg(
+            F.min("seq").alias("release_seq"), F.min_by("ts", "seq").alias("release_ts")
         )
-        self._tails.replace(new_tails, batch)
-        return decided
+        held = decided.where("NOT is_alone AND release_seq IS NULL")
+        return self.backlog.turn_over(held, first_triggers, batch)

@@ -13,22 +13,35 @@ from sluice.plans.scans import running_max
 from sluice.sources import schemas
 from sluice.sources.tables import Table
 from sluice.state.folder import StateFolder
+from sluice.state.steps import FINAL_BATCH
 
-# The number of the batch that flushes a job once its input has ended for good.
-FINAL_BATCH = 2**31 - 1
+# What a job does about a new record below its shard's highest seq: "stop" or "set_aside".
+OUT_OF_ORDER = "spark.sluice.outOfOrder"
+
+# Most copies come soon after their record, so these many batches are searched before all others.
+_RECENT_BATCHES = 16
 
 _BEFORE_ALL = -(2**63)
 _AFTER_ALL = 2**63 - 1
 
 
+class OutOfOrder(RuntimeError):
+    """A record that is no copy arrived after one with a higher ``seq``."""
+
+
 class Cursor:
-    """The highest ``seq`` and ``ts`` seen in each shard of logs that arrive in ``seq`` order.
+    """What each shard of a log has brought: its highest ``seq`` and ``ts``, and a bit per record.
 
-    One row per shard recognises every redelivery, however much later it comes.
+    A row above the highest ``seq`` is new. For any other the bits tell whether it is a copy. If it
+    is not, and the job cannot take records in ``any_order``, the job stops; or, where the
+    ``OUT_OF_ORDER`` setting says so, goes on and keeps the row in ``strays``.
     """
 
-    def __init__(self, state: StateFolder, key: str = "shard bigint"):
-        self._table = state.table("ends", f"{key}, last_seq bigint, clock timestamp")
+    def __init__(self, state: StateFolder, key: str = "shard bigint", any_order: bool = False):
+        self._state, self._any_order = state, any_order
+        ends = "last_seq bigint, clock timestamp"
+        self._table = state.table("ends", f"{key}, {ends}")
+        self._seen = state.table("seen", f"{key}, word bigint, bits bigint, first_seq bigint, {ends}")
         self._key = self._table.schema.names[:-2]
 
     def advance(self, received: DataFrame, batch: int) -> DataFrame:
@@ -36,13 +49,59 @@ class Cursor:
         return self._advance(received, batch).drop("clock")
 
     def _advance(self, received: DataFrame, batch: int) -> DataFrame:
-        before = self._table.read(before=batch)
-        seen = before.union(received.select(*self._key, "seq", "ts")).groupBy(*self._key)
+        before, words = self._table.read(before=batch), self._record(received, batch)
+        ends = before.union(words.select(*before.columns)).groupBy(*self._key)
         highest = [F.max(name).alias(name) for name in ("last_seq", "clock")]
-        self._table.replace(seen.agg(*highest), batch)
-        is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        placed = received.join(broadcast_if_small(before), self._key, "left")
-        return placed.where(is_new).drop("last_seq")
+        self._table.replace(ends.agg(*highest), batch)
+        if not self._table.live_batches(before=batch):
+            return received.withColumn("clock", F.lit(None).cast("timestamp"))
+
+        before = broadcast_if_small(before)
+        placed = received.join(before, self._key, "left")
+        new = placed.where("last_seq IS NULL OR seq > last_seq")
+        behind = words.drop("last_seq").join(before, self._key).where("first_seq <= last_seq")
+        lowest = behind.agg(F.min("word")).first()[0]
+        strays = None if lowest is None else self._strays(placed, lowest, batch)
+        if strays is not None and self._any_order:
+            new = new.unionByName(strays)
+        elif strays is not None:
+            self._refuse(strays.select(*received.columns), batch)
+        return new.drop("last_seq")
+
+    def _record(self, received: DataFrame, batch: int) -> DataFrame:
+        words = received.groupBy(*self._key, F.shiftright("seq", 6).alias("word")).agg(
+            F.expr("bit_or(shiftleft(1L, int(seq & 63)))").alias("bits"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.max("ts").alias("clock"),
+        )
+        return self._seen.append(words, batch)
+
+    def _strays(self, placed: DataFrame, lowest_word: int, batch: int) -> DataFrame | None:
+        """The rows that are not above their shard's end and yet are no copies, if there are any."""
+        behind, record = placed.where("seq <= last_seq"), [*self._key, "seq"]
+        earlier = self._seen.live_batches(before=batch)
+        for batches in (earlier[-_RECENT_BATCHES:], earlier):
+            words = self._seen.read_batches(batches).where(F.col("word") >= lowest_word)
+            sought = behind.select(*record).distinct().withColumn("word", F.shiftright("seq", 6))
+            unseen = (
+                sought.join(words, [*self._key, "word"], "left")
+                .groupBy(*record)
+                .agg(F.expr("max(getbit(bits, int(seq & 63)))").alias("bit"))
+                .where("bit IS DISTINCT FROM 1")
+            )
+            if unseen.isEmpty():
+                return None
+        return behind.join(unseen, record, "semi")
+
+    def _refuse(self, strays: DataFrame, batch: int) -> None:
+        if self._state.spark.conf.get(OUT_OF_ORDER, "stop") != "set_aside":
+            example = strays.select(*self._key, "seq").first().asDict()
+            raise OutOfOrder(
+                f"the record {example} is new, but came after one with a higher seq; set "
+                f"{OUT_OF_ORDER}=set_aside to keep such records in {self._state.path}/strays"
+            )
+        self._state.table("strays", strays.schema).append(strays, batch)
 
 
 class ClockedCursor(Cursor):

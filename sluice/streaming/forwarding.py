@@ -1,15 +1,16 @@
 """The streaming gates that keep no backlog of their own: one drops, one diverts to a buffer."""
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from threading import Event
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.flags import INACTIVE, MatchRule, contains, exact_active
-from sluice.operators.control import GATE_KEY
+from sluice.operators.control import GATE_KEY, Control
 from sluice.operators.records import stamp
 from sluice.sources import schemas
 from sluice.sources.tables import Table
@@ -18,6 +19,21 @@ from sluice.streaming.gate import ControlledJob
 from sluice.streaming.job import Locations, TwoStreamJob
 
 
+@dataclass(frozen=True)
+class Clock:
+    """By which flag a record is judged, and with which time it is stamped."""
+
+    name: str
+    admit: Callable[[Control, DataFrame], DataFrame]
+    time: Callable[[], Column]
+
+
+RECORD_TIME = Clock("record", Control.admit, lambda: F.col("ts"))
+WALL_CLOCK = Clock("wall", Control.admit_now, F.current_timestamp)
+
+CLOCKS = {clock.name: clock for clock in (RECORD_TIME, WALL_CLOCK)}
+
+
 class DropGateJob(ControlledJob):
     """Discard transactions for good while the gate is closed; stamp and forward the rest."""
 
@@ -27,15 +43,17 @@ class DropGateJob(ControlledJob):
         at: Locations,
         flag_key: str = GATE_KEY,
         rule: MatchRule = exact_active,
+        clock: Clock = RECORD_TIME,
     ):
         super().__init__(spark, at, flag_key, rule)
+        self.clock = clock
         self.output = Table(spark, at.output, schemas.STAMPED)
         self._cursor = Cursor(self.state / "cursor")
 
     def step(self, received: DataFrame, batch: int) -> None:
-        judged = self.control(batch).admit(self._cursor.advance(received, batch))
+        judged = self.clock.admit(self.control(batch), self._cursor.advance(received, batch))
         passing = judged.where(~F.col("closed")).select(*received.columns).distinct()
-        self.output.append(stamp(passing), batch)
+        self.output.append(stamp(passing, self.clock.time()), batch)
         self._turn_away(judged.where("closed").select(*received.columns).distinct(), batch)
 
     def _turn_away(self, records: DataFrame, batch: int) -> None:
@@ -52,8 +70,9 @@ class DivertJob(DropGateJob):
         buffer: str,
         flag_key: str = GATE_KEY,
         rule: MatchRule = contains,
+        clock: Clock = RECORD_TIME,
     ):
-        super().__init__(spark, at, flag_key, rule)
+        super().__init__(spark, at, flag_key, rule, clock)
         self.buffer = Table(spark, buffer, schemas.TRANSACTIONS)
 
     def _turn_away(self, records: DataFrame, batch: int) -> None:
@@ -66,8 +85,15 @@ class ReplayJob(TwoStreamJob, ControlledJob):
     The control log is a stream too, so a reopening replays ``waiting`` without new traffic.
     """
 
-    def __init__(self, spark: SparkSession, at: Locations, flag_key: str = GATE_KEY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        at: Locations,
+        flag_key: str = GATE_KEY,
+        clock: Clock = RECORD_TIME,
+    ):
         super().__init__(spark, at, flag_key)
+        self.clock = clock
         self.output = Table(spark, at.output, schemas.STAMPED)
         self.waiting = self.state.table("waiting", schemas.TRANSACTIONS)
 
@@ -76,7 +102,8 @@ class ReplayJob(TwoStreamJob, ControlledJob):
         if self.control(batch, updates).current_flag() != INACTIVE:
             self.waiting.append(buffered, batch)
             return
-        self.output.append(stamp(self.waiting.read(before=batch).unionByName(buffered)), batch)
+        due = self.waiting.read(before=batch).unionByName(buffered)
+        self.output.append(stamp(due, self.clock.time()), batch)
         self.waiting.replace(buffered.limit(0), batch)
 
 
@@ -86,26 +113,38 @@ class BufferGate:
     reads_control = True
     reads_broker = False
 
-    def __init__(self, spark: SparkSession, at: Locations, flag_key: str = GATE_KEY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        at: Locations,
+        flag_key: str = GATE_KEY,
+        clock: Clock = RECORD_TIME,
+    ):
         def lane(route: str) -> Locations:
             return replace(at, output=f"{at.output}/route={route}", state=f"{at.state}/{route}")
 
         buffer = f"{at.state}/buffer"
-        self.divert = DivertJob(spark, lane("direct"), buffer, flag_key)
-        self.replay = ReplayJob(spark, replace(lane("replayed"), input=buffer), flag_key)
+        self.divert = DivertJob(spark, lane("direct"), buffer, flag_key, clock=clock)
+        self.replay = ReplayJob(spark, replace(lane("replayed"), input=buffer), flag_key, clock)
 
-    def catch_up(self, max_files: int | None = None) -> Self:
-        if self.divert.catch_up(max_files).buffer.batches():
+    def catch_up(self, max_files: int | None = None, max_rows: int | None = None) -> Self:
+        if self.divert.catch_up(max_files, max_rows).buffer.batches():
             self.replay.catch_up()
         return self
 
     # No record waits for the end of the input, so there is nothing more to do then.
     finish = catch_up
 
-    def run_until(self, stop: Event, every: timedelta, max_files: int | None = None) -> Self:
+    def run_until(
+        self,
+        stop: Event,
+        every: timedelta,
+        max_files: int | None = None,
+        max_rows: int | None = None,
+    ) -> Self:
         """Catch up again after every pause, until ``stop`` is set."""
         while not stop.is_set():
-            self.catch_up(max_files)
+            self.catch_up(max_files, max_rows)
             stop.wait(every.total_seconds())
         return self
 

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from sluice.functions.flags import MatchRule, contains
 from sluice.operators.control import GATE_KEY, Control, with_outage
-from sluice.operators.gate import LEVEL, Policy, order_releases
+from sluice.operators.gate import LEVEL, Policy
 from sluice.operators.records import with_payload
 from sluice.plans.ordered import ordered
 from sluice.plans.scans import position
+from sluice.plans.scratch import stash
 from sluice.sources import schemas
 from sluice.sources.logs import read_control
 from sluice.sources.tables import Table
 from sluice.state.backlog import Backlog, IncrementalGate
 from sluice.state.progress import ClockedCursor, Cursor, FlagAudit, Frontier
-from sluice.streaming.job import Locations, StreamJob, TwoStreamJob
+from sluice.streaming.job import Locations, StreamJob, TimeOrderedJob, TwoStreamJob
 
 _RECORD = "shard bigint, seq bigint, account string, payload string"
 
@@ -66,23 +67,24 @@ class GateJob(ControlledJob):
         rule: MatchRule = contains,
     ):
         super().__init__(spark, at, flag_key, rule)
-        self.output = Table(spark, at.output, self.output_schema)
+        self.output = self._released = Table(spark, at.output, self.output_schema)
         self.audit = self.state.table("audit", schemas.TRANSACTIONS)
         self._cursor = self._open_cursor()
         self._gate = IncrementalGate(self.state / "gate", self.held_schema, policy)
+        self.backlog = self._gate.backlog
 
     def step(self, received: DataFrame, batch: int) -> None:
         self._relay(received, self.control(batch), batch)
 
     def held(self) -> DataFrame:
         """What the job holds, read from its state alone, with each account's ``queue_pos``."""
-        queues = ordered(self._gate.backlog.read(), ["shard", "account"], ["seq"])
+        queues = ordered(self.backlog.read(), ["shard", "account"], ["seq"])
         return queues.scan(queue_pos=position()).rows
 
     def ledger(self) -> DataFrame:
         """The job's books per shard: every received row is a copy, skipped, emitted or held.
 
-        ``unaccounted`` is 0 unless records came out of ``seq`` order and were taken for copies.
+        ``unaccounted`` is 0 unless records came out of ``seq`` order and were set aside.
         Read it while the job is stopped.
         """
         records = (
@@ -90,7 +92,7 @@ class GateJob(ControlledJob):
             .groupBy("shard", "seq", F.col("payload").isNull().cast("bigint").alias("skipped"))
             .agg(F.count("*").alias("received"), (F.count("*") - 1).alias("copies"))
         )
-        for name, rows in (("emitted", self.output.read()), ("held", self._gate.backlog.read())):
+        for name, rows in (("emitted", self.output.read()), ("held", self.backlog.read())):
             entries = rows.select("shard", F.lit(1).alias(name))
             records = records.unionByName(entries, allowMissingColumns=True)
         fates = ["copies", "skipped", "emitted", "held"]
@@ -104,8 +106,7 @@ class GateJob(ControlledJob):
     def _relay(self, transactions: DataFrame, control: Control, batch: int) -> None:
         audited = self.audit.append(transactions, batch)
         records = self._judge(audited, control, batch).withColumn("received_batch", F.lit(batch))
-        numbered = order_releases(self._gate.advance(records, batch, audited), self._gate.policy)
-        self._emit(numbered.withColumn("out_ts", self._out_ts()), batch)
+        self._gate.relay(records, batch, audited, self._released, self._out_ts())
 
     def _judge(self, audited: DataFrame, control: Control, batch: int) -> DataFrame:
         """The batch's new records that have a payload, with ``closed``."""
@@ -114,9 +115,6 @@ class GateJob(ControlledJob):
     def _out_ts(self) -> Column:
         return F.col("release_ts")
 
-    def _emit(self, released: DataFrame, batch: int) -> None:
-        self.output.append(released, batch)
-
 
 class WallClockGateJob(GateJob):
     """The gate by processing time, whose output depends on when it runs.
@@ -125,8 +123,7 @@ class WallClockGateJob(GateJob):
     """
 
     def _judge(self, audited: DataFrame, control: Control, batch: int) -> DataFrame:
-        closed = control.rule(F.lit(control.current_flag()).cast("string"))
-        return with_payload(self._cursor.advance(audited, batch)).withColumn("closed", closed)
+        return control.admit_now(self._cursor.advance(audited, batch))
 
     def _out_ts(self) -> Column:
         is_direct = F.col("seq") == F.col("release_seq")
@@ -158,7 +155,7 @@ class ArrivalGateJob(TwoStreamJob, GateJob):
         return F.when(is_direct, F.col("record_ts")).otherwise(F.col("release_ts"))
 
 
-class ReopeningGateJob(TwoStreamJob, ControlledJob):
+class ReopeningGateJob(TimeOrderedJob, ControlledJob):
     """A gate in which reopening itself releases every shard, so that quiet ones strand nothing.
 
     Both logs must arrive in joint ``ts`` order, give or take ``grace``.
@@ -189,7 +186,7 @@ class ReopeningGateJob(TwoStreamJob, ControlledJob):
         drained = self.backlog.turn_over(
             records.where(was_held & ~has_ended).distinct(), outages.where(has_ended), batch
         )
-        leaving = records.where(has_ended).unionByName(drained)
+        leaving = stash(records.where(has_ended).unionByName(drained))
         releases = ordered(leaving, ["shard", "outage_end"], ["account", "seq"]).distinct()
         emitted = releases.scan(emit_pos=position()).rows.unionByName(
             records.where(~was_held).distinct(), allowMissingColumns=True

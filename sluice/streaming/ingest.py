@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from sluice.functions.payloads import byte_size
 from sluice.operators.joins import latest_per_key
 from sluice.operators.records import as_control, as_transactions, decode
+from sluice.plans.scratch import stash
 from sluice.sources import schemas
 from sluice.sources.broker import Broker, Topics, stream_wire_records
 from sluice.sources.tables import KeyedTable, Table
 from sluice.state.progress import Cursor
-from sluice.streaming.job import Locations, StreamJob
+from sluice.state.steps import Bound
+from sluice.streaming.job import AnyOrderJob, Locations, StreamJob
 
 
 class IngestJob(StreamJob):
@@ -39,16 +41,17 @@ class IngestJob(StreamJob):
         self.quarantine = Table(spark, f"{at.output}/quarantine", schemas.WIRE_RECORDS)
         self._cursor = Cursor(self.state / "cursor", "topic string, shard bigint")
 
-    def source(self, max_files: int | None) -> DataFrame:
-        return stream_wire_records(self.spark, self.broker or self.at.input, self.topics, max_files)
+    def source(self) -> DataFrame:
+        return stream_wire_records(self.spark, self.broker or self.at.input, self.topics)
 
     def step(self, received: DataFrame, batch: int) -> None:
         records = decode(self._cursor.advance(received, batch).distinct())
-        usable = as_control(as_transactions(records.where("well_formed")))
-        kind = self._kind()
-        self.transactions.append(usable.where(kind == "transaction"), batch)
-        self.control.append(usable.where(kind == "control"), batch)
-        self.quarantine.append(records.where((kind == "unknown") | ~F.col("well_formed")), batch)
+        kind = F.when(F.col("well_formed"), self._kind()).otherwise("unknown")
+        sorted_out = stash(records.select(*received.columns, kind.alias("kind")))
+        usable = as_control(as_transactions(decode(sorted_out)))
+        self.transactions.append(usable.where("kind = 'transaction'"), batch)
+        self.control.append(usable.where("kind = 'control'"), batch)
+        self.quarantine.append(sorted_out.where("kind = 'unknown'"), batch)
 
     def landed(self) -> DataFrame:
         """All three tables as decoded records, each with its ``kind`` and ``well_formed``."""
@@ -91,7 +94,7 @@ class FlagTableJob(StreamJob):
         self.output.merge(latest_per_key(updates, self.output.key), batch)
 
 
-class TapJob(StreamJob):
+class TapJob(AnyOrderJob):
     """Pass every row on unchanged, copies included, after writing it to ``audit``."""
 
     def __init__(self, spark: SparkSession, at: Locations):
@@ -103,7 +106,7 @@ class TapJob(StreamJob):
         self.output.append(self.audit.append(received, batch), batch)
 
 
-class ControlTotalsJob(StreamJob):
+class ControlTotalsJob(AnyOrderJob):
     """Keep hourly control totals of a log, such as an audit table, that arrives in any order.
 
     The totals are a streaming aggregation without a watermark, since no row is too late to count.
@@ -118,7 +121,7 @@ class ControlTotalsJob(StreamJob):
         )
         self.output = KeyedTable(spark, at.output, schema, ["shard", "hour_start"])
 
-    def source(self, max_files: int | None) -> DataFrame:
+    def source(self, max_files: int | None = None) -> DataFrame:
         return super().source(max_files).groupBy("shard", F.window("ts", "1 hour")).agg(
             F.count("*").alias("received"),
             F.count_if(F.col("account").isNull()).alias("null_accounts"),
@@ -136,3 +139,7 @@ class ControlTotalsJob(StreamJob):
             self.output.merge(totals, batch)
         finally:
             totals.unpersist()
+
+    def _open(self, bound: Bound) -> tuple[DataFrame, Bound]:
+        """A step gets only totals, which there is no need to cut."""
+        return self.source(bound.max_files), Bound()

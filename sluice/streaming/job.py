@@ -2,8 +2,9 @@
 
 import time
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 from threading import Event
 from typing import Self
 
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sluice.plans.scratch import passing_stashes
 from sluice.sources import schemas
 from sluice.sources.files import Folder
 from sluice.sources.logs import stream_log
 from sluice.sources.tables import no_rows
 from sluice.state.folder import StateFolder
-from sluice.state.progress import FINAL_BATCH
+from sluice.state.steps import FINAL_BATCH, PLACE, Bound, Steps
 
 _FINISHED = "_FINISHED"
 _POLL_SECONDS = 0.1
@@ -37,25 +39,40 @@ class Locations:
 
 
 class StreamJob(ABC):
-    """A streaming query whose micro-batches are each handled by one repeatable ``step``."""
+    """A streaming query whose input is handled in numbered batches by one repeatable ``step``.
+
+    A batch is all the input that has arrived since the last one. ``max_files`` and ``max_rows``
+    cut that into smaller batches, which never changes the outcome; see ``state.steps``.
+    """
 
     input_schema = schemas.TRANSACTIONS
     reads_control = False
     reads_broker = False
+    waits_for_end = False
 
     def __init__(self, spark: SparkSession, at: Locations):
         self.spark = spark
         self.at = at
         self.state = StateFolder(spark, at.state)
+        self._steps = Steps(self.state / "steps")
 
-    def source(self, max_files: int | None) -> DataFrame:
-        return stream_log(self.spark, self.at.input, self.input_schema, max_files)
+    def source(self) -> DataFrame:
+        return stream_log(self.spark, self.at.input, self.input_schema)
+
+    def place(self, received: DataFrame) -> DataFrame:
+        """Add the ``PLACE`` by which rows may be cut into batches."""
+        return received.withColumn(PLACE, F.col("seq"))
 
     @abstractmethod
     def step(self, received: DataFrame, batch: int) -> None:
-        """Handle one micro-batch. After a failure it is called again with the same arguments."""
+        """Handle one batch. After a failure it is called again with the same arguments."""
 
-    def start(self, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self,
+        every: timedelta | None = None,
+        max_files: int | None = None,
+        max_rows: int | None = None,
+    ) -> StreamingQuery:
         """Start or resume: polling ``every`` so often, or else until the present input is done."""
         state = Folder(self.spark, self.at.state)
         checkpoint = state / "checkpoint"
@@ -63,20 +80,20 @@ class StreamJob(ABC):
             raise RuntimeError(f"the job in {state.path} was finished and takes no more input")
         if not checkpoint.exists() and Folder(self.spark, self.at.output).glob("*"):
             raise FileExistsError(f"{self.at.output} was not written with the state {state.path}")
+        source, bound = self._open(Bound(max_files, max_rows))
         writer = (
-            self.source(max_files)
-            .writeStream.outputMode("update")
+            source.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint.path)
-            .foreachBatch(self._run_step)
+            .foreachBatch(partial(self._run_steps, bound))
         )
         if every is None:
             return writer.trigger(availableNow=True).start()
         pause = every // timedelta(milliseconds=1)
         return writer.trigger(processingTime=f"{pause} milliseconds").start()
 
-    def catch_up(self, max_files: int | None = None) -> Self:
+    def catch_up(self, max_files: int | None = None, max_rows: int | None = None) -> Self:
         """Handle the input that is there now, and stop."""
-        self.start(max_files=max_files).awaitTermination()
+        self.start(None, max_files, max_rows).awaitTermination()
         return self
 
     def run_until(
@@ -84,10 +101,11 @@ class StreamJob(ABC):
         stop: Event,
         every: timedelta,
         max_files: int | None = None,
+        max_rows: int | None = None,
         patience: timedelta = timedelta(seconds=10),
     ) -> Self:
         """Run live until ``stop`` is set, and give the batch in progress some time to complete."""
-        query = self.start(every, max_files)
+        query = self.start(every, max_files, max_rows)
         while query.isActive and not stop.wait(_POLL_SECONDS):
             pass
         deadline = time.monotonic() + patience.total_seconds()
@@ -99,29 +117,57 @@ class StreamJob(ABC):
             raise failure
         return self
 
-    def finish(self, max_files: int | None = None) -> Self:
+    def finish(self, max_files: int | None = None, max_rows: int | None = None) -> Self:
         """Catch up and declare the input ended, which settles the records of its last instant."""
         state = Folder(self.spark, self.at.state)
         if not (state / _FINISHED).exists():
-            self.catch_up(max_files)
+            begun = (int(path.rpartition("/")[2]) for path in state.glob("checkpoint/offsets/[0-9]*"))
+            if self.waits_for_end:
+                self._steps.end_with(max(begun, default=-1) + 1)
+            self.catch_up(max_files, max_rows)
             state.touch(_FINISHED)
-        self._run_step(no_rows(self.spark, self.source(None).schema), FINAL_BATCH)
+        if self.waits_for_end and not self._steps.has_taken_the_last():
+            self._run_step(no_rows(self.spark, self.source().schema), FINAL_BATCH)
         return self
 
+    def _open(self, bound: Bound) -> tuple[DataFrame, Bound]:
+        """The stream, and the bound by which its micro-batches are still to be cut."""
+        return self.source(), bound
+
+    def _run_steps(self, bound: Bound, received: DataFrame, micro_batch: int) -> None:
+        with passing_stashes():
+            for rows, batch in self._steps.of(received, micro_batch, bound, self.place):
+                self._run_step(rows, batch)
+
     def _run_step(self, received: DataFrame, batch: int) -> None:
-        self.step(received, batch)
+        with passing_stashes():
+            self.step(received, batch)
         self.state.clear_work()
 
 
+class AnyOrderJob(StreamJob):
+    """A job to which the order of rows means nothing, so that it can take whole files at a time."""
+
+    def source(self, max_files: int | None = None) -> DataFrame:
+        return stream_log(self.spark, self.at.input, self.input_schema, max_files)
+
+    def _open(self, bound: Bound) -> tuple[DataFrame, Bound]:
+        return self.source(bound.max_files), replace(bound, max_files=None)
+
+
 class TwoStreamJob(StreamJob):
     """A job over two logs, read as one stream whose rows say ``is_control``."""
 
     control_schema = schemas.CONTROL
     reads_control = True
 
-    def source(self, max_files: int | None) -> DataFrame:
-        control = stream_log(self.spark, self.at.control, self.control_schema, max_files)
-        return self.merge(super().source(max_files), control)
+    def source(self) -> DataFrame:
+        control = stream_log(self.spark, self.at.control, self.control_schema)
+        return self.merge(super().source(), control)
+
+    def place(self, received: DataFrame) -> DataFrame:
+        """All flags come first, so no record is judged while a flag is still unread."""
+        return received.withColumn(PLACE, F.when(~F.col("is_control"), F.col("seq")))
 
     @property
     def merged_schema(self) -> str:
@@ -141,3 +187,12 @@ class TwoStreamJob(StreamJob):
             rows.where(~is_control).select(*StructType.fromDDL(self.input_schema).names),
             rows.where(is_control).select(*StructType.fromDDL(self.control_schema).names),
         )
+
+
+class TimeOrderedJob(TwoStreamJob):
+    """A job over two logs in joint ``ts`` order, whose newest instant waits for more input."""
+
+    waits_for_end = True
+
+    def place(self, received: DataFrame) -> DataFrame:
+        return received.withColumn(PLACE, F.unix_micros("ts"))

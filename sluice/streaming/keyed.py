@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import batched, groupby
 from typing import Protocol
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from sluice.functions.times import floor_div
 from sluice.operators.records import with_payload
-from sluice.plans.joins import join_matching
 from sluice.plans.ordered import ordered
 from sluice.plans.scans import following, latest, running_sum, upcoming
-from sluice.sources.tables import Table
+from sluice.plans.scratch import stash
+from sluice.sources.tables import GroupedTable, Table
 from sluice.state.progress import Cursor
 from sluice.streaming.job import Locations, StreamJob
 
@@ -53,7 +54,7 @@ class KeyedStateJob(StreamJob):
         self.logic = logic
         outcome = _outcome_schema(logic)
         self.output = Table(spark, at.output, f"{_KEY_SCHEMA}, {logic.emitted_schema}")
-        self.states = self.state.table("states", outcome[:-1])
+        self.states = GroupedTable(spark, f"{at.state}/states", outcome[:-1], KEY, F.isnull("state"))
         self._records = self.state.work_table("records", self.input_schema)
         self._outcome = self.state.work_table("outcome", outcome)
         self._cursor = Cursor(self.state / "cursor")
@@ -61,16 +62,15 @@ class KeyedStateJob(StreamJob):
     def step(self, received: DataFrame, batch: int) -> None:
         fresh = with_payload(self._cursor.advance(received, batch)).distinct()
         records = self._records.append(fresh, batch)
-        states, active = self.states.read(before=batch), records.select(*KEY).distinct()
+        states = stash(self.states.read(before=batch, keys=records))
         # Stored first, so that output and state agree even if the logic is not repeatable.
-        outcome = self._outcome.append(
-            self.logic(records, join_matching(states, active, KEY, "left_semi")), batch
-        )
+        outcome = self._outcome.append(self.logic(records, states), batch)
         emitted = outcome.where(F.col("emitted").isNotNull()).select(*KEY, "emitted.*")
         self.output.append(emitted, batch)
+        # A row without a state outdates an account's old ones, also if it is left with none.
         changed = outcome.where(F.col("state").isNotNull()).select(*KEY, "state")
-        idle = join_matching(states, active, KEY, "left_anti")
-        self.states.replace(idle.unionByName(changed), batch)
+        outdated = states.select(*KEY).distinct()
+        self.states.merge(changed.unionByName(outdated, allowMissingColumns=True), batch)
 
 
 @dataclass(frozen=True)
@@ -118,6 +118,44 @@ class Bundles:
         )
 
 
+@dataclass(frozen=True)
+class ChunkByChunk:
+    """Logic from a Python function ``(state, records) -> (new state, records to emit)``.
+
+    The records are pandas frames: one account's, in ``seq`` order, a bounded chunk at a time. The
+    state is a dict, or None at first and once deleted. A function that carries state cannot be
+    split, so one account's share of a batch is one task's work; bound the batch to bound that.
+    """
+
+    function: Callable[[dict | None, pd.DataFrame], tuple[dict | None, pd.DataFrame]]
+    state_schema: str
+    emitted_schema: str
+
+    def __call__(self, records: DataFrame, states: DataFrame) -> DataFrame:
+        schema = _outcome_schema(self)
+        arrow_schema, function = to_arrow_schema(schema), self.function
+        state_type, emitted_type = arrow_schema.types[-2:]
+
+        def run(key: tuple, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def outcome(states: pa.Array, emitted: pa.Array) -> pa.RecordBatch:
+                keys = [pa.repeat(part, len(states)) for part in key]
+                return pa.record_batch([*keys, states, emitted], arrow_schema)
+
+            state = None
+            for chunk in chunks:
+                state = next(iter(chunk["state"].drop_null().to_pylist()), state)
+                if own := chunk.filter(chunk["state"].is_null()).drop_columns("state"):
+                    state, frame = function(state, own.to_pandas())
+                    if len(frame):
+                        emitted = pa.RecordBatch.from_pandas(frame, pa.schema(emitted_type))
+                        yield outcome(pa.nulls(len(frame), state_type), emitted.to_struct_array())
+            yield outcome(pa.array([state], state_type), pa.nulls(1, emitted_type))
+
+        merged = records.unionByName(states, allowMissingColumns=True)
+        in_order = merged.repartition(*KEY).sortWithinPartitions(*KEY, "seq")
+        return in_order.groupBy(*KEY).applyInArrow(run, schema)
+
+
 @dataclass(frozen=True)
 class RecordByRecord:
     """Logic from a Python function ``(state, record) -> (new state, records to emit)``.

@@ -13,11 +13,12 @@ from sluice.operators.delivery import with_next_delivery
 from sluice.operators.gate import LEVEL, assign_releases
 from sluice.plans.ordered import ordered
 from sluice.plans.scans import running_min, running_sum
+from sluice.plans.scratch import stash
 from sluice.sources import schemas
 from sluice.sources.tables import KeyedTable, Table
 from sluice.state.progress import Cursor, Frontier
 from sluice.streaming.gate import ControlledJob
-from sluice.streaming.job import Locations, StreamJob, TwoStreamJob
+from sluice.streaming.job import AnyOrderJob, Locations, TimeOrderedJob
 
 ALERT_DEPTHS = [10**power for power in range(1, 19)]
 
@@ -41,7 +42,7 @@ class GateMetricsJob(ControlledJob):
             "shard bigint, window_start timestamp, passed bigint, held bigint, held_bytes bigint",
             key=["shard", "window_start"],
         )
-        self._cursor = Cursor(self.state / "cursor")
+        self._cursor = Cursor(self.state / "cursor", any_order=True)
 
     def step(self, received: DataFrame, batch: int) -> None:
         key, closed = self.output.key, F.col("closed")
@@ -55,13 +56,9 @@ class GateMetricsJob(ControlledJob):
             closed.cast("bigint").alias("held"),
             F.when(closed, byte_size(F.col("payload"))).otherwise(0).alias("held_bytes"),
         ).distinct()
-        changed = (
-            increments.unionByName(self.output.read(before=batch), allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(*totals, F.count("seq").alias("new_records"))
-            .where(F.col("new_records") > 0)
-        )
-        self.output.merge(changed, batch)
+        added = stash(increments.groupBy(*key).agg(*totals))
+        changed = added.unionByName(self.output.read(before=batch, keys=added))
+        self.output.merge(changed.groupBy(*key).agg(*totals), batch)
 
 
 class BacklogAlertJob(ControlledJob):
@@ -107,7 +104,7 @@ class BacklogAlertJob(ControlledJob):
         )
 
 
-class DeliveryTimeoutJob(TwoStreamJob):
+class DeliveryTimeoutJob(TimeOrderedJob):
     """Report transactions that the delivery log, given as ``control``, did not bring in time.
 
     Both logs must arrive in joint ``ts`` order, give or take ``grace``. A transaction is
@@ -153,7 +150,7 @@ class DeliveryTimeoutJob(TwoStreamJob):
         return self._undelivered.read(before).where(~F.col("overdue"))
 
 
-class HeavyAccountsJob(StreamJob):
+class HeavyAccountsJob(AnyOrderJob):
     """Track the busiest accounts in a fixed number of counters.
 
     This is the mergeable Misra-Gries summary (Agarwal et al., "Mergeable Summaries", 2012): a

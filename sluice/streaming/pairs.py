@@ -2,21 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.envelopes import tagged
 from sluice.functions.flags import ignore_case
-from sluice.functions.times import shifted
+from sluice.functions.times import micros, shifted
 from sluice.operators.gate import EDGE_HOLD, order_releases
 from sluice.operators.joins import PAIR_TOLERANCE, pair_within
 from sluice.operators.sequencing import continue_numbering, end_positions
 from sluice.plans.ordered import ordered
+from sluice.plans.scans import running_max
+from sluice.plans.scratch import stash
 from sluice.sources import schemas
 from sluice.sources.tables import Table
 from sluice.state.backlog import IncrementalGate
 from sluice.state.progress import ClockedCursor, Frontier
-from sluice.streaming.job import Locations, TwoStreamJob
+from sluice.state.steps import PLACE
+from sluice.streaming.job import Locations, TimeOrderedJob, TwoStreamJob
 
 _PAIR = "shard bigint, seq bigint, flag_seq bigint, account string"
 
@@ -33,12 +36,11 @@ class _PairingJob(TwoStreamJob):
 
     def _new_pairs(self, kept: DataFrame, fresh: DataFrame) -> DataFrame:
         """The pairs with at least one fresh side."""
-        kept_records, kept_flags = self.split(kept)
-        fresh_records, fresh_flags = self.split(fresh)
-        all_flags = kept_flags.unionByName(fresh_flags)
-        return pair_within(fresh_records, all_flags, self.tolerance).unionByName(
-            pair_within(kept_records, fresh_flags, self.tolerance)
-        )
+        rows = kept.unionByName(fresh.withColumn("fresh", F.lit(True)), allowMissingColumns=True)
+        records = rows.where("NOT is_control").drop("is_control", "flag")
+        flags = rows.where("is_control").withColumnRenamed("fresh", "fresh_flag")
+        pairs = pair_within(records, flags, self.tolerance, carried=["fresh_flag"])
+        return pairs.where("fresh OR fresh_flag")
 
 
 class IntervalJoinJob(_PairingJob):
@@ -55,22 +57,43 @@ class IntervalJoinJob(_PairingJob):
             self.state / "cursor", self.merged_schema, "is_control boolean, shard bigint"
         )
 
+    def place(self, received: DataFrame) -> DataFrame:
+        """By their shard's clock, which keeps each in ``seq`` order and the two logs in step."""
+        shards = ordered(received, ["is_control", "shard"], ["seq"]).distinct()
+        return stash(shards.scan(**{PLACE: running_max(F.unix_micros("ts"))}).rows)
+
     def step(self, received: DataFrame, batch: int) -> None:
-        ts, clock = F.col("ts"), F.col("clock")
         clocked = self._cursor.advance(received, batch)
-        fresh = clocked.where(shifted(ts, self.tolerance) >= clock).drop("clock")
+        fresh = clocked.where(shifted(F.col("ts"), self.tolerance) >= F.col("clock")).drop("clock")
         kept = self.recent.read(before=batch)
+        pairs = self._new_pairs(kept.where(self._is_within_reach(fresh)), fresh)
         envelope = tagged(F.col("flag"), F.col("payload"))
-        self.output.append(self._new_pairs(kept, fresh).withColumn("envelope", envelope), batch)
-
+        self.output.append(pairs.withColumn("envelope", envelope), batch)
+
+        clocks = self._cursor.clocks(batch)
+        staying = self._still_pairable(fresh, clocks)
+        if self.recent.is_worth_rewriting(staying, batch):
+            self.recent.replace(self._still_pairable(kept.unionByName(fresh), clocks), batch)
+        else:
+            self.recent.append(staying, batch)
+
+    def _is_within_reach(self, fresh: DataFrame) -> Column:
+        """A filter for the scan of kept rows: only times that the other log's new rows reach."""
+        time, reach, is_near = F.unix_micros("ts"), micros(self.tolerance), F.lit(False)
+        for side, first, last in fresh.groupBy("is_control").agg(F.min(time), F.max(time)).collect():
+            bounds = (F.timestamp_micros(F.lit(own)) for own in (first - reach, last + reach))
+            is_near |= (F.col("is_control") != side) & F.col("ts").between(*bounds)
+        return is_near
+
+    def _still_pairable(self, rows: DataFrame, clocks: DataFrame) -> DataFrame:
         # The other log may still bring rows one tolerance behind its clock, which reach one more.
-        other_clocks = self._cursor.clocks(batch).withColumn("is_control", ~F.col("is_control"))
-        rows = kept.unionByName(fresh).join(other_clocks, ["is_control", "shard"], "left")
-        can_match = clock.isNull() | (shifted(ts, 2 * self.tolerance) >= clock)
-        self.recent.replace(rows.where(can_match), batch)
+        other_clocks, clock = clocks.withColumn("is_control", ~F.col("is_control")), F.col("clock")
+        can_match = clock.isNull() | (shifted(F.col("ts"), 2 * self.tolerance) >= clock)
+        pairable = rows.join(other_clocks, ["is_control", "shard"], "left").where(can_match)
+        return pairable.sortWithinPartitions("ts")
 
 
-class WindowedGateJob(_PairingJob):
+class WindowedGateJob(TimeOrderedJob, _PairingJob):
     """Hold every pair of a transaction and a nearby flag until the shard's next falling edge.
 
     Both logs must arrive in joint ``ts`` order, give or take ``grace``.

@@ -1,22 +1,26 @@
-"""Jobs that end in a broker topic: the whole gate between topics, or just the sending."""
+"""Jobs around an output topic: the whole gate between topics, the sending, and the reading."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.functions.flags import MatchRule, contains
-from sluice.operators.control import GATE_KEY
+from sluice.operators.control import GATE_KEY, Control
 from sluice.operators.gate import LEVEL, Policy
 from sluice.operators.records import as_control, as_transactions, decode, encode
 from sluice.operators.sequencing import advanced, continue_numbering
 from sluice.plans.ordered import ordered
 from sluice.sources import schemas
-from sluice.sources.broker import Broker, Topics, stream_wire_records
+from sluice.sources.broker import Broker, Topics, from_kafka, stream_wire_records
+from sluice.sources.logs import stream_log, stream_texts
 from sluice.sources.tables import Table
 from sluice.state.folder import StateFolder
-from sluice.streaming.gate import ArrivalGateJob, GateJob
-from sluice.streaming.job import Locations, StreamJob
+from sluice.state.progress import Cursor
+from sluice.state.steps import PLACE
+from sluice.streaming.gate import ArrivalGateJob, GateJob, WallClockGateJob
+from sluice.streaming.job import Locations, StreamJob, TwoStreamJob
 
 RELEASE_ORDER = ("release_seq", "emit_pos")
 
@@ -47,6 +51,7 @@ class SendJob(StreamJob):
 
     ``value`` is the column to send, and ``order`` the numbers that order a shard. The defaults fit
     the holding gates; the drop and buffer gates have ``out_value`` in the order of ``seq``.
+    A record's time is its ``out_ts``, else its ``ts``, else the time of sending.
     """
 
     def __init__(
@@ -66,22 +71,62 @@ class SendJob(StreamJob):
         self._value = value
         self._order = order
 
-    def source(self, max_files: int | None) -> DataFrame:
-        if max_files is not None:
-            raise ValueError("a release may span files, so they must be sent together")
-        return super().source(None)
+    def source(self) -> DataFrame:
+        schema = f"{self.input_schema}, out_ts timestamp, ts timestamp"
+        return stream_log(self.spark, self.at.input, schema, optional=["out_ts", "ts"])
+
+    def place(self, received: DataFrame) -> DataFrame:
+        return received.withColumn(PLACE, F.col(self._order[0]))
 
     def step(self, received: DataFrame, batch: int) -> None:
-        records = received.withColumns({"payload": F.col(self._value), "ts": F.current_timestamp()})
+        ts = F.coalesce("out_ts", "ts", F.current_timestamp())
+        records = received.withColumns({"payload": F.col(self._value), "ts": ts})
         self._outbox.post(records, self._order, batch)
 
 
-class RelayJob(ArrivalGateJob):
-    """Gate the input topic by the control topic, and number the result as the output topic.
+class ConsumeJob(StreamJob):
+    """Read an output topic into a table that has each record once, with its own ``seq`` and ``ts``.
+
+    Sending is at least once, so a message may be a repeat of any earlier one. The topic is read
+    from the ``broker``, or else from the input, a folder of its messages. ``first_offset`` is where
+    a record first stood in the topic.
+    """
+
+    input_schema = schemas.MESSAGES
+    reads_broker = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        at: Locations,
+        broker: Broker | None = None,
+        topics: Topics = Topics(),
+    ):
+        super().__init__(spark, at)
+        self.broker = broker
+        self.topics = topics
+        self.output = Table(spark, at.output, f"{schemas.TRANSACTIONS}, first_offset bigint")
+        self._cursor = Cursor(self.state / "cursor", any_order=True)
+
+    def source(self) -> DataFrame:
+        live = self.broker and self.broker.messages(self.spark, self.topics.output)
+        return from_kafka(super().source() if live is None else live, "offset")
+
+    def place(self, received: DataFrame) -> DataFrame:
+        return received.withColumn(PLACE, F.col("offset"))
+
+    def step(self, received: DataFrame, batch: int) -> None:
+        messages = as_transactions(decode(self._cursor.advance(received, batch)))
+        records = messages.groupBy(*self.output.schema.names[:-1])
+        self.output.append(records.agg(F.min("offset").alias("first_offset")), batch)
+
+
+class _Relay(TwoStreamJob, GateJob):
+    """A gate that numbers its result as the output topic.
 
     Output, backlog and read positions all advance by the same batch number, so the output table
     holds each record exactly once. With a ``broker`` the topics are read from it, and each stored
-    batch is then sent to it; without one, the input is a Parquet log of wire records.
+    batch is then sent to it.
     """
 
     output_schema = _SENT
@@ -103,13 +148,43 @@ class RelayJob(ArrivalGateJob):
         self._released = self.state.work_table("released", GateJob.output_schema)
         self._outbox = _Outbox(self.output, self.state, broker, topics.output)
 
-    def source(self, max_files: int | None) -> DataFrame:
-        wire = stream_wire_records(self.spark, self.broker or self.at.input, self.topics, max_files)
+    def source(self) -> DataFrame:
+        if self.at.control and not self.broker:
+            return self.merge(
+                stream_texts(self.spark, self.at.input, self.input_schema),
+                stream_texts(self.spark, self.at.control, self.control_schema),
+            )
+        wire = stream_wire_records(self.spark, self.broker or self.at.input, self.topics)
         records = as_control(as_transactions(decode(wire)))
         is_control = (F.col("topic") == self.topics.control) & (F.col("flag_key") == self.flag_key)
         relevant = records.where((F.col("topic") == self.topics.input) | is_control)
-        return relevant.withColumn("is_control", is_control)
+        merged = relevant.withColumn("is_control", is_control)
+        return merged.select(*StructType.fromDDL(self.merged_schema).names)
+
+    def _relay(self, transactions: DataFrame, control: Control, batch: int) -> None:
+        super()._relay(transactions, control, batch)
+        released = self._released.read_batches([batch]).withColumnRenamed("out_ts", "ts")
+        was_held = F.col("seq") != F.col("release_seq")
+        self._outbox.post(released.withColumn("was_held", was_held), RELEASE_ORDER, batch)
+
+
+class RelayJob(_Relay, ArrivalGateJob):
+    """The arrival gate between topics, whose output does not depend on when it runs.
 
-    def _emit(self, released: DataFrame, batch: int) -> None:
-        stored = self._released.append(released, batch)
-        self._outbox.post(stored.withColumnRenamed("out_ts", "ts"), RELEASE_ORDER, batch)
+    The topics are a ``broker``'s. Without one, input and control are two folders, with keys and
+    values as text or as bytes; or the input alone is a log of both topics' wire records.
+    """
+
+
+class LiveRelayJob(_Relay, WallClockGateJob):
+    """The gate between topics by the current flag; replays are stamped with the wall clock.
+
+    The topics are a ``broker``'s. Without one, input and control are two folders, with keys and
+    values as text or as bytes; or the input alone is a log of both topics' wire records.
+    """
+
+    output_schema = f"{_SENT}, was_held boolean"
+
+    def step(self, received: DataFrame, batch: int) -> None:
+        transactions, updates = self.split(received)
+        self._relay(transactions, self.control(batch, updates), batch)

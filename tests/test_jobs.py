@@ -1,13 +1,20 @@
 """Batch jobs write what they should, and can be run again, also after a crash."""
 
+from dataclasses import asdict, replace
+from pathlib import Path
+
 import pytest
 
-from sluice.jobs import buffer, gate, logs, stores
+from sluice.jobs import buffer, gate, logs, screening, stores
 from sluice.sources import schemas
+from sluice.sources.logs import read_log
 from sluice.sources.tables import load
+from sluice.streaming.ingest import TapJob
 from tests.feeds import crashes_enabled, deliver, despite_crashes, publish, send
 from tests.support import record, second, update, values, write_log
 
+GOOD = '{"amount":"1.00"}'
+
 
 @pytest.fixture(autouse=True)
 def crashes():
@@ -23,11 +30,39 @@ def saved_positions(folder, next_seq):
 def test_gating_a_history_again_leaves_both_tables_the_same(spark, at):
     send(at, record(1), record(3), record(3))
     publish(at, update(2, "ACTIVE"))
-    for run in (0, 1):
+    for _ in range(3):
+        gate.gate_history(spark, at.input, at.control, at.output)
+        assert values(load(spark, f"{at.output}/output"), "seq", "status") == [(1, "direct")]
+        assert values(load(spark, f"{at.output}/backlog"), "seq", "status") == [(3, "pending")]
+    assert [path.name for path in Path(at.output).glob("*/*")] == ["batch=0"] * 2
+
+
+def test_the_next_job_reads_only_the_present_rows_of_a_table(spark, at, tmp_path):
+    schema = f"{schemas.TRANSACTIONS}, packed string"
+    for seq in range(3):
+        deliver([record(seq, "account-1", GOOD, packed="x")], schema, at.input)
+        stores.compact_changelog(spark, at.input, f"{at.output}/compacted")
+        logs.validate_log(spark, at.input, at.output)
         gate.gate_history(spark, at.input, at.control, at.output)
-        tables = values(load(spark, at.output), "table", "seq", "status")
-        assert tables == [("backlog", 3, "pending"), ("output", 1, "direct")]
-        assert spark.read.parquet(f"{at.output}/batch={run}/table=backlog").count() == 1
+    expected = {"compacted": [2], "clean": [0, 1, 2], "quarantine": [], "output": [0, 1, 2]}
+    for table, seqs in expected.items():
+        assert values(read_log(spark, f"{at.output}/{table}", "seq bigint"), "seq") == seqs
+    tap = TapJob(spark, replace(at, input=f"{at.output}/clean", output=f"{tmp_path}/tapped"))
+    assert values(tap.catch_up().output.read(), "seq") == [0, 1, 2]
+
+
+def test_screening_again_changes_no_file(spark, at, tmp_path):
+    send(at, record(0), *(record(seq, "account-1", GOOD) for seq in (1, 2, 100, 200, 300)))
+    publish(at, update(50, "ACTIVE"), update(150, "INACTIVE"), update(250, "ACTIVE"))
+
+    def run():
+        fates = screening.screen_and_relay(spark, **asdict(at), max_rows=2)
+        return [fate for _, fate in values(fates, "seq", "fate")], {*tmp_path.rglob("*.parquet")}
+
+    first = run()
+    assert first[0] == ["quarantined", "direct", "resend", "replayed", "direct", "pending"]
+    assert len([*Path(at.output).glob("released/batch=*")]) == 2
+    assert run() == first
 
 
 def test_loads_carry_the_backlog_and_apply_once_each(spark, at, tmp_path):
@@ -138,11 +173,10 @@ def test_the_cleaned_log_has_each_accepted_record_once(spark, at):
 
 
 def test_faulty_records_are_quarantined_unchanged(spark, at):
-    good = '{"amount":"1.00"}'
-    send(at, record(1, "account-1", good), record(2, "account-1", " x "))
+    send(at, record(1, "account-1", GOOD), record(2, "account-1", " x "))
     logs.validate_log(spark, at.input, at.output)
-    expected = [("clean", good, "ok"), ("quarantine", " x ", "no_amount")]
-    assert values(load(spark, at.output), "table", "payload", "verdict") == expected
+    for table, row in {"clean": (GOOD, "ok"), "quarantine": (" x ", "no_amount")}.items():
+        assert values(load(spark, f"{at.output}/{table}"), "payload", "verdict") == [row]
 
 
 def test_a_buffer_waits_for_exactly_inactive_and_is_replayed_once(spark, at):

@@ -1,19 +1,20 @@
 """Queries whose result is not fixed, against exact answers and the bounds that they promise."""
 
 import math
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.queries import delivery, holds, logs, streams, traffic
+from sluice.queries import delivery, holds, live, logs, streams, traffic
 from sluice.queries import shared_sql as sql
 from sluice.queries.inputs import Inputs
 from sluice.reports.models import traffic_forecast
 from tests.awkward import Awkward, write_folder
-from tests.oracle import rows_of
-from tests.support import dicts, values
+from tests.oracle import assert_matches_sql, columns_of, rows_of
+from tests.support import START, dicts, record, transactions, values
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -150,12 +151,30 @@ def test_the_relay_emits_what_the_two_stream_gate_does(spark, folder):
     assert_numbered_from_zero(values(found, "shard", "seq"))
 
 
-def test_the_wall_clock_gate_emits_each_shard_up_to_its_last_release(spark, folder):
-    found = streams.hold_release_wall_clock(spark, folder)
-    ends = dict(values(found, "shard", "release_seq"))
-    query = f"WITH {sql.TAKEN} SELECT shard, seq, account, payload FROM taken ORDER BY ALL"
-    expected = [row for row in rows_of(query, folder) if row[1] <= ends.get(row[0], -math.inf)]
-    assert values(found, "shard", "seq", "account", "payload") == expected
+@pytest.mark.parametrize(
+    "query, statement, clock",
+    [
+        (
+            live.hold_release_wall_clock,
+            live.WALL_CLOCK_RELEASES_SQL,
+            "seq != release_seq, unix_millis(out_ts)",
+        ),
+        (
+            live.live_topic_relay,
+            live.LIVE_TOPIC_RECORDS_SQL,
+            "direct_ts IS NULL, unix_millis(replay_ts)",
+        ),
+        (live.live_drop_gate, live.LIVE_PASSED_RECORDS_SQL, "true, processed_ms"),
+        (live.live_buffer_gate, live.LIVE_ROUTES_SQL, "route != 'buffered', processed_ms"),
+    ],
+    ids=["gate", "relay", "drop", "buffer"],
+)
+def test_a_live_gate_goes_by_each_runs_flag_and_the_clock(spark, folder, query, statement, clock):
+    began = time.time_ns() // 10**6
+    found = query(spark, folder)
+    assert_matches_sql(found.select(columns_of(statement, folder)), statement, folder)
+    stamps = found.selectExpr(*clock.split(", ")).distinct().collect()
+    assert all(began <= millis <= time.time() * 1000 for is_stamped, millis in stamps if is_stamped)
 
 
 def test_the_forecast_is_no_worse_than_hourly_means_on_held_out_days(spark, folder):
@@ -181,3 +200,17 @@ def test_the_forecast_does_not_look_past_the_cut(spark, sample_data):
         for rows in (log, log.where(F.col("ts") < cut))
     )
     assert [row[2] for row in whole] == pytest.approx([row[2] for row in cut_off])
+
+
+def test_the_forecast_learns_from_the_oldest_days_but_not_from_a_wrong_clock(spark):
+    def predicted(hourly_at_first: int, *strays: dict) -> float:
+        rows = [
+            record(3600 * hour + number)
+            for hour in range(-30 * 24, 0)
+            for number in range(hourly_at_first if hour < -20 * 24 else 2)
+        ]
+        forecast = traffic_forecast(transactions(spark, *rows, *strays), START, hours=7 * 24)
+        return forecast.agg(F.avg("predicted")).first()[0]
+
+    assert predicted(2, record(-(10**9))) == pytest.approx(2, rel=0.01)
+    assert predicted(8) > 2.3

@@ -158,3 +158,16 @@ def test_a_sender_that_never_stops_repeating_itself(spark, split_everything):
             accepted = seq, now
     resends = find_resends(transactions(spark, *rows), timedelta(seconds=10))
     assert values(resends, "seq", "accepted_seq", "gap_ms") == expected
+
+
+def test_a_flood_of_one_content_with_microsecond_clocks(spark):
+    times = [seq * 97 + seq % 7 * 11 for seq in range(2_000_000)]
+    accepted = [0]
+    for seq, time in enumerate(times):
+        if time - times[accepted[-1]] > 60_000_000:
+            accepted.append(seq)
+    columns = "0L AS shard", "id AS seq", "'a' AS account", "'p' AS payload"
+    log = spark.range(len(times)).selectExpr(*columns, "timestamp_micros(id * 97 + id % 7 * 11) ts")
+    runs = find_resends(log).groupBy("accepted_seq").count()
+    ends = [*accepted[1:], len(times)]
+    assert values(runs, *runs.columns) == [(seq, end - seq - 1) for seq, end in zip(accepted, ends)]

@@ -90,6 +90,12 @@ def test_broker_messages_map_to_wire_records_and_back(spark):
     assert sent == [{"topic": "t", "partition": 3, "key": b"k", "value": None}] * 2
 
 
+def test_each_shard_is_sent_by_a_task_of_its_own(spark):
+    wire = frame(spark, [record(seq, shard=seq % 6) for seq in range(30)], schemas.WIRE_RECORDS)
+    tasks = to_kafka(wire).select("partition", F.spark_partition_id().alias("task"))
+    assert {*map(tuple, tasks.collect())} == {(shard, shard) for shard in range(6)}
+
+
 def test_broker_options_stay_out_of_messages():
     # The password is made up for the test.
     assert "secret" not in repr(Broker({"kafka.ssl.key.password": "secret"}))

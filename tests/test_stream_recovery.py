@@ -9,6 +9,7 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ from sluice.queries.inputs import LOGS
 from sluice.streaming.forwarding import BufferGate, DropGateJob
 from sluice.streaming.gate import ArrivalGateJob, GateJob, ReopeningGateJob
 from sluice.streaming.ingest import ControlTotalsJob, FlagTableJob, IngestJob, TapJob
-from sluice.streaming.keyed import Bundles, KeyedStateJob, RecordByRecord
+from sluice.streaming.keyed import Bundles, ChunkByChunk, KeyedStateJob, RecordByRecord
 from sluice.streaming.monitors import BacklogAlertJob, DeliveryTimeoutJob, GateMetricsJob
 from sluice.streaming.pairs import IntervalJoinJob, WindowedGateJob
 from tests.awkward import Awkward, write_folder
@@ -61,6 +62,20 @@ def in_threes() -> RecordByRecord:
     return RecordByRecord(bundle, state_schema, Bundles.emitted_schema, chunk_rows=7)
 
 
+def numbering() -> ChunkByChunk:
+    def number(state: dict | None, records: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
+        before = state["seen"] if state else 0
+        return {"seen": before + len(records)}, records.assign(number=before + 1 + records.index)
+
+    return ChunkByChunk(number, "seen bigint", "seq bigint, number bigint")
+
+
+NUMBERED_SQL = """
+SELECT DISTINCT shard, account, seq, dense_rank() OVER (PARTITION BY shard, account ORDER BY seq)
+    AS number
+FROM txn_log WHERE payload IS NOT NULL
+"""
+
 WITH_FLAGS, WITH_ACCOUNT_FLAGS = ("txn_log", "flag_log"), ("txn_log", "account_flags")
 
 CASES = {
@@ -95,6 +110,7 @@ CASES = {
     "python_logic": Case(
         partial(KeyedStateJob, logic=in_threes()), streams.CALLER_STATEFUL_PROCESSOR_SQL
     ),
+    "pandas_logic": Case(partial(KeyedStateJob, logic=numbering()), NUMBERED_SQL),
     "metrics": Case(GateMetricsJob, streams.STREAM_GATE_METRICS_SQL),
     "alerts": Case(BacklogAlertJob, streams.STREAM_BACKLOG_ALERTS_SQL),
     "flag_table": Case(FlagTableJob, streams.FLAG_TABLE_UPSERT_SQL, ("account_flags",)),

@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from threading import Event
 
@@ -12,6 +13,7 @@ import pytest
 
 from sluice.operators.gate import PER_KEY
 from sluice.sources import schemas
+from sluice.sources.broker import to_kafka
 from sluice.sources.logs import stream_log
 from sluice.streaming.forwarding import BufferGate
 from sluice.streaming.gate import GateJob, ReopeningGateJob, WallClockGateJob
@@ -19,9 +21,9 @@ from sluice.streaming.ingest import IngestJob, TapJob
 from sluice.streaming.job import Locations
 from sluice.streaming.monitors import BacklogAlertJob, DeliveryTimeoutJob, HeavyAccountsJob
 from sluice.streaming.pairs import IntervalJoinJob, WindowedGateJob
-from sluice.streaming.relay import RelayJob, SendJob
+from sluice.streaming.relay import ConsumeJob, LiveRelayJob, RelayJob, SendJob
 from tests.feeds import deliver, publish, send
-from tests.support import dicts, record, second, update, values
+from tests.support import dicts, frame, record, second, update, values
 
 
 def wire(topic: str, seq: int, key: bytes | None, value: bytes | None) -> dict:
@@ -71,12 +73,12 @@ def test_a_backlog_from_several_large_batches_leaves_in_one_order(spark, at, spl
     assert values(output, "emit_pos", "seq") == [*enumerate(in_order, 1)]
 
 
-def test_the_ledger_shows_a_record_that_came_out_of_order(spark, at):
+def test_the_ledger_accounts_for_every_row_of_files_that_overlap(spark, at):
     publish(at, update(4, "ACTIVE"), update(9, "x", flag_key="other"))
     send(at, record(1), record(2, payload=None), record(5))
     send(at, record(1), record(3))
     job = GateJob(spark, at).catch_up(max_files=1)
-    fates = {"copies": 1, "skipped": 1, "emitted": 1, "held": 1, "unaccounted": 1}
+    fates = {"copies": 1, "skipped": 1, "emitted": 2, "held": 1, "unaccounted": 0}
     assert dicts(job.ledger()) == [{"shard": 0, "received": 5, **fates}]
     assert values(job.audit.read(), "seq") == [1, 1, 2, 3, 5]
     assert values(job.flag_audit.read(), "seq", "received_batch") == [(4, 0), (9, 0)]
@@ -87,7 +89,7 @@ def test_state_does_not_pile_up_within_a_run(spark, at):
         send(at, record(seq))
     GateJob(spark, at).catch_up(max_files=1)
     versions = Counter(path.parent.name for path in Path(at.state).rglob("batch=*"))
-    assert versions == {"audit": 4, "flag_audit": 2, "ends": 2, "index": 2, "records": 1}
+    assert versions == {"audit": 4, "seen": 4, "flag_audit": 2, "ends": 2, "index": 2, "records": 1}
 
 
 def test_state_is_bound_to_its_policy(spark, at):
@@ -166,6 +168,33 @@ def test_the_relay_numbers_its_output_on_and_sends_what_it_stored(spark, at):
     assert broker.sent == values(job.output.read(), "topic", "seq", "key_bytes") == expected
 
 
+def test_the_live_relay_decodes_folders_of_bytes_and_keeps_direct_times(spark, at):
+    def run(seq: int, flag: bytes) -> list:
+        deliver([wire("flags", seq + 100, b"gate", flag)], schemas.WIRE_RECORDS, at.control)
+        deliver([wire("in", seq, "é".encode(), b"")], schemas.WIRE_RECORDS, at.input)
+        return values(LiveRelayJob(spark, at).catch_up().output.read(), "seq", "key_bytes", "ts")
+
+    assert run(1, b"ACTIVE") == []
+    began = datetime.now(UTC)
+    replayed, direct = run(2, b"INACTIVE")
+    assert began <= replayed[2] <= datetime.now(UTC)
+    assert direct == (1, "é".encode(), second(2))
+
+
+def test_a_consumer_takes_each_record_once_with_its_own_time(spark, at):
+    offsets = count()
+
+    def receive(*seqs: int) -> list:
+        records = [wire("output", seq, None, b"") | {"ts": second(seq + 1e-6)} for seq in seqs]
+        sent = dicts(to_kafka(frame(spark, records, schemas.WIRE_RECORDS)))
+        placed = [message | {"offset": next(offsets), "timestamp": second(99)} for message in sent]
+        deliver(placed, schemas.MESSAGES, at.input)
+        return values(ConsumeJob(spark, at).catch_up().output.read(), "seq", "ts", "first_offset")
+
+    assert receive(1, 5, 5) == receive(1, 5) == [(1, second(1.000001), 0), (5, second(5.000001), 1)]
+    assert [(seq, offset) for seq, _, offset in receive(3, 5, 6)] == [(1, 0), (3, 5), (5, 1), (6, 7)]
+
+
 def test_ingest_and_send_put_the_windowed_gate_between_topics(spark, at, tmp_path):
     def stage(name: str, **inputs: str) -> Locations:
         return Locations(**inputs, output=f"{tmp_path}/{name}", state=f"{at.state}/{name}")
@@ -186,7 +215,7 @@ def test_an_alert_comes_in_the_batch_that_causes_it_and_only_once(spark, at):
     publish(at, update(0, "ACTIVE"))
     for seqs in (range(9), [9], [], range(10, 120)):
         send(at, *map(record, seqs))
-    output = BacklogAlertJob(spark, at).catch_up(max_files=1).output
+        output = BacklogAlertJob(spark, at).catch_up().output
     alerts = values(output.read_batches(output.batches()), "batch", "seq", "depth", "first_seq")
     assert alerts == [(1, 9, 10, 0), (3, 99, 100, 0)]
 
