@@ -14,6 +14,7 @@ from sluice.operators.gate import (
     order_releases,
     status,
 )
+from sluice.operators.records import with_payload
 from sluice.operators.stores import stored_items
 from sluice.sources import schemas
 from sluice.sources.logs import read_control, read_log, read_transactions
@@ -71,7 +72,7 @@ class GateLoads:
         record = "shard bigint, seq bigint, ts timestamp, account string, first_load int"
         self._state = StateFolder(spark, state)
         self._gate = IncrementalGate(self._state / "gate", record, policy)
-        self._cursor = Cursor(self._state / "cursor")
+        self._cursor = Cursor(self._state / "cursor", history=self.statuses)
 
     def apply(self, load: int, transactions: DataFrame, control: Control) -> None:
         """Insert a load's records, and update the pending ones that it releases."""
@@ -80,6 +81,7 @@ class GateLoads:
             return
         if load > due:
             raise ValueError(f"load {due} has to be applied before load {load}")
+        transactions = with_payload(transactions)
         records = control.admit(self._cursor.advance(transactions, load))
         released = self._gate.advance(
             records.withColumn("first_load", F.lit(load)), load, transactions

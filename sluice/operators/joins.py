@@ -97,16 +97,15 @@ def pair_within(
     slot = max(2 * tolerance, timedelta(seconds=1))
     ts, flag_ts = F.col("ts"), F.col("flag_ts")
     reach = [period_number(shifted(flag_ts, by), slot) for by in (-tolerance, tolerance)]
-    flags = (
-        account_flags.where(F.col("flag").isNotNull())
-        .selectExpr("shard", "account", "flag", "seq AS flag_seq", "ts AS flag_ts", *carried)
-        .distinct()
-        .withColumn("_slot", F.explode(F.sequence(*reach)))
+    events = account_flags.where(F.col("flag").isNotNull()).selectExpr(
+        "shard", "account", "flag", "seq AS flag_seq", "ts AS flag_ts", *carried
     )
+    flag_log = events.withColumn("_slot", F.explode(F.sequence(*reach)))
+    flags = events.distinct().withColumn("_slot", F.explode(F.sequence(*reach)))
     log = transactions.withColumn("_slot", period_number(ts, slot))
     records = with_payload(log).where(F.col("account").isNotNull())
     return (
-        salted_join(records, flags, ["_slot", "account", "shard"], "inner", log)
+        salted_join(records, flags, ["_slot", "account", "shard"], "inner", log, flag_log)
         .where(F.abs(micros_between(ts, flag_ts)) <= micros(tolerance))
         .drop("_slot")
         .distinct()

@@ -71,7 +71,7 @@ def _chained_records(transactions: DataFrame, reach: int) -> DataFrame:
 
 def _first_hops(instants: DataFrame, reach: int) -> DataFrame:
     """Each chain's head and instants with ``next``: the time accepted after them, if they are."""
-    heads = instants.select(*_CHAIN, F.lit(0).alias("at"), F.col("head_seq").alias("seq")).distinct()
+    heads = instants.selectExpr(*_CHAIN, "0L AS at", "head_seq AS seq").distinct()
     timeline = ordered(instants.unionByName(heads), _CHAIN, ["at"], instants)
     nodes = stash(timeline.scan(next=following(F.col("at"))).rows)
     return _hop(nodes.withColumn("next", F.col("at") + reach), nodes)

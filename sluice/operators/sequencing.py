@@ -53,7 +53,8 @@ def cut_into_loads(log: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
         return [numbered.where(f"load = {n + 1}").drop("load") for n in range(len(cuts) + 1)]
     rows, loads = known.sort_by("shard").to_pylist(), []
     for start, end in pairwise(bounds.columns[1:]):
-        load = log.where(_seq_filter(rows, start, ">=", min)).where(_seq_filter(rows, end, "<", max))
+        load = log.where(_seq_filter(rows, start, ">=", min))
+        load = load.where(_seq_filter(rows, end, "<", max))
         if len(rows) >= _MAX_FILTER_TERMS:
             exact = F.broadcast(log.sparkSession.createDataFrame(known, bounds.schema))
             load = load.join(exact, "shard").where(f"seq >= {start} AND seq < {end}")

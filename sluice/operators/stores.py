@@ -8,6 +8,7 @@ from sluice.operators.joins import latest_per_key
 from sluice.operators.records import with_payload
 from sluice.plans.ordered import ordered
 from sluice.plans.scans import latest, position, previous, running_sum, upcoming
+from sluice.plans.scratch import stash
 
 LIST_KEY = ["shard", "account"]
 
@@ -28,7 +29,7 @@ def append_items(backlog: DataFrame, buffer: DataFrame) -> DataFrame:
     """
     columns = [*LIST_KEY, "payload", "buffer_seq"]
     origin = ["shard", "buffer_seq"]
-    additions = (
+    additions = stash(
         with_payload(buffer)
         .withColumnRenamed("seq", "buffer_seq")
         .join(backlog.select(*origin), origin, "left_anti")

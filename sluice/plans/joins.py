@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.plans.sampling import size_up
@@ -43,21 +43,41 @@ def join_matching(
 
 
 def salted_join(
-    records: DataFrame, table: DataFrame, on: Sequence[str], how: str, source: DataFrame
+    records: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    source: DataFrame,
+    table_source: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or anti join of log records that does not send a hot key to one task.
 
     The keys that are hot in ``source``, the stored log, are salted, and their rows in the table are
-    repeated once per salt. Spark still broadcasts a table that it measures as small.
+    repeated once per salt. For an inner join, ``table_source`` does the same the other way round.
+    Spark still broadcasts a table that it measures as small.
     """
-    key_hash, sizing, hot = F.xxhash64(*on), size_up(source), set()
-    if sizing.tasks > 1:
-        hot = sizing.hot(row[0] for row in sizing.sample(source).select(key_hash).collect())
-    if not hot:
-        return records.join(table, list(on), how)
+    salts = []
+    if (ways := _ways_to_salt(source, on)) is not None:
+        records, table = _salt(records, table, "_salt", ways)
+        salts.append("_salt")
+    if table_source is not None and (ways := _ways_to_salt(table_source, on)) is not None:
+        table, records = _salt(table, records, "_table_salt", ways)
+        salts.append("_table_salt")
+    return records.join(table, [*on, *salts], how).drop(*salts)
 
-    ways = F.when(key_hash.isin(*hot), 4 * sizing.tasks).otherwise(1)
+
+def _ways_to_salt(source: DataFrame, on: Sequence[str]) -> Column | None:
+    key_hash, sizing = F.xxhash64(*on), size_up(source)
+    if sizing.tasks == 1:
+        return None
+    hot = sizing.hot(row[0] for row in sizing.sample(source).select(key_hash).collect())
+    return F.when(key_hash.isin(*hot), 4 * sizing.tasks).otherwise(1) if hot else None
+
+
+def _salt(hot: DataFrame, other: DataFrame, name: str, ways: Column) -> tuple[DataFrame, DataFrame]:
     # The partition spreads copies of one record too. Unlike a random salt, it survives a retry.
-    salted = records.withColumn("_salt", F.pmod(F.hash("seq", F.spark_partition_id()), ways))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    numbers = [column for column, kind in hot.dtypes if kind == "bigint"]
+    return (
+        hot.withColumn(name, F.pmod(F.hash(*numbers, F.spark_partition_id()), ways)),
+        other.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1))),
+    )

@@ -12,13 +12,17 @@ from sluice.sources.files import Folder, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_stashes: ContextVar[list[Folder]] = ContextVar("stashes")
+_passing: ContextVar[list[Folder]] = ContextVar("passing")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under the cluster's checkpoint folder that lasts as long as the application."""
+    """A new folder under the cluster's checkpoint folder.
+
+    It lasts as long as the application, or as the ``passing_scratch`` block that it is made in.
+    """
     folder = Folder(spark, _shared_root(spark)) / f"sluice-{uuid.uuid4().hex}"
     folder.create_temporary()
+    _passing.get([]).append(folder)
     return folder.path
 
 
@@ -27,23 +31,21 @@ def stash(rows: DataFrame) -> DataFrame:
 
     Unlike ``checkpoint()``, Parquet lets later steps count from footers and read single columns.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark))
-    _stashes.get([]).append(folder)
-    write_parquet(rows, f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def passing_stashes() -> Iterator[None]:
-    """Remove what is stashed inside this block when it ends, so that a long run piles up nothing."""
-    token = _stashes.set([])
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends, so a long run piles up none."""
+    token = _passing.set([])
     try:
         yield
     finally:
-        for folder in _stashes.get():
+        for folder in _passing.get():
             folder.remove()
-        _stashes.reset(token)
+        _passing.reset(token)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -15,7 +15,7 @@ from sluice.reports.outages import held_in_outages
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
-# A day with less than this share of a typical day's traffic is not a whole day of history.
+# A day with less than this share of a typical day's traffic does not start the history.
 THIN_DAY = 0.1
 
 
@@ -87,10 +87,9 @@ def traffic_forecast(log: DataFrame, cut: datetime, hours: int = 48) -> DataFram
     A prediction is the shard's mean for that hour of the day over the whole history, scaled by how
     busy that day of the week was in all shards together. The scale is that of the day's median
     hour, which a burst does not move, and it is shrunk towards 1 because few weeks say little.
-    A day with next to no traffic, such as a wrong clock makes, counts as only part of a day.
     """
     first_hour = period_number(F.lit(cut), HOUR)
-    hour, actual, weight = F.col("hour"), F.col("actual"), F.col("weight")
+    hour, actual = F.col("hour"), F.col("actual")
     day, of_day = floor_div(hour, HOURS_PER_DAY), F.pmod(hour, F.lit(HOURS_PER_DAY))
     calendar = {"of_day": of_day, "weekday": F.pmod(day, F.lit(DAYS_PER_WEEK))}
     counts = stash(
@@ -100,23 +99,21 @@ def traffic_forecast(log: DataFrame, cut: datetime, hours: int = 48) -> DataFram
     )
     past, total = counts.where(hour < 0), F.sum(actual).alias("actual")
 
-    days = past.groupBy(day.alias("day")).agg(total)
-    typical = days.agg(F.sum(F.pow(actual, 2)) / F.sum(actual)).first()[0] or 1
-    days = days.select("day", F.least(actual / (THIN_DAY * typical), F.lit(1.0)).alias("weight"))
-    n_days = days.agg(F.sum(weight)).first()[0] or 1
-    means = past.groupBy("shard", of_day.alias("of_day")).agg((F.sum(actual) / n_days).alias("usual"))
+    first_day, n_days = _history_span(past.groupBy(day.alias("day")).agg(total))
+    usual = (F.sum(actual) / n_days).alias("usual")
+    means = past.groupBy("shard", of_day.alias("of_day")).agg(usual)
 
-    weeks = F.count_distinct("day")
+    weeks = F.count_distinct(day)
     busyness = F.coalesce(actual, F.lit(0)) / F.col("usual")
-    scales = (
-        days.where(weight == 1)
-        .select("day", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("of_day"))
-        .withColumn("hour", F.col("day") * HOURS_PER_DAY + F.col("of_day"))
+    scale = ((weeks * F.median(busyness) + 1) / (weeks + 1)).alias("scale")
+    history = (
+        log.sparkSession.range(first_day * HOURS_PER_DAY, 0)
+        .toDF("hour")
+        .withColumns(calendar)
         .join(past.groupBy("hour").agg(total), "hour", "left")
         .join(means.groupBy("of_day").agg(F.sum("usual").alias("usual")), "of_day")
-        .groupBy(calendar["weekday"].alias("weekday"))
-        .agg(((weeks * F.median(busyness) + 1) / (weeks + 1)).alias("scale"))
     )
+    of_any_day = history.agg(scale).first().scale or 1.0
     return (
         counts.select("shard")
         .distinct()
@@ -124,8 +121,8 @@ def traffic_forecast(log: DataFrame, cut: datetime, hours: int = 48) -> DataFram
         .withColumns(calendar)
         .join(counts, ["shard", "hour"], "left")
         .join(means, ["shard", "of_day"], "left")
-        .join(scales, "weekday", "left")
-        .fillna({"actual": 0, "usual": 0.0, "scale": 1.0})
+        .join(history.groupBy("weekday").agg(scale), "weekday", "left")
+        .fillna({"actual": 0, "usual": 0.0, "scale": of_any_day})
         .select(
             "shard",
             F.timestamp_micros((first_hour + hour) * micros(HOUR)).alias("hour_start"),
@@ -133,3 +130,15 @@ def traffic_forecast(log: DataFrame, cut: datetime, hours: int = 48) -> DataFram
             (F.col("usual") * F.col("scale")).alias("predicted"),
         )
     )
+
+
+def _history_span(days: DataFrame) -> tuple[int, float]:
+    """The first day with real traffic, counted back from 0, and how many days the history has.
+
+    An earlier day with next to no traffic, such as a wrong clock makes, is only part of a day.
+    """
+    day, actual = F.col("day"), F.col("actual")
+    thin = THIN_DAY * (days.agg(F.sum(F.pow(actual, 2)) / F.sum(actual)).first()[0] or 1)
+    first_day = days.where(actual >= thin).agg(F.min(day)).first()[0] or -1
+    earlier = days.where(day < first_day).agg(F.sum(actual)).first()[0] or 0
+    return first_day, earlier / thin - first_day

@@ -60,7 +60,8 @@ def stream_texts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     names = StructType.fromDDL(schema).names
     encoded = dict(zip(names[-2:], ("key_bytes", "value_bytes")))
     absent = encoded.keys() if "value_bytes" in _stored_types(spark, path) else encoded.values()
-    log = stream_log(spark, path, f"{schema}, key_bytes binary, value_bytes binary", optional=absent)
+    either_way = f"{schema}, key_bytes binary, value_bytes binary"
+    log = stream_log(spark, path, either_way, optional=absent)
     texts = {name: F.coalesce(name, to_text(F.col(raw))) for name, raw in encoded.items()}
     return log.withColumns(texts).select(*names)
 

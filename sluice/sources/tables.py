@@ -57,7 +57,7 @@ class Table:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return self._numbers("batch=*")
+        return self._numbers("batch=[0-9]*")
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -131,9 +131,7 @@ class Table:
         nothing new.
         """
         present = [self._batch_folder(batch) for batch in self.live_batches()]
-        if len(present) == 1 and self._checksum(present[0]) == self._checksum(written):
-            written.remove()
-        else:
+        if len(present) != 1 or self._checksum(present[0]) != self._checksum(written):
             self.adopt(written, self.next_batch(), replaces=True)
 
     def discard_own(self, keep: Iterable[int]) -> None:

@@ -44,8 +44,8 @@ class Backlog:
     def __init__(self, state: StateFolder, schema: str, scope: Sequence[str]):
         self._scope, self._entry = list(scope), [*scope, "held_in"]
         self._records = state.table(RECORDS, f"{schema}, bucket int")
-        fields = [self._records.schema[name] for name in scope]
-        self._index = state.table(INDEX, StructType(fields).add("held_in", "long").add("sign", "long"))
+        scopes = StructType([self._records.schema[name] for name in scope])
+        self._index = state.table(INDEX, scopes.add("held_in", "long").add("sign", "long"))
 
     def read(self) -> DataFrame:
         """Everything that is held now."""

@@ -30,66 +30,60 @@ class OutOfOrder(RuntimeError):
 
 
 class Cursor:
-    """What each shard of a log has brought: its highest ``seq`` and ``ts``, and a bit per record.
+    """What each shard of a log has brought: its highest ``seq`` and ``ts``, and every ``seq``.
 
-    A row above the highest ``seq`` is new. For any other the bits tell whether it is a copy. If it
-    is not, and the job cannot take records in ``any_order``, the job stops; or, where the
+    A row above the highest ``seq`` is new; only the others are looked up among those seen. If one
+    is no copy, and the job cannot take records in ``any_order``, the job stops; or, where the
     ``OUT_OF_ORDER`` setting says so, goes on and keeps the row in ``strays``.
+
+    A job that stores each batch's rows anyway gives that table as ``history``, which saves a list.
     """
 
-    def __init__(self, state: StateFolder, key: str = "shard bigint", any_order: bool = False):
-        self._state, self._any_order = state, any_order
-        ends = "last_seq bigint, clock timestamp"
-        self._table = state.table("ends", f"{key}, {ends}")
-        self._seen = state.table("seen", f"{key}, word bigint, bits bigint, first_seq bigint, {ends}")
-        self._key = self._table.schema.names[:-2]
+    def __init__(
+        self,
+        state: StateFolder,
+        key: str = "shard bigint",
+        any_order: bool = False,
+        history: Table | None = None,
+    ):
+        self._state, self._any_order, self._keeps_list = state, any_order, history is None
+        self._table = state.table("ends", f"{key}, last_seq bigint, clock timestamp, lowest bigint")
+        self._seen = history or state.table("seen", f"{key}, seq bigint")
+        self._key = self._table.schema.names[:-3]
 
     def advance(self, received: DataFrame, batch: int) -> DataFrame:
         """Move past the batch, and return those of its rows that no earlier batch brought."""
         return self._advance(received, batch).drop("clock")
 
     def _advance(self, received: DataFrame, batch: int) -> DataFrame:
-        before, words = self._table.read(before=batch), self._record(received, batch)
-        ends = before.union(words.select(*before.columns)).groupBy(*self._key)
+        if self._keeps_list:
+            self._seen.append(received, batch)
+        before = self._table.read(before=batch).drop("lowest")
+        brought = received.selectExpr(*self._key, "seq AS last_seq", "ts AS clock", "seq")
+        shards = before.unionByName(brought, allowMissingColumns=True).groupBy(*self._key)
         highest = [F.max(name).alias(name) for name in ("last_seq", "clock")]
-        self._table.replace(ends.agg(*highest), batch)
+        after = self._table.replace(shards.agg(*highest, F.min("seq").alias("lowest")), batch)
         if not self._table.live_batches(before=batch):
             return received.withColumn("clock", F.lit(None).cast("timestamp"))
 
         before = broadcast_if_small(before)
         placed = received.join(before, self._key, "left")
         new = placed.where("last_seq IS NULL OR seq > last_seq")
-        behind = words.drop("last_seq").join(before, self._key).where("first_seq <= last_seq")
-        lowest = behind.agg(F.min("word")).first()[0]
-        strays = None if lowest is None else self._strays(placed, lowest, batch)
+        behind = after.drop("last_seq").join(before, self._key).where("lowest <= last_seq")
+        lowest = behind.orderBy("lowest").first()
+        strays = lowest and self._strays(placed.where("seq <= last_seq"), lowest.lowest, batch)
         if strays is not None and self._any_order:
             new = new.unionByName(strays)
         elif strays is not None:
             self._refuse(strays.select(*received.columns), batch)
         return new.drop("last_seq")
 
-    def _record(self, received: DataFrame, batch: int) -> DataFrame:
-        words = received.groupBy(*self._key, F.shiftright("seq", 6).alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, int(seq & 63)))").alias("bits"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.max("ts").alias("clock"),
-        )
-        return self._seen.append(words, batch)
-
-    def _strays(self, placed: DataFrame, lowest_word: int, batch: int) -> DataFrame | None:
-        """The rows that are not above their shard's end and yet are no copies, if there are any."""
-        behind, record = placed.where("seq <= last_seq"), [*self._key, "seq"]
-        earlier = self._seen.live_batches(before=batch)
+    def _strays(self, behind: DataFrame, lowest: int, batch: int) -> DataFrame | None:
+        """Those of the rows that are no copies, if there are any."""
+        record, earlier = [*self._key, "seq"], self._seen.live_batches(before=batch)
         for batches in (earlier[-_RECENT_BATCHES:], earlier):
-            words = self._seen.read_batches(batches).where(F.col("word") >= lowest_word)
-            sought = behind.select(*record).distinct().withColumn("word", F.shiftright("seq", 6))
-            unseen = (
-                sought.join(words, [*self._key, "word"], "left")
-                .groupBy(*record)
-                .agg(F.expr("max(getbit(bits, int(seq & 63)))").alias("bit"))
-                .where("bit IS DISTINCT FROM 1")
-            )
+            seen = self._seen.read_batches(batches).where(F.col("seq") >= lowest).select(*record)
+            unseen = behind.select(*record).distinct().join(seen.distinct(), record, "anti")
             if unseen.isEmpty():
                 return None
         return behind.join(unseen, record, "semi")
@@ -107,8 +101,14 @@ class Cursor:
 class ClockedCursor(Cursor):
     """A cursor that also gives each row a ``clock``: the highest ``ts`` of its shard up to it."""
 
-    def __init__(self, state: StateFolder, schema: str, key: str = "shard bigint"):
-        super().__init__(state, key)
+    def __init__(
+        self,
+        state: StateFolder,
+        schema: str,
+        key: str = "shard bigint",
+        history: Table | None = None,
+    ):
+        super().__init__(state, key, history=history)
         self._clocked = state.work_table("clocked", f"{schema}, clock timestamp")
 
     def advance(self, received: DataFrame, batch: int) -> DataFrame:
@@ -119,7 +119,7 @@ class ClockedCursor(Cursor):
 
     def clocks(self, batch: int) -> DataFrame:
         """Each shard's ``clock`` after the given batch."""
-        return broadcast_if_small(self._table.read(before=batch + 1).drop("last_seq"))
+        return broadcast_if_small(self._table.read(before=batch + 1).drop("last_seq", "lowest"))
 
 
 @dataclass(frozen=True)

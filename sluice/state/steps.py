@@ -74,11 +74,11 @@ class Steps:
             numbers[-1] = FINAL_BATCH
         if count == 1:
             yield received, numbers[0]
-            return
-        for part, number in zip(self._parts(staged, batch), numbers):
-            if (number,) > self._done.get():
-                yield self._state.spark.read.schema(received.schema).parquet(part), number
-                self._done.set(number)
+        else:
+            for part, number in zip(self._parts(staged, batch), numbers):
+                if (number,) > self._done.get():
+                    yield self._state.spark.read.schema(received.schema).parquet(part), number
+                    self._done.set(number)
         staged.discard_own(keep=[])
 
     def _parts(self, staged: Table, batch: int) -> list[str]:
@@ -95,8 +95,8 @@ class _Mark:
         self._written_here: Folder | None = None
 
     def get(self) -> tuple[int, ...]:
-        found = (path.rpartition(f"{self._name}-")[2] for path in self._folder.glob(f"{self._name}-*"))
-        return max((tuple(map(int, numbers.split("-"))) for numbers in found), default=())
+        names = (path.rpartition("/")[2] for path in self._folder.glob(f"{self._name}-*"))
+        return max((tuple(map(int, name.split("-")[1:])) for name in names), default=())
 
     def set(self, *numbers: int) -> None:
         name = "-".join([self._name, *map(str, numbers)])

@@ -101,7 +101,7 @@ class GateJob(ControlledJob):
         return books.withColumn("unaccounted", F.col("received") - sum(map(F.col, fates)))
 
     def _open_cursor(self) -> Cursor:
-        return Cursor(self.state / "cursor")
+        return Cursor(self.state / "cursor", history=self.audit)
 
     def _relay(self, transactions: DataFrame, control: Control, batch: int) -> None:
         audited = self.audit.append(transactions, batch)
@@ -143,7 +143,7 @@ class ArrivalGateJob(TwoStreamJob, GateJob):
         self._relay(transactions, self.control(batch, updates).as_received(), batch)
 
     def _open_cursor(self) -> Cursor:
-        return ClockedCursor(self.state / "cursor", self.input_schema)
+        return ClockedCursor(self.state / "cursor", self.input_schema, history=self.audit)
 
     def _judge(self, audited: DataFrame, control: Control, batch: int) -> DataFrame:
         clocked = self._cursor.advance(audited, batch)

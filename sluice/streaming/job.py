@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluice.plans.scratch import passing_stashes
+from sluice.plans.scratch import passing_scratch
 from sluice.sources import schemas
 from sluice.sources.files import Folder
 from sluice.sources.logs import stream_log
@@ -121,9 +121,10 @@ class StreamJob(ABC):
         """Catch up and declare the input ended, which settles the records of its last instant."""
         state = Folder(self.spark, self.at.state)
         if not (state / _FINISHED).exists():
-            begun = (int(path.rpartition("/")[2]) for path in state.glob("checkpoint/offsets/[0-9]*"))
             if self.waits_for_end:
-                self._steps.end_with(max(begun, default=-1) + 1)
+                # The first micro-batch that has not been begun will take all remaining input.
+                begun = (path.split("/")[-1] for path in state.glob("checkpoint/offsets/[0-9]*"))
+                self._steps.end_with(max(map(int, begun), default=-1) + 1)
             self.catch_up(max_files, max_rows)
             state.touch(_FINISHED)
         if self.waits_for_end and not self._steps.has_taken_the_last():
@@ -135,12 +136,12 @@ class StreamJob(ABC):
         return self.source(), bound
 
     def _run_steps(self, bound: Bound, received: DataFrame, micro_batch: int) -> None:
-        with passing_stashes():
+        with passing_scratch():
             for rows, batch in self._steps.of(received, micro_batch, bound, self.place):
                 self._run_step(rows, batch)
 
     def _run_step(self, received: DataFrame, batch: int) -> None:
-        with passing_stashes():
+        with passing_scratch():
             self.step(received, batch)
         self.state.clear_work()
 

@@ -54,7 +54,9 @@ class KeyedStateJob(StreamJob):
         self.logic = logic
         outcome = _outcome_schema(logic)
         self.output = Table(spark, at.output, f"{_KEY_SCHEMA}, {logic.emitted_schema}")
-        self.states = GroupedTable(spark, f"{at.state}/states", outcome[:-1], KEY, F.isnull("state"))
+        self.states = GroupedTable(
+            spark, f"{at.state}/states", outcome[:-1], KEY, deleted=F.isnull("state")
+        )
         self._records = self.state.work_table("records", self.input_schema)
         self._outcome = self.state.work_table("outcome", outcome)
         self._cursor = Cursor(self.state / "cursor")

@@ -80,7 +80,8 @@ class IntervalJoinJob(_PairingJob):
     def _is_within_reach(self, fresh: DataFrame) -> Column:
         """A filter for the scan of kept rows: only times that the other log's new rows reach."""
         time, reach, is_near = F.unix_micros("ts"), micros(self.tolerance), F.lit(False)
-        for side, first, last in fresh.groupBy("is_control").agg(F.min(time), F.max(time)).collect():
+        spans = fresh.groupBy("is_control").agg(F.min(time), F.max(time))
+        for side, first, last in spans.collect():
             bounds = (F.timestamp_micros(F.lit(own)) for own in (first - reach, last + reach))
             is_near |= (F.col("is_control") != side) & F.col("ts").between(*bounds)
         return is_near

@@ -106,11 +106,12 @@ class ConsumeJob(StreamJob):
         self.broker = broker
         self.topics = topics
         self.output = Table(spark, at.output, f"{schemas.TRANSACTIONS}, first_offset bigint")
-        self._cursor = Cursor(self.state / "cursor", any_order=True)
+        self._cursor = Cursor(self.state / "cursor", any_order=True, history=self.output)
 
     def source(self) -> DataFrame:
-        live = self.broker and self.broker.messages(self.spark, self.topics.output)
-        return from_kafka(super().source() if live is None else live, "offset")
+        if self.broker:
+            return from_kafka(self.broker.messages(self.spark, self.topics.output), "offset")
+        return from_kafka(super().source(), "offset")
 
     def place(self, received: DataFrame) -> DataFrame:
         return received.withColumn(PLACE, F.col("offset"))
@@ -149,11 +150,6 @@ class _Relay(TwoStreamJob, GateJob):
         self._outbox = _Outbox(self.output, self.state, broker, topics.output)
 
     def source(self) -> DataFrame:
-        if self.at.control and not self.broker:
-            return self.merge(
-                stream_texts(self.spark, self.at.input, self.input_schema),
-                stream_texts(self.spark, self.at.control, self.control_schema),
-            )
         wire = stream_wire_records(self.spark, self.broker or self.at.input, self.topics)
         records = as_control(as_transactions(decode(wire)))
         is_control = (F.col("topic") == self.topics.control) & (F.col("flag_key") == self.flag_key)
@@ -171,10 +167,11 @@ class _Relay(TwoStreamJob, GateJob):
 class RelayJob(_Relay, ArrivalGateJob):
     """The arrival gate between topics, whose output does not depend on when it runs.
 
-    The topics are a ``broker``'s. Without one, input and control are two folders, with keys and
-    values as text or as bytes; or the input alone is a log of both topics' wire records.
+    The topics are a ``broker``'s. Without one, the input is a log of both topics' wire records.
     """
 
+    reads_control = False
+
 
 class LiveRelayJob(_Relay, WallClockGateJob):
     """The gate between topics by the current flag; replays are stamped with the wall clock.
@@ -185,6 +182,14 @@ class LiveRelayJob(_Relay, WallClockGateJob):
 
     output_schema = f"{_SENT}, was_held boolean"
 
+    def source(self) -> DataFrame:
+        if self.broker or not self.at.control:
+            return super().source()
+        return self.merge(
+            stream_texts(self.spark, self.at.input, self.input_schema),
+            stream_texts(self.spark, self.at.control, self.control_schema),
+        )
+
     def step(self, received: DataFrame, batch: int) -> None:
         transactions, updates = self.split(received)
         self._relay(transactions, self.control(batch, updates), batch)

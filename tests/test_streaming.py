@@ -89,7 +89,7 @@ def test_state_does_not_pile_up_within_a_run(spark, at):
         send(at, record(seq))
     GateJob(spark, at).catch_up(max_files=1)
     versions = Counter(path.parent.name for path in Path(at.state).rglob("batch=*"))
-    assert versions == {"audit": 4, "seen": 4, "flag_audit": 2, "ends": 2, "index": 2, "records": 1}
+    assert versions == {"audit": 4, "flag_audit": 2, "ends": 2, "index": 2, "records": 1}
 
 
 def test_state_is_bound_to_its_policy(spark, at):
@@ -192,7 +192,7 @@ def test_a_consumer_takes_each_record_once_with_its_own_time(spark, at):
         return values(ConsumeJob(spark, at).catch_up().output.read(), "seq", "ts", "first_offset")
 
     assert receive(1, 5, 5) == receive(1, 5) == [(1, second(1.000001), 0), (5, second(5.000001), 1)]
-    assert [(seq, offset) for seq, _, offset in receive(3, 5, 6)] == [(1, 0), (3, 5), (5, 1), (6, 7)]
+    assert [row[::2] for row in receive(3, 5, 6)] == [(1, 0), (3, 5), (5, 1), (6, 7)]
 
 
 def test_ingest_and_send_put_the_windowed_gate_between_topics(spark, at, tmp_path):
