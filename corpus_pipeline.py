@@ -5,6 +5,8 @@ but the last return the columns that they were given. Null or repeated ids, null
 extra columns and an empty table pass through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from sluice.llm.jaccard import drop_near_duplicates
 from sluice.llm.quality import keep_good
 from sluice.llm.queries import multilingual_vocabulary, read_table
 from sluice.llm.substrings import remove_repeats
-from sluice.plans.scratch import stash
+from sluice.plans.scratch import passing_scratch, scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +71,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each one's result is stored and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark)}/{name}"
+        with passing_scratch():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -78,3 +83,16 @@ def _with_new_lengths(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
