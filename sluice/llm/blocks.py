@@ -107,7 +107,9 @@ class Blocks:
         return self.spark.read.schema(_SCHEMA).parquet(self.path).select("block", "packed")
 
 
-def per_shard(rows: DataFrame, step: Callable[[pa.Table], Iterable[dict]], schema: str) -> DataFrame:
+def per_shard(
+    rows: DataFrame, step: Callable[[pa.Table], Iterable[dict]], schema: str
+) -> DataFrame:
     """The rows that ``step`` makes of the rows of each ``shard``."""
     arrow_schema = arrow_schema_of(schema)
 

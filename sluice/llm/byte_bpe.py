@@ -90,7 +90,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``decoded``, the bytes of ``ids``. Null has none; an unknown id is an error."""
+    """Add or replace ``decoded``, the bytes of ``ids``. Null has none; an unknown id fails."""
 
     @F.arrow_udf("binary")
     def decode_ids(ids: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ Everything here is a built-in expression.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.frames import hash_of, text_or_empty
@@ -61,7 +61,7 @@ def format_chats(
     maximal = wholes.join(beginnings, _PREFIX, "anti")
 
     part = F.floor((F.col("position") - 1) / turns_per_row)
-    parts = maximal.select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
+    parts = maximal.withColumn("part", F.explode(F.sequence(F.lit(0), part))).drop(*_PREFIX)
     kept = join_matching(hashed.withColumn("part", part), parts, ["conv_id"], "inner", ["part"])
     return _render(kept, template)
 

@@ -136,12 +136,13 @@ def _hits(rows: DataFrame, ngrams: DataFrame, lengths: list[int]) -> DataFrame:
 def _union_of(windows: Column) -> Column:
     """Merge sorted windows that overlap or touch.
 
-    With starts and ends sorted separately, a span closes wherever an end lies before the next start.
+    With starts and ends sorted apart, a span closes wherever an end lies before the next start.
     """
 
     def merge(pairs: Column) -> Column:
         def has_gap(end_at: Column) -> Column:
-            return F.coalesce(F.get(pairs, end_at).end < F.get(pairs, end_at + 1).start, F.lit(True))
+            is_before = F.get(pairs, end_at).end < F.get(pairs, end_at + 1).start
+            return F.coalesce(is_before, F.lit(True))
 
         starts = F.filter(pairs, lambda _, at: has_gap(at - 1)).start
         return _spans(starts, F.filter(pairs, lambda _, at: has_gap(at)).end)

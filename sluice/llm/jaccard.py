@@ -44,7 +44,8 @@ def similarity_components(
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z lower-cased; a
     shorter text is one shingle. Documents link if intersection over union is ``threshold`` or
     more, and a component is named by its least ``doc_id``. Shingles are told apart by 64-bit
-    hashes. The sizes of tiles and blocks never change the result.
+    hashes. The sizes of tiles and blocks never change the result. The threshold must be 0.5 or
+    more, and below about 0.7 many unrelated sets have to be compared.
 
     A null text, or one without words, links with nothing. Rows that are repeated or share an id
     are separate documents. A null id links like any other but names no component. Other columns
@@ -157,7 +158,8 @@ def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between labels that span all that is similar within each tile."""
 
     def traverse(tile: pa.Table) -> pa.Table:
-        packed, labels = Ragged.of_bytes(tile["shingles"]), single(tile["label"]).dictionary_encode()
+        packed = Ragged.of_bytes(tile["shingles"])
+        labels = single(tile["label"]).dictionary_encode()
         tree = SignatureTree(Ragged(packed.values.view(np.uint64), packed.offsets // 8))
         before = labels.indices.to_numpy()
         roots = np.empty(len(labels.dictionary), np.int64)

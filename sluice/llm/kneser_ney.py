@@ -47,7 +47,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class ModelPair:
-    """Probabilities, with a column for each class. The row after all ``tokens`` is for unknown ones."""
+    """Probabilities in a column per class. The row after all ``tokens`` is for unknown ones."""
 
     tokens: np.ndarray
     continuation: np.ndarray
@@ -57,7 +57,7 @@ class ModelPair:
 
     @classmethod
     def fit(cls, counts: DataFrame, smoothing: Smoothing = Smoothing()) -> "ModelPair":
-        """From a stored table with a row for each ``context`` and ``token``, and ``n0`` and ``n1``."""
+        """From a stored table of ``context``, ``token`` and the counts ``n0`` and ``n1``."""
         by_token = counts.groupBy("token").agg(
             *(F.sum(name).alias(name) for name in ("n0", "n1")),
             *(F.count_if(F.col(f"n{label}") > 0).alias(f"contexts{label}") for label in (0, 1)),

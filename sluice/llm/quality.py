@@ -171,8 +171,8 @@ def _hashed_lines() -> Column:
 
     def describe(line: Column, number: Column) -> Column:
         gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-        words = F.when(line != "", gaps + 1).otherwise(0)
-        return F.struct(number.alias("number"), F.xxhash64(line).alias("line"), words.alias("words"))
+        words = F.when(line != "", gaps + 1).otherwise(0).alias("words")
+        return F.struct(number.alias("number"), F.xxhash64(line).alias("line"), words)
 
     text = F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0")
     text = F.regexp_replace(text, r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")

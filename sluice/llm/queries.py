@@ -112,7 +112,8 @@ hits AS (
     GROUP BY doc
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
-    coalesce(len(ids), 0) AS n_items, sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+    coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
     hits.doc IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits ON docs.doc = hits.doc
 """
@@ -129,7 +130,8 @@ WITH {_NUMBERED_SQL},
 docs AS (
     SELECT doc, doc_id, source, text, count(DISTINCT [text]) OVER (PARTITION BY source) AS of_host,
         regexp_extract_all(coalesce(text, ''), {_WORD_SQL}) AS words,
-        [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, {_WORD_SQL})] AS lines
+        [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, {_WORD_SQL})]
+            AS lines
     FROM numbered
 ),
 windows AS (
@@ -143,12 +145,14 @@ repeats AS (
     FROM (SELECT doc, unnest(range(start, start + 5)) AS word FROM twice) GROUP BY doc
 ),
 frequent AS (
-    SELECT doc, regexp_extract_all(regexp_replace(lower(raw), '[0-9]+', '0', 'g'), {_WORD_SQL}) AS line
+    SELECT doc,
+        regexp_extract_all(regexp_replace(lower(raw), '[0-9]+', '0', 'g'), {_WORD_SQL}) AS line
     FROM (SELECT doc, source, md5(text) AS body, of_host, unnest(lines) AS raw FROM docs)
     QUALIFY count(DISTINCT body) OVER (PARTITION BY source, line) > greatest(5, of_host / 100)
 ),
 removed AS (SELECT doc, count(*) AS gone_lines, sum(len(line)) AS gone FROM frequent GROUP BY doc)
-SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+SELECT doc_id, len(words) AS n_words,
+    length(coalesce(array_to_string(words, ''), '')) AS word_chars,
     len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
@@ -211,7 +215,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 REPEATED_PASSAGES_SQL = f"""
 WITH {_NUMBERED_SQL},
-docs AS (SELECT doc, doc_id, regexp_extract_all(coalesce(text, ''), {_WORD_SQL}) AS w FROM numbered),
+docs AS (SELECT *, regexp_extract_all(coalesce(text, ''), {_WORD_SQL}) AS w FROM numbered),
 words AS (
     SELECT doc, unnest(w) AS word, unnest(range(len(w))) AS place,
         unnest([array_to_string(w[i:i + 34], ' ') FOR i IN range(1, len(w) - 33)]) AS ngram
@@ -227,7 +231,7 @@ kept AS (
     FROM covered WHERE NOT gone GROUP BY doc
 )
 SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed,
-    sha256(coalesce(text, '')) AS kept_sha256
+    sha256(coalesce(kept.text, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc)
 """
 
@@ -239,7 +243,7 @@ def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 JACCARD_COMPONENTS_SQL = f"""
 WITH RECURSIVE {_NUMBERED_SQL},
-docs AS (SELECT doc, doc_id, regexp_extract_all({_LOWER_ASCII_SQL}, {_WORD_SQL}) AS w FROM numbered),
+docs AS (SELECT *, regexp_extract_all({_LOWER_ASCII_SQL}, {_WORD_SQL}) AS w FROM numbered),
 sets AS (
     SELECT doc, doc_id, list_distinct(
         [array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2)) IF len(w) > 0]

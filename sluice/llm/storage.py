@@ -5,6 +5,7 @@ one attempt only, as the folder's manifest, and readers go by that. So a lost or
 leaves at most files that nobody reads.
 """
 
+import re
 import uuid
 from typing import BinaryIO
 
@@ -20,7 +21,8 @@ def qualified(spark: SparkSession, folder: str) -> str:
     """The folder as a URI, so that tasks mean the same file system by it as Spark does."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(folder))
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.makeQualified(path).toUri().toASCIIString()
+    uri = system.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", uri)
 
 
 def new_name(number: int, suffix: str) -> str:

@@ -69,7 +69,7 @@ def remove_repeats(
     for those that have the name of an added one.
     """
     if min(window, depth) < 1 or not 0 < depth * counters_per_byte <= 32:
-        raise ValueError("window and depth must be positive, with at most 32 counters a byte in all")
+        raise ValueError("window and depth must be positive, with at most 32 counters a byte")
     blocks = Blocks.store(set_aside(docs, "text"), block_bytes)
     width = int(blocks.text_bytes * counters_per_byte) + 1
     sketch = CountMin(depth, width, blocks.shards(_SHARD_BYTES))
@@ -85,7 +85,9 @@ def remove_repeats(
         partial(_find_suspects, sketch, window),
         "shard bigint, block bigint, fingerprints binary, places binary, suspects binary",
     )
-    verdicts = per_shard(suspects, _clear_lone_windows, "block bigint, suspects binary, lone binary")
+    verdicts = per_shard(
+        suspects, _clear_lone_windows, "block bigint, suspects binary, lone binary"
+    )
     counts = StructType.fromDDL("n_words bigint, n_removed bigint")
     cut = blocks.meet(verdicts, partial(_cut, window), StructType([*blocks.schema, *counts]))
     return restore(cut, docs, *counts.names)
@@ -149,7 +151,8 @@ def _find_suspects(
 
 def _clear_lone_windows(parts: pa.Table) -> Iterator[dict]:
     """Group one shard's fingerprints, and tell each block the places of those that stand alone."""
-    firsts, is_alone = _group(Ragged.of_bytes(parts["fingerprints"]).values.view("u8").reshape(-1, 2))
+    fingerprints = Ragged.of_bytes(parts["fingerprints"]).values.view(np.uint64)
+    firsts, is_alone = _group(fingerprints.reshape(-1, 2))
     places = Ragged.of_rows([_inflate(part) for part in parts["places"].to_pylist()], np.uint32)
     is_lone = np.zeros(len(places.values), bool)
     is_lone[firsts[is_alone]] = True

@@ -159,9 +159,7 @@ def page_index(chunks: DataFrame) -> DataFrame:
     is not among the chunks, all three are null.
     """
     ends = chunks.where("is_last AND record_type IN ('response', 'revisit')")
-    records = stash(
-        ends.select("page_id", "url", "record_id", "record_type", "refers_to_id", "n_bytes", "digest")
-    )
+    records = stash(ends.select(*_FIELDS, "n_bytes", "digest"))
     revisits = records.where("record_type = 'revisit'")
     responses = records.where("record_type = 'response'")
     targets = responses.selectExpr(

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "a\xa0b \u2003c",
     "  two  words\n",
     "it's we'll 'd ''s I'M x'rex '",
-    "a\x00b \x1c\x85\xa0 　 c​",
-    "ΟΔΟΣ İstanbul STRAẞE é ́ ﬁ Ⅷ ½ ٣4",
+    "a\x00b \x1c\x85\xa0\u2003\u3000 c\u200b",
+    "ΟΔΟΣ İstanbul STRAẞE e\u0301 \u0301 ﬁ Ⅷ ½ ٣4",
     "😀😀 漢字 𝔘𝔫𝔦 \U0010ffff",
     "<|endoftext|>",
     "a <|endoftext|>  b<|startoftext|>'s <|ENDOFTEXT|> <|endof",

@@ -49,7 +49,8 @@ def test_nulls_and_ties(spark):
 
 def test_a_huge_conversation_is_hashed_in_blocks_and_rendered_in_parts(spark, split_everything):
     rows = [(n, at, "r", str(at)) for n, length in enumerate([3, 400, 450]) for at in range(length)]
-    parts = values(format_chats(turns(spark, rows), PLAIN, 100), "conv_id", "part", "n_turns", "text")
+    rendered = format_chats(turns(spark, rows), PLAIN, turns_per_row=100)
+    parts = values(rendered, "conv_id", "part", "n_turns", "text")
     assert [part[:3] for part in parts] == [*((2, n, 100) for n in range(4)), (2, 4, 50)]
     assert "".join(part[3] for part in parts) == "".join(f"r:{at};" for at in range(450))
 

@@ -60,7 +60,8 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark, jo
 def test_copies_and_lines_that_are_rare_for_their_host_stay(spark):
     texts = [own_line("a")] * 20 + [f"shared\n{own_line(letter)}" for letter in "bcd"]
     docs = documents(spark, [*texts, *map(own_line, "ef")])
-    assert values(keep_good(docs, Limits(line_documents=2, line_percent=50)), "text") == values(docs, "text")
+    kept = keep_good(docs, Limits(line_documents=2, line_percent=50))
+    assert values(kept, "text") == values(docs, "text")
 
 
 def test_an_empty_table(spark):

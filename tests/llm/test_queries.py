@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, awkward, documents
 from tests.llm.test_tokenizers import library
 from tests.support import dicts, values, write_log
 
-STATED = [name.removesuffix("_SQL").lower() for name in vars(queries) if name[0].isupper() and name.endswith("_SQL")]
+STATED = [name for name in vars(queries) if f"{name.upper()}_SQL" in vars(queries)]
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,8 @@ def test_token_counts_match_the_library(spark, folder, texts):
     counts = [len(theirs.encode(text, add_special_tokens=False)) for text in texts.values()]
     found = queries.token_counts(spark, folder)
     assert values(found, *found.columns) == [
-        (doc_id, len(text.encode()), n, n > 2048) for (doc_id, text), n in zip(texts.items(), counts)
+        (doc_id, len(text.encode()), n, n > 2048)
+        for (doc_id, text), n in zip(texts.items(), counts)
     ]
 
 
@@ -113,7 +114,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_awkward_and_empty_tables(spark, folder, name, stage):
     clean = " ".join(f"word{'x' * length}" for length in range(50))
-    docs = awkward(spark, [clean, *ODD_TEXTS], "n_words", "kept", "n_removed", "contaminated", "ids")
+    docs = awkward(spark, [clean, *ODD_TEXTS], "n_words", "kept", "n_removed", "spans", "ids")
     result = stage(spark, docs, folder)
     if name == "bpe_encoding":
         assert values(result, "round_trips") == [True] * docs.count()

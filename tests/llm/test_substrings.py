@@ -34,7 +34,8 @@ def test_removal_equals_brute_force(spark, sizes):
     docs = awkward(spark, [*ODD_TEXTS, *halves, "x " * 7, "y " * 6, long, *texts], "n_words")
     docs = docs.withColumn("original", F.col("text"))
 
-    rows = assert_passed_through(remove_repeats(docs, WINDOW, **sizes), docs, "n_words", "n_removed")
+    cut = remove_repeats(docs, WINDOW, **sizes)
+    rows = assert_passed_through(cut, docs, "n_words", "n_removed")
     counts = Counter(own for row in rows for own in windows(row["original"]))
     for row in rows:
         words, placed = words_of(row["original"]), enumerate(windows(row["original"]))

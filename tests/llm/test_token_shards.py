@@ -47,13 +47,14 @@ def test_awkward_rows_come_back_in_order_from_many_shards(spark, tmp_path, token
     docs = awkward(spark, texts, "n_tokens")
     assert write_shards(docs.repartition(5), folder, tokenizer, END, 2000).count() > 10
 
-    rows, library = dicts(read_shards(spark, folder).orderBy("start")), Tokenizer.from_file(tokenizer)
+    rows = dicts(read_shards(spark, folder).orderBy("start"))
+    library = Tokenizer.from_file(tokenizer)
     expected = [
         (doc_id, [*library.encode(text or "", add_special_tokens=False).ids, END])
         for doc_id, text in values(docs, "doc_id", "text")
     ]
     assert [row["doc_id"] for row in rows] == [doc_id for doc_id, _ in expected]
-    assert sorted(((row["doc_id"], row["ids"]) for row in rows), key=str) == sorted(expected, key=str)
+    assert sorted(str((row["doc_id"], row["ids"])) for row in rows) == sorted(map(str, expected))
     assert [row["start"] for row in rows] == [0, *accumulate(row["n_tokens"] for row in rows[:-1])]
     assert all(row["ids_crc32"] == zlib.crc32(np.array(row["ids"], "<u4")) for row in rows)
 
@@ -73,7 +74,7 @@ def test_a_stretch_is_read_without_the_rest_of_the_shard(spark, tmp_path, tokeni
             shard.ids(0, len(ids) + 1)
 
 
-def test_files_of_lost_attempts_are_ignored_and_a_folder_is_written_once(spark, tmp_path, tokenizer):
+def test_lost_attempts_are_ignored_and_a_folder_is_written_once(spark, tmp_path, tokenizer):
     (tmp_path / "part-0-lost.repair").write_bytes(b"half")
     write_shards(documents(spark, []), str(tmp_path), tokenizer, END)
     assert read_shards(spark, str(tmp_path)).isEmpty()

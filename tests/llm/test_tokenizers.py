@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_passed_through, awkward, document
 from tests.support import frame, plan_of, values
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"'' \n\tstrevmldSé漢1½!😀\xa0 ́Σİ", "'ll", "<|endoftext|>", "ing"]
+FRAGMENTS = [*"'' \n\tstrevmldSé漢1½!😀\xa0\u2003\u0301Σİ", "'ll", "<|endoftext|>", "ing"]
 LONG_TEXT = " ".join(prose(random.Random(0), 100_000))
 
 batches = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
@@ -48,7 +48,7 @@ def word_level() -> tuple[WordBpe, Tokenizer]:
 @examples
 @given(batches)
 def test_the_splitter_cuts_where_the_pattern_does(texts):
-    texts = [regex.sub(r"[^\x00-⿿漢😀]", "", text) for text in texts]
+    texts = [regex.sub(r"[^\x00-\u2fff漢😀]", "", text) for text in texts]
     pieces = tiktoken_splitter().byte_level(Ragged.of_bytes(pa.array(texts)))
     found = [pieces.distinct.take(picks).cast(pa.string()).to_pylist() for picks in pieces.picks]
     assert found == [regex.findall(PATTERN, text) for text in texts]
@@ -77,7 +77,8 @@ def test_counts_equal_the_library_on_any_text(word_level, texts):
 def test_awkward_rows_are_encoded_and_decoded(spark, byte_level):
     vocabulary, theirs = byte_level
     docs = awkward(spark, [LONG_TEXT, *ODD_TEXTS], "ids", "decoded")
-    for result in (encode(docs, vocabulary, True), decode(encode(docs, vocabulary, True), vocabulary)):
+    encoded = encode(docs, vocabulary, round_trip=True)
+    for result in (encoded, decode(encoded, vocabulary)):
         assert "Exchange" not in plan_of(result)
         for row in assert_passed_through(result, docs, "ids", "decoded"):
             assert row["ids"] == theirs.encode_ordinary(row["text"] or "")
@@ -86,7 +87,8 @@ def test_awkward_rows_are_encoded_and_decoded(spark, byte_level):
 
 def test_decoding_takes_null_as_empty_and_refuses_unknown_ids(spark, byte_level):
     def decoded(ids: list | None) -> list:
-        return values(decode(frame(spark, [{"ids": ids}], "ids array<int>"), byte_level[0]), "decoded")
+        rows = frame(spark, [{"ids": ids}], "ids array<int>")
+        return values(decode(rows, byte_level[0]), "decoded")
 
     assert decoded(None) == [b""]
     with pytest.raises(PythonException, match="out of bounds"):

@@ -12,6 +12,7 @@ from tests.llm.corpus import with_clashes
 from tests.support import frame, values
 
 LARGE = "é" * 500
+WRONG_DIGEST = b"WARC-Payload-Digest: sha1:" + b"A" * 32
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
 
 
@@ -62,7 +63,8 @@ def test_chunks_carry_running_digests_and_can_be_packed_again(spark, tmp_path):
 
 
 def test_an_archive_is_standard_warc(spark, tmp_path):
-    chunks = page_chunks(pages(spark, (7, "http://a.example/", "hi")), datetime(2025, 1, 2, tzinfo=UTC))
+    captured_at = datetime(2025, 1, 2, tzinfo=UTC)
+    chunks = page_chunks(pages(spark, (7, "http://a.example/", "hi")), captured_at)
     (name,) = values(write_archives(chunks, str(tmp_path)), "file")
     header, block = gzip.decompress((tmp_path / name).read_bytes()).split(b"\r\n\r\n", 1)
     assert block.startswith(b"HTTP/1.1 200 OK\r\n") and block.endswith(b"\r\n\r\nhi\r\n\r\n")
@@ -77,7 +79,8 @@ def test_an_archive_is_standard_warc(spark, tmp_path):
 
 
 def test_records_of_other_writers_are_read(spark, tmp_path):
-    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nX: a\r\n b\r\ncontent-length: 4\r\n\r\n\r\nab\r\n\r\n"
+    info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nX: a\r\n b\r\n"
+    info += b"content-length: 4\r\n\r\n\r\nab\r\n\r\n"
     chunks = read_file(spark, tmp_path, "other.warc", info * 2)
     assert values(chunks, "record_type", "data") == [("warcinfo", b"\r\nab")] * 2
 
@@ -87,7 +90,7 @@ def test_records_of_other_writers_are_read(spark, tmp_path):
     "rest, complaint",
     [
         (b"Content-Length: 9\r\n\r\nab", "stated length"),
-        (b"Content-Length: 1\r\nWARC-Payload-Digest: sha1:%b\r\n\r\na\r\n\r\n" % (b"A" * 32), "digest"),
+        (WRONG_DIGEST + b"\r\nContent-Length: 1\r\n\r\na\r\n\r\n", "stated digest"),
     ],
 )
 def test_a_damaged_archive_is_refused(spark, tmp_path, rest, complaint):
