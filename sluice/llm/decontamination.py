@@ -128,7 +128,8 @@ def _hits(rows: DataFrame, ngrams: DataFrame, lengths: list[int]) -> DataFrame:
     return (
         _windows(_with_words(rows, "doc_id", "body"), each_length)
         .join(F.broadcast(ngrams.drop("length")), "hash")
-        .where(F.concat_ws(" ", _window_of("words")) == F.col("ngram"))
+        # An equality would join the hash as a key, and have the words of every window spelled out.
+        .where(F.concat_ws(" ", _window_of("words")).between(F.col("ngram"), F.col("ngram")))
         .selectExpr("doc_id", "body", "item_id", "start", "start + length AS end")
     )
 
