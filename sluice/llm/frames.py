@@ -40,6 +40,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which libraries would refuse."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def hash_of(*names: str, seed: int = 0) -> Column:
     """A 64-bit hash of columns that also tells which of them are null."""
     return F.xxhash64(F.lit(seed), *(F.isnull(name) for name in names), *names)

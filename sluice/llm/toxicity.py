@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import text_slices
-from sluice.llm.frames import restore, set_aside, shuffle_partitions, text_or_empty
+from sluice.llm.frames import restore, set_aside, shuffle_partitions, valid_text
 from sluice.llm.kneser_ney import BATCH_BYTES, ModelPair, Smoothing, count_bigrams
 from sluice.plans.scratch import stash
 
@@ -52,7 +52,7 @@ def train(
     shuffled = judged.withColumn("toxic", F.col("toxic").cast("int")).orderBy(F.xxhash64("doc_id"))
     classes = (shuffled.where(f"toxic = {own}").limit(max_documents_per_class) for own in (0, 1))
     texts = (
-        docs.select("doc_id", text_or_empty().alias("text"))
+        docs.select("doc_id", valid_text().alias("text"))
         .join(F.broadcast(reduce(DataFrame.union, classes)), "doc_id")
         .repartition(shuffle_partitions(docs.sparkSession), "text")
         .groupBy("text")
@@ -90,7 +90,7 @@ def _with_likelihoods(rows: DataFrame, models: ModelPair) -> DataFrame:
                 sums = models.log_likelihoods(texts)
                 yield pa.StructArray.from_arrays(sums, ["ordinary", "toxic", "tokens"])
 
-    return rows.withColumn("sums", log_likelihoods("text")).selectExpr(
+    return rows.withColumn("sums", log_likelihoods(valid_text())).selectExpr(
         "*",
         "sums.ordinary / sums.tokens AS ordinary_log_likelihood",
         "sums.toxic / sums.tokens AS toxic_log_likelihood",
