@@ -96,7 +96,7 @@ class Pieces:
 
     def look_up(self, by_piece: np.ndarray) -> Ragged:
         """For each text, the values that belong to its pieces."""
-        return Ragged(by_piece[self.picks.values], self.picks.offsets)
+        return Ragged(by_piece.take(self.picks.values), self.picks.offsets)
 
 
 def single(values: pa.Array | pa.ChunkedArray) -> pa.Array:

@@ -11,7 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import tiktoken
@@ -24,6 +24,9 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 # What the split patterns keep together with an apostrophe before it.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+# The bytes in a UTF-8 character, by the upper half of its first.
+_WIDTHS = np.array([1] * 12 + [2, 2, 3, 4], np.uint8)
+
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -32,6 +35,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_letters() -> list[str]:
+    """The letter for each byte in a vocabulary: itself if visible, else the next spare one."""
+    spare = count(256)
+    letters = map(chr, range(256))
+    return [own if own.isprintable() and own != " " else chr(next(spare)) for own in letters]
+
+
 @dataclass(frozen=True)
 class PairRanks:
     """The rank of each pair of token ids that can be merged."""
@@ -59,7 +69,7 @@ class Splitter:
     classes: np.ndarray
 
     def byte_level(self, texts: Ragged, specials: Sequence[str] = ()) -> Pieces:
-        r"""The matches of the contractions or `` ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``.
+        r"""Contractions and matches of `` ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``.
 
         Each special string is a piece of its own, and the text around it is split separately.
         """
@@ -68,11 +78,15 @@ class Splitter:
         walls = _marks(len(data), texts.offsets, *spans)
         starts = _class_changes(classes, walls)
         is_space = classes == SPACE
-        last_spaces = np.flatnonzero(is_space[:-1] & ~is_space[1:] & ~walls[1:-1])
-        starts[last_spaces + 1] = data[last_spaces] != ord(" ")
+        # The last white space before a word is cut off its run, and if a blank joins the word.
+        is_last = is_space[:-1] & ~is_space[1:] & ~walls[1:-1]
+        joins = is_last & (data[:-1] == ord(" "))
+        starts[1:-1] &= ~joins
+        starts[:-2] |= joins
+        others = np.flatnonzero(is_last ^ joins)
         for _ in range(2):
-            last_spaces -= _continues_character(data[last_spaces])
-        starts[last_spaces] = True
+            others -= _continues_character(data[others])
+        starts[others] = True
         _keep_contractions(data, starts, walls)
         for start, end in spans:
             starts[start + 1 : end] = False
@@ -80,7 +94,7 @@ class Splitter:
         return Pieces.of(Ragged(data, cuts), cuts.searchsorted(texts.offsets))
 
     def word_level(self, texts: Ragged) -> Pieces:
-        r"""The matches of the contractions or ``\p{L}+|\p{N}|[^\s\p{L}\p{N}]+``."""
+        r"""Contractions and matches of ``\p{L}+|\p{N}|[^\s\p{L}\p{N}]+``."""
         data, classes = texts.values, self._classify(texts.values)
         walls = _marks(len(data), texts.offsets)
         starts = _class_changes(classes, walls)
@@ -94,17 +108,17 @@ class Splitter:
     def _classify(self, data: np.ndarray) -> np.ndarray:
         """For each byte, the class of the character that it is part of."""
         padded = np.append(data, np.zeros(3, np.uint8))
-        classes = self.classes[padded]
+        classes = np.frombuffer(bytearray(padded).translate(self.classes[:256]), np.uint8)
         leads = np.flatnonzero(data >= 0xC0)
-        widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+        widths = _WIDTHS.take(data.take(leads) >> 4)
         for width in (2, 3, 4):
             at = leads[widths == width]
-            points = (data[at] & (0x7F >> width)).astype(np.int32)
+            points = (data.take(at) & (0x7F >> width)).astype(np.int32)
             for later in range(1, width):
-                points = points << 6 | padded[at + later] & 0x3F
+                points = points << 6 | padded[later:].take(at) & 0x3F
             found = self.classes.take(points, mode="clip")
             for later in range(width):
-                classes[at + later] = found
+                classes[later:][at] = found
         return classes[: len(data)]
 
 

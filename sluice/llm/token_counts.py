@@ -9,7 +9,6 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import normalizers
 
 from sluice.llm.arrays import Ragged, offsets_of, text_slices, without_overlaps
-from sluice.llm.frames import restore, set_aside, text_or_empty
-from sluice.llm.pretokens import NO_MERGE, PairRanks, Splitter, tokenizers_splitter
+from sluice.llm.frames import restore, set_aside, text_or_empty, valid_text
+from sluice.llm.pretokens import NO_MERGE, PairRanks, Splitter, byte_letters, tokenizers_splitter
 from sluice.llm.words import Words
 
 BATCH_BYTES = 8 << 20
@@ -55,7 +54,7 @@ class WordBpe:
         config = json.loads(Path(path).read_bytes())
         if not _is_supported(config):
             raise ValueError(f"{path} is not a lower-casing BPE tokenizer with word ends")
-        model, letters = config["model"], _byte_letters()
+        model, letters = config["model"], byte_letters()
         ids, merges = model["vocab"], model["merges"]
         return cls(
             np.array([ids[letter] for letter in letters], np.int32),
@@ -122,7 +121,7 @@ def count_tokens(docs: DataFrame, tokenizer: WordBpe, limit: int = 2048) -> Data
     counted = (
         set_aside(docs, "text")
         .withColumn("n_bytes", F.octet_length(text_or_empty()).cast("bigint"))
-        .withColumn("n_tokens", n_tokens("text"))
+        .withColumn("n_tokens", n_tokens(valid_text()))
         .withColumn("over_limit", F.col("n_tokens") > limit)
     )
     return restore(counted, docs, "n_bytes", "n_tokens", "over_limit")
@@ -140,13 +139,6 @@ def _normalise(strings: pa.Array) -> Ragged:
     return Ragged.of_bytes(pc.replace_with_mask(pc.ascii_lower(strings), is_foreign, replacements))
 
 
-def _byte_letters() -> list[str]:
-    """The letter for each byte in a vocabulary: itself if it is visible, else the next spare one."""
-    spare = count(256)
-    letters = map(chr, range(256))
-    return [own if own.isprintable() and own != " " else chr(next(spare)) for own in letters]
-
-
 def _is_supported(config: dict) -> bool:
     model = config["model"]
     token_options = ("single_word", "lstrip", "rstrip", "normalized")

@@ -11,25 +11,21 @@ and whether they are null (8 bits), the documents' offsets in ids, the offset of
 symbol (both 64 bits, with the total at the end), and last the symbols.
 """
 
-import json
 import zlib
 from collections.abc import Iterator
-from pathlib import Path
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sluice.llm import storage
 from sluice.llm.arrays import Ragged, offsets_of, single, text_tables
-from sluice.llm.frames import hash_of
+from sluice.llm.frames import hash_of, valid_text
 from sluice.llm.grammar import Grammar, compress
-from sluice.llm.pretokens import Splitter, tokenizers_splitter
+from sluice.llm.library_encoder import load_encoder
 from sluice.plans.ordered import ordered
 from sluice.plans.scans import running_sum
 from sluice.plans.scratch import stash
@@ -40,10 +36,6 @@ SHARD_TEXT_BYTES = 6 << 20
 
 _MARK_EVERY = 1024
 
-# A task remembers the ids of so many bytes of pre-tokens, and asks the library for so many at once.
-_MEMO_BYTES = 8 << 20
-_ENCODE_STEP = 256
-
 
 def write_shards(
     docs: DataFrame,
@@ -61,15 +53,14 @@ def write_shards(
     A null or empty text has the end id only. Null ids come first, and rows that share an id are
     ordered by a hash of their text. Repeated rows are all written. Other columns are ignored.
     """
-    spark, config = docs.sparkSession, _byte_level_config(tokenizer_path)
+    spark = docs.sparkSession
     if (Folder(spark, folder) / storage.MANIFEST).exists():
         raise FileExistsError(folder)
-    uri, splitter = storage.qualified(spark, folder), tokenizers_splitter()
+    uri, encoder = storage.qualified(spark, folder), load_encoder(spark, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = None, TaskContext.get().partitionId() * 10**6
+        first = TaskContext.get().partitionId() * 10**6
         for number, table in enumerate(text_tables(batches, shard_text_bytes), first):
-            encoder = encoder or Encoder(config, splitter)
             ids = encoder.encode(table["text"])
             ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
             name = storage.new_name(number, ".repair")
@@ -80,9 +71,10 @@ def write_shards(
 
     # The further keys let the rows of one id, and even copies of one row, spread over tasks.
     order = ["doc_id", "body", "origin"]
-    keyed = docs.select(F.col("doc_id").cast("bigint"), hash_of("text"), F.spark_partition_id(), "text")
-    in_order = keyed.toDF(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    files = in_order.select("doc_id", "text").mapInArrow(
+    keys = F.col("doc_id").cast("bigint"), hash_of("text"), F.spark_partition_id()
+    keyed = docs.select(*keys, "text").toDF(*order, "text")
+    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    files = in_order.select("doc_id", valid_text().alias("text")).mapInArrow(
         write, "shard bigint, file string, n_docs bigint, n_tokens bigint, n_bytes bigint"
     )
     placed = ordered(stash(files), [], ["shard"]).scan(end=running_sum(F.col("n_tokens"))).rows
@@ -154,35 +146,6 @@ class Shard:
         return np.frombuffer(self._file.read(count * np.dtype(dtype).itemsize), dtype, count)
 
 
-class Encoder:
-    """Encodes texts with the tokenizers library, which it asks once for each distinct pre-token."""
-
-    def __init__(self, config: str, splitter: Splitter):
-        self._tokenizer, self._splitter = Tokenizer.from_str(config), splitter
-        self._tokenizer.pre_tokenizer.use_regex = False
-        self._specials = [own.content for own in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = Ragged.of_rows([], np.int32)
-
-    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
-        pieces = self._splitter.byte_level(Ragged.of_bytes(texts), self._specials)
-        rows = pc.index_in(pieces.distinct, self._known).fill_null(-1).to_numpy().copy()
-        new = pieces.distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(new))
-
-        values, lengths = [self._known_ids.values], [self._known_ids.lengths]
-        words = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        for start in range(0, len(words), _ENCODE_STEP):
-            some = words[start : start + _ENCODE_STEP]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            values.append(np.array(encoded.ids, np.int32))
-            lengths.append(np.bincount(encoded.word_ids, minlength=len(some)))
-        ids = Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths))
-        if self._known.nbytes < _MEMO_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.spell(pieces.look_up(rows))
-
-
 def _write_shard(file: BinaryIO, doc_ids: pa.Array, ids: Ragged) -> None:
     grammar, symbols = compress(ids.values)
     offsets = offsets_of(grammar.lengths.take(symbols))
@@ -200,18 +163,3 @@ def _write_shard(file: BinaryIO, doc_ids: pa.Array, ids: Ragged) -> None:
         symbols,
     ):
         file.write(section.astype(section.dtype.newbyteorder("<")).tobytes())
-
-
-def _byte_level_config(path: str) -> str:
-    """A tokenizer file's content, if encoding its pre-tokens one by one gives the right ids."""
-    config = json.loads(Path(path).read_bytes())
-    splitting = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    options = ("single_word", "lstrip", "rstrip")
-    if (
-        config["normalizer"]
-        or not splitting.items() <= (config["pre_tokenizer"] or {}).items()
-        or config["model"].get("dropout")
-        or any(token[option] for token in config["added_tokens"] for option in options)
-    ):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return json.dumps(config | {"truncation": None, "padding": None})

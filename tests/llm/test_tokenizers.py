@@ -112,6 +112,14 @@ def test_tables_without_any_text(spark, byte_level, word_level, texts):
     assert values(count_tokens(docs, word_level[0]), "n_tokens") == [0] * len(texts)
 
 
+def test_bytes_that_are_not_utf8(spark, byte_level, word_level):
+    # The text is damaged on purpose.
+    docs = spark.sql("SELECT string(X'61FF20E282') AS text")
+    assert values(encode(docs, byte_level[0], round_trip=True), "decoded") == [b"a\xff \xe2\x82"]
+    expected = len(word_level[1].encode("a\ufffd \ufffd"))
+    assert values(count_tokens(docs, word_level[0]), "n_tokens") == [expected]
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         WordBpe.load(tokenizer_file("byte_bpe_50k.json"))
