@@ -8,4 +8,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks carry this package's code with them, so executors need only the third-party libraries.
+# A class travels with all its methods, so one that tasks use must not call other parts of sluice.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

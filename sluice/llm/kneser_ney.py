@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.arrays import Ragged, run_offsets, text_tables
 from sluice.llm.words import WHITE_SPACE, Words
+from sluice.plans.scratch import stash
 
 BATCH_BYTES = 4 << 20
 
@@ -55,42 +56,6 @@ class ModelPair:
     bigrams: np.ndarray
     discounted: np.ndarray
 
-    @classmethod
-    def fit(cls, counts: DataFrame, smoothing: Smoothing = Smoothing()) -> "ModelPair":
-        """From a stored table of ``context``, ``token`` and the counts ``n0`` and ``n1``."""
-        by_token = counts.groupBy("token").agg(
-            *(F.sum(name).alias(name) for name in ("n0", "n1")),
-            *(F.count_if(F.col(f"n{label}") > 0).alias(f"contexts{label}") for label in (0, 1)),
-            F.count("*").alias("contexts"),
-        )
-        totals = [n or 0 for n in by_token.agg(*map(F.sum, by_token.columns[1:])).first()]
-        known = _most_frequent(by_token, 2, smoothing.max_entries)
-        known = known[np.argsort(known[:, 0])]
-        tokens, table = known[:, 0].copy(), np.vstack([known[:, 1:], totals - known[:, 1:].sum(0)])
-        uses, own_contexts, contexts = table[:, :2], table[:, 2:4], table[:, 4:]
-
-        is_telling = _differ(uses, uses.sum(0), smoothing)
-        is_telling[-1] = False
-        own_contexts = own_contexts * contexts.sum() / np.maximum(own_contexts.sum(0), 1)
-        weights = np.where(is_telling, own_contexts, contexts)
-        kept = np.maximum(weights - smoothing.discount, 0)
-        shared = (contexts + 1) / (contexts + 1).sum()
-        continuation = (kept + ((weights - kept).sum(0) + 1) * shared) / (weights.sum(0) + 1)
-
-        pairs = _most_frequent(counts, smoothing.min_count, smoothing.max_entries)
-        before, after = _rows_of(pairs[:, 0], tokens), _rows_of(pairs[:, 1], tokens)
-        is_known = np.maximum(before, after) < len(tokens)
-        before, after, seen = before[is_known], after[is_known], pairs[is_known, 2:]
-        pooled, all_uses = seen.sum(1, keepdims=True), uses.sum(1, keepdims=True)
-        by_class = is_telling[after] | _differ(seen, uses[before], smoothing)
-        weights = np.where(by_class, seen * all_uses[before] / np.maximum(uses[before], 1), pooled)
-        kept = np.maximum(weights - smoothing.discount, 0)
-        mass, spare = np.ones(uses.shape) + all_uses, np.ones(uses.shape) + all_uses
-        np.add.at(mass, before, weights - pooled)
-        np.add.at(spare, before, weights - pooled - kept)
-        discounted = np.vstack([kept / mass[before], [0, 0]])
-        return cls(tokens, continuation, spare / mass, before << 32 | after, discounted)
-
     def probabilities(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """For each class, how likely each token is after the one before. Both are row numbers."""
         seen = self.discounted.take(_rows_of(before << 32 | after, self.bigrams), axis=0)
@@ -127,6 +92,35 @@ def count_bigrams(samples: DataFrame, groups: int) -> DataFrame:
     return partial_counts.groupBy("context", "token").agg(*(F.sum(n).alias(n) for n in names))
 
 
+def fit_models(counts: DataFrame, smoothing: Smoothing = Smoothing()) -> ModelPair:
+    """From a stored table of ``context``, ``token`` and the counts ``n0`` and ``n1``."""
+    tokens, table = _token_table(counts, smoothing.max_entries)
+    uses, as_context, own_contexts, contexts = np.split(table, [2, 4, 6], axis=1)
+    is_telling = _differ(uses, uses.sum(0), smoothing)
+    is_telling[-1] = False
+    own_contexts = own_contexts * contexts.sum() / np.maximum(own_contexts.sum(0), 1)
+    weights = np.where(is_telling, own_contexts, contexts)
+    kept = np.maximum(weights - smoothing.discount, 0)
+    shared = (contexts + 1) / (contexts + 1).sum()
+    continuation = (kept + ((weights - kept).sum(0) + 1) * shared) / (weights.sum(0) + 1)
+
+    pairs = _most_frequent(counts, smoothing.min_count, smoothing.max_entries)
+    before, after = _rows_of(pairs[:, 0], tokens), _rows_of(pairs[:, 1], tokens)
+    is_known = np.maximum(before, after) < len(tokens)
+    before, after, seen = before[is_known], after[is_known], pairs[is_known, 2:]
+    pooled, totals = seen.sum(1, keepdims=True), as_context.sum(1, keepdims=True)
+    by_class = is_telling[after] | _differ(seen, as_context[before], smoothing)
+    scaled = seen * totals[before] / np.maximum(as_context[before], 1)
+    weights = np.where(by_class, scaled, pooled)
+    kept = np.maximum(weights - smoothing.discount, 0)
+    # A context has its discounts to spare, and all that its pruned bigrams had.
+    mass, spare = np.ones(uses.shape) + totals, np.ones(uses.shape) + totals
+    np.add.at(mass, before, weights - pooled)
+    np.add.at(spare, before, weights - pooled - kept)
+    discounted = np.vstack([kept / mass[before], [0, 0]])
+    return ModelPair(tokens, continuation, spare / mass, before << 32 | after, discounted)
+
+
 def _tokenise(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     """Hashes of each text's stems and endings, and then of its end, which also opens the next."""
     pieces = Words.of(Ragged.of_bytes(texts), _SEPARATORS).pieces
@@ -152,6 +146,22 @@ def _rows_of(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return pc.index_in(values, pa.array(table)).fill_null(len(table)).to_numpy().astype(np.int64)
 
 
+def _token_table(counts: DataFrame, most_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent tokens, and a row of counts for each and then for all others together.
+
+    A row has, by class, the token's uses, its uses as a context and the distinct contexts that it
+    follows; and last those contexts in both classes.
+    """
+    distinct = "int(n0 > 0) AS contexts0", "int(n1 > 0) AS contexts1", "1 AS contexts"
+    as_token = counts.selectExpr("token", "n0", "n1", "0 AS m0", "0 AS m1", *distinct)
+    both = as_token.union(counts.selectExpr("context", "0", "0", "n0", "n1", "0", "0", "0"))
+    sums = [F.sum(name).alias(name) for name in both.columns[1:]]
+    by_token = stash(both.groupBy("token").agg(*sums))
+    totals = [total or 0 for total in by_token.agg(*sums).first()]
+    known = _most_frequent(by_token, 2, most_rows)
+    return known[:, 0].copy(), np.vstack([known[:, 1:], totals - known[:, 1:].sum(0)])
+
+
 def _most_frequent(counts: DataFrame, least: int, most_rows: int) -> np.ndarray:
     uses = F.col("n0") + F.col("n1")
     rows = counts.where(uses >= least).orderBy(uses.desc(), *counts.columns).limit(most_rows)

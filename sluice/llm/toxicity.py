@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.arrays import text_slices
 from sluice.llm.frames import restore, set_aside, shuffle_partitions, valid_text
-from sluice.llm.kneser_ney import BATCH_BYTES, ModelPair, Smoothing, count_bigrams
+from sluice.llm.kneser_ney import BATCH_BYTES, ModelPair, Smoothing, count_bigrams, fit_models
 from sluice.plans.scratch import stash
 
 MAX_DOCUMENTS_PER_CLASS = 10_000
@@ -62,12 +62,12 @@ def train(
     samples = stash(texts.withColumn("group", F.col("toxic") + 2 * is_set_aside.cast("int")))
     counts = stash(count_bigrams(samples, groups=4))
 
-    trial = ModelPair.fit(counts.drop("n2", "n3").where("n0 + n1 > 0"), smoothing)
+    trial = fit_models(counts.drop("n2", "n3").where("n0 + n1 > 0"), smoothing)
     unseen = _with_likelihoods(samples.where("group >= 2"), trial).select("margin", "toxic")
     unseen = unseen.limit(2 * max_documents_per_class).toArrow().sort_by("margin")
     slope, intercept = _fit_logistic(unseen["margin"].to_numpy(), unseen["toxic"].to_numpy())
     everything = counts.selectExpr("context", "token", "n0 + n2 AS n0", "n1 + n3 AS n1")
-    return Classifier(ModelPair.fit(everything, smoothing), slope, intercept)
+    return Classifier(fit_models(everything, smoothing), slope, intercept)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -19,6 +19,8 @@ def texts(seed: int, count: int) -> list[str]:
     chance, made = random.Random(seed), []
     for number in range(count):
         words = [*prose(chance, 60, 400), "go home", "far away"]
+        # An ending that follows one stem only, but is followed by several words in every text.
+        words += [f"chapters {letter}" for letter in "abc"]
         if number % 4 == 0:
             words += ["go away"] if number % 8 else [f"Zorbl{chance.randrange(10**6)}!"]
         made.append(" ".join(chance.sample(words, len(words))))
