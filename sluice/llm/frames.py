@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans.joins import join_matching
+from sluice.plans.scratch import stash
 
 # Tables of a few numbers and digests a row are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 100_000
@@ -14,6 +15,8 @@ MAX_BROADCAST_ROWS = 100_000
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def set_aside(rows: DataFrame, *needed: str) -> DataFrame:
     """Name all but the needed columns by their place, so that none clashes with a working one."""
@@ -54,6 +57,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stash_and_free(rows: DataFrame) -> DataFrame:
+    """Store rows, and have Spark free the shuffles behind them at once.
+
+    It would else keep those until it happens to collect their plan as garbage.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, True)
+    try:
+        return stash(rows)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", uses: str | None = None
 ) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from sluice.llm.arrays import Ragged, groups_of, offsets_of, ranges, run_offsets
 from sluice.llm.blocks import Blocks, per_shard
+from sluice.llm.frames import stash_and_free
 from sluice.llm.words import Words, combine, lower_ascii, window_hashes, window_starts
-from sluice.plans.scratch import stash
 
 # The counters that tell frequent shingles: 2 MB for every task, whatever the corpus's size.
 _COUNTER_BITS = 21
@@ -130,7 +130,7 @@ def place_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     )
     elected = per_shard(offers, _elect_leaders, "block bigint, keys binary, leaders binary")
     schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(_SET_COLUMNS)])
-    return stash(blocks.meet(elected, partial(_join_neighbourhoods, parts), schema))
+    return stash_and_free(blocks.meet(elected, partial(_join_neighbourhoods, parts), schema))
 
 
 def _frequency_levels(blocks: Blocks, width: int) -> np.ndarray:
