@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import text_slices
-from sluice.llm.frames import restore, set_aside, shuffle_partitions, valid_text
+from sluice.llm.frames import restore, set_aside, valid_text
 from sluice.llm.kneser_ney import BATCH_BYTES, ModelPair, Smoothing, count_bigrams, fit_models
 from sluice.plans.scratch import stash
 
@@ -54,7 +54,6 @@ def train(
     texts = (
         docs.select("doc_id", valid_text().alias("text"))
         .join(F.broadcast(reduce(DataFrame.union, classes)), "doc_id")
-        .repartition(shuffle_partitions(docs.sparkSession), "text")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
