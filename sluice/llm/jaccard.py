@@ -2,7 +2,7 @@
 
 Equal sets count as one. The others are dealt into neighbourhoods, in one of which any two similar
 sets meet (``shingles``), and a tree over each finds its links (``signature_tree``). Tasks report
-only enough links to span what they connected, never all pairs.
+only enough links to span what they connected, or a count for each set, never all pairs.
 
 A neighbourhood that is too large for a task is cut into tiles in two different ways, which
 connects a crowd of near copies in linear time. What is then still apart meets tile by tile, so no
@@ -51,13 +51,34 @@ def similarity_components(
     are separate documents. A null id links like any other but names no component. Other columns
     are ignored.
     """
+    share = _checked_share(shingle_words, threshold)
     blocks = Blocks.store(docs.select("doc_id", "text"), block_bytes)
-    return _components(blocks, shingle_words, threshold, tile_shingles).select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("members", F.lit(1)).alias("component_size"),
-    )
+    sets = place_sets(blocks, shingle_words, share)
+    return _report(_components(sets, share, tile_shingles))
+
+
+def similarity_join(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = TILE_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The ``similarity_components``, and as ``n_links`` the number of other rows each links with.
+
+    Few links in a large component mark a text that hangs on it by a chain of edits. Equal sets are
+    counted without being compared, but every link between different sets is verified: a crowd of
+    near copies takes quadratic time here, spread over tasks of bounded size.
+
+    A null text, or one without words, has no links. Repeated rows link with each other, and ids
+    play no part in the count. Other columns are ignored.
+    """
+    share = _checked_share(shingle_words, threshold)
+    blocks = Blocks.store(docs.select("doc_id", "text"), block_bytes)
+    sets = place_sets(blocks, shingle_words, share)
+    counts = _link_counts(sets, share, tile_shingles)
+    counted = look_up(_components(sets, share, tile_shingles), counts, ["set_id"], uses="uses")
+    return _report(counted, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_duplicates(
@@ -75,19 +96,32 @@ def drop_near_duplicates(
     def keep_firsts(block: int, rows: pa.Table, dropped: pa.Table) -> pa.Table:
         return rows.filter(~np.isin(np.arange(len(rows)), dropped["place"].to_numpy()))
 
+    share = _checked_share(shingle_words, threshold)
     blocks = Blocks.store(set_aside(docs, "doc_id", "text"), block_bytes)
-    members = _components(blocks, shingle_words, threshold, tile_shingles)
+    members = _components(place_sets(blocks, shingle_words, share), share, tile_shingles)
     others = members.where("first.block != block OR first.place != place").select("block", "place")
     return restore(blocks.meet(others, keep_firsts, blocks.schema), docs)
 
 
-def _components(blocks: Blocks, width: int, threshold: float, tile_shingles: int) -> DataFrame:
-    """Each document and, unless it is alone, the ``first`` and number of its component's rows."""
+def _checked_share(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0.5 <= threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be from 0.5 to 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
-    sets = place_sets(blocks, width, share)
-    roots = _connect_sets(sets, share, tile_shingles)
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _report(members: DataFrame, *more: Column) -> DataFrame:
+    return members.select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("members", F.lit(1)).alias("component_size"),
+        *more,
+    )
+
+
+def _components(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """Each document and, unless it is alone, the ``first`` and number of its component's rows."""
+    roots = _connect_sets(sets, threshold, tile_shingles)
     docs = sets.select("doc_id", "block", "place", "n_shingles", "set_id")
 
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "block", "place")
@@ -158,12 +192,10 @@ def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between labels that span all that is similar within each tile."""
 
     def traverse(tile: pa.Table) -> pa.Table:
-        packed = Ragged.of_bytes(tile["shingles"])
         labels = single(tile["label"]).dictionary_encode()
-        tree = SignatureTree(Ragged(packed.values.view(np.uint64), packed.offsets // 8))
         before = labels.indices.to_numpy()
         roots = np.empty(len(labels.dictionary), np.int64)
-        roots[before] = tree.connect(before, threshold)
+        roots[before] = _tree_of(tile).connect(before, threshold)
         moved = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table([*map(labels.dictionary.take, (moved, roots[moved]))], ["node", "root"])
 
@@ -172,6 +204,56 @@ def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
     return tiles.groupBy("leader", "tile").applyInArrow(traverse, "node binary, root binary")
 
 
+def _link_counts(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """For each set whose rows have links, how many one row has, and the set's ``uses``."""
+    once = (F.any_value(name, True).alias(name) for name in ("n_shingles", "shingles", "leaders"))
+    copies = sets.where("set_id IS NOT NULL").groupBy("set_id")
+    distinct = stash(copies.agg(F.count("*").alias("copies"), *once))
+    members = distinct.select(
+        "*",
+        (F.col("n_shingles") + _SET_OVERHEAD).alias("weight"),
+        F.explode("leaders").alias("leader"),
+    )
+    sizes = stash(_tile_counts(members, ["leader"], tile_shingles))
+    meetings = (
+        look_up(members, sizes, ["leader"], "inner", uses="uses")
+        .withColumn("tile", _tile(seed=4))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .withColumn("earlier", F.filter("leaders", lambda own: own < F.col("leader")))
+        .select("leader", "low", "high", "tile", "set_id", "copies", "earlier", "shingles")
+    )
+    found = meetings.groupBy("leader", "low", "high").applyInArrow(
+        lambda tiles: _count_links(tiles, threshold), "set_id binary, n_links bigint"
+    )
+    equal = distinct.selectExpr("set_id", "copies - 1 AS n_links", "copies")
+    both = found.unionByName(equal, allowMissingColumns=True).groupBy("set_id")
+    totals = both.agg(F.sum("n_links").alias("n_links"), F.max("copies").alias("uses"))
+    return stash(totals.where("n_links > 0"))
+
+
+def _count_links(tiles: pa.Table, threshold: Fraction) -> pa.Table:
+    """How many rows each set links with in its own tile or, if there are two, in the other.
+
+    Sets may meet in several neighbourhoods. Their link counts only in the first.
+    """
+    is_one_tile = tiles["low"][0] == tiles["high"][0]
+    labels = np.arange(len(tiles)) if is_one_tile else tiles["tile"].to_numpy()
+    earlier = [*map(frozenset, tiles["earlier"].to_pylist())]
+    copies, counts = tiles["copies"].to_numpy(), np.zeros(len(tiles), np.int64)
+    for a, b in _tree_of(tiles).links(labels, threshold):
+        pairs = zip(a.tolist(), b.tolist())
+        is_new = np.array([earlier[x].isdisjoint(earlier[y]) for x, y in pairs], bool)
+        np.add.at(counts, a[is_new], copies[b[is_new]])
+        np.add.at(counts, b[is_new], copies[a[is_new]])
+    return pa.table({"set_id": tiles["set_id"], "n_links": counts}).filter(counts > 0)
+
+
+def _tree_of(members: pa.Table) -> SignatureTree:
+    packed = Ragged.of_bytes(members["shingles"])
+    return SignatureTree(Ragged(packed.values.view(np.uint64), packed.offsets // 8))
+
+
 def _labelled(sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``label``, the least set that each is known to be connected with."""
     found = look_up(sets, roots.withColumnRenamed("node", "set_id"), ["set_id"])

@@ -6,6 +6,7 @@ bound is too low is dropped with all pairs below it. So is one whose sets are al
 which keeps a crowd of near copies from costing all its pairs.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,6 +23,8 @@ _BITS_PER_TOKEN = 32
 _STEP_PAIRS = 2048
 _STEP_WORDS = 1 << 19
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Nodes:
@@ -48,11 +51,13 @@ class Nodes:
             *(np.maximum.reduceat(own, firsts) for own in (self.largest, self.shared, self.hidden)),
         )
 
+    def common_bits(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(self.bitmaps[a] & self.bitmaps[b]).sum(1, dtype=np.int64)
+
     def may_link(self, a: np.ndarray, b: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Whether sizes and greatest possible overlap allow a link between each pair of nodes."""
-        common_bits = np.bitwise_count(self.bitmaps[a] & self.bitmaps[b]).sum(1, dtype=np.int64)
         overlap = np.minimum(
-            common_bits + np.minimum(self.hidden[a], self.hidden[b]),
+            self.common_bits(a, b) + np.minimum(self.hidden[a], self.hidden[b]),
             np.minimum(self.shared[a], self.shared[b]),
         )
         smaller = np.minimum(self.largest[a], self.largest[b])
@@ -70,6 +75,7 @@ class SignatureTree:
         shared = Ragged(tokens, sets.offsets).where(is_shared)
         bitmaps = _bitmaps(shared, counts, _BITS_PER_TOKEN * len(tokens) // len(sets))
         hidden = shared.lengths - np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
+        self._has_bit_per_token = np.count_nonzero(counts > 1) <= 64 * bitmaps.shape[1]
 
         # Similar sets mostly agree in their least shared token, and so become neighbours.
         least = np.minimum.reduceat(np.where(is_shared, tokens, len(counts)), sets.offsets[:-1])
@@ -85,7 +91,25 @@ class SignatureTree:
 
         Sets with equal labels count as connected already. The lowest label of a component wins.
         """
-        labels, root = labels[self._order], np.zeros(1, np.int64)
+        labels = labels[self._order]
+        for a, b in self._open_leaves(labels, threshold):
+            self._compare(labels, a, b, threshold)
+        return labels[np.argsort(self._order)]
+
+    def links(self, labels: np.ndarray, threshold: Fraction) -> Iterator[Pairs]:
+        """In batches, each pair of sets with different labels that reaches the threshold, once."""
+        leaves = self._levels[0]
+        for a, b in self._open_leaves(labels[self._order], threshold):
+            if self._has_bit_per_token:
+                overlap = leaves.common_bits(a, b)
+            else:
+                overlap = np.fromiter(map(self._overlap, a, b), np.int64)
+            linked = _reaches(overlap, leaves.largest[a] + leaves.largest[b] - overlap, threshold)
+            yield self._order[a[linked]], self._order[b[linked]]
+
+    def _open_leaves(self, labels: np.ndarray, threshold: Fraction) -> Iterator[Pairs]:
+        """The pairs of leaves that no bound rules out. Labels merged meanwhile prune the rest."""
+        root = np.zeros(1, np.int64)
         step = min(_STEP_PAIRS, _STEP_WORDS // self._levels[0].bitmaps.shape[1] + 1)
         stack = [(len(self._levels) - 1, root, root)]
         while stack:
@@ -95,22 +119,26 @@ class SignatureTree:
             a, b = _unconnected(labels, FANOUT**height, a[:step], b[:step])
             is_open = self._levels[height].may_link(a, b, threshold)
             if height == 0:
-                self._compare(labels, a[is_open], b[is_open], threshold)
+                yield a[is_open], b[is_open]
             elif is_open.any():
                 below = len(self._levels[height - 1])
                 stack.append((height - 1, *_child_pairs(a[is_open], b[is_open], below)))
         return labels[np.argsort(self._order)]
 
     def _compare(self, labels: np.ndarray, a: np.ndarray, b: np.ndarray, least: Fraction) -> None:
+        sizes = self._levels[0].largest
         for one, other in zip(a.tolist(), b.tolist()):
             if labels[one] != labels[other]:
-                self.comparisons += 1
-                left, right = self._sets[self._order[one]], self._sets[self._order[other]]
-                overlap = len(np.intersect1d(left, right, assume_unique=True))
-                if _reaches(overlap, len(left) + len(right) - overlap, least):
+                overlap = self._overlap(one, other)
+                if _reaches(overlap, sizes[one] + sizes[other] - overlap, least):
                     low, high = sorted((labels[one], labels[other]))
                     labels[labels == high] = low
 
+    def _overlap(self, one: int, other: int) -> int:
+        self.comparisons += 1
+        left, right = self._sets[self._order[one]], self._sets[self._order[other]]
+        return len(np.intersect1d(left, right, assume_unique=True))
+
 
 def _reaches(part: np.ndarray | int, whole: np.ndarray | int, share: Fraction) -> np.ndarray | bool:
     return part * share.denominator >= whole * share.numerator
@@ -127,9 +155,7 @@ def _bitmaps(shared: Ragged, counts: np.ndarray, max_bits: int) -> np.ndarray:
     return bitmaps.view(np.uint64).reshape(-1, words)
 
 
-def _unconnected(
-    labels: np.ndarray, leaves_each: int, a: np.ndarray, b: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _unconnected(labels: np.ndarray, leaves_each: int, a: np.ndarray, b: np.ndarray) -> Pairs:
     """The pairs of nodes under which there is more than one label."""
     firsts = np.arange(0, len(labels), leaves_each)
     low, high = np.minimum.reduceat(labels, firsts), np.maximum.reduceat(labels, firsts)
@@ -137,7 +163,7 @@ def _unconnected(
     return a[differ], b[differ]
 
 
-def _child_pairs(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+def _child_pairs(a: np.ndarray, b: np.ndarray, nodes: int) -> Pairs:
     first, second = np.divmod(np.arange(FANOUT**2), FANOUT)
     a, b = a[:, None] * FANOUT + first, b[:, None] * FANOUT + second
     exists = (a <= b) & (b < nodes)

@@ -12,21 +12,28 @@ from hypothesis import strategies as st
 
 from sluice.llm.arrays import Ragged, groups_of
 from sluice.llm.components import component_roots
-from sluice.llm.jaccard import drop_near_duplicates, similarity_components
+from sluice.llm.jaccard import drop_near_duplicates, similarity_components, similarity_join
 from sluice.llm.shingles import PartFilter
 from sluice.llm.signature_tree import SignatureTree
 from tests.llm.corpus import ODD_TEXTS, awkward, documents, prose, with_clashes
 from tests.support import frame, values
 
 
-def brute_force(sets: list[set], threshold: Fraction) -> list[int]:
-    """The number of the first set of each set's component."""
-    labels = [*range(len(sets))]
+def all_links(sets: list[set], threshold: Fraction) -> list[tuple[int, int]]:
+    links = []
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         overlap = len(one & other)
         if overlap and overlap >= threshold * (len(one) + len(other) - overlap):
-            low, high = sorted((labels[a], labels[b]))
-            labels = [low if label == high else label for label in labels]
+            links.append((a, b))
+    return links
+
+
+def brute_force(sets: list[set], threshold: Fraction) -> list[int]:
+    """The number of the first set of each set's component."""
+    labels = [*range(len(sets))]
+    for a, b in all_links(sets, threshold):
+        low, high = sorted((labels[a], labels[b]))
+        labels = [low if label == high else label for label in labels]
     return labels
 
 
@@ -43,6 +50,11 @@ def tree_of(sets: list[set]) -> SignatureTree:
     return SignatureTree(ragged(sets))
 
 
+def links_by_tree(sets: list[set], threshold: Fraction) -> list[tuple[int, int]]:
+    batches = tree_of(sets).links(np.arange(len(sets)), threshold)
+    return sorted((min(pair), max(pair)) for a, b in batches for pair in zip(a, b))
+
+
 def families(chance: random.Random) -> list[str]:
     """Chains of edits around the threshold, texts that grow, and a crowd around one template."""
     texts = []
@@ -66,6 +78,7 @@ def families(chance: random.Random) -> list[str]:
 def test_the_tree_connects_what_brute_force_does(sets, threshold):
     found = tree_of(sets).connect(np.arange(len(sets)), threshold)
     assert found.tolist() == brute_force(sets, threshold)
+    assert links_by_tree(sets, threshold) == all_links(sets, threshold)
 
 
 @pytest.mark.parametrize("threshold", [*map(Fraction, ["0.5", "0.8", "0.9", "1"])])
@@ -87,6 +100,7 @@ def test_the_tree_is_exact_when_tokens_share_bits():
     chance, half = random.Random(7), Fraction(1, 2)
     sets = [set(chance.sample(range(6 * (n // 3), 6 * (n // 3) + 6), 4)) for n in range(900)]
     assert tree_of(sets).connect(np.arange(900), half).tolist() == brute_force(sets, half)
+    assert links_by_tree(sets, half) == all_links(sets, half)
 
 
 @pytest.mark.parametrize("own_tokens, components", [(2, 1), (20, 1500)])
@@ -121,6 +135,20 @@ def test_components_equal_brute_force(spark, width, threshold, sizes):
     assert Counter(values(found, *found.columns)) == expected
 
 
+@pytest.mark.parametrize("sizes", [{}, {"tile_shingles": 200, "block_bytes": 3000}])
+def test_link_counts_equal_brute_force(spark, sizes):
+    chance = random.Random(13)
+    long, related = " ".join(prose(chance, 5000)), families(chance)
+    texts = [*ODD_TEXTS * 2, long, f"{long} more", *related, *related[::5]]
+    docs = awkward(spark, texts, "n_links")
+    ids, texts = zip(*values(docs, "doc_id", "text"))
+    sets = [shingles(text, 5) for text in texts]
+    degrees = Counter(end for link in all_links(sets, Fraction(4, 5)) for end in link)
+    expected = Counter((ids[at], len(own), degrees[at]) for at, own in enumerate(sets))
+    found = similarity_join(docs, **sizes)
+    assert Counter(values(found, "doc_id", "n_shingles", "n_links")) == expected
+
+
 def test_one_row_of_each_component_stays(spark, join_plan):
     text = " ".join(prose(random.Random(9), 50))
     texts = [text, f"{text} x", f"{text} x", text.upper(), "other", None, None, ""]
@@ -135,6 +163,8 @@ def test_one_row_of_each_component_stays(spark, join_plan):
 def test_tables_without_words(spark, texts):
     found = similarity_components(documents(spark, texts))
     assert values(found, *found.columns) == [(n, 0, n, 1) for n in range(len(texts))]
+    joined = similarity_join(documents(spark, texts))
+    assert values(joined, *joined.columns) == [(n, 0, n, 1, 0) for n in range(len(texts))]
 
 
 def test_long_paths_and_stars_are_connected(spark):
