@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from sluice.llm.arrays import text_tables
 from sluice.llm.frames import shuffle_partitions
+from sluice.llm.memory import release_memory
 from sluice.plans.scratch import scratch_folder
 
 BLOCK_BYTES = 4 << 20
@@ -51,6 +52,7 @@ class Blocks:
             for number, table in enumerate(text_tables(batches, block_bytes), first):
                 row = {"block": number, "text_bytes": table["text"].nbytes, "packed": _pack(table)}
                 yield pa.RecordBatch.from_pylist([row])
+            release_memory()
 
         spark = docs.sparkSession
         path = f"{scratch_folder(spark)}/blocks"
@@ -71,6 +73,7 @@ class Blocks:
             for batch in batches:
                 for number, packed in zip(batch["block"].to_pylist(), batch["packed"]):
                     yield pa.RecordBatch.from_pylist([*step(number, _unpack(packed))], arrow_schema)
+            release_memory()
 
         return self._rows().mapInArrow(apply, schema)
 
@@ -96,9 +99,10 @@ class Blocks:
 
         def apply(block: pa.Table, own_replies: pa.Table) -> pa.Table:
             rows = step(block["block"][0].as_py(), _unpack(block["packed"][0]), own_replies)
-            if isinstance(rows, pa.Table):
-                return rows.cast(arrow_schema)
-            return pa.Table.from_pylist([*rows], arrow_schema)
+            if not isinstance(rows, pa.Table):
+                rows = pa.Table.from_pylist([*rows], arrow_schema)
+            release_memory()
+            return rows.cast(arrow_schema)
 
         met = self._rows().groupBy("block").cogroup(replies.groupBy("block"))
         return met.applyInArrow(apply, schema)

@@ -18,13 +18,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import Ragged, groups_of, run_offsets, text_slices, without_overlaps
+from sluice.llm.arrays import (
+    Ragged,
+    groups_of,
+    offsets_of,
+    run_offsets,
+    text_slices,
+    without_overlaps,
+)
 from sluice.llm.frames import restore, set_aside
-from sluice.llm.pretokens import NO_MERGE, PairRanks, tiktoken_splitter
+from sluice.llm.memory import release_memory
+from sluice.llm.pretokens import NO_MERGE, PairRanks, Splitter, tiktoken_splitter
 
 # The text that shares one replay. More makes replays fewer, and a task's memory larger.
 REPLAY_BYTES = 8 << 20
 
+# Splitting, spelling and indexing need many times their input's size, so they go in small steps.
+_STEP_BYTES = 512 << 10
+_STEP_PLACES = 1 << 18
+
 _GONE = -1
 
 
@@ -76,14 +88,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     splitter = tiktoken_splitter()
     added = ["ids", "decoded"] if round_trip else ["ids"]
 
+    def as_columns(ids: Ragged) -> pa.Array:
+        decoded = vocabulary.decode(ids) if round_trip else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids.to_lists(), decoded], ["ids", "decoded"])
+
     @F.arrow_udf("ids array<int>, decoded binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in text_slices(batch, REPLAY_BYTES):
-                pieces = splitter.byte_level(Ragged.of_bytes(texts))
-                ids = MergeReplay(pieces.distinct, vocabulary).run().spell(pieces.picks)
-                decoded = vocabulary.decode(ids) if round_trip else pa.nulls(len(ids), pa.binary())
-                yield pa.StructArray.from_arrays([ids.to_lists(), decoded], ["ids", "decoded"])
+                yield from map(as_columns, _encode_together(texts, vocabulary, splitter))
+                release_memory()
 
     encoded = set_aside(docs, "text").withColumn("encoded", encode_texts("text"))
     return restore(encoded.select("*", "encoded.*"), docs, *added)
@@ -99,6 +113,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decode_ids("ids"))
 
 
+def _encode_together(
+    texts: pa.Array, vocabulary: Vocabulary, splitter: Splitter
+) -> Iterator[Ragged]:
+    """The ids of the texts, a few at a time, from one replay over all their distinct pre-tokens."""
+    parts = [splitter.byte_level(Ragged.of_bytes(own)) for own in text_slices(texts, _STEP_BYTES)]
+    words = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+    firsts = offsets_of([len(part.distinct) for part in parts])
+    picks = [part.look_up(words.indices.to_numpy()[first:]) for part, first in zip(parts, firsts)]
+    del parts
+    release_memory()
+    ids = MergeReplay(words.dictionary, vocabulary).run()
+    return map(ids.spell, picks)
+
+
 class MergeReplay:
     """Words as linked lists of symbols, and the index of the pairs that can still be merged."""
 
@@ -108,7 +136,8 @@ class MergeReplay:
         # One further, empty place stands for "no neighbour".
         nowhere = len(spelled.values)
         self._symbols = np.append(vocabulary.byte_ids[spelled.values], np.int32(_GONE))
-        self._before, self._after = np.arange(-1, nowhere), np.arange(1, nowhere + 2)
+        places = np.arange(nowhere + 1, dtype=np.int32)
+        self._before, self._after = places - 1, places + 1
         self._before[self._offsets] = self._after[self._offsets - 1] = nowhere
 
         # A word that is a token is that token, whether or not merges would lead there.
@@ -119,7 +148,8 @@ class MergeReplay:
 
         self._places: dict[int, list[np.ndarray]] = {}
         self._pending: list[int] = []
-        self._index(np.arange(nowhere))
+        for start in range(0, nowhere, _STEP_PLACES):
+            self._index(places[start : start + _STEP_PLACES])
 
     def run(self) -> Ragged:
         """Apply all merges, and return the ids of each word."""
