@@ -69,13 +69,15 @@ class PartFilter:
         """The keys, and the set of each.
 
         Sets are parted alike within a class of sizes, and two meet in the class of the smaller.
+        A shingle that only one of them has changes its part's key, whichever has it. So in the
+        class below its own, a set allows for as many differences as the largest set there can have.
         """
         sizes, bounds = sets.lengths, self._class_bounds()
         smallest_partners = _ceil(sizes, self.threshold)
         own, lower = (bounds[bounds.searchsorted(n, "right")] for n in (sizes, smallest_partners))
         roles = (
             (sizes > 0, own, self._most_differences(sizes)),
-            (lower != own, lower, sizes - smallest_partners),
+            (lower != own, lower, self._most_differences(lower - 1)),
         )
         keys, owners = [], []
         for applies, bound, differences in roles:

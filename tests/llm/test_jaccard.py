@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import batched, combinations, pairwise
+from math import ceil
 
 import numpy as np
 import pytest
@@ -96,6 +97,29 @@ def test_sets_at_the_very_threshold_share_a_key(threshold):
         assert {*keys[one]} & {*keys[other]}
 
 
+@pytest.mark.parametrize("threshold", [*map(Fraction, ["0.5", "0.7", "0.8", "0.9"])])
+def test_similar_sets_on_either_side_of_a_class_bound_share_a_key(threshold):
+    chance, sets = random.Random(14), []
+    # Tokens with the top bit are rare, and only the larger set's own tokens have it.
+    parts = PartFilter(1, threshold, np.repeat(np.uint8([1, 0]), 1 << 20))
+    for bound in [own for own in parts._class_bounds().tolist() if own < 80]:
+        for larger in range(bound, int((bound - 1) / threshold) + 1):
+            for smaller in range(ceil(larger * threshold), bound):
+                common = ceil((larger + smaller) * threshold / (1 + threshold))
+                for _ in range(int(1 / (1 - threshold) ** 3)):
+                    tokens = [chance.getrandbits(63) for _ in range(smaller)]
+                    rare = [chance.getrandbits(63) | 1 << 63 for _ in range(larger - common)]
+                    sets += [{*tokens}, {*tokens[:common], *rare}]
+    keys, owners = parts.keys(ragged(sets))
+    lost = Counter(
+        (len(sets[a]), len(sets[b]))
+        for (a, one), (b, other) in batched(groups_of(owners), 2)
+        if {*keys[one]}.isdisjoint(keys[other])
+    )
+    assert len(sets) > 4000
+    assert not lost, f"{lost.total()} of {len(sets) // 2} pairs share no key"
+
+
 def test_the_tree_is_exact_when_tokens_share_bits():
     chance, half = random.Random(7), Fraction(1, 2)
     sets = [set(chance.sample(range(6 * (n // 3), 6 * (n // 3) + 6), 4)) for n in range(900)]
