@@ -39,6 +39,9 @@ class Limits:
     A line goes if more than ``line_documents`` of its host's documents have it, and also more than
     ``line_percent`` of them. A document must have ``min_words`` both before and after that, and
     keep ``min_kept_percent`` of its words.
+
+    Whatever its share, the line goes if more than ``max_line_documents`` have it beside content of
+    their own. Near copies have too little of that, so their number does not wipe out their group.
     """
 
     min_words: int = 10
@@ -46,6 +49,7 @@ class Limits:
     line_documents: int = 5
     line_percent: float = 1
     min_kept_percent: float = 20
+    max_line_documents: int = 100
 
 
 def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -68,16 +72,14 @@ def assess(docs: DataFrame, limits: Limits = Limits(), host: str = "source") ->
     removals = _boilerplate_by_document(rows, limits)
 
     n_words, gone = F.col("n_words"), F.col("removed")
-    n_removed = F.aggregate(gone.words, F.lit(0).cast("bigint"), lambda total, n: total + n)
     n_left = n_words - F.col("n_removed_words")
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    is_depleted = (n_left < limits.min_words) | (100 * n_left < limits.min_kept_percent * n_words)
     assessed = (
         join_matching(measured, removals, ["doc_id"], "left", strictly_on=["host", "body"])
         .withColumn("n_removed_lines", F.coalesce(F.array_size(gone), F.lit(0)).cast("bigint"))
-        .withColumn("n_removed_words", F.coalesce(n_removed, F.lit(0)))
+        .withColumn("n_removed_words", F.coalesce(_words_in(gone), F.lit(0)))
         .withColumn("base_failed", (n_words < limits.min_words) | is_repetitive)
-        .withColumn("kept", ~F.col("base_failed") & ~is_depleted)
+        .withColumn("kept", ~F.col("base_failed") & ~_is_depleted(n_left, n_words, limits))
         .withColumn("clean_text", F.when(gone.isNull(), F.col("text")).otherwise(_without(gone)))
     )
     return restore(assessed, docs, *RESULTS)
@@ -89,6 +91,14 @@ def keep_good(docs: DataFrame, limits: Limits = Limits(), host: str = "source")
     return restore(assessed.where("kept").withColumn("text", F.col("clean_text")), docs)
 
 
+def _words_in(lines: Column) -> Column:
+    return F.aggregate(lines.words, F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+
+def _is_depleted(n_left: Column, n_words: Column, limits: Limits) -> Column:
+    return (n_left < limits.min_words) | (100 * n_left < limits.min_kept_percent * n_words)
+
+
 def _with_statistics(rows: DataFrame) -> DataFrame:
     text = text_or_empty()
 
@@ -158,14 +168,44 @@ def _boilerplate_by_document(rows: DataFrame, limits: Limits) -> DataFrame:
     counted = lines.groupBy("host", "line").agg(texts.alias("texts"), uses)
     shared = stash(counted.where(F.col("texts") > limits.line_documents))
     hosts = stash(profiles.groupBy("host").agg(texts.alias("of_host"), F.count("*").alias("rows")))
-    frequent = look_up(shared, hosts, ["host"], "inner", uses="rows").where(
-        100 * F.col("texts") > limits.line_percent * F.col("of_host")
+    frequent = stash(
+        look_up(shared, hosts, ["host"], "inner", uses="rows")
+        .withColumn("by_share", 100 * F.col("texts") > limits.line_percent * F.col("of_host"))
+        .where(F.col("by_share") | (F.col("texts") > limits.max_line_documents))
+        .select("host", "line", "uses", "by_share")
     )
-    frequent = stash(frequent.select("host", "line", "uses"))
-    found = look_up(lines, frequent, ["host", "line"], "semi", uses="uses")
+    by_count = _boilerplate_by_count(profiles, frequent, limits)
+    boilerplate = stash(frequent.where("by_share").drop("by_share").unionByName(by_count))
+    found = look_up(lines, boilerplate, ["host", "line"], "semi", uses="uses")
     return found.groupBy(*document).agg(F.collect_set(F.struct("number", "words")).alias("removed"))
 
 
+def _boilerplate_by_count(profiles: DataFrame, frequent: DataFrame, limits: Limits) -> DataFrame:
+    """Of the frequent lines with a small share, those that many texts have beside their own.
+
+    A text counts for such a line if losing all frequent lines would not deplete it, and would leave
+    more words than its other such lines have. An edited paragraph of a near copy is less than that.
+    """
+    sized = profiles.withColumn("n_words", _words_in(F.col("lines")))
+    lines = sized.select("host", "body", "n_words", F.inline("lines"))
+    found = F.collect_set(F.struct("number", "line", "words", "uses", "by_share"))
+    return (
+        look_up(lines, frequent, ["host", "line"], "inner", uses="uses")
+        .groupBy("host", "body", "n_words")
+        .agg(found.alias("found"))
+        .withColumn("n_own", F.col("n_words") - _words_in(F.col("found")))
+        .where(~_is_depleted(F.col("n_own"), F.col("n_words"), limits))
+        .withColumn("undecided", F.filter("found", lambda line: ~line.by_share))
+        .withColumn("n_undecided", _words_in(F.col("undecided")))
+        .select("host", "body", "n_own", "n_undecided", F.inline("undecided"))
+        .where("n_own > n_undecided - words")
+        .groupBy("host", "line", "uses")
+        .agg(F.count_distinct("body").alias("texts"))
+        .where(F.col("texts") > limits.max_line_documents)
+        .drop("texts")
+    )
+
+
 def _hashed_lines() -> Column:
     """The ``number``, hash and count of ``words`` of each line that has a word."""
 

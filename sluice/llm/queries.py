@@ -144,13 +144,26 @@ repeats AS (
     SELECT doc, count(DISTINCT word) AS covered
     FROM (SELECT doc, unnest(range(start, start + 5)) AS word FROM twice) GROUP BY doc
 ),
+evened AS (
+    SELECT doc, source, md5(text) AS body, of_host, len(words) AS n_all, unnest([
+        regexp_extract_all(regexp_replace(lower(l), '[0-9]+', '0', 'g'), {_WORD_SQL}) FOR l IN lines
+    ]) AS line
+    FROM docs
+),
+counted AS (SELECT *, count(DISTINCT body) OVER (PARTITION BY source, line) AS texts FROM evened),
 frequent AS (
-    SELECT doc,
-        regexp_extract_all(regexp_replace(lower(raw), '[0-9]+', '0', 'g'), {_WORD_SQL}) AS line
-    FROM (SELECT doc, source, md5(text) AS body, of_host, unnest(lines) AS raw FROM docs)
-    QUALIFY count(DISTINCT body) OVER (PARTITION BY source, line) > greatest(5, of_host / 100)
+    SELECT *, 100 * texts > of_host AS by_share,
+        n_all - sum(len(line)) OVER (PARTITION BY doc) AS n_own,
+        sum(if(by_share, 0, len(line))) OVER (PARTITION BY doc) - len(line) AS n_others
+    FROM counted WHERE texts > 5 AND (by_share OR texts > 100)
+),
+going AS (
+    SELECT doc, line FROM frequent
+    QUALIFY by_share OR count(DISTINCT body)
+        FILTER (n_own >= greatest(10, n_all / 5) AND n_own > n_others)
+        OVER (PARTITION BY source, line) > 100
 ),
-removed AS (SELECT doc, count(*) AS gone_lines, sum(len(line)) AS gone FROM frequent GROUP BY doc)
+removed AS (SELECT doc, count(*) AS gone_lines, sum(len(line)) AS gone FROM going GROUP BY doc)
 SELECT doc_id, len(words) AS n_words,
     length(coalesce(array_to_string(words, ''), '')) AS word_chars,
     len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,

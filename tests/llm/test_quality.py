@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+import duckdb
+
 from sluice.llm.quality import RESULTS, Limits, assess, keep_good
+from sluice.llm.queries import QUALITY_VERDICTS_SQL
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, awkward, documents, prose, words_of
 from tests.support import plan_of, values
 
@@ -64,5 +67,32 @@ def test_copies_and_lines_that_are_rare_for_their_host_stay(spark):
     assert values(kept, "text") == values(docs, "text")
 
 
+def test_a_hot_host_loses_its_footers_but_not_its_groups_of_near_copies(spark, join_plan):
+    chance = random.Random(15)
+
+    def line(n_words: int) -> str:
+        # Made-up words.
+        return " ".join("".join(chance.choices("abcdefgh", k=6)) for _ in range(n_words))
+
+    footer, notice, quote, article = map(line, (3, 40, 5, 50))
+    paragraphs = [line(20) for _ in range(4)]
+    # No line is in more than 1% of the 16,000 texts. Each text comes with the words it must lose.
+    cases = [(f"{line(12)}\n{footer}", 3) for _ in range(101)]
+    cases += [(f"{line(12)}\n{notice}", 40) for _ in range(150)]
+    cases += [(f"{line(12)}\n{quote}", 0) for _ in range(100)] * 2
+    cases += [(f"{article}\n{line(2)}", 0) for _ in range(130)]
+    cases += [(f"{article}\n{line(2)}\n{footer}", 3) for _ in range(20)]
+    whole = "\n".join(paragraphs)
+    cases += [(whole.replace(own, f"{own} {line(1)}"), 0) for own in paragraphs * 50]
+    cases += [(line(10), 0) for _ in range(16_000 - len(cases))]
+    docs = documents(spark, [text for text, _ in cases])
+
+    expected = [(doc_id, lost, True) for doc_id, (_, lost) in enumerate(cases)]
+    assert values(assess(docs), "doc_id", "n_removed_words", "kept") == expected
+    with duckdb.connect() as database:
+        stated = database.register("documents", docs.toArrow()).sql(QUALITY_VERDICTS_SQL)
+        assert sorted(stated.select("doc_id, n_removed_words, kept").fetchall()) == expected
+
+
 def test_an_empty_table(spark):
     assert assess(documents(spark, [])).isEmpty()
