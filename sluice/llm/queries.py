@@ -11,7 +11,7 @@ from sluice.llm import byte_bpe, quality, token_shards, toxicity, warc
 from sluice.llm.chats import format_chats
 from sluice.llm.decontamination import find_contamination
 from sluice.llm.frames import text_or_empty
-from sluice.llm.jaccard import similarity_components
+from sluice.llm.jaccard import similarity_join
 from sluice.llm.pretokens import tokenizer_file
 from sluice.llm.substrings import remove_repeats
 from sluice.llm.token_counts import WordBpe, count_tokens
@@ -250,8 +250,8 @@ FROM docs LEFT JOIN kept USING (doc)
 
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents whose sets of three-word shingles are at least 90% alike."""
-    return similarity_components(_texts(spark, sf_dir), shingle_words=3, threshold=0.9)
+    """Group documents whose three-word shingles are at least 90% alike, and count their links."""
+    return similarity_join(_texts(spark, sf_dir), shingle_words=3, threshold=0.9)
 
 
 JACCARD_COMPONENTS_SQL = f"""
@@ -268,12 +268,14 @@ links AS (
     SELECT a.doc AS one, b.doc AS other FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc, b.doc, a.n, b.n HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))
 ),
+degrees AS (SELECT one AS doc, count(*) AS degree FROM links WHERE one != other GROUP BY one),
 reach(doc, reached) AS (
     SELECT doc, doc FROM sets UNION SELECT doc, other FROM reach JOIN links ON reached = one
 )
 SELECT sets.doc_id, len(shingles) AS n_shingles, min(far.doc_id) AS component_id,
-    count(*) AS component_size
-FROM sets JOIN reach USING (doc) JOIN numbered far ON far.doc = reached
+    count(*) AS component_size, coalesce(any_value(degree), 0) AS n_links
+FROM sets JOIN reach USING (doc) LEFT JOIN degrees USING (doc)
+    JOIN numbered far ON far.doc = reached
 GROUP BY sets.doc, sets.doc_id, n_shingles
 """
 

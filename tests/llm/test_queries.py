@@ -49,6 +49,16 @@ def test_query_matches_its_sql(spark, folder, name):
         assert found.order("ALL").fetchall() == expected.order("ALL").fetchall() != []
 
 
+def test_components_come_with_each_documents_number_of_links(spark, tmp_path):
+    # A made-up text at three lengths, of which only neighbours are alike enough, and a copy.
+    chain = [" ".join(f"w{at}" for at in range(size)) for size in (40, 43, 46, 46)]
+    docs = documents(spark, [*chain, "other", None])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.jaccard_components(spark, str(tmp_path))
+    expected = [(0, 0, 1), (1, 0, 3), (2, 0, 2), (3, 0, 2), (4, 4, 0), (5, 5, 0)]
+    assert values(found, "doc_id", "component_id", "n_links") == expected
+
+
 def test_encoding_matches_tiktoken(spark, folder, texts):
     lines = Path(tokenizer_file("byte_bpe_multi_50k.tiktoken")).read_bytes().splitlines()
     theirs = library({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)})
