@@ -36,14 +36,13 @@ class Smoothing:
 
     An expression is counted by class if its rates differ by the factor ``min_ratio``, with a
     G statistic of ``min_evidence``. A bigram that fewer than ``min_count`` texts have backs off
-    entirely. So do the rarest beyond ``max_entries`` tokens or bigrams, which bounds the models.
+    entirely. All others are kept, so the models grow with the sample that they are fitted on.
     """
 
     discount: float = 0.75
     min_ratio: float = 4.0
     min_evidence: float = 20.0
     min_count: int = 5
-    max_entries: int = 250_000
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ def count_bigrams(samples: DataFrame, groups: int) -> DataFrame:
 
 def fit_models(counts: DataFrame, smoothing: Smoothing = Smoothing()) -> ModelPair:
     """From a stored table of ``context``, ``token`` and the counts ``n0`` and ``n1``."""
-    tokens, table = _token_table(counts, smoothing.max_entries)
+    tokens, table = _token_table(counts)
     uses, as_context, own_contexts, contexts = np.split(table, [2, 4, 6], axis=1)
     is_telling = _differ(uses, uses.sum(0), smoothing)
     is_telling[-1] = False
@@ -104,7 +103,7 @@ def fit_models(counts: DataFrame, smoothing: Smoothing = Smoothing()) -> ModelPa
     shared = (contexts + 1) / (contexts + 1).sum()
     continuation = (kept + ((weights - kept).sum(0) + 1) * shared) / (weights.sum(0) + 1)
 
-    pairs = _most_frequent(counts, smoothing.min_count, smoothing.max_entries)
+    pairs = _frequent(counts, smoothing.min_count)
     before, after = _rows_of(pairs[:, 0], tokens), _rows_of(pairs[:, 1], tokens)
     is_known = np.maximum(before, after) < len(tokens)
     before, after, seen = before[is_known], after[is_known], pairs[is_known, 2:]
@@ -146,7 +145,7 @@ def _rows_of(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return pc.index_in(values, pa.array(table)).fill_null(len(table)).to_numpy().astype(np.int64)
 
 
-def _token_table(counts: DataFrame, most_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _token_table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The frequent tokens, and a row of counts for each and then for all others together.
 
     A row has, by class, the token's uses, its uses as a context and the distinct contexts that it
@@ -158,13 +157,13 @@ def _token_table(counts: DataFrame, most_rows: int) -> tuple[np.ndarray, np.ndar
     sums = [F.sum(name).alias(name) for name in both.columns[1:]]
     by_token = stash(both.groupBy("token").agg(*sums))
     totals = [total or 0 for total in by_token.agg(*sums).first()]
-    known = _most_frequent(by_token, 2, most_rows)
+    known = _frequent(by_token, 2)
     return known[:, 0].copy(), np.vstack([known[:, 1:], totals - known[:, 1:].sum(0)])
 
 
-def _most_frequent(counts: DataFrame, least: int, most_rows: int) -> np.ndarray:
+def _frequent(counts: DataFrame, least: int) -> np.ndarray:
     uses = F.col("n0") + F.col("n1")
-    rows = counts.where(uses >= least).orderBy(uses.desc(), *counts.columns).limit(most_rows)
+    rows = counts.where(uses >= least).orderBy(uses.desc(), *counts.columns)
     return np.stack([column.to_numpy() for column in rows.toArrow().columns], axis=1)
 
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from sluice.llm.kneser_ney import fit_models
 from sluice.llm.toxicity import RESULTS, score, train
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, awkward, documents, prose
 from tests.support import frame, values
@@ -46,6 +47,14 @@ def test_both_models_are_distributions_after_every_token(classifier):
         assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_large_models_keep_every_token_and_bigram_that_is_frequent_enough(spark):
+    counts = spark.range(260_000).selectExpr(
+        "id AS context", "id + 1 AS token", "3L AS n0", "2L AS n1"
+    )
+    models = fit_models(counts.union(counts.where("context = 0").selectExpr("1", "0", "3", "2")))
+    assert (len(models.tokens), len(models.bigrams)) == (260_001, 260_001)
+
+
 def test_awkward_rows_are_scored_by_their_text_alone(spark, classifier):
     docs = awkward(spark, [" ".join(prose(random.Random(0), 100_000)), *ODD_TEXTS * 2], *RESULTS)
     by_text = {}
