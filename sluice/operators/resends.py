@@ -2,14 +2,14 @@
 
 Whether a record is accepted depends on the last accepted one, so the rule is sequential. A gap
 longer than the window resets it, which cuts the records of one content into independent chains.
-Most chains end within the window of their head, which settles them. A sender that repeats itself
-for weeks makes one that is too large for a task, so longer chains are followed as rows, in
-hops that double in length.
+Most chains end within the window of their head, which settles them. Most others are short enough
+to be walked in one pass. A sender that repeats itself for weeks makes one that is too large for a
+task, so long chains are followed as rows, in hops that double in length.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.times import floor_div, micros, micros_between
@@ -17,13 +17,39 @@ from sluice.operators.delivery import CONTENT
 from sluice.operators.joins import keyed_asof_join
 from sluice.operators.records import with_payload
 from sluice.plans.ordered import ordered
+from sluice.plans.sampling import size_up
 from sluice.plans.scans import following, latest, previous
 from sluice.plans.scratch import stash
 
+RESEND_WINDOW = timedelta(minutes=1)
+
 _CHAIN = ["shard", "head_seq"]
 
+# A chain with at most so many instants after its head's window is walked as one list.
+_MAX_WALK = 1000
+
+
+def mark_settled(transactions: DataFrame, window: timedelta = RESEND_WINDOW) -> DataFrame:
+    """The records with a payload, and whether each ``is_settled``: accepted without a closer look.
+
+    A settled record has neither a copy nor an equal record within the window, so ``find_resends``
+    needs only the others. Contents with the same hash merely leave more records unsettled. A small
+    log is not worth sifting, and none of it is settled.
+    """
+    records = with_payload(transactions)
+    if size_up(transactions).tasks == 1:
+        return records.withColumn("is_settled", F.lit(False))
+
+    ts, content = F.col("ts"), {"_content": F.xxhash64(*CONTENT)}
+    hashed, source = records.withColumns(content), transactions.withColumns(content)
+    timeline = ordered(hashed, ["_content", "shard"], ["ts", "seq"], source).thinned()
+    neighbours = timeline.scan(ts_before=previous(ts), ts_after=following(ts)).rows
+    gap = F.least(micros_between(F.col("ts_before"), ts), micros_between(ts, F.col("ts_after")))
+    is_settled = F.coalesce(gap > micros(window), ts.isNotNull())
+    return neighbours.select(*transactions.columns, is_settled.alias("is_settled"))
+
 
-def find_resends(transactions: DataFrame, window: timedelta = timedelta(minutes=1)) -> DataFrame:
+def find_resends(transactions: DataFrame, window: timedelta = RESEND_WINDOW) -> DataFrame:
     """One row per resend, with the ``accepted_seq`` that it repeats and the ``gap_ms`` to it."""
     reach = micros(window)
     if reach <= 0:
@@ -37,10 +63,8 @@ def find_resends(transactions: DataFrame, window: timedelta = timedelta(minutes=
     if longest > reach:
         later = chained.where(at > reach)
         instants = stash(later.groupBy(*_CHAIN, at).agg(F.min(seq).alias("seq")))
-        times = _accepted_times(_first_hops(instants, reach), reach, reach, longest)
-        accepted = instants.join(times, [*_CHAIN, "at"], "semi")
         taken = {"ts": at, "accepted_seq": seq, "accepted_at": at}
-        updates = accepted.withColumns(taken).drop("at")
+        updates = _accepted(instants, reach).withColumns(taken).drop("at")
         resolved = resolved.unionByName(keyed_asof_join(later, stash(updates), _CHAIN, "at"))
 
     gap_ms = floor_div(at - F.col("accepted_at"), 1000).alias("gap_ms")
@@ -69,6 +93,33 @@ def _chained_records(transactions: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _accepted(instants: DataFrame, reach: int) -> DataFrame:
+    """Those of the chains' instants after their head's window at which a record is accepted."""
+    sizes = instants.groupBy(*_CHAIN).agg(F.count("*").alias("size"), F.max("at").alias("span"))
+    long_chains = stash(sizes.where(F.col("size") > _MAX_WALK))
+    longest = long_chains.agg(F.max("span")).first()[0]
+    if longest is None:
+        return _walk(instants, reach)
+    in_long = stash(instants.join(long_chains, _CHAIN, "semi"))
+    times = _accepted_times(_first_hops(in_long, reach), reach, reach, longest)
+    walked = _walk(instants.join(long_chains, _CHAIN, "anti"), reach)
+    return walked.unionByName(in_long.join(times, [*_CHAIN, "at"], "semi"))
+
+
+def _walk(instants: DataFrame, reach: int) -> DataFrame:
+    """The accepted instants of short chains: each that is out of reach of the last accepted one."""
+
+    def step(accepted: Column, instant: Column) -> Column:
+        last = F.coalesce(F.try_element_at(accepted, F.lit(-1))["at"], F.lit(0))
+        is_accepted = instant["at"] - last > reach
+        return F.when(is_accepted, F.concat(accepted, F.array(instant))).otherwise(accepted)
+
+    in_order = F.sort_array(F.collect_list(F.struct("at", "seq")))
+    none = F.array().cast("array<struct<at: bigint, seq: bigint>>")
+    chains = instants.groupBy(*_CHAIN).agg(in_order.alias("instants"))
+    return chains.select(*_CHAIN, F.inline(F.aggregate("instants", none, step)))
+
+
 def _first_hops(instants: DataFrame, reach: int) -> DataFrame:
     """Each chain's head and instants with ``next``: the time accepted after them, if they are."""
     heads = instants.selectExpr(*_CHAIN, "0L AS at", "head_seq AS seq").distinct()

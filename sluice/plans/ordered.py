@@ -91,6 +91,10 @@ class Ordered:
             rows = marked.where("NOT _copy").drop("_copy")
         return replace(self, _rows=rows, _lost_copies=True)
 
+    def thinned(self) -> "Ordered":
+        """As the first step, where copies may stay: merge them only if they would crowd a task."""
+        return self.distinct() if self._layout.has_hot_copies else self
+
     def where(self, condition: Column) -> "Ordered":
         """Leave rows out of the following steps."""
         return Ordered(self._layout, self._rows.where(condition))
@@ -177,6 +181,17 @@ def ordered(
     return Ordered(layout, layout.shuffle(placed), placed)
 
 
+def without_copies(table: DataFrame) -> DataFrame:
+    """The rows of ``distinct()``, for a stored table in which few rows repeat.
+
+    ``distinct()`` would put nearly every row in a hash table twice, before and after its shuffle.
+    """
+    if size_up(table).tasks == 1:
+        return table.distinct()
+    copies = ordered(table.withColumn("_present", F.lit(True)), table.columns, ["_present"])
+    return copies.distinct().rows.drop("_present")
+
+
 def _sample_places(rows: DataFrame, place: Column, sizing: Sizing) -> list[Row]:
     """Sampled rows in order: their ``group`` and, if short enough, their ``place`` as JSON."""
     json = exact_json(F.col("place"))

@@ -3,6 +3,9 @@
 Files say nothing about that order: a writer's tasks may each hold a slice of every shard, and two
 logs' files cover different times. So a micro-batch always takes all input that is there, and a
 bound cuts its rows. The steps then add up to the same result as the uncut batch, on any layout.
+
+The rows are staged by step, so that no step reads another's. For a few steps of a job that stores
+its input anyway, it is cheaper that each step picks its rows from the micro-batch.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +26,12 @@ FINAL_BATCH = 2**31 - 1
 # The column by which rows are cut. Equal places share a step, and null ones are in the first.
 PLACE = "_place"
 
+# Staging rows costs about as much as reading them so many times.
+_MAX_UNSTAGED_STEPS = 3
+
+# A mark holds no negative numbers, so it counts places from here.
+_LOWEST_PLACE = -(2**63)
+
 
 @dataclass(frozen=True)
 class Bound:
@@ -32,8 +41,8 @@ class Bound:
     max_rows: int | None = None
 
     def steps_for(self, rows: DataFrame) -> int:
-        if not (self.max_files or self.max_rows):
-            return 1
+        if not self.max_files:
+            return -(-rows.count() // self.max_rows) if self.max_rows else 1
         files = rows.select(F.input_file_name().alias("file"))
         sizes = files.agg(F.count_distinct("file"), F.count("*")).first()
         return max(-(-n // most) for n, most in zip(sizes, (self.max_files, self.max_rows)) if most)
@@ -42,8 +51,9 @@ class Bound:
 class Steps:
     """Numbers a job's steps from 0, and remembers them so that a retry takes the same ones."""
 
-    def __init__(self, state: StateFolder):
+    def __init__(self, state: StateFolder, stores_input: bool = False):
         self._state = state
+        self._max_unstaged = _MAX_UNSTAGED_STEPS if stores_input else 1
         self._plan, self._done, self._last = (_Mark(state, own) for own in ("plan", "done", "last"))
 
     def end_with(self, batch: int) -> None:
@@ -62,12 +72,15 @@ class Steps:
             raise RuntimeError("the job was finished and takes no more input")
         schema = StructType([*received.schema, StructField("step", IntegerType())])
         staged = Table(self._state.spark, f"{self._state.path}/input", schema, ["step"])
-        planned, first, count = self._plan.get() or (-1, batch, 0)
+        planned, first, count, *cuts = self._plan.get() or (-1, batch, 0)
         if planned != batch:
-            if (wanted := bound.steps_for(received)) > 1:
-                staged.append(_with_step(place(received), wanted), batch)
-            first, count = first + count, max(len(self._parts(staged, batch)), 1)
-            self._plan.set(batch, first, count)
+            wanted = bound.steps_for(received)
+            starts = _step_starts(place(received), wanted) if wanted > 1 else []
+            if len(starts) >= self._max_unstaged:
+                staged.append(_with_step(place(received), starts), batch)
+            cuts = [] if staged.has(batch) else [start - _LOWEST_PLACE for start in starts]
+            first, count = first + count, len(self._parts(staged, batch)) or len(cuts) + 1
+            self._plan.set(batch, first, count, *cuts)
 
         numbers = [*range(first, first + count)]
         if self._last.get() == (batch,):
@@ -75,10 +88,17 @@ class Steps:
         if count == 1:
             yield received, numbers[0]
         else:
-            for part, number in zip(self._parts(staged, batch), numbers):
-                if (number,) > self._done.get():
-                    yield self._state.spark.read.schema(received.schema).parquet(part), number
-                    self._done.set(number)
+            parts = self._parts(staged, batch)
+            for step, number in enumerate(numbers):
+                if (number,) <= self._done.get():
+                    continue
+                if cuts:
+                    rows = _with_step(place(received), [cut + _LOWEST_PLACE for cut in cuts])
+                    yield rows.where(F.col("step") == step).select(*received.columns), number
+                else:
+                    reader = self._state.spark.read.schema(received.schema)
+                    yield reader.parquet(parts[step]), number
+                self._done.set(number)
         staged.discard_own(keep=[])
 
     def _parts(self, staged: Table, batch: int) -> list[str]:
@@ -106,8 +126,13 @@ class _Mark:
         self._written_here = self._folder / name
 
 
-def _with_step(placed: DataFrame, steps: int) -> DataFrame:
+def _step_starts(placed: DataFrame, steps: int) -> list[int]:
+    """The places at which the steps after the first begin. No step is left without rows."""
     shares = F.expr(f"array({', '.join(f'{step / steps:.12f}D' for step in range(1, steps))})")
-    ends = placed.agg(F.percentile_approx(PLACE, shares, max(10_000, 10 * steps))).first()[0]
-    starts = sorted({min(end + 1, 2**63 - 1) for end in ends or []})
+    quantiles = F.percentile_approx(PLACE, shares, max(10_000, 10 * steps))
+    ends, last = placed.agg(quantiles, F.max(PLACE)).first()
+    return sorted({end + 1 for end in ends or [] if end < last})
+
+
+def _with_step(placed: DataFrame, starts: list[int]) -> DataFrame:
     return with_rank(placed, "step", F.col(PLACE), [*map(str, starts)])

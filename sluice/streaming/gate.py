@@ -53,6 +53,7 @@ class GateJob(ControlledJob):
     ``emit_pos`` within a shard, and every received row is also written to ``audit``.
     """
 
+    stores_input = True
     held_schema = f"{schemas.TRANSACTIONS}, received_batch bigint"
     output_schema = (
         f"{_RECORD}, release_seq bigint, emit_pos bigint, out_ts timestamp, received_batch bigint"

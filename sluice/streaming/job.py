@@ -48,13 +48,14 @@ class StreamJob(ABC):
     input_schema = schemas.TRANSACTIONS
     reads_control = False
     reads_broker = False
+    stores_input = False
     waits_for_end = False
 
     def __init__(self, spark: SparkSession, at: Locations):
         self.spark = spark
         self.at = at
         self.state = StateFolder(spark, at.state)
-        self._steps = Steps(self.state / "steps")
+        self._steps = Steps(self.state / "steps", self.stores_input)
 
     def source(self) -> DataFrame:
         return stream_log(self.spark, self.at.input, self.input_schema)

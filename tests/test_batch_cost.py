@@ -5,17 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from sluice.jobs import logs
 from sluice.operators.gate import PER_KEY
+from sluice.operators.resends import find_resends
 from sluice.operators.sequencing import cut_into_loads
 from sluice.plans.scratch import stash
 from sluice.sources import schemas
 from sluice.sources.files import Folder
+from sluice.sources.tables import load
 from sluice.streaming.gate import GateJob
 from sluice.streaming.ingest import TapJob
 from sluice.streaming.keyed import Bundles, KeyedStateJob
 from sluice.streaming.pairs import IntervalJoinJob
 from tests.feeds import deliver, publish, send
-from tests.support import plan_of, record, second, update, values
+from tests.support import plan_of, record, second, transactions, update, values
 
 ACCOUNTS = 5000
 
@@ -71,6 +74,54 @@ def test_no_stash_outlives_its_batch(spark, at):
     assert len(files) == 2 and not Folder(spark, files[1]).exists()
 
 
+def test_a_gate_takes_a_few_batches_without_a_staged_copy(spark, at):
+    staged = []
+
+    class WatchedJob(GateJob):
+        def step(self, received, batch):
+            staged.extend(Path(at.state, "steps").rglob("*.parquet"))
+            super().step(received, batch)
+
+    send(at, *map(record, [-9, -7, -5, -3, 0, 4]))
+    output = WatchedJob(spark, at).catch_up(max_rows=2).output
+    emitted = values(output.read_batches(output.batches()), "seq", "batch")
+    assert emitted == [(-9, 0), (-7, 0), (-5, 1), (-3, 1), (0, 1), (4, 2)]
+    assert staged == []
+
+
+def test_only_records_with_an_equal_one_nearby_are_searched_for_resends(
+    spark, at, split_everything, monkeypatch
+):
+    searched = []
+
+    def watched(records):
+        searched.extend(values(records, "seq"))
+        return find_resends(records)
+
+    monkeypatch.setattr(logs, "find_resends", watched)
+    repeats = [*map(record, [0, 60, 61, 122, 300, 300]), record(400, None), record(401, None)]
+    send(at, *repeats, record(1, shard=1), record(2, payload=None), *one_each(100, 500))
+    assert values(logs.suppress_resends(spark, at.input, at.output), "seq") == [60, 401]
+    cleaned = values(load(spark, f"{at.output}/cleaned"), "seq")
+    assert cleaned == [0, 1, 61, 122, 300, 400, *range(500, 600)]
+    assert searched == [0, 60, 61, 300, 300, 400, 401]
+
+
+def test_hours_of_repeats_take_no_more_jobs_than_minutes(spark):
+    def jobs(repeats: int) -> int:
+        group, context = f"repeats-{repeats}", spark.sparkContext
+        log = transactions(spark, *map(record, range(0, 40 * repeats, 40)))
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            resends = values(find_resends(log), "seq", "accepted_seq")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert resends == [(seq, seq - 40) for seq in range(40, 40 * repeats, 80)]
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(200) <= jobs(4)
+
+
 def test_the_bounds_of_a_load_reach_the_scan(spark, at):
     send(at, *(record(seq + 9 * n, shard=n, ts=second(seq)) for seq in range(4) for n in range(40)))
     for shards in (2, 40):

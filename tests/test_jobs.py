@@ -172,6 +172,17 @@ def test_the_cleaned_log_has_each_accepted_record_once(spark, at):
     assert values(load(spark, f"{at.output}/cleaned"), "seq") == [1, 90]
 
 
+@pytest.mark.parametrize("copies", [2, 500])
+def test_a_large_log_is_stored_without_its_copies(spark, at, split_everything, copies):
+    good = [record(seq, f"account-{seq}", GOOD) for seq in range(100)]
+    send(at, *good, *[good[0], record(100, None, None), record(101, None)] * copies)
+    logs.validate_log(spark, at.input, at.output)
+    logs.suppress_resends(spark, at.input, at.output)
+    expected = {"clean": [*range(100)], "quarantine": [100, 101], "cleaned": [*range(100), 101]}
+    for table, seqs in expected.items():
+        assert values(load(spark, f"{at.output}/{table}"), "seq") == seqs
+
+
 def test_faulty_records_are_quarantined_unchanged(spark, at):
     send(at, record(1, "account-1", GOOD), record(2, "account-1", " x "))
     logs.validate_log(spark, at.input, at.output)

@@ -160,6 +160,13 @@ def test_a_sender_that_never_stops_repeating_itself(spark, split_everything):
     assert values(resends, "seq", "accepted_seq", "gap_ms") == expected
 
 
+def test_short_chains_of_resends_beside_a_long_one(spark, split_everything):
+    flood = [record(1000 + n, payload="flood", ts=second(n / 10)) for n in range(1700)]
+    log = transactions(spark, *flood, *map(record, [0, 40, 80, 140, 141]))
+    expected = [(1000 + n, 1000 + n - n % 601) for n in range(1700) if n % 601]
+    assert values(find_resends(log), "seq", "accepted_seq") == [(40, 0), (140, 80), *expected]
+
+
 def test_a_flood_of_one_content_with_microsecond_clocks(spark):
     times = [seq * 97 + seq % 7 * 11 for seq in range(2_000_000)]
     accepted = [0]
